@@ -1,0 +1,62 @@
+"""Streams of Parquet files that arrive in a folder, and replaying stored tables through them."""
+
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from starcast.session import in_parallel
+from starcast.sources.dataset import SCHEMAS, Dataset
+from starcast.storage.files import Location
+from starcast.storage.scratch import scratch_folder
+
+MAX_BATCH_BYTES = 64 * 2**30
+
+
+def read_inbox(
+    spark: SparkSession, folder: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """The files that arrive anywhere under `folder`, with the declared schema of `table`."""
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_batch_bytes}
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
+
+
+def resumable(writer: DataStreamWriter, root: str, every: str | None) -> DataStreamWriter:
+    """Keep progress under `root`; run at the interval `every`, or else until caught up.
+
+    Progress lies beside the output because each is only meaningful together with the other.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.option("checkpointLocation", f"{root}/progress").trigger(**trigger)
+
+
+def replay(
+    dataset: Dataset,
+    tables: Sequence[str],
+    start: Callable[..., StreamingQuery],
+    portions: int = 3,
+) -> None:
+    """Backfill a streaming job from stored tables; `start` is given one stream per table.
+
+    All rows arrive, dealt into `portions` without regard to their order. The job is started from
+    its saved progress after each portion and stops when it has caught up.
+    """
+    spark = dataset.spark
+    folder = Location(spark, scratch_folder(spark, "replay"))
+
+    def deal(table: str) -> DataFrame:
+        portion = F.monotonically_increasing_id() % portions
+        dealt = dataset.table(table).withColumn("portion", portion)
+        dealt.write.partitionBy("portion").parquet(f"{folder}/waiting/{table}")
+        (folder / table).make_folder()
+        return read_inbox(spark, f"{folder}/{table}", table)
+
+    streams = in_parallel(spark, *(partial(deal, table) for table in tables))
+    for portion in range(portions):
+        for table in tables:
+            waiting = folder / f"waiting/{table}/portion={portion}"
+            if waiting.exists():
+                waiting.move_to(folder / f"{table}/{portion}")
+        start(*streams).awaitTermination()
