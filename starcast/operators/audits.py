@@ -43,7 +43,10 @@ def fold_overlap(ratings: DataFrame) -> DataFrame:
     )
     per_pair = per_rating.groupBy("user_id", "business_id").agg(
         *(F.sum(fold).alias(fold) for fold in _FOLDS),
-        *(F.sum(rows_also_in(f, others)).alias(f"{f}_as_{name}") for f, name, others in FOLD_CHECKS),
+        *(
+            F.sum(rows_also_in(fold, others)).alias(f"{fold}_as_{against}")
+            for fold, against, others in FOLD_CHECKS
+        ),
     )
     lines = (
         {
@@ -85,8 +88,10 @@ def audit_key(tables: Mapping[str, DataFrame], key: str, register: str) -> DataF
 def defaulted_business_fields(records: DataFrame) -> DataFrame:
     """Per listing field, in how many current records it is missing or unusable."""
     fields = ("city", "categories", "is_open", "price", "has_tv", "latitude", "longitude")
-    texts = {"price": PRICE_KEY, "has_tv": TV_KEY}
-    flat = records.withColumns({name: attribute(F.col("attributes"), k) for name, k in texts.items()})
+    attributes = F.col("attributes")
+    flat = records.withColumns(
+        {"price": attribute(attributes, PRICE_KEY), "has_tv": attribute(attributes, TV_KEY)}
+    )
     city, categories, is_open, price, has_tv, latitude, longitude = map(F.col, fields)
     implausible = ~is_on_earth(latitude, longitude) | ((latitude == 0) & (longitude == 0))
     checks = {

@@ -1,57 +1,67 @@
 """Pearson correlations between many columns, each over the rows where both have a value."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import clip, snap_to_zero, varies
 
+# What one task knows about a pair of columns. Squares and products are taken around its own means.
 _MOMENTS = (
     "name_a string, name_b string, n double, products double, "
-    "sum_a double, squares_a double, min_a double, max_a double, "
-    "sum_b double, squares_b double, min_b double, max_b double"
+    "mean_a double, squares_a double, min_a double, max_a double, "
+    "mean_b double, squares_b double, min_b double, max_b double"
 )
 
 
 def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per unordered pair of columns, with `n_rows` and `correlation`.
+    """One row per unordered pair of columns, with `n_rows` and `correlation`, from one pass.
 
     The correlation is null if either column is constant on those rows. Thousands of `corr`
-    aggregates would not compile, so each task reduces its rows by matrix products and Spark adds
-    up the tasks' moments. Values are first centred, which keeps those sums from cancelling.
+    aggregates would not compile, so each task reduces its rows by matrix products to one row per
+    pair, and Spark pools those rows.
     """
     names = sorted(columns)
     numbers = rows.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in names))
-    centres = numbers.selectExpr(*(f"coalesce(avg(`{name}`), 0)" for name in names)).first()
-    moments = numbers.mapInArrow(_task_moments(names, np.array(centres)), _MOMENTS)
+    moments = numbers.mapInArrow(_task_moments(names), _MOMENTS)
+    n, tasks = F.col("n"), Window.partitionBy("name_a", "name_b")
 
-    def centred(products: str, left: str, right: str) -> Column:
-        return F.sum(products) - F.try_divide(F.sum(left) * F.sum(right), F.sum("n"))
+    def gap(mean: str) -> Column:
+        return F.col(mean) - F.try_divide(F.sum(n * F.col(mean)).over(tasks), F.sum(n).over(tasks))
 
-    spread = F.sqrt(centred("squares_a", "sum_a", "sum_a") * centred("squares_b", "sum_b", "sum_b"))
+    def pooled(within_tasks: str, left: str, right: str) -> Column:
+        return F.sum(F.col(within_tasks) + n * F.col(f"gap_{left}") * F.col(f"gap_{right}"))
+
+    spread = F.sqrt(pooled("squares_a", "a", "a") * pooled("squares_b", "b", "b"))
     correlation = F.when(
         varies(F.min("min_a"), F.max("max_a")) & varies(F.min("min_b"), F.max("max_b")),
-        snap_to_zero(clip(F.try_divide(centred("products", "sum_a", "sum_b"), spread), -1.0, 1.0)),
+        snap_to_zero(clip(F.try_divide(pooled("products", "a", "b"), spread), -1.0, 1.0)),
     )
-    return moments.groupBy("name_a", "name_b").agg(
-        F.sum("n").cast("bigint").alias("n_rows"), correlation.alias("correlation")
+    return (
+        moments.withColumns({"gap_a": gap("mean_a"), "gap_b": gap("mean_b")})
+        .groupBy("name_a", "name_b")
+        .agg(F.sum(n).cast("bigint").alias("n_rows"), correlation.alias("correlation"))
     )
 
 
-def _task_moments(names: list[str], centres: np.ndarray):
-    """A function that reduces one task's batches to a row of `_MOMENTS` per pair of columns."""
+def _task_moments(names: list[str]) -> Callable:
+    """A function from one task's batches to its `_MOMENTS`; a closure, so it is shipped whole."""
 
     def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Entry [i, j] of each matrix describes column i on the rows where column j has a value.
         n, products, sums, squares = np.zeros((4, len(names), len(names)))
         least, greatest = np.full_like(n, np.inf), np.full_like(n, -np.inf)
+        # Values are measured from the first batch's means, which keeps the sums from cancelling.
+        origin = np.zeros(len(names))
         for batch in batches:
             values = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
             given = ~np.isnan(values)
-            mask, offsets = given.astype(float), np.where(given, values - centres, 0.0)
+            if not n.any():
+                origin = np.nansum(values, axis=0) / np.maximum(given.sum(axis=0), 1)
+            mask, offsets = given.astype(float), np.where(given, values - origin, 0.0)
             n += mask.T @ mask
             products += offsets.T @ offsets
             sums += offsets.T @ mask
@@ -66,11 +76,17 @@ def _task_moments(names: list[str], centres: np.ndarray):
                 least[:, js] = np.minimum(least[:, js], low[:, None])
                 greatest[:, js] = np.maximum(greatest[:, js], high[:, None])
 
+        means = sums / np.maximum(n, 1)
+        figures = {
+            "mean": origin[:, None] + means,
+            "squares": squares - sums * means,
+            "min": least,
+            "max": greatest,
+        }
         a, b = np.triu_indices(len(names), 1)
-        labels = np.array(names)
-        out = {"name_a": labels[a], "name_b": labels[b], "n": n[a, b], "products": products[a, b]}
+        out = {"name_a": np.take(names, a), "name_b": np.take(names, b), "n": n[a, b]}
+        out["products"] = (products - sums * means.T)[a, b]
         for side, at in (("a", (a, b)), ("b", (b, a))):
-            figures = {"sum": sums, "squares": squares, "min": least, "max": greatest}
             out |= {f"{figure}_{side}": matrix[at] for figure, matrix in figures.items()}
         yield pa.RecordBatch.from_pydict(out)
 

@@ -1,6 +1,6 @@
 """Lookups that stay balanced when one key holds a large share of the rows.
 
-A table that passes the size check is broadcast. Any other is shuffled, and then the rows of each
+A side that passes the size check is broadcast. Otherwise both are shuffled, and the rows of each
 hot key are scattered over several tasks, which all get a copy of that key's table rows. Adaptive
 skew handling alone would not do: it skips joins whose other side comes from an aggregation.
 """
@@ -11,13 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from starcast.operators.sizing import is_small
+from starcast.operators.sizing import input_bytes, is_small
 from starcast.session import shuffle_partitions
 from starcast.storage.scratch import materialize
 
 # A key is hot when it holds more than this part of one task's fair share of the rows.
 HOT_SHARE = 0.5
 
+# Keys are counted in this much of the input per shuffle partition, and never in less than this
+# part of it. The counts decide only how rows are spread; every row is joined either way.
+_COUNTED_BYTES = 2**20
+_LEAST_COUNTED = 0.001
+
 
 class Salting:
     """The hot keys of `rows`, and the two halves of a join that spreads them."""
@@ -50,12 +55,13 @@ class Salting:
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
     """The hot keys with their number of salts; None if there are none.
 
-    Each holds more than a fixed share of all rows, so there are fewer than
+    Each holds more than a fixed share of the counted rows, so there are fewer than
     `partitions / HOT_SHARE` of them whatever the data. That makes them safe to broadcast.
     """
-    counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
-    share = HOT_SHARE / shuffle_partitions(rows.sparkSession)
-    rows_per_salt = counts.select(F.ceil(F.sum("_rows") * share)).scalar()
+    partitions = shuffle_partitions(rows.sparkSession)
+    counted = max(_LEAST_COUNTED, min(1.0, partitions * _COUNTED_BYTES / (input_bytes(rows) + 1)))
+    counts = rows.select(*on).sample(counted, seed=0).groupBy(*on).agg(F.count("*").alias("_rows"))
+    rows_per_salt = counts.select(F.ceil(F.sum("_rows") * HOT_SHARE / partitions)).scalar()
     salts = counts.select(*on, F.ceil(F.col("_rows") / rows_per_salt).alias("_salts"))
     hot = materialize(salts.where(F.col("_salts") > 1), "hot-keys")
     return None if hot.isEmpty() else hot
@@ -71,14 +77,17 @@ def lookup(
     """Join `rows` to a table that has one row, or a few, for each key.
 
     `how` is 'left', 'inner', 'left_semi' or 'left_anti'. Where `rows` is costly to compute,
-    `keys_from` names a cheaper frame with the same keys in which to look for the hot ones.
+    `keys_from` names a cheaper frame that has all their keys, about as often.
     """
     on = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), on, how)
-    if is_small(rows):
-        return rows.join(table, on, how)
-    salting = Salting(rows if keys_from is None else keys_from, on)
+    keys = rows if keys_from is None else keys_from
+    if is_small(keys):
+        # A few rows, such as a micro-batch, only make the large table be scanned, not shuffled.
+        wanted = table.join(F.broadcast(keys.select(*on).distinct()), on, "left_semi")
+        return rows.join(wanted, on, how)
+    salting = Salting(keys, on)
     return salting.join(salting.scatter(rows), table, how)
 
 

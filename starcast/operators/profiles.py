@@ -82,14 +82,14 @@ def leave_one_out_profiles(ratings: DataFrame, facts: DataFrame, business_mean:
     """Per rated pair, the user's profile without any of their ratings of that business."""
     pairs = ratings.groupBy("user_id", "business_id").agg(F.count("*").alias("n_own"))
     totals = profile_totals(ratings, facts, business_mean).withColumnsRenamed(
-        {fact: feature for feature, fact in PROFILE_FACTS.items()}
+        {fact: f"total_{fact}" for fact in PROFILE_FACTS.values()}
     )
     own = with_business_facts(pairs, facts, business_mean)
     n_other = F.col("n_ratings") - F.col("n_own")
-    means = [
-        snap_to_zero(F.try_divide(F.col(total) - F.col("n_own") * F.col(fact), n_other)).alias(total)
-        for total, fact in PROFILE_FACTS.items()
-    ]
+    means = []
+    for feature, fact in PROFILE_FACTS.items():
+        others = F.col(f"total_{fact}") - F.col("n_own") * F.col(fact)
+        means.append(snap_to_zero(F.try_divide(others, n_other)).alias(feature))
     return (
         lookup(own, totals, "user_id", "inner", keys_from=pairs)
         .select("user_id", "business_id", n_other.alias("n_other"), *means)
@@ -112,9 +112,10 @@ def review_bias(ratings: DataFrame, facts: DataFrame, business_mean: float) -> D
 
 def attribute_profiles(ratings: DataFrame, attribute_lists: DataFrame) -> DataFrame:
     """Per rater and attribute feature, its mean over the businesses that have it and over all."""
-    rated = lookup(ratings.select("user_id", "business_id"), attribute_lists, "business_id", "inner")
+    visits = ratings.select("user_id", "business_id")
     totals = (
-        rated.select("user_id", F.inline("features"))
+        lookup(visits, attribute_lists, "business_id", "inner")
+        .select("user_id", F.inline("features"))
         .groupBy("user_id", "feature")
         .agg(F.count("*").alias("n_ratings"), F.sum("feature_value").alias("total"))
     )

@@ -33,7 +33,7 @@ _AXES = ["x", "y", "z"]
 def radius_density(
     records: DataFrame, radius_km: float = 0.5, leaf_size: int = LEAF_SIZE
 ) -> DataFrame:
-    """Per business with a position on earth, `n_within` the great-circle radius, itself included."""
+    """Per business with a valid position, `n_within` the great-circle radius, itself included."""
     positions = last_positions(records).where(is_on_earth(F.col("latitude"), F.col("longitude")))
     placed = _in_space(positions, radius_km)
     points = materialize(placed.groupBy(*_AXES).agg(F.count("*").alias("weight")), "points")

@@ -3,20 +3,27 @@
 from pyspark.sql import DataFrame
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether all that the frame reads fits within `spark.sql.autoBroadcastJoinThreshold`.
+def input_bytes(frame: DataFrame) -> int:
+    """The measured size of all that the frame reads; huge if Spark does not know an input's size.
 
-    The check adds up the measured sizes of the inputs instead of trusting an estimate of the
-    result, and an input of unknown size is never small. A frame that multiplies its input must
-    be materialized before it is checked. With the threshold at -1 nothing is small.
+    This is used instead of Spark's estimate of the result, which is a guess after any join.
     """
-    budget = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
     sizes = {}
     for index in range(leaves.size()):
         leaf = leaves.apply(index)
         sizes[leaf.semanticHash()] = int(str(leaf.stats().sizeInBytes()))
-    return sum(sizes.values()) <= budget
+    return sum(sizes.values())
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether all that the frame reads fits within `spark.sql.autoBroadcastJoinThreshold`.
+
+    A frame that multiplies its input must be materialized before it is checked. With the
+    threshold at -1 nothing is small.
+    """
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return input_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
 def use_all_cores(frame: DataFrame) -> DataFrame:

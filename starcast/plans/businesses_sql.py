@@ -63,7 +63,8 @@ FROM (SELECT line_no, string_split(categories, ', ') AS tokens FROM businesses
 """
 
 TRIMMED_NAMES = f"""
-SELECT line_no, stars, review_count, regexp_replace(piece, '^{SPACE}+|{SPACE}+$', '', 'g') AS category
+SELECT line_no, stars, review_count,
+       regexp_replace(piece, '^{SPACE}+|{SPACE}+$', '', 'g') AS category
 FROM (SELECT *, unnest(string_split(categories, ',')) AS piece FROM businesses)
 WHERE category <> ''
 """

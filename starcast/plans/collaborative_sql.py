@@ -41,7 +41,9 @@ WITH ratings AS (
     GROUP BY 1, 2
 )
 SELECT business_id, neighbour_id,
-       row_number() OVER (PARTITION BY business_id ORDER BY cosine DESC, neighbour_id)::INT AS place,
+       row_number() OVER (
+           PARTITION BY business_id ORDER BY cosine DESC, neighbour_id
+       )::INT AS place,
        n_common, cosine
 FROM pairs WHERE n_common >= 3 AND cosine >= 0.1 QUALIFY place <= 10
 """

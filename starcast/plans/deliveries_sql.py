@@ -52,7 +52,8 @@ def _integer(value: str, sql_type: str = "BIGINT") -> str:
 JUDGED_JSON_LINES = rf"""
 WITH parsed AS (
     SELECT *, if(json_valid(raw_line) AND NOT regexp_matches(
-                     regexp_replace(raw_line, '"([^"\\]|\\.)*"', '""', 'g'), '(?i)nan|inf|,\s*[}}\]]'
+                     regexp_replace(raw_line, '"([^"\\]|\\.)*"', '""', 'g'),
+                     '(?i)nan|inf|,\s*[}}\]]'
                  ), raw_line, NULL)::JSON AS j
     FROM json_lines WHERE file_name IN ({_JSON_FILES})
 )

@@ -29,7 +29,8 @@ WITH known AS (
     LEFT JOIN ({CURRENT_BUSINESSES}) b USING (business_id)
 ), predicted AS (
     SELECT *, (SELECT avg(stars) FROM ratings_train) AS mean,
-           "user" + business - business_mean AS sum_raw, least(5, greatest(1, sum_raw)) AS sum_clipped
+           "user" + business - business_mean AS sum_raw,
+           least(5, greatest(1, sum_raw)) AS sum_clipped
     FROM known
 )
 SELECT fold, predictor, count(stars) AS n_rated, sqrt(avg((value - stars) ** 2)) AS rmse

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import lookup
 from starcast.session import local_table
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
@@ -12,6 +11,9 @@ ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 _SPLIT_PLACES = 2**30
 _ROW_PLACES = 2**33
 
+# This leaves each part over a thousand splits, and bounds the broadcast list of part names.
+MAX_PARTS = 1_000_000
+
 
 class TextFile:
     """A text file, or a folder of part files that continue each other in name order."""
@@ -19,6 +21,8 @@ class TextFile:
     def __init__(self, spark: SparkSession, path: str):
         self._scan = spark.read.schema("raw_line string").text(path)
         self._parts = sorted({uri.rsplit("/", 1)[1] for uri in self._scan.inputFiles()})
+        if len(self._parts) > MAX_PARTS:
+            raise ValueError(f"{path} has more than {MAX_PARTS} part files")
 
     def first_line(self) -> str | None:
         """The file's first line; None if it is empty."""
@@ -48,7 +52,8 @@ class TextFile:
             (F.monotonically_increasing_id() % _ROW_PLACES).alias("row"),
         )
         line_no = (F.col("first_place") + F.col("split")) * _ROW_PLACES + F.col("row")
-        return lookup(placed, parts, "part").select(line_no.alias("line_no"), "raw_line")
+        numbered = placed.join(F.broadcast(parts), "part", "left")
+        return numbered.select(line_no.alias("line_no"), "raw_line")
 
 
 def with_parsed(lines: DataFrame, name: str, parsed: Column) -> DataFrame:

@@ -43,6 +43,7 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
         "*", F.col("_metadata.file_name").alias("part"), F.monotonically_increasing_id().alias("at")
     )
     sizes = rows.groupBy("part").agg(F.count("*").alias("n_rows"))
+    # The window without partitions sees one row per file, so at most `_MAX_PARTS`.
     earlier = F.sum("n_rows").over(Window.orderBy("part")) - F.col("n_rows")
     place = F.row_number().over(Window.partitionBy("part").orderBy("at"))
     return (

@@ -1,14 +1,17 @@
 """Helpers that the tests share."""
 
+import io
 import math
 import os
+from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcast.sources.dataset import SCHEMAS
 
@@ -73,3 +76,15 @@ def _is_close(ours, theirs) -> bool:
     if isinstance(ours, (list, tuple)) and isinstance(theirs, (list, tuple)):
         return len(ours) == len(theirs) and all(map(_is_close, ours, theirs))
     return ours == theirs
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_partition_share(frame: DataFrame) -> float:
+    """The part of the frame's rows that its fullest partition holds."""
+    sizes = Counter(row[0] for row in frame.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
