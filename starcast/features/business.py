@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starcast.functions.categories import FLAG_NAMES
 from starcast.operators import categories, density, places
 from starcast.operators.activity import ACTIVITY_COUNTS, activity_counts
-from starcast.operators.businesses import current_businesses, mean_business_stars
+from starcast.operators.businesses import current_businesses
 from starcast.operators.profiles import unknown_business_facts
 from starcast.session import in_parallel, local_table
 from starcast.storage.versions import VersionedFolder
@@ -29,28 +29,31 @@ BUSINESS_FEATURES = (
     *FLAG_NAMES,
 )
 
+_VOCABULARY_SCHEMA = "category_rank int, category string, n_listings bigint"
+
 
 @dataclass(frozen=True)
 class BusinessFeatures:
     """A row of features per business, with what is needed to use and to interpret them.
 
     `fallbacks` names the features in order and gives each one's value for an unknown business.
-    `vocabulary` holds the category behind each flag.
+    `vocabulary` holds the category behind each flag, with how often it is listed.
     """
 
     table: DataFrame
     fallbacks: dict
-    vocabulary: tuple[str, ...]
+    vocabulary: dict[str, int]
 
     def write(self, folder: VersionedFolder) -> dict:
         """Write the tables, unpublished, and return their part of a manifest."""
-        ranks = enumerate(self.vocabulary, start=1)
-        vocabulary = local_table(folder.spark, ranks, "category_rank int, category string")
-        return {
-            "table": folder.write_table(self.table, "businesses"),
-            "vocabulary": folder.write_table(vocabulary, "vocabulary"),
-            "fallbacks": self.fallbacks,
-        }
+        ranked = [(rank, *entry) for rank, entry in enumerate(self.vocabulary.items(), start=1)]
+        top = local_table(folder.spark, ranked, _VOCABULARY_SCHEMA)
+        table, vocabulary = in_parallel(
+            folder.spark,
+            lambda: folder.write_table(self.table, "businesses"),
+            lambda: folder.write_table(top, "vocabulary"),
+        )
+        return {"table": table, "vocabulary": vocabulary, "fallbacks": self.fallbacks}
 
     @classmethod
     def read(cls, folder: VersionedFolder, entry: dict) -> "BusinessFeatures":
@@ -58,15 +61,16 @@ class BusinessFeatures:
         return cls(folder.read_table(entry["table"]), entry["fallbacks"], vocabulary)
 
 
-def fit_business_features(records: DataFrame, activity_totals: DataFrame) -> BusinessFeatures:
+def fit_business_features(
+    records: DataFrame, activity_totals: DataFrame, business_mean: float
+) -> BusinessFeatures:
     """The features of every id in `activity_totals`, which must include those of the `records`.
 
-    Only the vocabulary and five numbers are computed at once; the table stays a plan. Each group
+    Only the vocabulary and four numbers are computed at once; the table stays a plan. Each group
     of features is reduced to a narrow row per business, and those rows meet in joins on the id.
     """
-    business_mean, unknown_city, medians, vocabulary = in_parallel(
+    unknown_city, medians, vocabulary = in_parallel(
         records.sparkSession,
-        lambda: mean_business_stars(records),
         lambda: places.unknown_city_stars(records),
         lambda: density.median_densities(records),
         lambda: categories.vocabulary_of(categories.top_categories(records)),

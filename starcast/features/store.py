@@ -13,8 +13,9 @@ from starcast.features.business import (
 )
 from starcast.features.user import UserFeatures, fit_user_features
 from starcast.operators.activity import activity_events, total_activity
+from starcast.operators.businesses import mean_business_stars
 from starcast.operators.joins import lookup_pair
-from starcast.operators.sizing import use_all_cores
+from starcast.operators.sizing import use_more_cores
 from starcast.session import in_parallel
 from starcast.sources.dataset import Dataset
 from starcast.storage.scratch import materialize, scratch_folder
@@ -39,10 +40,11 @@ class FeatureStore:
         """
         history = dataset.history if history is None else history
         accounts, records = dataset.users, dataset.businesses
+        business_mean = mean_business_stars(records)
         sides = in_parallel(
             dataset.spark,
-            lambda: fit_user_features(accounts, history, records),
-            lambda: fit_business_features(records, dataset_activity(dataset)),
+            lambda: fit_user_features(accounts, history, records, business_mean),
+            lambda: fit_business_features(records, dataset_activity(dataset), business_mean),
         )
         return cls(*sides)
 
@@ -77,11 +79,11 @@ class FeatureStore:
 
     @property
     def vocabulary(self) -> tuple[str, ...]:
-        return self.businesses.vocabulary
+        return tuple(self.businesses.vocabulary)
 
     def with_features(self, pairs: DataFrame) -> DataFrame:
         """Add all features to each row, with the fallbacks for unknown users and businesses."""
-        joined = lookup_pair(use_all_cores(pairs), self.users.table, self.businesses.table)
+        joined = lookup_pair(use_more_cores(pairs), self.users.table, self.businesses.table)
         filled = joined.fillna(self.users.fallbacks)
         return with_business_fallbacks(filled, self.businesses.fallbacks)
 

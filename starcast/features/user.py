@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from starcast.operators import profiles, users
-from starcast.operators.businesses import mean_business_stars
 from starcast.session import in_parallel
 from starcast.storage.versions import VersionedFolder
 
@@ -46,13 +45,14 @@ class UserFeatures:
         return cls(folder.read_table(entry["table"]), entry["fallbacks"], reference_date)
 
 
-def fit_user_features(accounts: DataFrame, history: DataFrame, records: DataFrame) -> UserFeatures:
+def fit_user_features(
+    accounts: DataFrame, history: DataFrame, records: DataFrame, business_mean: float
+) -> UserFeatures:
     """The features of every user with an account; `records` are those of the businesses."""
-    user_mean, reference_date, business_mean = in_parallel(
+    user_mean, reference_date = in_parallel(
         accounts.sparkSession,
         lambda: users.mean_user_stars(accounts),
         lambda: users.newest_sign_up(accounts).first()[0],
-        lambda: mean_business_stars(records),
     )
     no_profile = profiles.empty_profile(business_mean)
     fallbacks = dict.fromkeys(USER_FEATURES, 0) | {"user_stars": user_mean, **no_profile}

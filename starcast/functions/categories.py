@@ -1,6 +1,6 @@
 """The two ways in which a business's category list is split, and the category flags."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,13 +23,13 @@ def trimmed_names(categories: Column) -> Column:
     return F.array_remove(F.transform(pieces, trimmed), "")
 
 
-def flagged_categories(categories: Column, vocabulary: Sequence[str]) -> Column:
+def flagged_categories(categories: Column, vocabulary: Iterable[str]) -> Column:
     """The vocabulary entries that are among the exact tokens, each once."""
     wanted = F.lit(list(vocabulary)).cast("array<string>")
     return F.array_intersect(wanted, exact_tokens(categories))
 
 
-def category_flags(tokens: Column, vocabulary: Sequence[str]) -> list[Column]:
+def category_flags(tokens: Column, vocabulary: Iterable[str]) -> list[Column]:
     """One 0/1 column per name in `FLAG_NAMES`; those beyond the vocabulary are always 0."""
     flags = [F.array_contains(tokens, category).cast("int") for category in vocabulary]
     flags += [F.lit(0)] * (VOCABULARY_SIZE - len(flags))

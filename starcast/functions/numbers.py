@@ -26,3 +26,9 @@ def varies(low: Column, high: Column) -> Column:
     Means of equal numbers can differ in their last digit, and must still count as constant.
     """
     return high - low > F.greatest(F.abs(low), F.abs(high)) * _ROUNDING_ERROR
+
+
+def dot_product(left: Column, right: Column) -> Column:
+    """The scalar product of two arrays of doubles."""
+    products = F.zip_with(left, right, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, term: total + term)

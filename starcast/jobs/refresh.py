@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starcast.features.business import BusinessFeatures, fit_business_features
 from starcast.operators.activity import merge_deliveries
+from starcast.operators.businesses import mean_business_stars
 from starcast.session import in_parallel
 from starcast.storage.versions import VersionedFolder
 
@@ -43,9 +44,9 @@ class StoredBusinessFeatures:
         )
 
         deliveries = stored.get("deliveries", {}) | {delivery_id: delivered}
-        features = fit_business_features(
-            folder.read_table(*deliveries.values()), folder.read_table(activity)
-        )
+        all_records = folder.read_table(*deliveries.values())
+        business_mean = mean_business_stars(all_records)
+        features = fit_business_features(all_records, folder.read_table(activity), business_mean)
         manifest = {"deliveries": deliveries, "activity": activity}
         folder.publish(manifest | {"features": features.write(folder)}, version)
         return True

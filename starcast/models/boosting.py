@@ -53,7 +53,7 @@ class BoostingSettings:
 
 # For experiments that fit many models. Spark gives the first tree full weight, so a short
 # ensemble is already close to its best held-out error.
-QUICK_SETTINGS = BoostingSettings(trees=15)
+QUICK_SETTINGS = BoostingSettings(trees=10)
 
 
 class StoreMismatchError(ValueError):

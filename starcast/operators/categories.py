@@ -4,7 +4,7 @@ Statistics of a category count every business record, superseded ones too. What
 business comes from its current record.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,12 +42,12 @@ def top_categories(records: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame
     )
 
 
-def vocabulary_of(top: DataFrame) -> tuple[str, ...]:
-    """The names in a `top_categories` table, by rank."""
-    return tuple(category for _, category in sorted(top["category_rank", "category"].collect()))
+def vocabulary_of(top: DataFrame) -> dict[str, int]:
+    """The categories of a `top_categories` table with their counts, in the order of their rank."""
+    return {row.category: row.n_listings for row in sorted(top.collect())}
 
 
-def with_category_flags(businesses: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+def with_category_flags(businesses: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     """Replace the `categories` column by one flag per vocabulary entry."""
     tokenized = businesses.withColumn("categories", exact_tokens(F.col("categories")))
     flags = category_flags(F.col("categories"), vocabulary)

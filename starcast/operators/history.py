@@ -15,8 +15,8 @@ def rating_pages(ratings: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     row holds more than one page.
     """
     # Exact copies would all fall into one sort range, unless their origin tells them apart.
-    distinct = ratings.withColumn("origin", F.monotonically_increasing_id())
-    ranked = rank_within(distinct, "user_id", ["business_id", "stars", "origin"], "place")
+    traced = ratings.withColumn("origin", F.spark_partition_id())
+    ranked = rank_within(traced, "user_id", ["business_id", "stars", "origin"], "place")
     page = F.ceil(F.col("place") / page_size).alias("page_no")
     entries = F.sort_array(F.collect_list(F.struct("business_id", "stars")))
     return ranked.groupBy("user_id", page).agg(entries.alias("history"))

@@ -40,17 +40,20 @@ class Salting:
         # ignores doubles, whose last digits vary. The partition number separates exact copies.
         stable = [f.name for f in rows.schema if isinstance(f.dataType, (StringType, IntegralType))]
         salt = F.pmod(F.xxhash64(F.spark_partition_id(), *stable), F.col("_salts"))
-        marked = rows.join(F.broadcast(self._hot), self._on, "left")
-        return marked.withColumn("_salt", F.coalesce(salt, F.lit(0))).drop("_salts")
+        return self._with_salts(rows).withColumn("_salt", salt).drop("_salts")
 
     def join(self, scattered: DataFrame, table: DataFrame, how: str) -> DataFrame:
         """Join scattered rows to `table`, whose hot keys are copied once per salt."""
         if self._hot is not None:
-            salts = F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)
-            marked = table.join(F.broadcast(self._hot), self._on, "left")
-            table = marked.withColumn("_salt", F.explode(salts)).drop("_salts")
+            each_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+            table = self._with_salts(table).withColumn("_salt", each_salt).drop("_salts")
         return scattered.join(table, self.keys, how).drop("_salt")
 
+    def _with_salts(self, frame: DataFrame) -> DataFrame:
+        """Add the number of `_salts`. Keys are compared as structs, so null can be hot too."""
+        keyed = frame.withColumn("_key", F.struct(*self._on))
+        return keyed.join(F.broadcast(self._hot), "_key", "left").drop("_key").fillna({"_salts": 1})
+
 
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
     """The hot keys with their number of salts; None if there are none.
@@ -62,7 +65,9 @@ def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
     counted = max(_LEAST_COUNTED, min(1.0, partitions * _COUNTED_BYTES / (input_bytes(rows) + 1)))
     counts = rows.select(*on).sample(counted, seed=0).groupBy(*on).agg(F.count("*").alias("_rows"))
     rows_per_salt = counts.select(F.ceil(F.sum("_rows") * HOT_SHARE / partitions)).scalar()
-    salts = counts.select(*on, F.ceil(F.col("_rows") / rows_per_salt).alias("_salts"))
+    salts = counts.select(
+        F.struct(*on).alias("_key"), F.ceil(F.col("_rows") / rows_per_salt).alias("_salts")
+    )
     hot = materialize(salts.where(F.col("_salts") > 1), "hot-keys")
     return None if hot.isEmpty() else hot
 

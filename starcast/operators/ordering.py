@@ -24,7 +24,7 @@ def running_total(
 ) -> DataFrame:
     """Add the column `name`: the sum of `weight` up to and including each row of its group.
 
-    `group` must not be null and `order` must leave no ties within a group. Unless the input is
+    `group` must not be null, and rows that tie in `order` come in any order. Unless the input is
     small it is cut into ranges of about equal size. Each range is summed by itself and then
     raised by the totals of the group's earlier ranges.
     """

@@ -4,7 +4,7 @@ A profile is kept as totals and a count. Totals can be added to and taken from,
 streams and leave-one-out profiles all use them, and no user's ratings are ever gathered.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from starcast.functions.categories import flagged_categories
 from starcast.functions.numbers import snap_to_zero
 from starcast.operators.businesses import current_businesses
 from starcast.operators.joins import lookup
+from starcast.operators.sizing import use_more_cores
 
 # Each profile feature and the fact about a business that it averages.
 PROFILE_FACTS = {
@@ -112,7 +113,7 @@ def review_bias(ratings: DataFrame, facts: DataFrame, business_mean: float) -> D
 
 def attribute_profiles(ratings: DataFrame, attribute_lists: DataFrame) -> DataFrame:
     """Per rater and attribute feature, its mean over the businesses that have it and over all."""
-    visits = ratings.select("user_id", "business_id")
+    visits = use_more_cores(ratings.select("user_id", "business_id"))
     totals = (
         lookup(visits, attribute_lists, "business_id", "inner")
         .select("user_id", F.inline("features"))
@@ -129,7 +130,7 @@ def attribute_profiles(ratings: DataFrame, attribute_lists: DataFrame) -> DataFr
 
 
 def category_profiles(
-    ratings: DataFrame, businesses: DataFrame, vocabulary: Sequence[str]
+    ratings: DataFrame, businesses: DataFrame, vocabulary: Iterable[str]
 ) -> DataFrame:
     """Per rater and vocabulary category, how often they went there and the stars they gave."""
     flagged = flagged_categories(F.col("categories"), vocabulary).alias("flagged")
@@ -146,5 +147,6 @@ def category_profiles(
 
 
 def _with_all_ratings(totals: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Add each user's number of ratings. The totals are aggregated already, so no user is hot."""
-    return totals.join(ratings.groupBy("user_id").agg(F.count("*").alias("n_all")), "user_id")
+    """Add `n_all`, each user's number of ratings."""
+    counts = ratings.groupBy("user_id").agg(F.count("*").alias("n_all"))
+    return lookup(totals, counts, "user_id", "inner", keys_from=ratings)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+_BYTES_WORTH_A_TASK = 48 * 2**10
+
 
 def input_bytes(frame: DataFrame) -> int:
     """The measured size of all that the frame reads; huge if Spark does not know an input's size.
@@ -26,8 +28,8 @@ def is_small(frame: DataFrame) -> bool:
     return input_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
-def use_all_cores(frame: DataFrame) -> DataFrame:
+def use_more_cores(frame: DataFrame) -> DataFrame:
     """Spread a small input, which arrives in a split or two, ahead of costly per-row work."""
-    if not is_small(frame):
-        return frame
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, input_bytes(frame) // _BYTES_WORTH_A_TASK)
+    return frame.repartition(tasks) if tasks > 1 and is_small(frame) else frame

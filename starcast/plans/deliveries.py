@@ -35,7 +35,8 @@ def predict_ratings_from_folder(
 def folder_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """The model's written input for the test file, derived from the raw files alone."""
     loaded = load_archived_delivery(Dataset(spark, folder))
-    return FeatureStore.fit(loaded).materialized().feature_table(loaded.test.drop("line_no"))
+    rows = FeatureStore.fit(loaded).materialized().with_features(loaded.test.drop("line_no"))
+    return write_output(rows, f"{scratch_folder(spark, 'scoring')}/features")
 
 
 def load_dataset_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -132,8 +132,9 @@ def _load_file(name: str, lines: DataFrame, target: Dataset) -> dict:
         F.count_if(outcome == ACCEPTED).alias("n_loaded"),
     )
     evidence = F.when(outcome == REJECTED, F.col("raw_line")).alias("raw_line")
-    by_outcome = Location(target.spark, f"{target.folder}/parsing/{name}")
-    kept = counted.select(*_table_columns(name), evidence, "reason", "outcome")
+    by_outcome = Location(target.spark, f"{target.folder}/_parsing/{name}")
+    kept = counted.where(outcome != SKIPPED)
+    kept = kept.select(*_table_columns(name), evidence, "reason", "outcome")
     kept.write.partitionBy("outcome").parquet(str(by_outcome))
 
     destinations = {

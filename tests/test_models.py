@@ -88,7 +88,7 @@ def test_a_reloaded_model_predicts_the_same(spark, holdout, tmp_path):
 def test_a_store_with_other_features_or_categories_is_refused(sample, workspace):
     store, model = workspace.load()
     reordered = replace(store.users, fallbacks=dict(reversed(store.users.fallbacks.items())))
-    recategorised = replace(store.businesses, vocabulary=store.vocabulary[::-1])
+    recategorised = replace(store.businesses, vocabulary=dict.fromkeys(store.vocabulary[::-1], 1))
     with pytest.raises(StoreMismatchError, match="feature order"):
         model.score(FeatureStore(reordered, store.businesses), sample.test)
     with pytest.raises(StoreMismatchError, match="vocabulary"):

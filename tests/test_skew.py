@@ -39,9 +39,13 @@ def test_lookup_equals_a_plain_join(skewed, table, how, either_plan):
     assert rows_of(lookup(skewed, table, "key", how)) == rows_of(skewed.join(table, "key", how))
 
 
-@pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["distinct rows", "copies"])
+@pytest.mark.parametrize(
+    "columns",
+    [["id", "key"], ["key"], ["id", "nullif(key, 0) AS key"]],
+    ids=["distinct rows", "copies", "null key"],
+)
 def test_lookup_spreads_a_hot_key(spark, skewed, table, columns):
-    rows = skewed.select(*columns)
+    rows = skewed.selectExpr(*columns)
     with settings(spark, FIXED_PARTITIONS):
         assert largest_partition_share(rows.join(table, "key", "left")) > 1 / 3
         assert largest_partition_share(lookup(rows, table, "key")) < 1 / 8
