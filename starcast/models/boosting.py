@@ -1,6 +1,7 @@
 """The rating model: Spark ML's gradient-boosted regression trees over named features."""
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -84,10 +85,8 @@ class RatingModel:
         by position, so a partition that is lost must come back in the same order.
         """
         checkpoint_root(table.sparkSession)
-        values = feature_array(feature_names)
-        examples = table.select("stars", array_to_vector(values).alias("_features"))
-        trees = settings.regressor().fit(examples)
-        fitted = _apply(trees, table, values, "fitted")
+        trees = settings.regressor().fit(_examples(table, feature_names))
+        fitted = _apply(trees, table, feature_array(feature_names), "fitted")
         training_rmse = fitted.agg(rmse(prediction_error("fitted"))).first()[0]
         _log.info("training RMSE %.4f with %s", training_rmse, settings)
         return cls(trees, tuple(feature_names), tuple(vocabulary), settings, training_rmse)
@@ -133,6 +132,11 @@ class RatingModel:
         """The RMSE of the clipped predictions for rows that have their features."""
         return self.predict(rows).agg(rmse(prediction_error())).first()[0]
 
+    def rmse_by_size(self, rows: DataFrame) -> list[float]:
+        """The unclipped RMSE on rated rows of the first tree, the first two and so on."""
+        examples = _examples(rows, self.feature_names)
+        return list(map(math.sqrt, self.trees.evaluateEachIteration(examples, "squared")))
+
     def check_store(self, store: FeatureStore) -> None:
         """Refuse a store whose features are not the ones that the model was trained on."""
         if store.feature_names != self.feature_names:
@@ -156,6 +160,10 @@ def train_model(store: FeatureStore, ratings: DataFrame, settings: BoostingSetti
     return RatingModel.fit(table, store.feature_names, store.vocabulary, settings)
 
 
+def _examples(rows: DataFrame, feature_names: Sequence[str]) -> DataFrame:
+    return rows.select("stars", array_to_vector(feature_array(feature_names)).alias("_features"))
+
+
 def _apply(trees: GBTRegressionModel, rows: DataFrame, values: Column, name: str) -> DataFrame:
     valued = trees.transform(rows.withColumn("_features", array_to_vector(values)))
     return valued.select(*rows.columns, F.col("_value").alias(name, metadata={}))

@@ -101,6 +101,17 @@ def tune_rating_model(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def model_learning_curve(
+    spark: SparkSession, folder: str, settings: BoostingSettings = BoostingSettings(trees=40)
+) -> DataFrame:
+    """Unclipped training and validation RMSE after each tree, to choose how many to grow."""
+    holdout = experiments.Holdout.of(Dataset(spark, folder))
+    model = holdout.trial(settings).model
+    curves = zip(model.rmse_by_size(holdout.train), model.rmse_by_size(holdout.val), strict=True)
+    rows = [(size, *errors) for size, errors in enumerate(curves, start=1)]
+    return local_table(spark, rows, "n_trees int, train_rmse double, val_rmse double")
+
+
 def backward_feature_elimination(spark: SparkSession, folder: str) -> DataFrame:
     """Validation error as the least useful features are dropped; the chosen list is saved."""
     holdout = experiments.Holdout.of(Dataset(spark, folder))

@@ -152,6 +152,13 @@ def test_tuning_marks_the_lowest_validation_error(sample):
         assert same_rate.train_rmse.is_monotonic_decreasing
 
 
+def test_the_learning_curve_ends_at_the_error_of_the_whole_model(sample, holdout):
+    curve = sorted(models.model_learning_curve(sample.spark, sample.folder, FEW_TREES).collect())
+    assert [row.n_trees for row in curve] == [1, 2, 3, 4]
+    assert curve[0].train_rmse > curve[-1].train_rmse
+    assert curve[-1].train_rmse == pytest.approx(holdout.trial(FEW_TREES).model.training_rmse)
+
+
 def test_elimination_stops_once_the_error_worsens(sample):
     steps = sorted(models.backward_feature_elimination(sample.spark, sample.folder).collect())
     kept = [set(step.kept.split(",")) for step in steps]

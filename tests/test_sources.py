@@ -41,11 +41,15 @@ def test_compressed_files_and_windows_line_ends(spark, tmp_path):
 def test_only_the_validation_file_may_be_missing(spark, tmp_path):
     files = {name: [] for name in TABLE_OF_FILE if name not in ("val.csv", "tip.json")}
     delivery = Delivery(spark, write_files(tmp_path / "in", files))
-    assert delivery.accepted("val.csv").count() == 0
     with pytest.raises(FileNotFoundError, match="tip.json"):
         load_delivery(delivery, str(tmp_path / "tables"))
     assert not (tmp_path / "tables").exists()
 
+    write_files(tmp_path / "in", {"tip.json": []})
+    loaded = load_delivery(delivery, str(tmp_path / "tables"))
+    assert rows_of(loaded.report()) == sorted((name, 0, 0, 0, 0) for name in TABLE_OF_FILE)
+    assert loaded.history.count() == loaded.quarantine().count() == 0
+
 
 def test_a_validation_file_that_was_asked_for_must_exist(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
