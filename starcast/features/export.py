@@ -1,9 +1,8 @@
 """The training set as a numeric matrix, for learners outside this library."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starcast.features.store import FeatureStore, feature_array
+from starcast.features.store import FeatureStore
 from starcast.storage.files import Location
 from starcast.storage.outputs import replacing_output
 
@@ -16,12 +15,7 @@ def write_matrix(store: FeatureStore, ratings: DataFrame, path: str) -> DataFram
     The ordered feature names and the category vocabulary go into the same folder, as `NAMES_FILE`.
     """
     spark = ratings.sparkSession
-    matrix = store.with_features(ratings).select(
-        "user_id",
-        "business_id",
-        F.col("stars").alias("label"),
-        feature_array(store.feature_names).alias("features"),
-    )
+    matrix = store.with_vectors(ratings).withColumnRenamed("stars", "label")
     with replacing_output(spark, path) as draft:
         matrix.write.parquet(draft)
         names = {"feature_names": store.feature_names, "vocabulary": store.vocabulary}

@@ -1,6 +1,6 @@
 """The feature store: all that training and scoring have to agree on."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,11 +18,11 @@ from starcast.operators.joins import lookup_pair
 from starcast.operators.sizing import use_more_cores
 from starcast.session import in_parallel
 from starcast.sources.dataset import Dataset
-from starcast.storage.scratch import materialize, scratch_folder
+from starcast.storage.scratch import scratch_folder
 from starcast.storage.versions import VersionedFolder
 
 # What a learner sees in place of a null feature; only `is_open` can be null.
-MISSING_VALUE = -1.0
+MISSING_VALUE = -1
 
 
 @dataclass(frozen=True)
@@ -82,14 +82,24 @@ class FeatureStore:
         return tuple(self.businesses.vocabulary)
 
     def with_features(self, pairs: DataFrame) -> DataFrame:
-        """Add all features to each row, with the fallbacks for unknown users and businesses."""
+        """Add a column per feature, with the fallbacks for unknown users and businesses."""
         joined = lookup_pair(use_more_cores(pairs), self.users.table, self.businesses.table)
         filled = joined.fillna(self.users.fallbacks)
         return with_business_fallbacks(filled, self.businesses.fallbacks)
 
-    def feature_table(self, pairs: DataFrame) -> DataFrame:
-        """The pairs with their features, written once for the many passes that fitting makes."""
-        return materialize(self.with_features(pairs), "features")
+    def with_vectors(self, pairs: DataFrame) -> DataFrame:
+        """Add the same values as one array of doubles, `features`, in the order of their names.
+
+        Each half of the array is packed once per user or business, not once per pair.
+        """
+        tables, halves = [], []
+        for key, side in (("user_id", self.users), ("business_id", self.businesses)):
+            packed = _double_array(f"coalesce({name}, {MISSING_VALUE})" for name in side.fallbacks)
+            fallback = _double_array(f"'{value}'" for value in side.fallbacks.values())
+            tables.append(side.table.select(key, packed.alias(f"{key}_features")))
+            halves.append(F.coalesce(f"{key}_features", fallback))
+        joined = lookup_pair(use_more_cores(pairs), *tables)
+        return joined.select(*pairs.columns, F.concat(*halves).alias("features"))
 
 
 def dataset_activity(dataset: Dataset) -> DataFrame:
@@ -98,7 +108,5 @@ def dataset_activity(dataset: Dataset) -> DataFrame:
     return total_activity(events, dataset.businesses)
 
 
-def feature_array(names: Sequence[str]) -> Column:
-    """The named features in order, as an array of doubles without nulls."""
-    values = (f"coalesce(double(`{name}`), double({MISSING_VALUE}))" for name in names)
-    return F.expr(f"array({', '.join(values)})")
+def _double_array(expressions: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(f'double({value})' for value in expressions)})")

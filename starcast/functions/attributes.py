@@ -59,7 +59,6 @@ def _feature(name: Column, value: Column) -> Column:
 
 
 def slot_total(slots: Column) -> Column:
-    """The visits in one check-in record. Null values add nothing and a null map gives 0."""
+    """The visits in one check-in record; 0 for a null map or a total that overflows."""
     zero = F.lit(0).cast("bigint")
-    total = F.aggregate(F.map_values(slots), zero, lambda sum_, n: sum_ + F.coalesce(n, zero))
-    return F.coalesce(total, zero)
+    return F.coalesce(F.aggregate(F.array_compact(F.map_values(slots)), zero, F.try_add), zero)

@@ -7,13 +7,13 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.features.store import FeatureStore, feature_array
+from starcast.features.store import FeatureStore
 from starcast.functions.metrics import prediction_error, rmse
 from starcast.functions.numbers import clip
-from starcast.storage.scratch import checkpoint_root
+from starcast.storage.scratch import checkpoint_root, materialize
 from starcast.storage.versions import VersionedFolder
 
 _log = logging.getLogger(__name__)
@@ -79,14 +79,14 @@ class RatingModel:
         vocabulary: Sequence[str],
         settings: BoostingSettings,
     ) -> "RatingModel":
-        """Fit to the `stars` of a table from `FeatureStore.feature_table`.
+        """Fit to the `stars` of a table whose `features` array holds the named features.
 
         The table has to be a written one. Boosting lines up checkpointed residuals with the rows
         by position, so a partition that is lost must come back in the same order.
         """
         checkpoint_root(table.sparkSession)
-        trees = settings.regressor().fit(_examples(table, feature_names))
-        fitted = _apply(trees, table, feature_array(feature_names), "fitted")
+        trees = settings.regressor().fit(_with_ml_vector(table))
+        fitted = _apply(trees, table, "fitted")
         training_rmse = fitted.agg(rmse(prediction_error("fitted"))).first()[0]
         _log.info("training RMSE %.4f with %s", training_rmse, settings)
         return cls(trees, tuple(feature_names), tuple(vocabulary), settings, training_rmse)
@@ -118,24 +118,23 @@ class RatingModel:
         }
         folder.publish(manifest, previous)
 
-    def with_value(self, rows: DataFrame, name: str, values: Column | None = None) -> DataFrame:
-        """Add the unclipped value for the rows' feature columns, or for an array of `values`."""
-        values = feature_array(self.feature_names) if values is None else values
-        return _apply(self.trees, rows, values, name)
+    def with_value(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the unclipped value for each row's `features` as the column `name`."""
+        return _apply(self.trees, rows, name)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the `prediction`, clipped to the star scale, to rows that have their features."""
+        """Add the `prediction`, clipped to the star scale, to rows that have their `features`."""
         valued = self.with_value(rows, "prediction")
         return valued.withColumn("prediction", clip(F.col("prediction")))
 
     def rmse_on(self, rows: DataFrame) -> float | None:
-        """The RMSE of the clipped predictions for rows that have their features."""
+        """The RMSE of the clipped predictions for rows that have their `features`."""
         return self.predict(rows).agg(rmse(prediction_error())).first()[0]
 
     def rmse_by_size(self, rows: DataFrame) -> list[float]:
         """The unclipped RMSE on rated rows of the first tree, the first two and so on."""
-        examples = _examples(rows, self.feature_names)
-        return list(map(math.sqrt, self.trees.evaluateEachIteration(examples, "squared")))
+        squared_errors = self.trees.evaluateEachIteration(_with_ml_vector(rows), "squared")
+        return list(map(math.sqrt, squared_errors))
 
     def check_store(self, store: FeatureStore) -> None:
         """Refuse a store whose features are not the ones that the model was trained on."""
@@ -147,7 +146,7 @@ class RatingModel:
     def score(self, store: FeatureStore, pairs: DataFrame) -> DataFrame:
         """Add the `prediction` to each user and business pair."""
         self.check_store(store)
-        return self.predict(store.with_features(pairs)).select(*pairs.columns, "prediction")
+        return self.predict(store.with_vectors(pairs)).select(*pairs.columns, "prediction")
 
     def split_gains(self) -> dict[str, float]:
         """Each feature's share in the reduction of training error."""
@@ -156,14 +155,14 @@ class RatingModel:
 
 def train_model(store: FeatureStore, ratings: DataFrame, settings: BoostingSettings) -> RatingModel:
     """Fit a model to the ratings with all features of the store."""
-    table = store.feature_table(ratings)
+    table = materialize(store.with_vectors(ratings).select("stars", "features"), "examples")
     return RatingModel.fit(table, store.feature_names, store.vocabulary, settings)
 
 
-def _examples(rows: DataFrame, feature_names: Sequence[str]) -> DataFrame:
-    return rows.select("stars", array_to_vector(feature_array(feature_names)).alias("_features"))
+def _with_ml_vector(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_features", array_to_vector(F.col("features")))
 
 
-def _apply(trees: GBTRegressionModel, rows: DataFrame, values: Column, name: str) -> DataFrame:
-    valued = trees.transform(rows.withColumn("_features", array_to_vector(values)))
+def _apply(trees: GBTRegressionModel, rows: DataFrame, name: str) -> DataFrame:
+    valued = trees.transform(_with_ml_vector(rows))
     return valued.select(*rows.columns, F.col("_value").alias(name, metadata={}))

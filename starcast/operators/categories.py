@@ -57,14 +57,14 @@ def with_category_flags(businesses: DataFrame, vocabulary: Iterable[str]) -> Dat
 def category_weighted_ratings(records: DataFrame, business_mean: float) -> DataFrame:
     """Each trimmed name's mean stars, weighted by reviews; `business_mean` without reviews."""
     names = F.explode(trimmed_names(F.col("categories"))).alias("category")
-    reviews = F.sum("review_count")
+    reviews = F.sum(F.col("review_count").cast("double"))
     weighted = F.when(reviews > 0, F.sum(F.col("stars") * F.col("review_count")) / reviews)
     return (
         records.select(names, "stars", "review_count")
         .groupBy("category")
         .agg(
             F.count("*").alias("n_listings"),
-            reviews.alias("total_reviews"),
+            F.try_sum("review_count").alias("total_reviews"),
             weighted.otherwise(business_mean).alias("weighted_stars"),
         )
     )

@@ -15,6 +15,8 @@ from starcast.operators.sizing import input_bytes, is_small
 from starcast.session import shuffle_partitions
 from starcast.storage.scratch import materialize
 
+PAIR = ["user_id", "business_id"]
+
 # A key is hot when it holds more than this part of one task's fair share of the rows.
 HOT_SHARE = 0.5
 
@@ -39,7 +41,8 @@ class Salting:
         # A retried task must salt its rows as before. So the salt is no random number, and it
         # ignores doubles, whose last digits vary. The partition number separates exact copies.
         stable = [f.name for f in rows.schema if isinstance(f.dataType, (StringType, IntegralType))]
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *stable), F.col("_salts"))
+        draw = F.hash(F.struct(*stable)).cast("bigint") + F.spark_partition_id()
+        salt = F.pmod(draw, F.col("_salts"))
         return self._with_salts(rows).withColumn("_salt", salt).drop("_salts")
 
     def join(self, scattered: DataFrame, table: DataFrame, how: str) -> DataFrame:

@@ -35,7 +35,7 @@ def train_rating_model(
     """Train and save the production model; every rating with the reloaded model's raw value."""
     dataset = Dataset(spark, folder)
     store, model = trained_workspace(dataset, settings).load()
-    fitted = model.with_value(store.with_features(dataset.history), "fitted")
+    fitted = model.with_value(store.with_vectors(dataset.history), "fitted")
     return fitted.select("user_id", "business_id", "stars", "fitted")
 
 

@@ -2,12 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.session import in_parallel
 from starcast.sources.dataset import Dataset
 from starcast.sources.delivery import TABLE_OF_FILE, Delivery, LoadedDelivery, load_delivery
+from starcast.sources.lines import place_in_task
 from starcast.sources.ratings_csv import FOLD_OF_FILE
 from starcast.storage.scratch import scratch_folder
 
@@ -18,12 +19,19 @@ def restore_delivery(dataset: Dataset, folder: str, *names: str) -> Delivery:
     def restore(name: str) -> None:
         archive = dataset.table("csv_lines" if name in FOLD_OF_FILE else "json_lines")
         lines = archive.where(F.col("file_name") == name).orderBy("line_no")
-        lines.select("raw_line").write.text(f"{folder}/{name}")
+        lines.select(_protect_leading_mark(F.col("raw_line"))).write.text(f"{folder}/{name}")
 
     in_parallel(dataset.spark, *(partial(restore, name) for name in names or TABLE_OF_FILE))
     return Delivery(dataset.spark, folder)
 
 
+def _protect_leading_mark(line: Column) -> Column:
+    """Double a byte order mark that starts a part file, since Spark's reader drops one."""
+    mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
+    at_risk = (place_in_task() == 0) & line.startswith(mark)
+    return F.when(at_risk, F.concat(F.lit(mark), line)).otherwise(line)
+
+
 def archived_delivery(dataset: Dataset, *names: str) -> Delivery:
     """The named files, by default all, restored to scratch space."""
     return restore_delivery(dataset, scratch_folder(dataset.spark, "delivery"), *names)

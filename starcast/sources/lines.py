@@ -49,13 +49,18 @@ class TextFile:
             "raw_line",
             F.col("_metadata.file_name").alias("part"),
             F.floor(progress * per_part).alias("split"),
-            (F.monotonically_increasing_id() % _ROW_PLACES).alias("row"),
+            place_in_task().alias("row"),
         )
         line_no = (F.col("first_place") + F.col("split")) * _ROW_PLACES + F.col("row")
         numbered = placed.join(F.broadcast(parts), "part", "left")
         return numbered.select(line_no.alias("line_no"), "raw_line")
 
 
+def place_in_task() -> Column:
+    """A row's place among those of its task, from 0."""
+    return F.monotonically_increasing_id() % _ROW_PLACES
+
+
 def with_parsed(lines: DataFrame, name: str, parsed: Column) -> DataFrame:
     """Add a costly column that later filters must not compute again.
 

@@ -1,8 +1,8 @@
 """Files with one JSON object per line, parsed into the columns of the typed tables.
 
 Each parser keeps all lines and adds a verdict. A line is rejected as 'bad_json' unless it is
-exactly one object, as 'bad_id' unless its id is a string, and as 'bad_number' if a required
-number is missing or quoted. An optional field of the wrong type becomes null.
+exactly one object with distinct keys, as 'bad_id' unless its id is a string, and as 'bad_number'
+if a required number is missing or quoted. An optional field of the wrong type becomes null.
 """
 
 from collections.abc import Callable, Sequence

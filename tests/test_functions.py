@@ -68,8 +68,8 @@ def test_attribute_features(apply):
 
 
 def test_slot_totals(apply):
-    slots = [None, {}, {"a": None, "b": 2**32, "c": 1}]
-    assert apply(attributes.slot_total, slots, "map<string, bigint>") == [0, 0, 2**32 + 1]
+    slots = [None, {}, {"a": None, "b": 2**32, "c": 1}, {"a": 2**63 - 1, "b": 1}]
+    assert apply(attributes.slot_total, slots, "map<string, bigint>") == [0, 0, 2**32 + 1, 0]
 
 
 def test_an_error_on_an_edge_belongs_to_the_higher_bin(spark):

@@ -10,6 +10,7 @@ from starcast.jobs.scoring import score_pairs
 from starcast.models import experiments
 from starcast.models.boosting import BoostingSettings, RatingModel, StoreMismatchError
 from starcast.plans import collaborative_sql, deliveries, models, streams
+from starcast.session import local_table
 from starcast.streaming.inbox import replay
 from starcast.streaming.tables import StreamedPredictions
 from tests.support import rows_of, run_sql
@@ -185,10 +186,17 @@ def test_scrambling_agrees_with_a_shuffle_and_ignores_unused_features(spark, hol
     unused = [name for name, gain in model.split_gains().items() if gain == 0]
     assert {rises[name] for name in unused} == {0.0}
 
-    rows = holdout.train.fillna(-1).toPandas()
-    rows["user_stars"] = np.random.default_rng(0).permutation(rows.user_stars)
-    shuffled = model.rmse_on(spark.createDataFrame(rows)) - model.rmse_on(holdout.train)
-    assert rises["user_stars"] == pytest.approx(shuffled, rel=0.2)
+    def rise_by_shuffling(names: list[str]) -> float:
+        stars, features = map(np.array, zip(*holdout.train.collect(), strict=True))
+        columns = [model.feature_names.index(name) for name in names]
+        features[:, columns] = np.random.default_rng(0).permutation(features[:, columns])
+        rows = zip(stars.tolist(), features.tolist(), strict=True)
+        shuffled = local_table(spark, rows, "stars double, features array<double>")
+        return model.rmse_on(shuffled) - model.rmse_on(holdout.train)
+
+    assert rise_by_shuffling(unused) == pytest.approx(0)
+    assert rise_by_shuffling(["business_stars"]) == pytest.approx(rises["business_stars"], rel=0.2)
+    assert rise_by_shuffling(["user_stars"]) == pytest.approx(rises["user_stars"], rel=0.2)
 
 
 def test_each_collaborative_signal_is_tried_against_the_content_model(sample):

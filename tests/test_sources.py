@@ -7,7 +7,7 @@ import pytest
 
 from starcast.operators.businesses import current_businesses
 from starcast.session import local_table
-from starcast.sources.archive import archived_delivery
+from starcast.sources.archive import archived_delivery, restore_delivery
 from starcast.sources.dataset import Dataset
 from starcast.sources.delivery import TABLE_OF_FILE, Delivery, load_delivery
 from starcast.sources.lines import TextFile
@@ -38,6 +38,15 @@ def test_compressed_files_and_windows_line_ends(spark, tmp_path):
     assert in_order(TextFile(spark, str(tmp_path / "lines.gz"))) == ["b", "", "a"]
 
 
+def test_archived_lines_are_restored_exactly(spark, tmp_path):
+    lines = [f"\N{ZERO WIDTH NO-BREAK SPACE}{number} " for number in range(50)]
+    rows = [{"file_name": "tip.json", "raw_line": line} for line in lines]
+    dataset = Dataset(spark, write_tables(tmp_path, json_lines=rows))
+    with settings(spark, MANY_PARTS):
+        restore_delivery(dataset, str(tmp_path), "tip.json")
+    assert in_order(TextFile(spark, str(tmp_path / "tip.json"))) == lines
+
+
 def test_only_the_validation_file_may_be_missing(spark, tmp_path):
     files = {name: [] for name in TABLE_OF_FILE if name not in ("val.csv", "tip.json")}
     delivery = Delivery(spark, write_files(tmp_path / "in", files))
