@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.features.summary import BusinessSummary
 from starcast.functions.categories import FLAG_NAMES
 from starcast.operators import categories, density, places
 from starcast.operators.activity import ACTIVITY_COUNTS, activity_counts
-from starcast.operators.businesses import current_businesses
 from starcast.operators.profiles import unknown_business_facts
 from starcast.session import in_parallel, local_table
 from starcast.storage.versions import VersionedFolder
@@ -61,19 +61,17 @@ class BusinessFeatures:
         return cls(folder.read_table(entry["table"]), entry["fallbacks"], vocabulary)
 
 
-def fit_business_features(
-    records: DataFrame, activity_totals: DataFrame, business_mean: float
-) -> BusinessFeatures:
-    """The features of every id in `activity_totals`, which must include those of the `records`.
+def fit_business_features(summary: BusinessSummary, business_mean: float) -> BusinessFeatures:
+    """The features of every business that has a record or any activity.
 
     Only the vocabulary and four numbers are computed at once; the table stays a plan. Each group
     of features is reduced to a narrow row per business, and those rows meet in joins on the id.
     """
     unknown_city, medians, vocabulary = in_parallel(
-        records.sparkSession,
-        lambda: places.unknown_city_stars(records),
-        lambda: density.median_densities(records),
-        lambda: categories.vocabulary_of(categories.top_categories(records)),
+        summary.listings.sparkSession,
+        lambda: places.unknown_city_stars(summary.cities),
+        lambda: density.median_densities(summary.positions, summary.cells),
+        lambda: categories.vocabulary_of(categories.top_categories(summary.tokens)),
     )
     fallbacks = dict.fromkeys(BUSINESS_FEATURES, 0) | {
         **unknown_business_facts(business_mean),
@@ -83,13 +81,15 @@ def fit_business_features(
         **medians,
     }
 
-    listings = current_businesses(records).withColumnsRenamed(
+    listings = summary.listings.withColumnsRenamed(
         {"stars": "business_stars", "review_count": "business_reviews"}
     )
-    listings = places.with_place_rating(listings, records, "city", "city")
-    category_stars = categories.business_category_ratings(records, business_mean)
-    joined = activity_counts(activity_totals)
-    for group in (listings, category_stars, density.located_densities(records)):
+    joined = activity_counts(summary.activity)
+    for group in (
+        places.with_place_rating(listings, summary.cities, "city"),
+        categories.business_category_ratings(listings, summary.categories, business_mean),
+        density.located_densities(summary.positions, summary.cells),
+    ):
         joined = joined.join(group, "business_id", "left")
     flagged = categories.with_category_flags(joined, vocabulary)
     table = with_business_fallbacks(flagged.select("business_id", *BUSINESS_FEATURES), fallbacks)

@@ -11,10 +11,11 @@ from starcast.features.business import (
     fit_business_features,
     with_business_fallbacks,
 )
+from starcast.features.summary import BusinessSummary
 from starcast.features.user import UserFeatures, fit_user_features
-from starcast.operators.activity import activity_events, total_activity
-from starcast.operators.businesses import mean_business_stars
+from starcast.operators.businesses import mean_stars
 from starcast.operators.joins import lookup_pair
+from starcast.operators.profiles import facts_of
 from starcast.operators.sizing import use_more_cores
 from starcast.session import in_parallel
 from starcast.sources.dataset import Dataset
@@ -39,12 +40,12 @@ class FeatureStore:
         The tables are still plans. Save the store before using it more than once.
         """
         history = dataset.history if history is None else history
-        accounts, records = dataset.users, dataset.businesses
-        business_mean = mean_business_stars(records)
+        summary = BusinessSummary.of(dataset.businesses, dataset.activity_events).reusable()
+        facts, business_mean = facts_of(summary.listings), mean_stars(summary.listings)
         sides = in_parallel(
             dataset.spark,
-            lambda: fit_user_features(accounts, history, records, business_mean),
-            lambda: fit_business_features(records, dataset_activity(dataset), business_mean),
+            lambda: fit_user_features(dataset.users, history, facts, business_mean),
+            lambda: fit_business_features(summary, business_mean),
         )
         return cls(*sides)
 
@@ -102,11 +103,5 @@ class FeatureStore:
         return joined.select(*pairs.columns, F.concat(*halves).alias("features"))
 
 
-def dataset_activity(dataset: Dataset) -> DataFrame:
-    """The activity totals of every id in the dataset's business and activity tables."""
-    events = activity_events(dataset.checkins, dataset.photos, dataset.tips)
-    return total_activity(events, dataset.businesses)
-
-
 def _double_array(expressions: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(f'double({value})' for value in expressions)})")

@@ -46,9 +46,9 @@ class UserFeatures:
 
 
 def fit_user_features(
-    accounts: DataFrame, history: DataFrame, records: DataFrame, business_mean: float
+    accounts: DataFrame, history: DataFrame, facts: DataFrame, business_mean: float
 ) -> UserFeatures:
-    """The features of every user with an account; `records` are those of the businesses."""
+    """The features of every user with an account, whose profile averages the `business_facts`."""
     user_mean, reference_date = in_parallel(
         accounts.sparkSession,
         lambda: users.mean_user_stars(accounts),
@@ -56,6 +56,6 @@ def fit_user_features(
     )
     no_profile = profiles.empty_profile(business_mean)
     fallbacks = dict.fromkeys(USER_FEATURES, 0) | {"user_stars": user_mean, **no_profile}
-    visited = profiles.user_profiles(history, profiles.business_facts(records), business_mean)
+    visited = profiles.user_profiles(history, facts, business_mean)
     table = users.current_users(accounts).join(visited, "user_id", "left").fillna(no_profile)
     return UserFeatures(table.select("user_id", *USER_FEATURES), fallbacks, reference_date)

@@ -1,18 +1,15 @@
 """Saved business features that follow deliveries.
 
 One changed record moves the mean business, and with it features of businesses that were not
-delivered, so the feature table is derived anew each time. What it is derived from is small and
-kept beside it: the typed business records and the activity totals. Earlier check-ins, photos,
-tips and raw files are never read again.
+delivered, so the feature table is derived anew each time. It is derived from a summary that is kept
+beside it and into which each delivery is merged. No earlier record or event is ever read again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starcast.features.business import BusinessFeatures, fit_business_features
-from starcast.operators.activity import merge_deliveries
-from starcast.operators.businesses import mean_business_stars
-from starcast.session import in_parallel
+from starcast.features.summary import BusinessSummary
+from starcast.operators.businesses import mean_stars
 from starcast.storage.versions import VersionedFolder
 
 
@@ -22,32 +19,20 @@ class StoredBusinessFeatures:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = VersionedFolder(spark, path)
 
-    def refresh(self, records: DataFrame, activity_totals: DataFrame, delivery_id: str) -> bool:
-        """Take in a delivery unless it was taken in before, and tell whether it was new.
-
-        `activity_totals` must have a row for each id in `records`.
-        """
+    def refresh(self, records: DataFrame, events: DataFrame, delivery_id: str) -> bool:
+        """Take in business records and `activity_events` once, and tell whether they were new."""
         folder, version = self._folder, self._folder.latest()
-        stored = version.manifest
-        if delivery_id in stored.get("deliveries", {}):
+        applied = version.manifest.get("applied", [])
+        if delivery_id in applied:
             return False
 
-        batch_no = F.lit(version.number + 1).alias("batch_no")
-        records = records.withColumn("line_no", F.struct(batch_no, "line_no"))
-        totals = activity_totals.select("*", batch_no)
-        if stored:
-            totals = merge_deliveries(folder.read_table(stored["activity"]).unionByName(totals))
-        delivered, activity = in_parallel(
-            folder.spark,
-            lambda: folder.write_table(records, "records"),
-            lambda: folder.write_table(totals, "activity"),
-        )
-
-        deliveries = stored.get("deliveries", {}) | {delivery_id: delivered}
-        all_records = folder.read_table(*deliveries.values())
-        business_mean = mean_business_stars(all_records)
-        features = fit_business_features(all_records, folder.read_table(activity), business_mean)
-        manifest = {"deliveries": deliveries, "activity": activity}
+        summary = BusinessSummary.of(records, events, batch_no=version.number + 1)
+        if applied:
+            summary = BusinessSummary.read(folder, version.manifest["summary"]).followed_by(summary)
+        manifest = {"applied": [*applied, delivery_id], "summary": summary.write(folder)}
+
+        summary = BusinessSummary.read(folder, manifest["summary"])
+        features = fit_business_features(summary, mean_stars(summary.listings))
         folder.publish(manifest | {"features": features.write(folder)}, version)
         return True
 

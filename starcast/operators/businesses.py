@@ -56,7 +56,12 @@ def current_records(records: DataFrame, *fields: str) -> DataFrame:
 
 def mean_business_stars(records: DataFrame) -> float:
     """The plain mean of the current businesses' stars, which stands in for an unknown business."""
-    mean = current_records(records, "stars").agg(F.avg("stars")).first()[0]
+    return mean_stars(current_records(records, "stars"))
+
+
+def mean_stars(businesses: DataFrame) -> float:
+    """The same mean, of a table that has one row per business already."""
+    mean = businesses.agg(F.avg("stars")).first()[0]
     if mean is None:
         raise ValueError("there are no business records")
     return mean

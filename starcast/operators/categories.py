@@ -15,7 +15,6 @@ from starcast.functions.categories import (
     exact_tokens,
     trimmed_names,
 )
-from starcast.operators.businesses import current_records
 from starcast.operators.joins import lookup
 
 
@@ -32,10 +31,10 @@ def category_counts(records: DataFrame) -> DataFrame:
     )
 
 
-def top_categories(records: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
-    """The `size` most frequent tokens with their rank; among equals the one seen first wins."""
+def top_categories(counts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+    """The `size` most frequent of the `category_counts`, ranked; the one seen first wins a tie."""
     entry = F.struct((-F.col("n_listings")).alias("rarity"), "first_seen", "category", "n_listings")
-    chosen = category_counts(records).select(entry.alias("entry")).orderBy("entry").limit(size)
+    chosen = counts.select(entry.alias("entry")).orderBy("entry").limit(size)
     ranked = chosen.agg(F.sort_array(F.collect_list("entry")).alias("entries"))
     return ranked.select(F.posexplode("entries").alias("place", "entry")).select(
         (F.col("place") + 1).alias("category_rank"), "entry.category", "entry.n_listings"
@@ -47,6 +46,11 @@ def vocabulary_of(top: DataFrame) -> dict[str, int]:
     return {row.category: row.n_listings for row in sorted(top.collect())}
 
 
+def fit_vocabulary(records: DataFrame) -> dict[str, int]:
+    """The most frequent categories of the business records, in order, with their counts."""
+    return vocabulary_of(top_categories(category_counts(records)))
+
+
 def with_category_flags(businesses: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     """Replace the `categories` column by one flag per vocabulary entry."""
     tokenized = businesses.withColumn("categories", exact_tokens(F.col("categories")))
@@ -54,31 +58,43 @@ def with_category_flags(businesses: DataFrame, vocabulary: Iterable[str]) -> Dat
     return tokenized.select("*", *flags).drop("categories")
 
 
-def category_weighted_ratings(records: DataFrame, business_mean: float) -> DataFrame:
-    """Each trimmed name's mean stars, weighted by reviews; `business_mean` without reviews."""
+def category_totals(records: DataFrame) -> DataFrame:
+    """Per trimmed name, its `n_listings`, their `reviews` and the `star_total` of those reviews."""
     names = F.explode(trimmed_names(F.col("categories"))).alias("category")
-    reviews = F.sum(F.col("review_count").cast("double"))
-    weighted = F.when(reviews > 0, F.sum(F.col("stars") * F.col("review_count")) / reviews)
     return (
-        records.select(names, "stars", "review_count")
+        records.select(names, "stars", F.col("review_count").cast("double").alias("reviews"))
         .groupBy("category")
         .agg(
             F.count("*").alias("n_listings"),
-            F.try_sum("review_count").alias("total_reviews"),
-            weighted.otherwise(business_mean).alias("weighted_stars"),
+            F.sum("reviews").alias("reviews"),
+            F.sum(F.col("stars") * F.col("reviews")).alias("star_total"),
         )
     )
 
 
-def business_category_ratings(records: DataFrame, business_mean: float) -> DataFrame:
+def category_weighted_ratings(totals: DataFrame, business_mean: float) -> DataFrame:
+    """Each trimmed name's mean stars, weighted by reviews; `business_mean` without reviews."""
+    reviews = F.col("reviews")
+    weighted = F.when(reviews > 0, F.col("star_total") / reviews).otherwise(business_mean)
+    return totals.select(
+        "category",
+        "n_listings",
+        reviews.try_cast("bigint").alias("total_reviews"),
+        weighted.alias("weighted_stars"),
+    )
+
+
+def business_category_ratings(
+    businesses: DataFrame, totals: DataFrame, business_mean: float
+) -> DataFrame:
     """Each current business's mean over the weighted ratings of its exact tokens.
 
     The ratings are kept under trimmed names, so an unspaced or padded token finds none. Such a
     miss counts as `business_mean`, which is also the value of a business without tokens.
     """
     token = F.explode_outer(exact_tokens(F.col("categories"))).alias("category")
-    tokens = current_records(records, "categories").select("business_id", token)
-    rated = lookup(tokens, category_weighted_ratings(records, business_mean), "category")
+    tokens = businesses.select("business_id", token)
+    rated = lookup(tokens, category_weighted_ratings(totals, business_mean), "category")
     return rated.groupBy("business_id").agg(
         F.count("category").alias("n_tokens"),
         (F.count("category") - F.count("weighted_stars")).alias("n_missed"),

@@ -1,7 +1,5 @@
 """How many businesses share a grid cell, at three cell sizes in one pass."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from starcast.operators.joins import lookup
 # The density features and the side of their cells in kilometres.
 CELL_SIZES = {"density_500m": 0.5, "density_1km": 1.0, "density_5km": 5.0}
 
-_CELL = ["cell_km", "cell_lat", "cell_lon"]
+CELL = ["cell_km", "cell_lat", "cell_lon"]
 
 
 def located_records(records: DataFrame) -> DataFrame:
@@ -37,12 +35,12 @@ def _in_cells(positions: DataFrame) -> DataFrame:
 def grid_cell_counts(records: DataFrame) -> DataFrame:
     """The number of located records, superseded ones too, in each occupied cell of each size."""
     cells = _in_cells(located_records(records))
-    return cells.groupBy(*_CELL).agg(F.count("*").alias("n_records"))
+    return cells.groupBy(*CELL).agg(F.count("*").alias("n_records"))
 
 
-def located_densities(records: DataFrame) -> DataFrame:
+def located_densities(positions: DataFrame, cell_counts: DataFrame) -> DataFrame:
     """The three densities of each business that has a position."""
-    counted = lookup(_in_cells(last_positions(records)), grid_cell_counts(records), _CELL, "inner")
+    counted = lookup(_in_cells(positions), cell_counts, CELL, "inner")
     densities = [
         F.max(F.when(F.col("cell_km") == km, F.col("n_records"))).cast("double").alias(name)
         for name, km in CELL_SIZES.items()
@@ -50,14 +48,14 @@ def located_densities(records: DataFrame) -> DataFrame:
     return counted.groupBy("business_id").agg(*densities)
 
 
-def density_medians(records: DataFrame) -> DataFrame:
+def density_medians(positions: DataFrame, cell_counts: DataFrame) -> DataFrame:
     """Per cell size, the exact median density over businesses; 1 if none has a position.
 
     The median keeps one counter per distinct density. Distinct cell counts add up to at most the
     number of records N, so there are fewer than sqrt(2 N) of them.
     """
-    residents = _in_cells(last_positions(records)).groupBy(*_CELL).agg(F.count("*").alias("n"))
-    cells = residents.join(grid_cell_counts(records), _CELL)
+    residents = _in_cells(positions).groupBy(*CELL).agg(F.count("*").alias("n"))
+    cells = residents.join(cell_counts, CELL)
     figures = []
     for km in CELL_SIZES.values():
         weight = F.when(F.col("cell_km") == km, F.col("n")).otherwise(0)
@@ -72,15 +70,17 @@ def density_medians(records: DataFrame) -> DataFrame:
     return cells.agg(F.array(*figures).alias("sizes")).select(F.inline("sizes"))
 
 
-def median_densities(records: DataFrame) -> dict[str, float]:
+def median_densities(positions: DataFrame, cell_counts: DataFrame) -> dict[str, float]:
     """The three medians under the names of their features."""
-    by_size = {row.cell_km: row.median_density for row in density_medians(records).collect()}
+    by_size = dict(density_medians(positions, cell_counts).drop("n_businesses").collect())
     return {name: by_size[km] for name, km in CELL_SIZES.items()}
 
 
-def business_densities(records: DataFrame, medians: Mapping[str, float]) -> DataFrame:
-    """The densities of every business, with the `medians` where it was never `located`."""
-    densities = located_densities(records).withColumn("located", F.lit(True))
+def business_densities(records: DataFrame) -> DataFrame:
+    """The densities of every business, with the medians where it was never `located`."""
+    positions, cell_counts = last_positions(records), grid_cell_counts(records)
+    medians = median_densities(positions, cell_counts)
+    densities = located_densities(positions, cell_counts).withColumn("located", F.lit(True))
     everyone = records.select("business_id").distinct().join(densities, "business_id", "left")
     filled = everyone.fillna({"located": False, **medians})
     return filled.select("business_id", "located", *CELL_SIZES)

@@ -7,35 +7,36 @@ from starcast.operators.businesses import UNKNOWN_CITY, current_records
 from starcast.operators.joins import lookup
 
 
-def place_ratings(records: DataFrame, *place: str) -> DataFrame:
-    """`n_records` and `mean_stars` for each combination of the `place` columns."""
+def place_totals(records: DataFrame, *place: str) -> DataFrame:
+    """`n_records` and their `star_total` for each combination of the `place` columns."""
     return records.groupBy(*place).agg(
-        F.count("*").alias("n_records"), F.avg("stars").alias("mean_stars")
+        F.count("*").alias("n_records"), F.sum("stars").alias("star_total")
     )
 
 
-def with_place_rating(
-    businesses: DataFrame, records: DataFrame, prefix: str, *place: str
-) -> DataFrame:
+def place_means(totals: DataFrame, name: str) -> DataFrame:
+    """Replace each place's total by its mean stars, as the column `name`."""
+    return totals.withColumn(name, F.col("star_total") / F.col("n_records")).drop("star_total")
+
+
+def with_place_rating(businesses: DataFrame, totals: DataFrame, prefix: str) -> DataFrame:
     """Add `<prefix>_records` and `<prefix>_stars`, the figures of each business's place."""
     # Structs are equal when their null fields agree, so the null place finds its own row.
-    key = F.struct(*place).alias("_place")
-    ratings = place_ratings(records, *place).select(
-        key,
-        F.col("n_records").alias(f"{prefix}_records"),
-        F.col("mean_stars").alias(f"{prefix}_stars"),
+    key = F.struct(*totals.drop("n_records", "star_total").columns).alias("_place")
+    ratings = place_means(totals, f"{prefix}_stars").select(
+        key, F.col("n_records").alias(f"{prefix}_records"), f"{prefix}_stars"
     )
-    rated = lookup(businesses.select("*", key), ratings, "_place", keys_from=records.select(key))
-    return rated.drop("_place")
+    return lookup(businesses.select("*", key), ratings, "_place").drop("_place")
 
 
 def state_city_ratings(records: DataFrame) -> DataFrame:
     """For each business, the figures of its state and of its city within that state."""
     current = current_records(records, "state_code", "city")
-    by_state = with_place_rating(current, records, "state", "state_code")
-    return with_place_rating(by_state, records, "local", "state_code", "city")
+    by_state = with_place_rating(current, place_totals(records, "state_code"), "state")
+    return with_place_rating(by_state, place_totals(records, "state_code", "city"), "local")
 
 
-def unknown_city_stars(records: DataFrame) -> float | None:
+def unknown_city_stars(city_totals: DataFrame) -> float | None:
     """The mean stars of the records that name no city; None if there are none."""
-    return records.where(F.col("city") == UNKNOWN_CITY).agg(F.avg("stars")).first()[0]
+    unknown = place_means(city_totals, "stars").where(F.col("city") == UNKNOWN_CITY).first()
+    return unknown and unknown.stars

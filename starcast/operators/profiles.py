@@ -24,6 +24,7 @@ PROFILE_FACTS = {
     "profile_latitude": "latitude",
     "profile_longitude": "longitude",
 }
+_FACT_FIELDS = ("stars", "review_count", "price_range", "latitude", "longitude")
 
 
 def unknown_business_facts(business_mean: float) -> dict:
@@ -44,9 +45,14 @@ def empty_profile(business_mean: float) -> dict[str, float]:
 
 
 def business_facts(records: DataFrame) -> DataFrame:
-    """The facts that profiles average, for each current business."""
-    fields = ("stars", "review_count", "price_range", "latitude", "longitude")
-    return current_businesses(records, *fields).toDF("business_id", *PROFILE_FACTS.values())
+    """The facts that profiles average, from each business's last record."""
+    return facts_of(current_businesses(records, *_FACT_FIELDS))
+
+
+def facts_of(businesses: DataFrame) -> DataFrame:
+    """The same facts, from a table of current businesses."""
+    facts = businesses.select("business_id", *_FACT_FIELDS)
+    return facts.toDF("business_id", *PROFILE_FACTS.values())
 
 
 def with_business_facts(ratings: DataFrame, facts: DataFrame, business_mean: float) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.features.store import dataset_activity
 from starcast.operators import activity, attributes, categories, density, places, radius, svd
 from starcast.operators import businesses as listings
 from starcast.sources.dataset import Dataset
@@ -16,7 +15,9 @@ def current_businesses(spark: SparkSession, folder: str) -> DataFrame:
 
 def business_activity_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Check-ins, photos and tips of every business, also of those that have no record."""
-    return activity.activity_counts(dataset_activity(Dataset(spark, folder)))
+    dataset = Dataset(spark, folder)
+    totals = activity.total_activity(dataset.activity_events, dataset.businesses)
+    return activity.activity_counts(totals)
 
 
 def business_attribute_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,27 +33,31 @@ def category_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The 30 most frequent categories by rank, which are the vocabulary of the category flags."""
-    return categories.top_categories(Dataset(spark, folder).businesses)
+    return categories.top_categories(categories.category_counts(Dataset(spark, folder).businesses))
 
 
 def category_multi_hot(spark: SparkSession, folder: str) -> DataFrame:
     """Each business's categories as 30 flags over the vocabulary."""
     records = Dataset(spark, folder).businesses
-    vocabulary = categories.vocabulary_of(categories.top_categories(records))
     current = listings.current_businesses(records, "categories")
-    return categories.with_category_flags(current, vocabulary)
+    return categories.with_category_flags(current, categories.fit_vocabulary(records))
 
 
 def category_weighted_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The mean stars of each category's businesses, weighted by their review counts."""
     records = Dataset(spark, folder).businesses
-    return categories.category_weighted_ratings(records, listings.mean_business_stars(records))
+    totals = categories.category_totals(records)
+    return categories.category_weighted_ratings(totals, listings.mean_business_stars(records))
 
 
 def business_category_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """For each business, the mean rating of the categories that it belongs to."""
     records = Dataset(spark, folder).businesses
-    return categories.business_category_ratings(records, listings.mean_business_stars(records))
+    return categories.business_category_ratings(
+        listings.current_businesses(records, "categories"),
+        categories.category_totals(records),
+        listings.mean_business_stars(records),
+    )
 
 
 def category_svd(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,8 +76,8 @@ def category_svd(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The number and mean stars of the business records of each city, exactly as it is spelled."""
-    ratings = places.place_ratings(Dataset(spark, folder).businesses, "city")
-    return ratings.withColumnRenamed("mean_stars", "city_stars")
+    totals = places.place_totals(Dataset(spark, folder).businesses, "city")
+    return places.place_means(totals, "city_stars")
 
 
 def state_city_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,13 +92,14 @@ def grid_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def business_densities(spark: SparkSession, folder: str) -> DataFrame:
     """How crowded each business's cell is at three sizes; the median if it has no position."""
-    records = Dataset(spark, folder).businesses
-    return density.business_densities(records, density.median_densities(records))
+    return density.business_densities(Dataset(spark, folder).businesses)
 
 
 def density_medians(spark: SparkSession, folder: str) -> DataFrame:
     """The median density at each cell size, the fallback for businesses without a position."""
-    return density.density_medians(Dataset(spark, folder).businesses)
+    records = Dataset(spark, folder).businesses
+    positions = density.last_positions(records)
+    return density.density_medians(positions, density.grid_cell_counts(records))
 
 
 def radius_density(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,7 +54,7 @@ def cold_start_errors(spark: SparkSession, folder: str) -> DataFrame:
 def errors_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """The baseline's errors by city, price range and vocabulary category."""
     dataset = Dataset(spark, folder)
-    vocabulary = categories.vocabulary_of(categories.top_categories(dataset.businesses))
+    vocabulary = categories.fit_vocabulary(dataset.businesses)
     groups = segments.business_segments(
         current_businesses(dataset.businesses, "city", "price_range", "categories"),
         {

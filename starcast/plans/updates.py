@@ -5,7 +5,6 @@ Each offers the newer data twice, as a sender who retries would. It counts once.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.features.store import dataset_activity
 from starcast.jobs.refresh import StoredBusinessFeatures
 from starcast.jobs.stored import StoredActivity, StoredBusinesses, StoredProfiles, StoredUsers
 from starcast.operators import activity, profiles
@@ -51,14 +50,14 @@ def merge_activity_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The stored activity counts after delivered check-ins, photos and tips were folded in."""
     dataset = Dataset(spark, folder)
     stored = StoredActivity(spark, scratch_folder(spark, "activity"))
+    exported = activity.total_activity(dataset.activity_events, dataset.businesses)
     _, delivered = in_parallel(
         spark,
-        lambda: stored.merge(dataset_activity(dataset), "export"),
+        lambda: stored.merge(exported, "export"),
         lambda: load_archived_delivery(dataset, *_ACTIVITY_FILES),
     )
-    events = activity.activity_events(delivered.checkins, delivered.photos, delivered.tips)
     for _ in range(_OFFERS):
-        stored.merge(activity.total_activity(events), "delivery")
+        stored.merge(activity.total_activity(delivered.activity_events), "delivery")
     return stored.read()
 
 
@@ -80,9 +79,9 @@ def refresh_business_features(spark: SparkSession, folder: str) -> DataFrame:
     stored = StoredBusinessFeatures(spark, scratch_folder(spark, "business-features"))
     _, delivered = in_parallel(
         spark,
-        lambda: stored.refresh(dataset.businesses, dataset_activity(dataset), "export"),
+        lambda: stored.refresh(dataset.businesses, dataset.activity_events, "export"),
         lambda: load_archived_delivery(dataset, "business.json", *_ACTIVITY_FILES),
     )
     for _ in range(_OFFERS):
-        stored.refresh(delivered.businesses, dataset_activity(delivered), "delivery")
+        stored.refresh(delivered.businesses, delivered.activity_events, "delivery")
     return stored.read().table

@@ -54,7 +54,7 @@ def user_attribute_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def user_category_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Which vocabulary categories each user visits, and how they rate them."""
     dataset = Dataset(spark, folder)
-    vocabulary = categories.vocabulary_of(categories.top_categories(dataset.businesses))
+    vocabulary = categories.fit_vocabulary(dataset.businesses)
     current = current_businesses(dataset.businesses, "categories")
     return profiles.category_profiles(dataset.history, current, vocabulary)
 

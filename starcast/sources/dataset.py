@@ -5,6 +5,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.operators import activity
 from starcast.session import local_table
 from starcast.storage.files import Location
 
@@ -96,3 +97,8 @@ class Dataset:
     @cached_property
     def tips(self) -> DataFrame:
         return self.table("tips")
+
+    @cached_property
+    def activity_events(self) -> DataFrame:
+        """The check-ins, photos and tips in one table."""
+        return activity.activity_events(self.checkins, self.photos, self.tips)

@@ -93,18 +93,18 @@ def test_users_delivered_in_parts_equal_those_delivered_at_once(awkward, tmp_pat
     assert_same_rows(actual, expected.select(actual.column_names))
 
 
-def activity_of_third(dataset: Dataset, third: str):
-    """The third's check-ins and business ids; all photos and tips come with the second third."""
+def events_of_third(dataset: Dataset, third: str):
+    """The third's check-ins; all photos and tips come with the second third."""
     is_second = str(third == THIRDS[1])
     photos, tips = dataset.photos.where(is_second), dataset.tips.where(is_second)
-    events = activity.activity_events(dataset.checkins.where(third), photos, tips)
-    return activity.total_activity(events, dataset.businesses.where(third))
+    return activity.activity_events(dataset.checkins.where(third), photos, tips)
 
 
 def test_activity_delivered_in_parts(awkward, tmp_path, frequent_folds):
     stored = StoredActivity(awkward.spark, str(tmp_path))
     for third in THIRDS:
-        stored.merge(activity_of_third(awkward, third), third)
+        events, records = events_of_third(awkward, third), awkward.businesses.where(third)
+        stored.merge(activity.total_activity(events, records), third)
     expected = run_sql(awkward.folder, businesses_sql.ACTIVITY_COUNTS)
     assert_same_rows(stored.read().toArrow(), expected)
 
@@ -125,7 +125,7 @@ def test_features_refreshed_in_parts_and_after_a_stop(awkward, tmp_path):
 
     def refresh(third: str) -> bool:
         records = awkward.businesses.where(third)
-        return stored.refresh(records, activity_of_third(awkward, third), third)
+        return stored.refresh(records, events_of_third(awkward, third), third)
 
     refresh(THIRDS[0])
     before = stored.read()
