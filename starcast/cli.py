@@ -1,7 +1,6 @@
 """The command line: `python -m starcast <command> ...`."""
 
 import argparse
-import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
@@ -10,46 +9,30 @@ from pyspark.sql import SparkSession
 from starcast.jobs.folder import predict_folder
 from starcast.jobs.resumable import RatingJob
 from starcast.jobs.scoring import Workspace, score_pairs
+from starcast.jobs.updates import StoredTables
 from starcast.models.boosting import BoostingSettings
-from starcast.plans import (
-    businesses,
-    collaborative,
-    deliveries,
-    features,
-    models,
-    reports,
-    streams,
-    updates,
-    users,
-)
+from starcast.operators.baseline import Baseline
+from starcast.plans.catalog import named_queries
 from starcast.session import build_session
 from starcast.sources.dataset import Dataset
 from starcast.sources.delivery import Delivery, load_delivery
 from starcast.sources.predictions_csv import write_predictions
 from starcast.sources.ratings_csv import TEST_FILE
 from starcast.storage.outputs import write_output
-
-_QUERY_MODULES = (
-    businesses,
-    collaborative,
-    deliveries,
-    features,
-    models,
-    reports,
-    streams,
-    updates,
-    users,
-)
-
-
-def named_queries() -> dict[str, Callable]:
-    """The ready-made queries: all functions in `starcast.plans` of a session and a folder."""
-    return {
-        name: function
-        for module in _QUERY_MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
-    }
+from starcast.streaming import tables
+from starcast.streaming.ingest import RatingIngest
+from starcast.streaming.job import StreamingJob
+
+# The streaming jobs, each with the option that gives it what stays fixed while it runs.
+_STREAMS = {
+    "predictions": "work",
+    "ratings": "header",
+    "businesses": None,
+    "profiles": "dataset",
+    "activity": None,
+    "monthly-tips": None,
+    "errors": "dataset",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -87,6 +70,46 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     write_predictions(job.predictions(), options.output)
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge a loaded delivery into the stored tables, once, however often it is offered."""
+    stored = StoredTables(spark, options.stored)
+    changed = stored.merge(Dataset(spark, options.dataset), options.delivery_id)
+    print(f"merged into: {', '.join(changed) or 'nothing'}")
+    if options.export:
+        for name, table in stored.read().items():
+            write_output(table, f"{options.export}/{name}")
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a table current from the Parquet files that arrive in an inbox."""
+    needed = _STREAMS[options.name]
+    if needed and not getattr(options, needed):
+        raise SystemExit(f"the {options.name} stream needs --{needed}")
+    job = _streaming_job(spark, options)
+    job.watch(options.inbox, options.every).awaitTermination()
+    if options.export:
+        write_output(job.read(), options.export)
+
+
+def _streaming_job(spark: SparkSession, options: argparse.Namespace) -> StreamingJob:
+    root, fixed = options.stored, Dataset(spark, options.dataset)
+    match options.name:
+        case "predictions":
+            return tables.StreamedPredictions(Workspace(spark, options.work), root)
+        case "ratings":
+            return RatingIngest(spark, root, dict(options.header))
+        case "businesses":
+            return tables.StreamedBusinesses(spark, root)
+        case "profiles":
+            return tables.StreamedProfiles(fixed.businesses, root)
+        case "activity":
+            return tables.StreamedActivity(spark, root)
+        case "monthly-tips":
+            return tables.StreamedMonthlyTips(spark, root)
+        case _:
+            return tables.StreamedErrors(Baseline.fit(fixed.users, fixed.businesses), root)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on typed tables, and show its first rows or write it as Parquet."""
     result = named_queries()[options.name](spark, options.dataset)
@@ -149,6 +172,22 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("work", help="folder in which the job keeps its finished stages")
     run.add_argument("output", help="folder for the CSV of predictions")
 
+    merge = command("merge", _merge)
+    merge.add_argument("dataset", help="folder of the delivery's typed tables")
+    merge.add_argument("stored", help="folder of the stored tables")
+    merge.add_argument("delivery_id", help="name by which a repeated delivery is recognised")
+    merge.add_argument("--export", help="folder for plain Parquet copies of the merged tables")
+
+    stream = command("stream", _stream)
+    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("inbox", help="folder with a subfolder per input table, such as tips")
+    stream.add_argument("stored", help="folder of the table and of the stream's progress")
+    stream.add_argument("--every", help="interval such as '1 minute'; else it stops when caught up")
+    stream.add_argument("--work", help="work folder with the store and model")
+    stream.add_argument("--dataset", help="typed tables with the businesses and users")
+    stream.add_argument("--header", nargs=2, action="append", metavar=("FILE", "LINE"))
+    stream.add_argument("--export", help="folder for a plain Parquet copy, once caught up")
+
     query = command("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     query.add_argument("dataset", help="folder of typed tables")

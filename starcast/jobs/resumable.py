@@ -39,6 +39,10 @@ class RatingJob:
 
     def run(self, until: Milestone = Milestone.PREDICTIONS_PUBLISHED) -> list[Milestone]:
         """Do the work that is still open up to `until`, and return the milestones passed."""
+        if self._model.is_published():
+            saved = BoostingSettings(**self._model.manifest()["settings"])
+            if saved != self._settings:
+                raise ValueError(f"{self._workspace.folder} belongs to a job with {saved}")
         return list(self._work(until))
 
     def predictions(self) -> DataFrame:

@@ -52,10 +52,16 @@ class BoostingSettings:
         )
 
 
-# For experiments that fit many models. Spark gives the first tree full weight, so a short
-# ensemble is already close to its best held-out error.
+# The production model cut short. Spark gives the first tree full weight, so ten trees already
+# come within a few percent of its held-out error.
 QUICK_SETTINGS = BoostingSettings(trees=10)
 
+# For comparing sets of features. Nothing is sampled, because the luck of the draw would move the
+# error by more than a feature does, and the larger steps let ten trees make use of weak features.
+COMPARISON_SETTINGS = BoostingSettings(
+    trees=10, learning_rate=0.3, max_depth=5, row_share=1.0, feature_share=1.0
+)
+
 
 class StoreMismatchError(ValueError):
     """A model was given features that mean something else than those it was trained on."""

@@ -7,7 +7,7 @@ from starcast.features.wide import fit_wide_store
 from starcast.jobs.resumable import Milestone, RatingJob
 from starcast.jobs.scoring import Workspace, recommend, score_pairs
 from starcast.models import experiments
-from starcast.models.boosting import QUICK_SETTINGS, BoostingSettings
+from starcast.models.boosting import COMPARISON_SETTINGS, QUICK_SETTINGS, BoostingSettings
 from starcast.models.collaborative import try_signals
 from starcast.operators.shortlist import local_shortlists
 from starcast.session import in_parallel, local_table
@@ -115,7 +115,7 @@ def model_learning_curve(
 def backward_feature_elimination(spark: SparkSession, folder: str) -> DataFrame:
     """Validation error as the least useful features are dropped; the chosen list is saved."""
     holdout = experiments.Holdout.of(Dataset(spark, folder))
-    steps, chosen = experiments.eliminate_features(holdout, QUICK_SETTINGS)
+    steps, chosen = experiments.eliminate_features(holdout, COMPARISON_SETTINGS)
     chosen.model.save(spark, scratch_folder(spark, "chosen-features"))
     rows = []
     for number, step in enumerate(steps):
@@ -139,7 +139,7 @@ def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
 def collaborative_feature_trial(spark: SparkSession, folder: str) -> DataFrame:
     """How validation error changes when item filtering, factors or user bias is a 55th feature."""
     dataset = Dataset(spark, folder)
-    trials = try_signals(dataset, QUICK_SETTINGS)
+    trials = try_signals(dataset, COMPARISON_SETTINGS)
     sizes, content = (dataset.train.count(), dataset.val.count()), trials["content"].val_rmse
     rows = [
         (variant, len(model.feature_names), *sizes, model.training_rmse, error, error - content)

@@ -5,23 +5,21 @@ Each job takes its input in several batches, and is stopped and resumed between
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.operators.activity import activity_events
 from starcast.operators.baseline import Baseline
 from starcast.plans.models import trained_workspace
 from starcast.sources.archive import archived_headers
 from starcast.sources.dataset import Dataset
 from starcast.storage.scratch import scratch_folder
 from starcast.streaming import tables
-from starcast.streaming.inbox import replay
 from starcast.streaming.ingest import RatingIngest
+from starcast.streaming.job import replay
 
 
 def stream_score_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Test pairs, scored as they arrive with a saved model and feature store."""
     dataset = Dataset(spark, folder)
     job = tables.StreamedPredictions(trained_workspace(dataset), scratch_folder(spark, "scored"))
-    replay(dataset, ["ratings_test"], job.start)
-    return job.read()
+    return replay(dataset, job)
 
 
 def stream_ingest_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,41 +27,32 @@ def stream_ingest_ratings(spark: SparkSession, folder: str) -> DataFrame:
     dataset = Dataset(spark, folder)
     headers = archived_headers(dataset.table("csv_lines"))
     job = RatingIngest(spark, scratch_folder(spark, "ratings"), headers)
-    replay(dataset, ["csv_lines"], job.start)
-    return job.ratings()
+    return replay(dataset, job)
 
 
 def stream_business_upserts(spark: SparkSession, folder: str) -> DataFrame:
     """The current businesses, kept up to date from records that come out of order."""
     job = tables.StreamedBusinesses(spark, scratch_folder(spark, "businesses"))
-    replay(Dataset(spark, folder), ["businesses"], job.start)
-    return job.read()
+    return replay(Dataset(spark, folder), job)
 
 
 def stream_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's profile, kept current while the training ratings arrive."""
     dataset = Dataset(spark, folder)
     job = tables.StreamedProfiles(dataset.businesses, scratch_folder(spark, "profiles"))
-    replay(dataset, ["ratings_train"], job.start)
-    return job.read()
+    return replay(dataset, job)
 
 
 def stream_activity_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Check-in, photo and tip counts, kept current from three streams."""
     job = tables.StreamedActivity(spark, scratch_folder(spark, "activity"))
-    replay(
-        Dataset(spark, folder),
-        ["checkins", "photos", "tips"],
-        lambda *streams: job.start(activity_events(*streams)),
-    )
-    return job.read()
+    return replay(Dataset(spark, folder), job)
 
 
 def stream_monthly_tips(spark: SparkSession, folder: str) -> DataFrame:
     """Each business's tips per calendar month, late tips included."""
     job = tables.StreamedMonthlyTips(spark, scratch_folder(spark, "tips"))
-    replay(Dataset(spark, folder), ["tips"], job.start)
-    return job.read()
+    return replay(Dataset(spark, folder), job)
 
 
 def stream_error_monitor(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,5 +60,4 @@ def stream_error_monitor(spark: SparkSession, folder: str) -> DataFrame:
     dataset = Dataset(spark, folder)
     baseline = Baseline.fit(dataset.users, dataset.businesses)
     job = tables.StreamedErrors(baseline, scratch_folder(spark, "errors"))
-    replay(dataset, ["ratings_test"], job.start)
-    return job.read()
+    return replay(dataset, job)

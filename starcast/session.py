@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    # A feature store alone compiles more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows wide plans noticeably.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

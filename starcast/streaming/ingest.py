@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from starcast.sources.lines import ACCEPTED, REJECTED, SKIPPED, with_outcome
 from starcast.sources.ratings_csv import FOLD_OF_FILE, TEST_FILE, parse_rating_lines
-from starcast.streaming.inbox import resumable
+from starcast.streaming.job import StreamingJob
 
 _SCHEMA = (
     "line_no bigint, fold string, user_id string, business_id string, stars double, "
@@ -16,23 +16,24 @@ _SCHEMA = (
 )
 
 
-class RatingIngest:
+class RatingIngest(StreamingJob):
     """Appends accepted ratings to a table and rejected lines to a quarantine.
 
     The two are partitions of one Parquet sink, so each batch reaches both or neither, once.
     """
 
+    inputs = ("csv_lines",)
+
     def __init__(self, spark: SparkSession, root: str, headers: Mapping[str, str]):
         """`headers` gives the header line of each rating file."""
-        self._spark = spark
-        self._root = root
+        super().__init__(spark, root)
         self._headers = headers
 
-    def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Consume a stream of `line_no`, `file_name` and `raw_line`; other files are ignored."""
+    def writer(self, lines: DataFrame) -> DataStreamWriter:
+        """Lines of any file but the three rating files are ignored."""
         name, outcome = F.col("file_name"), F.col("outcome")
 
-        def per_file(values: Mapping[str, str]):
+        def per_file(values: Mapping[str, str]) -> Column:
             return F.coalesce(*(F.when(name == file, values.get(file)) for file in FOLD_OF_FILE))
 
         known = lines.where(name.isin(*FOLD_OF_FILE))
@@ -42,14 +43,14 @@ class RatingIngest:
             {"fold": per_file(FOLD_OF_FILE), "raw_line": evidence}
         )
         writer = rows.writeStream.format("parquet").partitionBy("outcome")
-        return resumable(writer, self._root, every).start(f"{self._root}/lines")
+        return writer.option("path", f"{self.root}/lines")
 
-    def ratings(self) -> DataFrame:
+    def read(self) -> DataFrame:
         return self._lines(ACCEPTED).select("line_no", "fold", "user_id", "business_id", "stars")
 
     def quarantine(self) -> DataFrame:
         return self._lines(REJECTED).select("line_no", "file_name", "raw_line", "reason")
 
     def _lines(self, outcome: str) -> DataFrame:
-        written = self._spark.read.schema(_SCHEMA).parquet(f"{self._root}/lines")
+        written = self.spark.read.schema(_SCHEMA).parquet(f"{self.root}/lines")
         return with_outcome(written, outcome)

@@ -5,11 +5,11 @@ state store. Instead, each micro-batch is reduced by the same operators as the b
 merged into a `MergedTable` under its batch id, which makes a replayed batch harmless.
 """
 
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from starcast.functions.metrics import ERROR_BINS, error_bin_counts, prediction_error
 from starcast.jobs.scoring import Workspace
@@ -18,13 +18,14 @@ from starcast.operators.baseline import Baseline
 from starcast.operators.businesses import LISTING_FIELDS, mean_business_stars, placed_listings
 from starcast.storage.merged import MergedTable
 from starcast.storage.scratch import materialize
-from starcast.streaming.inbox import resumable
+from starcast.streaming.job import StreamingJob
 
 
-class StreamedTable(ABC):
+class StreamedTable(StreamingJob):
     """A table at `root` that can be read at any time and reflects every finished batch."""
 
     def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
         self._table = MergedTable(spark, root, self.combine)
 
     @abstractmethod
@@ -35,13 +36,11 @@ class StreamedTable(ABC):
     def combine(self, rows: DataFrame) -> DataFrame:
         """Merge reduced batches, in whatever order they came."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Consume the stream at the interval `every`, such as '1 minute', or until caught up."""
-
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         def merge(batch: DataFrame, batch_id: int) -> None:
             self._table.merge(self.reduce(batch), "stream", batch_id)
 
-        return resumable(stream.writeStream.foreachBatch(merge), self._table.root, every).start()
+        return stream.writeStream.foreachBatch(merge)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -50,6 +49,8 @@ class StreamedTable(ABC):
 class StreamedPredictions(StreamedTable):
     """Pairs, scored as they arrive with a workspace's saved store and model."""
 
+    inputs = ("ratings_test",)
+
     def __init__(self, workspace: Workspace, root: str):
         super().__init__(workspace.spark, root)
         self._store, self._model = workspace.load()
@@ -64,6 +65,8 @@ class StreamedPredictions(StreamedTable):
 class StreamedBusinesses(StreamedTable):
     """Current businesses from records in any order: the greatest `line_no` wins."""
 
+    inputs = ("businesses",)
+
     def reduce(self, batch: DataFrame) -> DataFrame:
         return self.combine(placed_listings(batch).withColumn("n_records", F.lit(1)))
 
@@ -79,6 +82,8 @@ class StreamedBusinesses(StreamedTable):
 class StreamedProfiles(StreamedTable):
     """User profiles from a stream of ratings and a fixed table of business records."""
 
+    inputs = ("ratings_train",)
+
     def __init__(self, records: DataFrame, root: str):
         super().__init__(records.sparkSession, root)
         self._facts = materialize(profiles.business_facts(records), "facts")
@@ -95,7 +100,12 @@ class StreamedProfiles(StreamedTable):
 
 
 class StreamedActivity(StreamedTable):
-    """Activity counts from the `activity_events` of check-in, photo and tip streams."""
+    """Activity counts from three streams, which one query reads so that they commit together."""
+
+    inputs = ("checkins", "photos", "tips")
+
+    def writer(self, checkins: DataFrame, photos: DataFrame, tips: DataFrame) -> DataStreamWriter:
+        return super().writer(activity.activity_events(checkins, photos, tips))
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return self.combine(batch)
@@ -110,6 +120,8 @@ class StreamedActivity(StreamedTable):
 class StreamedMonthlyTips(StreamedTable):
     """Tips per business and calendar month. A late tip corrects the month it was written in."""
 
+    inputs = ("tips",)
+
     def reduce(self, batch: DataFrame) -> DataFrame:
         day = F.col("tipped_at").cast("date")
         tips = batch.dropna(subset=["business_id", "tipped_at"]).withColumns(
@@ -126,6 +138,8 @@ class StreamedMonthlyTips(StreamedTable):
 class StreamedErrors(StreamedTable):
     """The running RMSE and error bins of the baseline, as actual ratings arrive."""
 
+    inputs = ("ratings_test",)
+
     _TOTALS = ("n_rows", "n_rated", "squared_error", *ERROR_BINS)
 
     def __init__(self, baseline: Baseline, root: str):

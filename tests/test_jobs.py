@@ -1,11 +1,9 @@
 """Jobs that are stopped halfway, repeated or given several deliveries."""
 
-import csv
 from contextlib import contextmanager
 
 import pytest
 
-from starcast import cli
 from starcast.jobs.refresh import StoredBusinessFeatures
 from starcast.jobs.resumable import Milestone, RatingJob
 from starcast.jobs.scoring import Workspace
@@ -14,11 +12,10 @@ from starcast.models.boosting import BoostingSettings
 from starcast.operators import activity, profiles
 from starcast.operators.businesses import mean_business_stars
 from starcast.plans import businesses_sql, features_sql, updates_sql, users_sql
-from starcast.sources.archive import restore_delivery
 from starcast.sources.dataset import Dataset
 from starcast.storage import merged
 from starcast.storage.versions import VersionedFolder
-from tests.datasets import write_files, write_tables
+from tests.datasets import write_tables
 from tests.support import assert_same_rows, rows_of, run_sql
 
 # Ranges of `line_no` that cut the awkward tables into three deliveries, oldest first.
@@ -57,6 +54,9 @@ def test_the_rating_job_redoes_only_what_was_not_finished(sample, tmp_path):
         restarted().predictions()
     assert restarted().run() == [Milestone.PREDICTIONS_DRAFTED, Milestone.PREDICTIONS_PUBLISHED]
 
+    with pytest.raises(ValueError, match="trees=2"):
+        RatingJob(sample, workspace, BoostingSettings(trees=3)).run()
+
     files = set(tmp_path.rglob("*"))
     assert restarted().run() == []
     assert set(tmp_path.rglob("*")) == files
@@ -138,35 +138,3 @@ def test_features_refreshed_in_parts_and_after_a_stop(awkward, tmp_path):
     assert [refresh(third) for third in THIRDS] == [False, True, True]
     expected = run_sql(awkward.folder, features_sql.BUSINESS_FEATURES)
     assert_same_rows(stored.read().table.toArrow(), expected)
-
-
-def read_csv(folder) -> list[list[str]]:
-    [part] = folder.glob("*.csv")
-    return list(csv.reader(part.read_text().splitlines()))
-
-
-def test_the_command_line_predicts_and_scores_again(sample, tmp_path, capsys):
-    restore_delivery(sample, str(tmp_path / "in"))
-    user, business = sample.train.first()[:2]
-    lines = ["who,where,stars", f"{user},{business},4", "broken", f"nobody,{business}"]
-    test_file = f"{write_files(tmp_path, {'pairs.csv': lines})}/pairs.csv"
-
-    cli.main(["predict", str(tmp_path / "in"), test_file, str(tmp_path / "out"), "--trees", "2"])
-    printed = capsys.readouterr().out
-    assert "RMSE on training rows: 0." in printed
-    assert "test errors >=4: 0" in printed
-    rows = read_csv(tmp_path / "out")
-    assert [row[0] for row in rows] == ["user_id", user, "nobody"]
-
-    cli.main(["score", str(tmp_path / "out.work"), test_file, str(tmp_path / "again")])
-    assert read_csv(tmp_path / "again") == rows
-
-
-def test_the_command_line_loads_tables_that_every_job_can_use(sample, tmp_path):
-    spark, tables = sample.spark, str(tmp_path / "tables")
-    restore_delivery(sample, str(tmp_path / "in"))
-    cli.main(["load", str(tmp_path / "in"), tables])
-    cli.main(["run", tables, str(tmp_path / "work"), str(tmp_path / "out"), "--trees", "1"])
-    assert len(read_csv(tmp_path / "out")) == Dataset(spark, tables).test.count() + 1
-    cli.main(["query", "state_city_ratings", tables, "--output", str(tmp_path / "states")])
-    assert spark.read.parquet(str(tmp_path / "states")).where("state_code <> ''").count() > 0

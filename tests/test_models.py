@@ -11,7 +11,7 @@ from starcast.models import experiments
 from starcast.models.boosting import BoostingSettings, RatingModel, StoreMismatchError
 from starcast.plans import collaborative_sql, deliveries, models, streams
 from starcast.session import local_table
-from starcast.streaming.inbox import replay
+from starcast.streaming.job import replay
 from starcast.streaming.tables import StreamedPredictions
 from tests.support import rows_of, run_sql
 
@@ -113,9 +113,8 @@ def test_the_report_describes_the_written_predictions(sample, workspace, tmp_pat
 
 def test_a_stream_is_scored_like_a_batch(sample, workspace, tmp_path):
     store, model = workspace.load()
-    job = StreamedPredictions(workspace, str(tmp_path))
-    replay(sample, ["ratings_test"], job.start, portions=2)
-    assert rows_of(job.read()) == rows_of(model.score(store, sample.test))
+    streamed = replay(sample, StreamedPredictions(workspace, str(tmp_path)), portions=2)
+    assert rows_of(streamed) == rows_of(model.score(store, sample.test))
 
 
 def test_recommendations_are_the_best_of_each_shortlist(sample):

@@ -11,8 +11,8 @@ from starcast.sources.archive import archived_headers
 from starcast.storage import merged
 from starcast.storage.merged import MergedTable
 from starcast.streaming import tables
-from starcast.streaming.inbox import read_inbox, replay
 from starcast.streaming.ingest import RatingIngest
+from starcast.streaming.job import replay
 from tests.datasets import write_tables
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -26,11 +26,11 @@ class TipInbox:
     def send(self, *days: str) -> None:
         times = map(datetime.datetime.fromisoformat, days)
         tips = [{"business_id": "b", "tipped_at": time} for time in times]
-        write_tables(self._folder / "inbox" / days[0], tips=tips)
+        write_tables(self._folder / "tips" / days[0], tips=tips)
 
     def catch_up(self) -> dict:
         job = tables.StreamedMonthlyTips(self._spark, str(self._folder / "table"))
-        job.start(read_inbox(self._spark, str(self._folder / "inbox"), "tips")).awaitTermination()
+        job.watch(str(self._folder)).awaitTermination()
         return {str(row.last_tip_day): row.n_tips for row in job.read().collect()}
 
 
@@ -64,30 +64,27 @@ def test_a_batch_that_dies_counts_exactly_once(spark, tmp_path, merged_first):
 def test_batch_sizes_do_not_matter(awkward, tmp_path, monkeypatch):
     monkeypatch.setattr(merged, "LAYERS_PER_FOLD", 2)
     job = tables.StreamedBusinesses(awkward.spark, str(tmp_path))
-    replay(awkward, ["businesses"], job.start, portions=5)
+    replay(awkward, job, portions=5)
     assert_same_rows(job.read().toArrow(), run_sql(awkward.folder, streams_sql.COUNTED_BUSINESSES))
 
 
 def test_running_errors_are_published_after_each_batch(sample, tmp_path):
     job = tables.StreamedErrors(Baseline.fit(sample.users, sample.businesses), str(tmp_path))
-    seen = []
-
-    def start(stream):
-        query = job.start(stream)
-        query.awaitTermination()
-        seen.append(job.read().first().n_rows)
-        return query
-
-    replay(sample, ["ratings_test"], start)
-    assert 0 < seen[0] < seen[1] < seen[2] == sample.test.count()
+    arrived = 0
+    for batch in (sample.test.where("stars IS NULL"), sample.test.where("stars IS NOT NULL")):
+        batch.write.mode("append").parquet(str(tmp_path / "inbox" / "ratings_test"))
+        job.watch(str(tmp_path / "inbox")).awaitTermination()
+        arrived += batch.count()
+        assert job.read().first().n_rows == arrived > 0
+    assert_same_rows(job.read().toArrow(), run_sql(sample.folder, streams_sql.ERROR_TOTALS))
 
 
 def test_a_running_ingest_quarantines_rejected_lines(awkward, tmp_path):
     lines = awkward.table("csv_lines")
-    inbox = str(tmp_path / "inbox")
+    inbox = str(tmp_path / "csv_lines")
     lines.where("line_no < 1e11").write.parquet(inbox)
     job = RatingIngest(awkward.spark, str(tmp_path / "table"), archived_headers(lines))
-    query = job.start(read_inbox(awkward.spark, inbox, "csv_lines"), every="100 milliseconds")
+    query = job.watch(str(tmp_path), every="100 milliseconds")
     try:
         query.processAllAvailable()
         lines.where("line_no >= 1e11").write.mode("append").parquet(inbox)
@@ -97,4 +94,4 @@ def test_a_running_ingest_quarantines_rejected_lines(awkward, tmp_path):
 
     rejected = f"SELECT * FROM ({deliveries_sql.REJECTED_LINES}) WHERE file_name LIKE '%.csv'"
     assert_same_rows(job.quarantine().drop("line_no").toArrow(), run_sql(awkward.folder, rejected))
-    assert len(rows_of(job.ratings())) == run_sql(awkward.folder, deliveries_sql.RATINGS).num_rows
+    assert len(rows_of(job.read())) == run_sql(awkward.folder, deliveries_sql.RATINGS).num_rows
