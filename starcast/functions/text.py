@@ -13,6 +13,7 @@ WHITE_SPACE = "".join(
 )
 
 # Anchored with \A and \z, because Java's $ also matches in front of a final line break.
+_BLANK = rf"\A[{WHITE_SPACE}]*\z"
 _PLAIN_INTEGER = r"\A[0-9]{1,9}\z"
 _PLAIN_DECIMAL = r"\A-?[0-9]{1,9}(\.[0-9]+)?\z"
 _YEAR_MONTH_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
@@ -25,7 +26,7 @@ def trimmed(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or only white space; null for null."""
-    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
+    return text.rlike(_BLANK)
 
 
 def plain_integer(text: Column) -> Column:

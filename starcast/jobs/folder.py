@@ -5,6 +5,7 @@ from starcast.jobs.scoring import ScoredPairs, Workspace, score_pairs
 from starcast.models.boosting import BoostingSettings
 from starcast.sources.delivery import Delivery, load_delivery
 from starcast.sources.predictions_csv import write_predictions
+from starcast.storage.outputs import check_output
 
 
 def predict_folder(
@@ -18,6 +19,7 @@ def predict_folder(
     The CSV goes to `output`. The workspace keeps the typed tables with their quarantine, the
     feature store, the model, the scored rows and the error report.
     """
+    check_output(workspace.spark, output)
     dataset = load_delivery(delivery, f"{workspace.folder}/tables")
     workspace.train(FeatureStore.fit(dataset), dataset.history, settings)
     scored = score_pairs(workspace, dataset.test, f"{workspace.folder}/scored")

@@ -11,17 +11,21 @@ from starcast.storage.files import Location
 _MARKER = "_STARCAST_OUTPUT"
 
 
+def check_output(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but an earlier output; long jobs ask before they start."""
+    target = Location(spark, path)
+    if target.exists() and not (target.is_empty_folder() or (target / _MARKER).exists()):
+        raise FileExistsError(f"{path} exists and is not an earlier output")
+
+
 @contextmanager
 def replacing_output(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a path to write to, which takes the place of `path` if the block succeeds.
 
-    Nothing is deleted: an earlier output stays beside the new one as `_<name>.before-<run>`, and
-    a path that holds anything but an earlier output is refused.
+    Nothing is deleted: an earlier output stays beside the new one as `_<name>.before-<run>`.
     """
-    target = Location(spark, path)
-    if target.exists() and not (target.is_empty_folder() or (target / _MARKER).exists()):
-        raise FileExistsError(f"{path} exists and is not an earlier output")
-    run = uuid.uuid4().hex
+    check_output(spark, path)
+    target, run = Location(spark, path), uuid.uuid4().hex
     draft = target.parent / f"{target.name}.unfinished-{run}"
     yield str(draft)
     (draft / _MARKER).write_json({"run": run})
