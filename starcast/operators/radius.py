@@ -57,10 +57,10 @@ def _weights_within_reach(points: DataFrame, leaf_size: int) -> DataFrame:
         cube = F.struct(*(F.shiftright(axis, shift).alias(axis) for axis in _AXES))
         points = points.withColumn("cube", cube)
         pairs = _neighbours(points) if unsettled is None else _halves(unsettled, points)
-        pairs = materialize(_judge(pairs, leaf_size), "cube-pairs")
+        pairs = materialize(_classify(pairs, leaf_size), "cube-pairs")
         credits += [_credit_whole_cubes(points, pairs), _credit_points(points, pairs)]
 
-        unsettled = pairs.where("verdict = 'halve'")
+        unsettled = pairs.where("action = 'halve'")
         if unsettled.isEmpty():
             break
         crowded = unsettled.select("cube").distinct()
@@ -98,8 +98,8 @@ def _halves(unsettled: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
-def _judge(pairs: DataFrame, leaf_size: int) -> DataFrame:
-    """Drop the pairs that are out of reach, and give the others a `verdict`."""
+def _classify(pairs: DataFrame, leaf_size: int) -> DataFrame:
+    """Drop the pairs that are out of reach, and say what `action` settles the others."""
     nearest = " + ".join(
         f"pow(greatest(box.min_{a} - other_box.max_{a}, other_box.min_{a} - box.max_{a}, 0), 2)"
         for a in _AXES
@@ -108,24 +108,24 @@ def _judge(pairs: DataFrame, leaf_size: int) -> DataFrame:
         f"pow(greatest(box.max_{a} - other_box.min_{a}, other_box.max_{a} - box.min_{a}), 2)"
         for a in _AXES
     )
-    verdict = (
+    action = (
         F.when(F.expr(farthest) <= _REACH_SQUARED, "all")
         .when(F.greatest("box.n", "other_box.n") <= leaf_size, "compare")
         .otherwise("halve")
     )
     return pairs.where(F.expr(nearest) <= _REACH_SQUARED).select(
-        "cube", "other", F.col("other_box.weight").alias("other_weight"), verdict.alias("verdict")
+        "cube", "other", F.col("other_box.weight").alias("other_weight"), action.alias("action")
     )
 
 
 def _credit_whole_cubes(points: DataFrame, pairs: DataFrame) -> DataFrame:
-    reached = pairs.where("verdict = 'all'").groupBy("cube")
+    reached = pairs.where("action = 'all'").groupBy("cube")
     credits = reached.agg(F.sum("other_weight").alias("credit"))
     return lookup(points, credits, "cube", "inner").select(*_AXES, "credit")
 
 
 def _credit_points(points: DataFrame, pairs: DataFrame) -> DataFrame:
-    compared = pairs.where("verdict = 'compare'").select("cube", "other")
+    compared = pairs.where("action = 'compare'").select("cube", "other")
     few = lookup(points, compared.select("cube").distinct(), "cube", "left_semi")
     leaves = few.groupBy("cube").agg(F.collect_list(F.struct(*_AXES, "weight")).alias("own"))
     distance = " + ".join(f"pow({axis} - near.{axis}, 2)" for axis in _AXES)

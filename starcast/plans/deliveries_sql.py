@@ -9,7 +9,7 @@ _ENDS = f"'^{SPACE}+|{SPACE}+$'"
 _CSV_FILES = "'train.csv', 'val.csv', 'test.csv'"
 _JSON_FILES = "'business.json', 'user.json', 'checkin.json', 'photo.json', 'tip.json'"
 
-JUDGED_CSV_LINES = rf"""
+CHECKED_CSV_LINES = rf"""
 WITH split AS (
     SELECT *, string_split(regexp_replace(raw_line, {_ENDS}, '', 'g'), ',') AS fields,
            regexp_replace(coalesce(fields[3], ''), {_ENDS}, '', 'g') AS rating
@@ -22,13 +22,13 @@ SELECT line_no, file_name, raw_line, fields[1] AS user_id, fields[2] AS business
             WHEN len(fields) < 2 THEN 'too_few_fields'
             WHEN regexp_full_match(rating, '-?[0-9]{{1,9}}(\.[0-9]+)?')
               OR (file_name = 'test.csv' AND rating = '') THEN 'accepted'
-            ELSE 'bad_rating' END AS verdict
+            ELSE 'bad_rating' END AS outcome
 FROM split
 """
 
 NUMBERED_RATINGS = f"""
 SELECT line_no, replace(file_name, '.csv', '') AS fold, user_id, business_id, stars
-FROM ({JUDGED_CSV_LINES}) WHERE verdict = 'accepted'
+FROM ({CHECKED_CSV_LINES}) WHERE outcome = 'accepted'
 """
 
 RATINGS = f"SELECT * EXCLUDE (line_no) FROM ({NUMBERED_RATINGS})"
@@ -49,7 +49,7 @@ def _integer(value: str, sql_type: str = "BIGINT") -> str:
 
 
 # DuckDB's parser also takes trailing commas, NaN and Infinity; they are sought outside strings.
-JUDGED_JSON_LINES = rf"""
+CHECKED_JSON_LINES = rf"""
 WITH parsed AS (
     SELECT *, if(json_valid(raw_line) AND NOT regexp_matches(
                      regexp_replace(raw_line, '"([^"\\]|\\.)*"', '""', 'g'),
@@ -66,11 +66,11 @@ SELECT *,
                 {_number("j -> if(file_name = 'user.json', 'average_stars', 'stars')")} IS NULL
                 OR {_integer("j.review_count")} IS NULL
             ) THEN 'bad_number'
-            ELSE 'accepted' END AS verdict
+            ELSE 'accepted' END AS outcome
 FROM parsed
 """
 
-_ACCEPTED = f"({JUDGED_JSON_LINES}) WHERE verdict = 'accepted' AND file_name ="
+_ACCEPTED = f"({CHECKED_JSON_LINES}) WHERE outcome = 'accepted' AND file_name ="
 
 _PRICE = "j.attributes.RestaurantsPriceRange2 ->> '$'"
 
@@ -123,22 +123,22 @@ UNION ALL SELECT 'photo', business_id, 1 FROM ({PHOTO_RECORDS})
 UNION ALL SELECT 'tip', business_id, 1 FROM ({TIP_RECORDS})
 """
 
-VERDICTS = f"""
-SELECT file_name, raw_line, verdict FROM ({JUDGED_CSV_LINES})
-UNION ALL SELECT file_name, raw_line, verdict FROM ({JUDGED_JSON_LINES})
+OUTCOMES = f"""
+SELECT file_name, raw_line, outcome FROM ({CHECKED_CSV_LINES})
+UNION ALL SELECT file_name, raw_line, outcome FROM ({CHECKED_JSON_LINES})
 """
 
 REJECTED_LINES = f"""
-SELECT file_name, raw_line, verdict AS reason FROM ({VERDICTS})
-WHERE verdict NOT IN ('accepted', 'skipped')
+SELECT file_name, raw_line, outcome AS reason FROM ({OUTCOMES})
+WHERE outcome NOT IN ('accepted', 'skipped')
 """
 
 LINE_COUNTS = f"""
-SELECT file_name, count(verdict) AS n_lines, count(*) FILTER (verdict = 'skipped') AS n_skipped,
-       count(*) FILTER (verdict NOT IN ('accepted', 'skipped')) AS n_rejected,
-       count(*) FILTER (verdict = 'accepted') AS n_loaded
+SELECT file_name, count(outcome) AS n_lines, count(*) FILTER (outcome = 'skipped') AS n_skipped,
+       count(*) FILTER (outcome NOT IN ('accepted', 'skipped')) AS n_rejected,
+       count(*) FILTER (outcome = 'accepted') AS n_loaded
 FROM (SELECT unnest([{_CSV_FILES}, {_JSON_FILES}]) AS file_name)
-LEFT JOIN ({VERDICTS}) USING (file_name)
+LEFT JOIN ({OUTCOMES}) USING (file_name)
 GROUP BY file_name
 """
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from starcast.session import in_parallel, local_table
 from starcast.sources import records_json
 from starcast.sources.dataset import SCHEMAS, Dataset
-from starcast.sources.lines import ACCEPTED, REJECTED, SKIPPED, TextFile, with_outcome
+from starcast.sources.lines import ACCEPTED, REJECTED, SKIPPED, TextFile, lines_with
 from starcast.sources.ratings_csv import FOLD_OF_FILE, TEST_FILE, parse_rating_lines
 from starcast.storage.files import Location
 from starcast.storage.outputs import replacing_output
@@ -60,7 +60,7 @@ class Delivery:
         }
 
     def lines(self, name: str) -> DataFrame:
-        """All lines of one file with their verdict and typed columns.
+        """All lines of one file with their outcome and typed columns.
 
         A missing validation file counts as empty, unless its path was given explicitly. Any other
         missing file is an error.
@@ -79,15 +79,19 @@ class Delivery:
 
     def accepted(self, name: str) -> DataFrame:
         """The accepted lines of one file, with the columns of its typed table."""
-        return with_outcome(self.lines(name), ACCEPTED).select(*_table_columns(name))
+        return lines_with(self.lines(name), ACCEPTED).select(*_table_columns(name))
 
-    def rejected(self, *names: str) -> DataFrame:
-        """The rejected lines of the named files, by default all, with the reason."""
+    def lines_by_file(self, *names: str) -> dict[str, DataFrame]:
+        """The `lines` of the named files, by default all."""
+        names = names or tuple(TABLE_OF_FILE)
+        opened = in_parallel(self.spark, *(partial(self.lines, name) for name in names))
+        return dict(zip(names, opened, strict=True))
+
+    def rejected(self) -> DataFrame:
+        """The rejected lines of all files, with the reason."""
         per_file = (
-            with_outcome(self.lines(name), REJECTED).select(
-                F.lit(name).alias("file_name"), "raw_line", "reason"
-            )
-            for name in names or TABLE_OF_FILE
+            lines_with(lines, REJECTED).select(F.lit(name).alias("file_name"), "raw_line", "reason")
+            for name, lines in self.lines_by_file().items()
         )
         return reduce(DataFrame.unionByName, per_file)
 
@@ -112,17 +116,17 @@ def load_delivery(delivery: Delivery, folder: str, *names: str) -> LoadedDeliver
     Every file is read and parsed once; that pass writes its table, sets its rejected lines aside
     and counts the outcomes.
     """
-    spark, names = delivery.spark, names or tuple(TABLE_OF_FILE)
-    parsed = in_parallel(spark, *(partial(delivery.lines, name) for name in names))
+    spark, files = delivery.spark, delivery.lines_by_file(*names)
     with replacing_output(spark, folder) as draft:
         target = Dataset(spark, draft)
         Location(spark, target.path_of("quarantine")).make_folder()
-        loads = (partial(_load_file, *file, target) for file in zip(names, parsed, strict=True))
+        loads = (partial(_load_file, name, lines, target) for name, lines in files.items())
         Location(spark, f"{draft}/report.json").write_json(in_parallel(spark, *loads))
     return LoadedDelivery(spark, folder)
 
 
 def _load_file(name: str, lines: DataFrame, target: Dataset) -> dict:
+    """Write the lines partitioned by outcome, and move both partitions to where they belong."""
     outcome, tally = F.col("outcome"), Observation()
     counted = lines.observe(
         tally,

@@ -1,4 +1,4 @@
-"""Text files as ordered lines, and the verdict that every line gets from its parser."""
+"""Text files as ordered lines, and the outcome that every line gets from its parser."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,12 +69,12 @@ def with_parsed(lines: DataFrame, name: str, parsed: Column) -> DataFrame:
     return lines.withColumn(name, F.explode(F.array(parsed)))
 
 
-def with_verdict(lines: DataFrame, skip: Column, reason: Column) -> DataFrame:
+def with_outcome(lines: DataFrame, skip: Column, reason: Column) -> DataFrame:
     """Add each line's `outcome` and, for a rejected line, the `reason`."""
     outcome = F.when(skip, SKIPPED).when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED)
     return lines.withColumn("reason", reason).withColumn("outcome", outcome)
 
 
-def with_outcome(lines: DataFrame, outcome: str) -> DataFrame:
+def lines_with(lines: DataFrame, outcome: str) -> DataFrame:
     """The lines that got the given outcome."""
     return lines.where(F.col("outcome") == outcome)

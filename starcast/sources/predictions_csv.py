@@ -1,9 +1,11 @@
 """Predictions as CSV, in the order of the test file."""
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starcast.session import shuffle_partitions
+from starcast.session import local_table, shuffle_partitions
 from starcast.storage.outputs import replacing_output
 
 _SCHEMA = "user_id string, business_id string, prediction double"
@@ -42,12 +44,12 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.csv(path, _SCHEMA, multiLine=True, **_FORMAT).select(
         "*", F.col("_metadata.file_name").alias("part"), F.monotonically_increasing_id().alias("at")
     )
-    sizes = rows.groupBy("part").agg(F.count("*").alias("n_rows"))
-    # The window without partitions sees one row per file, so at most `_MAX_PARTS`.
-    earlier = F.sum("n_rows").over(Window.orderBy("part")) - F.col("n_rows")
+    # One row per file, so at most `_MAX_PARTS`.
+    sizes = dict(sorted(rows.groupBy("part").count().collect()))
+    starts = zip(sizes, itertools.accumulate(sizes.values(), initial=0), strict=False)
     place = F.row_number().over(Window.partitionBy("part").orderBy("at"))
     return (
-        rows.join(sizes.select("part", earlier.alias("earlier")), "part")
+        rows.join(local_table(spark, starts, "part string, earlier bigint"), "part")
         .select((F.col("earlier") + place).alias("row_no"), "user_id", "business_id", "prediction")
         .fillna("", ["user_id", "business_id"])
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.text import is_blank, plain_decimal, trimmed
-from starcast.sources.lines import with_parsed, with_verdict
+from starcast.sources.lines import with_outcome, with_parsed
 
 # The rating files of a delivery and their folds. Only the test file may hold unrated pairs.
 FOLD_OF_FILE = {"train.csv": "train", "val.csv": "val", "test.csv": "test"}
@@ -12,7 +12,7 @@ TEST_FILE = "test.csv"
 
 
 def parse_rating_lines(lines: DataFrame, header: Column, unrated_allowed: Column) -> DataFrame:
-    """Add `user_id`, `business_id`, `stars` and a verdict to each line. Works on streams too.
+    """Add `user_id`, `business_id`, `stars` and an outcome to each line. Works on streams too.
 
     Blank lines and every copy of the header are skipped. Ids stay exactly as written, and fields
     after the third are ignored.
@@ -29,4 +29,4 @@ def parse_rating_lines(lines: DataFrame, header: Column, unrated_allowed: Column
     )
     usable = F.col("stars").isNotNull() | (unrated_allowed & (rating == ""))
     reason = F.when(F.col("business_id").isNull(), "too_few_fields").when(~usable, "bad_rating")
-    return with_verdict(typed, is_blank(line) | line.eqNullSafe(header), reason).drop("fields")
+    return with_outcome(typed, is_blank(line) | line.eqNullSafe(header), reason).drop("fields")

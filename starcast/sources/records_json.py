@@ -1,6 +1,6 @@
 """Files with one JSON object per line, parsed into the columns of the typed tables.
 
-Each parser keeps all lines and adds a verdict. A line is rejected as 'bad_json' unless it is
+Each parser keeps all lines and adds an outcome. A line is rejected as 'bad_json' unless it is
 exactly one object with distinct keys, as 'bad_id' unless its id is a string, and as 'bad_number'
 if a required number is missing or quoted. An optional field of the wrong type becomes null.
 """
@@ -22,7 +22,7 @@ from starcast.functions.strict_json import (
 )
 from starcast.functions.text import is_blank
 from starcast.operators.businesses import UNKNOWN_CITY
-from starcast.sources.lines import with_parsed, with_verdict
+from starcast.sources.lines import with_outcome, with_parsed
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ def user_fields(sign_up_key: str = "member_since") -> tuple[Field, ...]:
 
 
 def parse_record_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add the fields' columns and a verdict to each line."""
+    """Add the fields' columns and an outcome to each line."""
     line, record = F.col("raw_line"), F.col("record")
     parsed = with_parsed(lines, "record", parse_object(line, (field.key for field in fields)))
     typed = parsed.withColumns({field.column: field.value(record) for field in fields})
@@ -91,4 +91,4 @@ def parse_record_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     for field in fields:
         if field.reject_as:
             reason = reason.when(F.col(field.column).isNull(), field.reject_as)
-    return with_verdict(typed, is_blank(line), reason).drop("record")
+    return with_outcome(typed, is_blank(line), reason).drop("record")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starcast.sources.lines import ACCEPTED, REJECTED, SKIPPED, with_outcome
+from starcast.sources.lines import ACCEPTED, REJECTED, SKIPPED, lines_with
 from starcast.sources.ratings_csv import FOLD_OF_FILE, TEST_FILE, parse_rating_lines
 from starcast.streaming.job import StreamingJob
 
@@ -53,4 +53,4 @@ class RatingIngest(StreamingJob):
 
     def _lines(self, outcome: str) -> DataFrame:
         written = self.spark.read.schema(_SCHEMA).parquet(f"{self.root}/lines")
-        return with_outcome(written, outcome)
+        return lines_with(written, outcome)
