@@ -19,6 +19,7 @@ from starcast.sources.delivery import Delivery, load_delivery
 from starcast.sources.predictions_csv import write_predictions
 from starcast.sources.ratings_csv import TEST_FILE
 from starcast.storage.outputs import write_output
+from starcast.storage.versions import VersionedFolder
 from starcast.streaming import tables
 from starcast.streaming.ingest import RatingIngest
 from starcast.streaming.job import StreamingJob
@@ -119,6 +120,12 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the data that the newest version of a store, model or stored table does not need."""
+    for path in VersionedFolder(spark, options.folder).unused_data():
+        print(path)
+
+
 def _delivery(spark: SparkSession, options: argparse.Namespace) -> Delivery:
     paths = {
         "train.csv": options.train_file,
@@ -192,4 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     query.add_argument("dataset", help="folder of typed tables")
     query.add_argument("--output", help="folder for the result")
+
+    unused = command("unused", _unused)
+    unused.add_argument("folder", help="folder with the subfolders data and versions")
     return parser

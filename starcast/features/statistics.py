@@ -5,7 +5,7 @@ the counts weigh the rows of the two feature tables; the wide table of pairs is
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +45,7 @@ def weighted_values(
         with_business_fallbacks(weigh(businesses.table, "business_id"), businesses.fallbacks),
     )
     wanted = [side for side in sides if set(features) & set(side.columns)]
-    values = in_parallel(tagged.sparkSession, *(lambda side=side: unpivot(side) for side in wanted))
+    values = in_parallel(tagged.sparkSession, *(partial(unpivot, side) for side in wanted))
     return reduce(DataFrame.unionByName, values)
 
 

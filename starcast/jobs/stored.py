@@ -26,10 +26,12 @@ def _replace_records(rows: DataFrame, key: str, fields: tuple, *extras: Column)
 
 
 def _as_batch(records: DataFrame) -> DataFrame:
+    """Give new rows the column that merged rows have; until then their `batch_no` stands in."""
     return records.withColumn("first_batch_no", F.lit(None).cast("int"))
 
 
 def _origin() -> Column:
+    """Whether a key is only in the first batch ('stored'), only in later ones ('new') or both."""
     return (
         F.when(F.col("batch_no") == _FIRST_BATCH, "stored")
         .when(F.col("first_batch_no") == _FIRST_BATCH, "replaced")
@@ -50,7 +52,7 @@ class StoredBusinesses:
         return self._table.merge(_as_batch(current_businesses(records)), delivery_id)
 
     def read(self) -> DataFrame:
-        """Each business with its `origin`: 'stored' at first and since, 'replaced' or 'new'."""
+        """Each business with its `origin`."""
         return self._table.read().select("business_id", *LISTING_FIELDS, _origin())
 
 

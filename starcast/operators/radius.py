@@ -4,7 +4,7 @@ Positions become points in space, where poles and the 180th meridian are nothing
 put into cubes as wide as the radius. Two neighbouring cubes are compared by their bounding boxes.
 If all their points are within reach, or none, that settles every pair at once. If both hold few
 points, those are compared directly. Otherwise both are halved and looked at again. A crowded spot
-thus never costs all its pairs, and no task holds more than `leaf_size` points of a cube.
+thus never costs all its pairs, and no list of more than `leaf_size` points is ever gathered.
 """
 
 import itertools

@@ -23,6 +23,7 @@ def business_activity_counts(spark: SparkSession, folder: str) -> DataFrame:
 def business_attribute_features(spark: SparkSession, folder: str) -> DataFrame:
     """All attributes of the current businesses, grouped ones too, as one row per number."""
     lists = attributes.attribute_lists(Dataset(spark, folder).businesses)
+    # A plain inline would make Spark build each list again for an inferred emptiness filter.
     return lists.select("business_id", F.inline_outer("features")).dropna(subset="feature")
 
 

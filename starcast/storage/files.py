@@ -34,6 +34,9 @@ class Location:
     def is_empty_folder(self) -> bool:
         return not self._fs.listStatusIterator(self._path).hasNext()
 
+    def child_names(self) -> list[str]:
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+
     def make_folder(self) -> None:
         if not self._fs.mkdirs(self._path):
             raise OSError(f"cannot create {self}")

@@ -5,6 +5,7 @@ manifest appears by one rename, so readers see either the old version or the new
 files of a run that stopped halfway are never read. A folder has one writer at a time.
 """
 
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -75,5 +76,15 @@ class VersionedFolder:
         draft.write_json(manifest)
         draft.move_to(target)
 
+    def unused_data(self) -> list[str]:
+        """The paths that only older versions or stopped runs refer to.
+
+        An operator may remove them while no job writes here or still reads an older version. Age
+        alone does not tell, because the newest version may list very old data.
+        """
+        listed, data = json.dumps(self.manifest()), Location(self.spark, self.path_of("data"))
+        names = [f"data/{name}" for name in data.child_names()] if data.exists() else []
+        return [self.path_of(name) for name in names if json.dumps(name) not in listed]
+
     def _manifest_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.root}/versions/{number:010d}.json")

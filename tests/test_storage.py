@@ -87,4 +87,7 @@ def test_folding_keeps_the_result_and_few_layers(spark, tmp_path, monkeypatch):
     for number in range(10):
         table.merge(spark.range(0, number % 2 + 1, 1, 1).selectExpr("id", "1L AS n"), "s", number)
     assert rows_of(table.read()) == [(0, 10), (1, 5)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert len(in_use) == 2
+    unused = {Path(path).name for path in VersionedFolder(spark, str(tmp_path)).unused_data()}
+    assert unused == {path.name for path in (tmp_path / "data").iterdir()} - in_use
