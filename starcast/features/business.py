@@ -92,13 +92,13 @@ def fit_business_features(summary: BusinessSummary, business_mean: float) -> Bus
     ):
         joined = joined.join(group, "business_id", "left")
     flagged = categories.with_category_flags(joined, vocabulary)
-    table = with_business_fallbacks(flagged.select("business_id", *BUSINESS_FEATURES), fallbacks)
+    table = with_fallbacks(flagged.select("business_id", *BUSINESS_FEATURES), fallbacks)
     return BusinessFeatures(table, fallbacks, vocabulary)
 
 
-def with_business_fallbacks(rows: DataFrame, fallbacks: dict) -> DataFrame:
+def with_fallbacks(rows: DataFrame, fallbacks: dict) -> DataFrame:
     """Fill the features that a left join left null. A known business keeps a null `is_open`."""
     known = F.col("business_stars").isNotNull()
-    is_open = F.when(known, F.col("is_open")).otherwise(fallbacks["is_open"])
+    is_open = F.when(known, F.col("is_open")).otherwise(fallbacks.get("is_open"))
     others = {name: value for name, value in fallbacks.items() if name != "is_open"}
     return rows.withColumn("is_open", is_open).fillna(others)

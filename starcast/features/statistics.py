@@ -10,7 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.features.business import with_business_fallbacks
+from starcast.features.business import with_fallbacks
 from starcast.features.store import FeatureStore
 from starcast.functions.numbers import varies
 from starcast.operators.ordering import running_total
@@ -42,7 +42,7 @@ def weighted_values(
     users, businesses = store.users, store.businesses
     sides = (
         weigh(users.table, "user_id").fillna(users.fallbacks),
-        with_business_fallbacks(weigh(businesses.table, "business_id"), businesses.fallbacks),
+        with_fallbacks(weigh(businesses.table, "business_id"), businesses.fallbacks),
     )
     wanted = [side for side in sides if set(features) & set(side.columns)]
     values = in_parallel(tagged.sparkSession, *(partial(unpivot, side) for side in wanted))

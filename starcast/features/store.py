@@ -1,16 +1,12 @@
 """The feature store: all that training and scoring have to agree on."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.features.business import (
-    BusinessFeatures,
-    fit_business_features,
-    with_business_fallbacks,
-)
+from starcast.features.business import BusinessFeatures, fit_business_features, with_fallbacks
 from starcast.features.summary import BusinessSummary
 from starcast.features.user import UserFeatures, fit_user_features
 from starcast.operators.businesses import mean_stars
@@ -82,11 +78,19 @@ class FeatureStore:
     def vocabulary(self) -> tuple[str, ...]:
         return tuple(self.businesses.vocabulary)
 
+    def with_only(self, names: Collection[str]) -> "FeatureStore":
+        """The store restricted to the named features, such as those that an elimination chose."""
+        sides = (
+            replace(side, fallbacks={k: value for k, value in side.fallbacks.items() if k in names})
+            for side in (self.users, self.businesses)
+        )
+        return FeatureStore(*sides)
+
     def with_features(self, pairs: DataFrame) -> DataFrame:
         """Add a column per feature, with the fallbacks for unknown users and businesses."""
         joined = lookup_pair(use_more_cores(pairs), self.users.table, self.businesses.table)
-        filled = joined.fillna(self.users.fallbacks)
-        return with_business_fallbacks(filled, self.businesses.fallbacks)
+        filled = with_fallbacks(joined, self.users.fallbacks | self.businesses.fallbacks)
+        return filled.select(*pairs.columns, *self.feature_names)
 
     def with_vectors(self, pairs: DataFrame) -> DataFrame:
         """Add the same values as one array of doubles, `features`, in the order of their names.

@@ -20,12 +20,8 @@ def parse_rating_lines(lines: DataFrame, header: Column, unrated_allowed: Column
     line = F.col("raw_line")
     split = with_parsed(lines, "fields", F.split(trimmed(line), ",", 4))
     rating = trimmed(F.coalesce(F.get("fields", 2), F.lit("")))
-    typed = split.withColumns(
-        {
-            "user_id": F.get("fields", 0),
-            "business_id": F.get("fields", 1),
-            "stars": plain_decimal(rating),
-        }
+    typed = with_parsed(split, "stars", plain_decimal(rating)).withColumns(
+        {"user_id": F.get("fields", 0), "business_id": F.get("fields", 1)}
     )
     usable = F.col("stars").isNotNull() | (unrated_allowed & (rating == ""))
     reason = F.when(F.col("business_id").isNull(), "too_few_fields").when(~usable, "bad_rating")

@@ -2,7 +2,7 @@ import pytest
 
 from starcast.session import build_session
 from starcast.sources.dataset import Dataset
-from tests.datasets import write_awkward_dataset, write_bare_dataset
+from tests.datasets import write_awkward_dataset, write_bare_dataset, write_predictable_dataset
 from tests.support import SCALE_OUT, sample_folder, settings
 
 _TEST_SESSION = {
@@ -45,12 +45,17 @@ def bare(spark, tmp_path_factory) -> Dataset:
     return Dataset(spark, write_bare_dataset(tmp_path_factory.mktemp("bare")))
 
 
+@pytest.fixture(scope="session")
+def predictable(spark, tmp_path_factory) -> Dataset:
+    return Dataset(spark, write_predictable_dataset(tmp_path_factory.mktemp("predictable")))
+
+
 @pytest.fixture(scope="session")
 def sample(spark) -> Dataset:
     return Dataset(spark, sample_folder("sf0.001"))
 
 
 @pytest.fixture(scope="session")
-def learnable(spark) -> Dataset:
+def large_sample(spark) -> Dataset:
     """Sample tables with enough ratings to measure a model's accuracy."""
     return Dataset(spark, sample_folder("sf0.01"))

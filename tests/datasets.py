@@ -159,6 +159,35 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
     )
 
 
+def write_predictable_dataset(folder: Path, seed: int = 1) -> str:
+    """Equally odd rows, whose ratings follow the user's and the business's published stars.
+
+    There are enough ratings for a tree's depth to limit it before the size of its leaves does.
+    """
+    chance = random.Random(seed)
+    maker = _AwkwardRows(chance)
+    businesses, accounts = maker.many(maker.business, 400), maker.many(maker.account, 200)
+    quality = {row["business_id"]: row["stars"] for row in businesses}
+    generosity = {row["user_id"]: row["average_stars"] for row in accounts}
+
+    def predictable_rating() -> dict:
+        row = maker.rating()
+        expected = (generosity.get(row["user_id"], 3) + quality.get(row["business_id"], 3)) / 2
+        return row | {"stars": min(5.0, max(1.0, chance.gauss(expected, 0.3)))}
+
+    return write_tables(
+        folder,
+        ratings_train=maker.many(predictable_rating, 20_000),
+        ratings_val=maker.many(predictable_rating, 500),
+        ratings_test=maker.many(predictable_rating, 500) + [rating(i, i, None) for i in ODD_IDS],
+        businesses=businesses,
+        user_accounts=accounts,
+        checkins=maker.many(maker.checkin, 80),
+        photos=maker.many(maker.photo, 100),
+        tips=maker.many(maker.tip, 150),
+    )
+
+
 def _as_line_rows(files: dict[str, list[str]]) -> list[dict]:
     return [{"file_name": name, "raw_line": line} for name in files for line in files[name]]
 

@@ -66,8 +66,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 def _order(row: tuple) -> tuple:
     """Exact values first, so that rounding error cannot change the order of different rows."""
     exact = [value for value in row if not isinstance(value, (float, list))]
-    doubles = [round(value, 6) for value in row if isinstance(value, float)]
-    return [(type(value).__name__, value) for value in exact], doubles
+    doubles = [value for value in row if isinstance(value, float)]
+    return [(type(v).__name__, v) for v in exact], [round(v, 6) for v in doubles], doubles
 
 
 def _is_close(ours, theirs) -> bool:

@@ -33,13 +33,18 @@ def assert_sound_predictions(scored, dataset):
 
 
 @pytest.fixture(scope="module")
-def workspace(sample):
-    return models.trained_workspace(sample, FEW_TREES)
+def dataset(predictable):
+    return predictable
 
 
 @pytest.fixture(scope="module")
-def holdout(sample):
-    return experiments.Holdout.of(sample)
+def workspace(dataset):
+    return models.trained_workspace(dataset, FEW_TREES)
+
+
+@pytest.fixture(scope="module")
+def holdout(dataset):
+    return experiments.Holdout.of(dataset)
 
 
 def test_the_default_settings_reach_the_learner(spark):
@@ -58,19 +63,23 @@ def test_the_default_settings_reach_the_learner(spark):
     ],
     ids=lambda query: query.__name__,
 )
-def test_predictions_of_unseen_ratings(query, sample):
-    assert_sound_predictions(query(sample.spark, sample.folder), sample)
+def test_predictions_of_unseen_ratings(query, dataset):
+    assert_sound_predictions(query(dataset.spark, dataset.folder), dataset)
+
+
+def test_predictions_of_the_sample_ratings(sample):
+    assert_sound_predictions(models.score_test_pairs(sample.spark, sample.folder), sample)
 
 
-def test_training_returns_a_fitted_value_for_every_rating(sample):
-    fitted = models.train_rating_model(sample.spark, sample.folder, FEW_TREES)
-    assert rows_of(fitted.drop("fitted")) == rows_of(sample.history)
+def test_training_returns_a_fitted_value_for_every_rating(dataset):
+    fitted = models.train_rating_model(dataset.spark, dataset.folder, FEW_TREES)
+    assert rows_of(fitted.drop("fitted")) == rows_of(dataset.history)
     rows = fitted.toPandas()
     assert rmse_of(rows.fitted, rows.stars) < 0.85 * rows.stars.std()
 
 
-def test_predictions_from_raw_files(learnable):
-    spark, folder = learnable.spark, learnable.folder
+def test_predictions_from_raw_files(large_sample):
+    spark, folder = large_sample.spark, large_sample.folder
     scored = deliveries.predict_ratings_from_folder(spark, folder, FEW_TREES)
     lines = deliveries.read_ratings_csv(spark, folder).where("fold = 'test'").drop("fold")
     assert rows_of(scored.drop("prediction")) == rows_of(lines)
@@ -86,40 +95,58 @@ def test_a_reloaded_model_predicts_the_same(spark, holdout, tmp_path):
     assert rows_of(reloaded.predict(holdout.val)) == rows_of(model.predict(holdout.val))
 
 
-def test_a_store_with_other_features_or_categories_is_refused(sample, workspace):
+def test_a_store_with_other_features_or_categories_is_refused(dataset, workspace):
     store, model = workspace.load()
     reordered = replace(store.users, fallbacks=dict(reversed(store.users.fallbacks.items())))
     recategorised = replace(store.businesses, vocabulary=dict.fromkeys(store.vocabulary[::-1], 1))
     with pytest.raises(StoreMismatchError, match="feature order"):
-        model.score(FeatureStore(reordered, store.businesses), sample.test)
+        model.score(FeatureStore(reordered, store.businesses), dataset.test)
     with pytest.raises(StoreMismatchError, match="vocabulary"):
-        model.score(FeatureStore(store.users, recategorised), sample.test)
+        model.score(FeatureStore(store.users, recategorised), dataset.test)
+
+
+def test_a_model_of_chosen_features_scores_with_the_restricted_store(dataset, workspace, holdout):
+    store, _ = workspace.load()
+    chosen = holdout.with_only(["user_stars", "business_stars"]).trial(FEW_TREES).model
+    with pytest.raises(StoreMismatchError):
+        chosen.score(store, dataset.test)
+    restricted = store.with_only(chosen.feature_names)
+    assert_sound_predictions(chosen.score(restricted, dataset.test), dataset)
+
+    one_sided = store.with_only(["tips"])
+    assert one_sided.with_features(dataset.val).columns == [*dataset.val.columns, "tips"]
+    assert len(one_sided.with_vectors(dataset.val).first().features) == 1
+
+
+def test_a_delivery_without_test_lines_gives_no_predictions(bare):
+    scored = deliveries.predict_ratings_from_folder(bare.spark, bare.folder, FEW_TREES)
+    assert scored.count() == 0
 
 
-def test_a_prediction_depends_only_on_its_pair(sample, workspace, scale_out):
+def test_a_prediction_depends_only_on_its_pair(dataset, workspace, scale_out):
     store, model = workspace.load()
-    together = set(rows_of(model.score(store, sample.test).drop("stars")))
-    alone = rows_of(model.score(store, sample.test.drop("stars").where("line_no % 7 = 0")))
+    together = set(rows_of(model.score(store, dataset.test).drop("stars")))
+    alone = rows_of(model.score(store, dataset.test.drop("stars").where("line_no % 7 = 0")))
     assert alone
     assert together.issuperset(alone)
 
 
-def test_the_report_describes_the_written_predictions(sample, workspace, tmp_path):
-    scored, report = score_pairs(workspace, sample.test, str(tmp_path / "scored"))
+def test_the_report_describes_the_written_predictions(dataset, workspace, tmp_path):
+    scored, report = score_pairs(workspace, dataset.test, str(tmp_path / "scored"))
     errors = scored.toPandas().abs_error.dropna()
     assert report.test_rmse == pytest.approx(rmse_of(errors, 0))
     assert list(report.error_bins.values()) == list(np.histogram(errors, range(6))[0])
 
 
-def test_a_stream_is_scored_like_a_batch(sample, workspace, tmp_path):
+def test_a_stream_is_scored_like_a_batch(dataset, workspace, tmp_path):
     store, model = workspace.load()
-    streamed = replay(sample, StreamedPredictions(workspace, str(tmp_path)), portions=2)
-    assert rows_of(streamed) == rows_of(model.score(store, sample.test))
+    streamed = replay(dataset, StreamedPredictions(workspace, str(tmp_path)), portions=2)
+    assert rows_of(streamed) == rows_of(model.score(store, dataset.test))
 
 
-def test_recommendations_are_the_best_of_each_shortlist(sample):
-    rows = models.recommend_by_model(sample.spark, sample.folder).toPandas()
-    candidates = run_sql(sample.folder, collaborative_sql.LOCAL_CANDIDATES).to_pandas()
+def test_recommendations_are_the_best_of_each_shortlist(dataset):
+    rows = models.recommend_by_model(dataset.spark, dataset.folder).toPandas()
+    candidates = run_sql(dataset.folder, collaborative_sql.LOCAL_CANDIDATES).to_pandas()
     places = candidates.set_index(["user_id", "business_id"]).place
     assert list(places[list(zip(rows.user_id, rows.business_id))]) == list(rows.shortlist_place)
     assert rows.shortlist_place.max() <= 30
@@ -128,11 +155,12 @@ def test_recommendations_are_the_best_of_each_shortlist(sample):
     assert (ordered.groupby("user_id").cumcount() + 1 == ordered.place).all()
 
 
-def test_evaluation_covers_every_fold(sample):
-    report = models.evaluate_rating_model(sample.spark, sample.folder).toPandas().set_index("fold")
-    mean = sample.train.toPandas().stars.mean()
+def test_evaluation_covers_every_fold(dataset):
+    rows = models.evaluate_rating_model(dataset.spark, dataset.folder)
+    report = rows.toPandas().set_index("fold")
+    mean = dataset.train.toPandas().stars.mean()
     for fold, row in report.iterrows():
-        stars = getattr(sample, fold).toPandas().stars.dropna()
+        stars = getattr(dataset, fold).toPandas().stars.dropna()
         assert row.n_rated == len(stars) == row.filter(regex=r"n_\d").sum()
         assert row.mean_rmse == pytest.approx(rmse_of(mean, stars))
         assert row.rmse < 0.9 * row.mean_rmse
@@ -144,23 +172,23 @@ def test_a_fold_without_rated_rows_is_reported_as_empty(bare):
     assert rows_of(report.where("fold = 'test'")) == [("test", 0, None, None, 0, 0, 0, 0, 0)]
 
 
-def test_tuning_marks_the_lowest_validation_error(sample):
-    rows = models.tune_rating_model(sample.spark, sample.folder).toPandas()
+def test_tuning_marks_the_lowest_validation_error(dataset):
+    rows = models.tune_rating_model(dataset.spark, dataset.folder).toPandas()
     assert len(rows) == 6
     assert list(rows.val_rmse[rows.best]) == [rows.val_rmse.min()]
     for _, same_rate in rows.sort_values("max_depth").groupby("learning_rate"):
         assert same_rate.train_rmse.is_monotonic_decreasing
 
 
-def test_the_learning_curve_ends_at_the_error_of_the_whole_model(sample, holdout):
-    curve = sorted(models.model_learning_curve(sample.spark, sample.folder, FEW_TREES).collect())
+def test_the_learning_curve_ends_at_the_error_of_the_whole_model(dataset, holdout):
+    curve = sorted(models.model_learning_curve(dataset.spark, dataset.folder, FEW_TREES).collect())
     assert [row.n_trees for row in curve] == [1, 2, 3, 4]
     assert curve[0].train_rmse > curve[-1].train_rmse
     assert curve[-1].train_rmse == pytest.approx(holdout.trial(FEW_TREES).model.training_rmse)
 
 
-def test_elimination_stops_once_the_error_worsens(sample):
-    steps = sorted(models.backward_feature_elimination(sample.spark, sample.folder).collect())
+def test_elimination_stops_once_the_error_worsens(dataset):
+    steps = sorted(models.backward_feature_elimination(dataset.spark, dataset.folder).collect())
     kept = [set(step.kept.split(",")) for step in steps]
     errors = [step.val_rmse for step in steps]
     worse = [error > min(errors[: number + 1]) + 0.001 for number, error in enumerate(errors)]
@@ -173,8 +201,8 @@ def test_elimination_stops_once_the_error_worsens(sample):
     assert {"user_stars", "business_stars"} <= kept[chosen]
 
 
-def test_published_averages_are_the_most_important_features(sample):
-    rows = models.feature_importances(sample.spark, sample.folder).orderBy("place").collect()
+def test_published_averages_are_the_most_important_features(dataset):
+    rows = models.feature_importances(dataset.spark, dataset.folder).orderBy("place").collect()
     assert [row.place for row in rows] == list(range(1, 55))
     assert {rows[0].feature, rows[1].feature} == {"user_stars", "business_stars"}
 
@@ -198,10 +226,10 @@ def test_scrambling_agrees_with_a_shuffle_and_ignores_unused_features(spark, hol
     assert rise_by_shuffling(["user_stars"]) == pytest.approx(rises["user_stars"], rel=0.2)
 
 
-def test_each_collaborative_signal_is_tried_against_the_content_model(sample):
-    rows = models.collaborative_feature_trial(sample.spark, sample.folder).toPandas()
+def test_each_collaborative_signal_is_tried_against_the_content_model(dataset):
+    rows = models.collaborative_feature_trial(dataset.spark, dataset.folder).toPandas()
     rows = rows.set_index("variant")
     assert dict(rows.n_features) == {"content": 54, "item_cf": 55, "factors": 55, "user_bias": 55}
-    assert set(zip(rows.n_train, rows.n_val)) == {(sample.train.count(), sample.val.count())}
+    assert set(zip(rows.n_train, rows.n_val)) == {(dataset.train.count(), dataset.val.count())}
     assert np.allclose(rows.val_change, rows.val_rmse - rows.val_rmse["content"])
     assert rows.train_rmse.nunique() == 4

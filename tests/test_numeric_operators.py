@@ -73,9 +73,9 @@ def test_radius_counts_stay_exact_where_crowded_cubes_are_halved(spark, tmp_path
         {"business_id": str(number), "latitude": latitude, "longitude": longitude}
         for number, (latitude, longitude) in enumerate(positions)
     ]
-    dataset = Dataset(spark, write_tables(tmp_path, businesses=records))
-    counts = radius_density(dataset.businesses, leaf_size=12)
-    assert_same_rows(counts.toArrow(), run_sql(dataset.folder, businesses_sql.RADIUS_DENSITY))
+    crowded = Dataset(spark, write_tables(tmp_path, businesses=records))
+    counts = radius_density(crowded.businesses, leaf_size=12)
+    assert_same_rows(counts.toArrow(), run_sql(crowded.folder, businesses_sql.RADIUS_DENSITY))
 
 
 def assert_equals_pandas(correlations, values: pd.DataFrame):
@@ -106,10 +106,15 @@ def test_correlations_with_gaps_constants_and_large_offsets(spark):
         assert_equals_pandas(pairwise_correlations(rows, rows.columns), rows.toPandas())
 
 
-def test_error_quantiles_keep_their_rank_error(learnable):
-    exact = run_sql(learnable.folder, reports_sql.ERRORS_BY_CITY).to_pydict()
+@pytest.fixture(params=["awkward", "large_sample"])
+def dataset(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_error_quantiles_keep_their_rank_error(dataset):
+    exact = run_sql(dataset.folder, reports_sql.ERRORS_BY_CITY).to_pydict()
     errors = dict(zip(exact["city"], map(np.array, exact["errors"]), strict=True))
-    rows = reports.approx_error_quantiles(learnable.spark, learnable.folder).collect()
+    rows = reports.approx_error_quantiles(dataset.spark, dataset.folder).collect()
     assert {(row.city, row.pct) for row in rows} == {(c, p) for c in errors for p in (50, 90, 99)}
     for city, pct, n_rated, estimate in rows:
         slack = 0.005 + 1 / n_rated
@@ -118,9 +123,7 @@ def test_error_quantiles_keep_their_rank_error(learnable):
         assert (errors[city] <= estimate + 1e-9).mean() >= pct / 100 - slack
 
 
-@pytest.mark.parametrize("tables", ["awkward", "learnable"])
-def test_distinct_raters_are_close_to_exact_counts(request, tables):
-    dataset = request.getfixturevalue(tables)
+def test_distinct_raters_are_close_to_exact_counts(dataset):
     exact = run_sql(dataset.folder, reports_sql.EXACT_DISTINCT_RATERS).to_pylist()
     rows = reports.approx_distinct_raters(dataset.spark, dataset.folder).collect()
     estimates = {(row.dimension, row.segment): row for row in rows}
