@@ -17,8 +17,9 @@ from starcast.storage.scratch import materialize
 
 PAIR = ["user_id", "business_id"]
 
-# A key is hot when it holds more than this part of one task's fair share of the rows.
-HOT_SHARE = 0.5
+# A key is hot when it holds more than this part of one task's fair share of the rows, and is cut
+# into pieces of that size. They are small so that a few can hash to one task without harm.
+HOT_SHARE = 0.125
 
 # Keys are counted in this much of the input per shuffle partition, and never in less than this
 # part of it. The counts decide only how rows are spread; every row is joined either way.

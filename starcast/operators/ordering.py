@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.sizing import is_small
+from starcast.session import shuffle_partitions
 from starcast.storage.scratch import materialize
 
+# Ranges reach their tasks by a hash, so with only one per task some tasks would get several.
+_RANGES_PER_TASK = 4
+
 
 def latest_records(records: DataFrame, key: str, order: str = "line_no") -> DataFrame:
     """For each key, the whole record that comes last by `order`.
@@ -37,8 +41,9 @@ def running_total(
         return rows.withColumn(name, total_so_far(group))
 
     # Range bounds come from a sample, so the ranges are fixed in a table before being read twice.
-    ranged = rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged, "ranges")
+    ranges = _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    ranged = rows.repartitionByRange(ranges, group, *order)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
     totals = ranged.groupBy(group, "_range").agg(F.sum(weight).alias("_total"))
     through_range = F.sum("_total").over(Window.partitionBy(group).orderBy("_range"))
     offsets = totals.select(group, "_range", (through_range - F.col("_total")).alias("_offset"))

@@ -1,5 +1,6 @@
 """A delivered folder of raw CSV and JSON files, and loading it into typed tables."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial, reduce
 
@@ -33,6 +34,8 @@ _REPORT_SCHEMA = (
     "file_name string, n_lines bigint, n_skipped bigint, n_rejected bigint, n_loaded bigint"
 )
 
+_log = logging.getLogger(__name__)
+
 
 class Delivery:
     """The files of `TABLE_OF_FILE` in `folder`.
@@ -121,8 +124,13 @@ def load_delivery(delivery: Delivery, folder: str, *names: str) -> LoadedDeliver
         target = Dataset(spark, draft)
         Location(spark, target.path_of("quarantine")).make_folder()
         loads = (partial(_load_file, name, lines, target) for name, lines in files.items())
-        Location(spark, f"{draft}/report.json").write_json(in_parallel(spark, *loads))
-    return LoadedDelivery(spark, folder)
+        report = in_parallel(spark, *loads)
+        Location(spark, f"{draft}/report.json").write_json(report)
+
+    loaded = LoadedDelivery(spark, folder)
+    if rejected := sum(file["n_rejected"] for file in report):
+        _log.warning("%d rejected lines are in %s", rejected, loaded.path_of("quarantine"))
+    return loaded
 
 
 def _load_file(name: str, lines: DataFrame, target: Dataset) -> dict:

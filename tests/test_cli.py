@@ -18,7 +18,7 @@ def read_csv(folder) -> list[list[str]]:
     return list(csv.reader(part.read_text().splitlines()))
 
 
-def test_the_command_line_predicts_and_scores_again(sample, tmp_path, capsys):
+def test_the_command_line_predicts_and_scores_again(sample, tmp_path, capsys, caplog):
     restore_delivery(sample, str(tmp_path / "in"))
     user, business = sample.train.first()[:2]
     lines = ["who,where,stars", f"{user},{business},4", "broken", f"nobody,{business}"]
@@ -28,6 +28,7 @@ def test_the_command_line_predicts_and_scores_again(sample, tmp_path, capsys):
     printed = capsys.readouterr().out
     assert "RMSE on training rows: 0." in printed
     assert "test errors >=4: 0" in printed
+    assert "rejected lines are in" in caplog.text
     rows = read_csv(tmp_path / "out")
     assert [row[0] for row in rows] == ["user_id", user, "nobody"]
 
