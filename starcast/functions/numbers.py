@@ -7,7 +7,7 @@ MIN_STARS = 1.0
 MAX_STARS = 5.0
 
 _ZERO_TOLERANCE = 1e-9
-_ROUNDING_ERROR = 1e-13
+_ROUNDING_ERROR = 1e-11
 
 
 def clip(value: Column, low: float = MIN_STARS, high: float = MAX_STARS) -> Column:
@@ -23,7 +23,7 @@ def snap_to_zero(value: Column) -> Column:
 def varies(low: Column, high: Column) -> Column:
     """Whether values from `low` to `high` differ by more than rounding error.
 
-    Means of equal numbers can differ in their last digit, and must still count as constant.
+    Means of equal numbers can differ in their last digits, and must still count as constant.
     """
     return high - low > F.greatest(F.abs(low), F.abs(high)) * _ROUNDING_ERROR
 

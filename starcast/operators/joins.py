@@ -13,7 +13,6 @@ from pyspark.sql.types import IntegralType, StringType
 
 from starcast.operators.sizing import input_bytes, is_small
 from starcast.session import shuffle_partitions
-from starcast.storage.scratch import materialize
 
 PAIR = ["user_id", "business_id"]
 
@@ -63,7 +62,7 @@ def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
     """The hot keys with their number of salts; None if there are none.
 
     Each holds more than a fixed share of the counted rows, so there are fewer than
-    `partitions / HOT_SHARE` of them whatever the data. That makes them safe to broadcast.
+    `partitions / HOT_SHARE` of them whatever the data. So they can be collected and broadcast.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     counted = max(_LEAST_COUNTED, min(1.0, partitions * _COUNTED_BYTES / (input_bytes(rows) + 1)))
@@ -72,8 +71,8 @@ def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
     salts = counts.select(
         F.struct(*on).alias("_key"), F.ceil(F.col("_rows") / rows_per_salt).alias("_salts")
     )
-    hot = materialize(salts.where(F.col("_salts") > 1), "hot-keys")
-    return None if hot.isEmpty() else hot
+    hot = salts.where(F.col("_salts") > 1).toArrow()
+    return rows.sparkSession.createDataFrame(hot, salts.schema) if hot.num_rows else None
 
 
 def lookup(
