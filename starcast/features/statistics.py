@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starcast.features.business import with_fallbacks
 from starcast.features.store import FeatureStore
 from starcast.functions.numbers import varies
-from starcast.operators.ordering import running_total
+from starcast.operators.ordering import running_totals
 from starcast.session import in_parallel, local_table
 from starcast.storage.scratch import materialize
 
@@ -90,7 +90,7 @@ def feature_quantiles(
     values = weighted_values(store, features, {"n": pairs}).where(F.col("value").isNotNull())
     histogram = values.groupBy("feature", "value").agg(F.sum("n").alias("n"))
     sizes = values.groupBy("feature").agg(F.sum("n").alias("n_values"))
-    cumulative = running_total(histogram, "feature", ["value"], F.col("n"), "n_up_to")
+    cumulative = running_totals(histogram, "feature", ["value"], {"n_up_to": F.col("n")})
 
     def is_reached_here(pct: Column) -> Column:
         rank = pct * F.col("n_values")

@@ -7,11 +7,12 @@ skew handling alone would not do: it skips joins whose other side comes from an
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from starcast.operators.sizing import input_bytes, is_small
+from starcast.operators.sizing import input_bytes, is_small, once_per_plan
 from starcast.session import shuffle_partitions
 
 PAIR = ["user_id", "business_id"]
@@ -31,7 +32,8 @@ class Salting:
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
         self._on = list(on)
-        self._hot = _hot_keys(rows, self._on)
+        hot = _hot_keys(rows.select(*on), shuffle_partitions(rows.sparkSession))
+        self._hot = rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
         self.keys = self._on if self._hot is None else [*self._on, "_salt"]
 
     def scatter(self, rows: DataFrame) -> DataFrame:
@@ -58,21 +60,20 @@ class Salting:
         return keyed.join(F.broadcast(self._hot), "_key", "left").drop("_key").fillna({"_salts": 1})
 
 
-def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
-    """The hot keys with their number of salts; None if there are none.
+@once_per_plan
+def _hot_keys(keys: DataFrame, partitions: int) -> pa.Table:
+    """The hot keys with their number of salts.
 
     Each holds more than a fixed share of the counted rows, so there are fewer than
     `partitions / HOT_SHARE` of them whatever the data. So they can be collected and broadcast.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    counted = max(_LEAST_COUNTED, min(1.0, partitions * _COUNTED_BYTES / (input_bytes(rows) + 1)))
-    counts = rows.select(*on).sample(counted, seed=0).groupBy(*on).agg(F.count("*").alias("_rows"))
+    counted = max(_LEAST_COUNTED, min(1.0, partitions * _COUNTED_BYTES / (input_bytes(keys) + 1)))
+    counts = keys.sample(counted, seed=0).groupBy(keys.columns).agg(F.count("*").alias("_rows"))
     rows_per_salt = counts.select(F.ceil(F.sum("_rows") * HOT_SHARE / partitions)).scalar()
     salts = counts.select(
-        F.struct(*on).alias("_key"), F.ceil(F.col("_rows") / rows_per_salt).alias("_salts")
+        F.struct(keys.columns).alias("_key"), F.ceil(F.col("_rows") / rows_per_salt).alias("_salts")
     )
-    hot = salts.where(F.col("_salts") > 1).toArrow()
-    return rows.sparkSession.createDataFrame(hot, salts.schema) if hot.num_rows else None
+    return salts.where(F.col("_salts") > 1).toArrow()
 
 
 def lookup(
@@ -90,10 +91,10 @@ def lookup(
     on = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), on, how)
-    keys = rows if keys_from is None else keys_from
+    keys = (rows if keys_from is None else keys_from).select(*on)
     if is_small(keys):
         # A few rows, such as a micro-batch, only make the large table be scanned, not shuffled.
-        wanted = table.join(F.broadcast(keys.select(*on).distinct()), on, "left_semi")
+        wanted = table.join(F.broadcast(keys.distinct()), on, "left_semi")
         return rows.join(wanted, on, how)
     salting = Salting(keys, on)
     return salting.join(salting.scatter(rows), table, how)

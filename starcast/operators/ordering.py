@@ -1,17 +1,13 @@
 """Order within groups, without ever putting a large group into one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.operators.sizing import is_small
 from starcast.session import shuffle_partitions
 from starcast.storage.scratch import materialize
 
-# Ranges reach their tasks by a hash, so with only one per task some tasks would get several.
-_RANGES_PER_TASK = 4
-
 
 def latest_records(records: DataFrame, key: str, order: str = "line_no") -> DataFrame:
     """For each key, the whole record that comes last by `order`.
@@ -23,37 +19,41 @@ def latest_records(records: DataFrame, key: str, order: str = "line_no") -> Data
     return latest.select(key, "record.*")
 
 
-def running_total(
-    rows: DataFrame, group: str, order: Sequence[Column | str], weight: Column, name: str
+def running_totals(
+    rows: DataFrame, group: str, order: Sequence[Column | str], weights: Mapping[str, Column]
 ) -> DataFrame:
-    """Add the column `name`: the sum of `weight` up to and including each row of its group.
+    """Add a column per weight: its sum up to and including each row of the row's group.
 
-    `group` must not be null, and rows that tie in `order` come in any order. Unless the input is
-    small it is cut into ranges of about equal size. Each range is summed by itself and then
-    raised by the totals of the group's earlier ranges.
+    `group` must not be null, and rows that tie in `order` come in any order. The input is cut into
+    ranges of about equal size. Each range is summed by itself and then raised by the totals of the
+    group's earlier ranges.
     """
-
-    def total_so_far(*partition: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*order)
-        return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, 0))
-
-    if is_small(rows):
-        return rows.withColumn(name, total_so_far(group))
-
     # Range bounds come from a sample, so the ranges are fixed in a table before being read twice.
-    ranges = _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    ranged = rows.repartitionByRange(ranges, group, *order)
-    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
-    totals = ranged.groupBy(group, "_range").agg(F.sum(weight).alias("_total"))
-    through_range = F.sum("_total").over(Window.partitionBy(group).orderBy("_range"))
-    offsets = totals.select(group, "_range", (through_range - F.col("_total")).alias("_offset"))
-    return ranged.join(offsets, [group, "_range"]).select(
-        *rows.columns, (F.col("_offset") + total_so_far(group, "_range")).alias(name)
+    ranged = rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged, "ranges")
+
+    totals = ranged.groupBy(group, "_range").agg(
+        *(F.sum(weight).alias(name) for name, weight in weights.items())
+    )
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*(F.sum(name).over(earlier).alias(name) for name in weights))
+    continues = F.count("*").over(earlier) > 0
+    offsets = totals.select(group, "_range", F.when(continues, carried).alias("_carried"))
+    # Only the first group of a range can continue from another, so this has a row per range at most.
+    offsets = F.broadcast(offsets.where(F.col("_carried").isNotNull()))
+
+    in_range = Window.partitionBy("_range", group).orderBy(*order)
+    so_far = in_range.rowsBetween(Window.unboundedPreceding, 0)
+    sums = (
+        (F.sum(weight).over(so_far) + F.coalesce(F.col("_carried")[name], F.lit(0))).alias(name)
+        for name, weight in weights.items()
     )
+    placed = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
+    return placed.join(offsets, [group, "_range"], "left").select(*rows.columns, *sums)
 
 
 def rank_within(
     rows: DataFrame, group: str, order: Sequence[Column | str], name: str
 ) -> DataFrame:
     """Add the column `name`: each row's place in its group, from 1."""
-    return running_total(rows, group, order, F.lit(1), name)
+    return running_totals(rows, group, order, {name: F.lit(1)})

@@ -1,14 +1,22 @@
-"""The one size check on which operators choose between a simple plan and a scale-out plan."""
+"""The one size check that stands before every forced broadcast."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from functools import lru_cache, reduce, wraps
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 _BYTES_WORTH_A_TASK = 48 * 2**10
+_SLOT_BYTES = 8
+_REMEMBERED_PLANS = 256
 
 
 def input_bytes(frame: DataFrame) -> int:
-    """The measured size of all that the frame reads; huge if Spark does not know an input's size.
+    """The stored size of all that the frame reads; huge if Spark does not know an input's size.
 
-    This is used instead of Spark's estimate of the result, which is a guess after any join.
+    Files are compressed, so this tells what a scan costs and not how large its rows are.
     """
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
     sizes = {}
@@ -18,18 +26,80 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(sizes.values())
 
 
+@dataclass(frozen=True)
+class _Plan:
+    """A frame that equals any other which computes the same rows from the same files."""
+
+    identity: tuple
+    frame: DataFrame = field(compare=False)
+
+    @classmethod
+    def of(cls, frame: DataFrame) -> "_Plan":
+        meaning = frame._jdf.queryExecution().optimizedPlan().semanticHash()
+        application = frame.sparkSession.sparkContext.applicationId
+        return cls((application, meaning, frame.schema.json(), input_bytes(frame)), frame)
+
+
+def once_per_plan(measure: Callable) -> Callable:
+    """Remember a small measurement of a frame, so that asking again starts no Spark job."""
+
+    @lru_cache(_REMEMBERED_PLANS)
+    def remembered(plan: _Plan, *arguments):
+        return measure(plan.frame, *arguments)
+
+    @wraps(measure)
+    def of_frame(frame: DataFrame, *arguments):
+        return remembered(_Plan.of(frame), *arguments)
+
+    return of_frame
+
+
+@once_per_plan
+def table_bytes(frame: DataFrame) -> int:
+    """The memory that the frame's own rows take, found by computing and measuring them."""
+    width = _value_bytes(F.struct("*"), frame.schema)
+    return frame.agg(F.sum(width)).first()[0] or 0
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_SLOT_BYTES).cast("bigint")
+    if isinstance(kind, StructType):
+        varying = [f for f in kind if _varies_in_size(f.dataType)]
+        fixed = slot * (1 + len(kind) - len(varying))
+        widths = (_value_bytes(value[f.name], f.dataType) for f in varying)
+        return reduce(lambda total, width: total + width, widths, fixed)
+    if isinstance(kind, MapType):
+        keys = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _value_bytes(F.map_values(value), ArrayType(kind.valueType))
+    if not isinstance(kind, ArrayType):
+        content = F.octet_length(value)
+    elif _varies_in_size(kind.elementType):
+        content = F.aggregate(value, slot, lambda n, item: n + _value_bytes(item, kind.elementType))
+    else:
+        content = slot * F.array_size(value)
+    return slot + F.coalesce(content, F.lit(0))
+
+
+def _varies_in_size(kind: DataType) -> bool:
+    return isinstance(kind, (StringType, BinaryType, ArrayType, MapType, StructType))
+
+
 def is_small(frame: DataFrame) -> bool:
-    """Whether all that the frame reads fits within `spark.sql.autoBroadcastJoinThreshold`.
+    """Whether the frame's rows fit within `spark.sql.autoBroadcastJoinThreshold`.
 
-    A frame that multiplies its input must be materialized before it is checked. With the
-    threshold at -1 nothing is small.
+    A frame that reads more than that is not computed just to be measured and counts as large, so
+    materialize a small aggregate of a large table first. With the threshold at -1 nothing is small.
     """
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+    limit = _broadcast_limit(frame)
+    return input_bytes(frame) <= limit and table_bytes(frame) <= limit
 
 
 def use_more_cores(frame: DataFrame) -> DataFrame:
-    """Spread a small input, which arrives in a split or two, ahead of costly per-row work."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, input_bytes(frame) // _BYTES_WORTH_A_TASK)
-    return frame.repartition(tasks) if tasks > 1 and is_small(frame) else frame
+    """Spread an input that arrives in a split or two ahead of costly per-row work."""
+    stored = input_bytes(frame)
+    tasks = min(frame.sparkSession.sparkContext.defaultParallelism, stored // _BYTES_WORTH_A_TASK)
+    return frame.repartition(tasks) if tasks > 1 and stored <= _broadcast_limit(frame) else frame
+
+
+def _broadcast_limit(frame: DataFrame) -> int:
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -24,6 +24,11 @@ class Location:
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def uri(self) -> str:
+        """The full address, with the file system's scheme."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     @property
     def parent(self) -> "Location":
         return Location(self.spark, self._fs.makeQualified(self._path).getParent().toString())
@@ -55,14 +60,23 @@ class Location:
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
-    def write_json(self, content: Any) -> None:
+    def remove_temporary_folder(self) -> None:
+        """Remove early what `make_temporary_folder` made in this application, and nothing else."""
+        if not self._fs.cancelDeleteOnExit(self._path):
+            raise ValueError(f"{self} is not a temporary folder of this application")
+        self._fs.delete(self._path, True)
+
+    def write_bytes(self, content: bytes) -> None:
         """Write a new small file; it is an error if the file exists."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, content: Any) -> None:
+        self.write_bytes(json.dumps(content, indent=1).encode())
+
     def read_json(self) -> Any:
         stream = self._fs.open(self._path)
         try:

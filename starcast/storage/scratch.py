@@ -19,9 +19,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="starcast-")
+        root = _temporary_folder(spark, tempfile.gettempdir(), "checkpoints")
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root
@@ -29,7 +29,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that lasts as long as the application."""
-    folder = Location(spark, f"{checkpoint_root(spark)}/starcast-{label}-{uuid.uuid4().hex}")
+    return _temporary_folder(spark, checkpoint_root(spark), label)
+
+
+def _temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    folder = Location(spark, f"{parent}/starcast-{label}-{uuid.uuid4().hex}")
     folder.make_temporary_folder()
     return str(folder)
 
@@ -46,3 +50,37 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     Unlike a checkpoint, the result has a measured size and lets later scans skip columns.
     """
     return write_table(frame, f"{scratch_folder(frame.sparkSession, label)}/table")
+
+
+class WorkingTables:
+    """Materialized tables that are needed only for a while, such as the passes of a solver.
+
+    Use it in a `with` block, at whose end all its tables are removed but those passed to `keep`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, Location] = {}
+
+    def __enter__(self) -> "WorkingTables":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def write(self, frame: DataFrame, label: str) -> DataFrame:
+        folder = scratch_folder(self._spark, label)
+        table = write_table(frame, f"{folder}/table")
+        self._folders[table] = Location(self._spark, folder)
+        return table
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let one of the tables last as long as the application."""
+        del self._folders[table]
+        return table
+
+    def release(self, *tables: DataFrame | None) -> None:
+        """Remove tables that nothing will read again. Any that were not written here stay."""
+        for table in tables:
+            if table in self._folders:
+                self._folders.pop(table).remove_temporary_folder()

@@ -1,9 +1,9 @@
 import pytest
 
-from starcast.session import build_session
+from starcast.session import build_session, session_settings
 from starcast.sources.dataset import Dataset
 from tests.datasets import write_awkward_dataset, write_bare_dataset, write_predictable_dataset
-from tests.support import SCALE_OUT, sample_folder, settings
+from tests.support import SCALE_OUT, sample_folder
 
 _TEST_SESSION = {
     "spark.master": "local[*]",
@@ -24,14 +24,14 @@ def spark():
 @pytest.fixture
 def scale_out(spark):
     """Make the operators choose the plans that they use for large inputs."""
-    with settings(spark, SCALE_OUT):
+    with session_settings(spark, SCALE_OUT):
         yield
 
 
 @pytest.fixture(params=["small", "scale-out"])
 def either_plan(request, spark):
     """Run a test once with the plans for small inputs and once with those for large ones."""
-    with settings(spark, SCALE_OUT if request.param == "scale-out" else {}):
+    with session_settings(spark, SCALE_OUT if request.param == "scale-out" else {}):
         yield
 
 

@@ -11,10 +11,10 @@ from starcast.operators.correlation import pairwise_correlations
 from starcast.operators.radius import radius_density
 from starcast.operators.svd import category_components
 from starcast.plans import businesses, businesses_sql, features, features_sql, reports, reports_sql
-from starcast.session import local_table
+from starcast.session import local_table, session_settings
 from starcast.sources.dataset import Dataset
 from tests.datasets import write_tables
-from tests.support import assert_same_rows, run_sql, settings
+from tests.support import assert_same_rows, run_sql
 
 
 def token_matrix(current) -> pd.DataFrame:
@@ -102,7 +102,7 @@ def test_correlations_with_gaps_constants_and_large_offsets(spark):
         "if(id % 3 = 0, id, 5) AS flat_where_gappy_is_given",
         "CAST(NULL AS int) AS absent",
     )
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
         assert_equals_pandas(pairwise_correlations(rows, rows.columns), rows.toPandas())
 
 

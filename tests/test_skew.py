@@ -9,9 +9,9 @@ from starcast.operators.history import rating_pages
 from starcast.operators.joins import RepeatedLookup, lookup
 from starcast.operators.ordering import rank_within
 from starcast.operators.sizing import is_small
-from starcast.session import local_table
+from starcast.session import local_table, session_settings
 from starcast.storage.scratch import materialize
-from tests.support import SCALE_OUT, largest_partition_share, physical_plan, rows_of, settings
+from tests.support import SCALE_OUT, largest_partition_share, physical_plan, rows_of
 
 ROWS = 9000
 
@@ -46,14 +46,14 @@ def test_lookup_equals_a_plain_join(skewed, table, how, either_plan):
 )
 def test_lookup_spreads_a_hot_key(spark, skewed, table, columns):
     rows = skewed.selectExpr(*columns)
-    with settings(spark, FIXED_PARTITIONS):
+    with session_settings(spark, FIXED_PARTITIONS):
         assert largest_partition_share(rows.join(table, "key", "left")) > 1 / 3
         assert largest_partition_share(lookup(rows, table, "key")) < 1 / 8
 
 
 def test_only_a_side_of_checked_size_is_broadcast(spark, skewed, table):
     few = local_table(spark, [(1,), (1,), (5000,)], "key bigint")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
         assert is_small(few)
         assert not is_small(table.where("key < 3"))
         assert not is_small(spark.createDataFrame(spark.sparkContext.emptyRDD(), "key bigint"))
@@ -71,7 +71,7 @@ def test_repeated_lookups_follow_a_changing_table(skewed, table, scale_out):
 def test_ranks_equal_a_window_without_its_hot_partition(spark, skewed):
     rows = skewed.dropna()
     expected = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("id")))
-    with settings(spark, FIXED_PARTITIONS):
+    with session_settings(spark, FIXED_PARTITIONS):
         ranked = rank_within(rows, "key", [F.desc("id")], "place")
         assert rows_of(ranked) == rows_of(rows.withColumn("place", expected))
         assert largest_partition_share(ranked) < 1 / 6

@@ -6,14 +6,14 @@ import gzip
 import pytest
 
 from starcast.operators.businesses import current_businesses
-from starcast.session import local_table
+from starcast.session import local_table, session_settings
 from starcast.sources.archive import archived_delivery, restore_delivery
 from starcast.sources.dataset import Dataset
 from starcast.sources.delivery import TABLE_OF_FILE, Delivery, load_delivery
 from starcast.sources.lines import TextFile
 from starcast.sources.predictions_csv import read_predictions, write_predictions
 from tests.datasets import ODD_IDS, rating, write_files, write_tables
-from tests.support import physical_plan, rows_of, settings
+from tests.support import physical_plan, rows_of
 
 MANY_SPLITS = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}
 MANY_PARTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -26,7 +26,7 @@ def in_order(file: TextFile) -> list[str]:
 def test_line_order_survives_splits_and_part_files(spark, tmp_path):
     lines = [f"line {number}" for number in range(400, 0, -1)]
     parts = {"a empty": [], "b first": lines[:3], "c": lines[3:330], "d": lines[330:]}
-    with settings(spark, MANY_SPLITS):
+    with session_settings(spark, MANY_SPLITS):
         file = TextFile(spark, write_files(tmp_path / "parts", parts))
         assert file.lines().rdd.getNumPartitions() > 10
         assert in_order(file) == lines
@@ -42,7 +42,7 @@ def test_archived_lines_are_restored_exactly(spark, tmp_path):
     lines = [f"\N{ZERO WIDTH NO-BREAK SPACE}{number} " for number in range(50)]
     rows = [{"file_name": "tip.json", "raw_line": line} for line in lines]
     dataset = Dataset(spark, write_tables(tmp_path, json_lines=rows))
-    with settings(spark, MANY_PARTS):
+    with session_settings(spark, MANY_PARTS):
         restore_delivery(dataset, str(tmp_path), "tip.json")
     assert in_order(TextFile(spark, str(tmp_path / "tip.json"))) == lines
 
@@ -77,7 +77,7 @@ def test_the_sign_up_key_can_be_chosen(spark, tmp_path):
 
 
 def test_loading_twice_gives_the_same_tables_and_accounts_for_them(awkward, tmp_path):
-    with settings(awkward.spark, MANY_PARTS):
+    with session_settings(awkward.spark, MANY_PARTS):
         delivery = archived_delivery(awkward)
 
     def load() -> dict:
@@ -112,7 +112,7 @@ def test_predictions_keep_their_order_and_ids_across_part_files(spark, tmp_path)
     )
     path = tmp_path / "predictions"
     write_predictions(scored.limit(3), str(path))
-    with settings(spark, MANY_PARTS):
+    with session_settings(spark, MANY_PARTS):
         write_predictions(scored, str(path))
 
     written, parts = [], sorted(path.glob("*.csv"))
