@@ -36,6 +36,9 @@ _BYTE_CLASSES[list(WHITE_SPACE)] = 0
 # A target count is believed if it is this many standard deviations off what raw text predicts.
 _SIGNIFICANT_DEVIATIONS = 4
 
+# Words come in bursts, by language and topic, so even a large count varies by this part of itself.
+_BURSTINESS = 0.125
+
 # Log ratios are summed as integer multiples of this, so a weight never depends on its batch.
 _LOG_UNIT = 2.0**-24
 
@@ -93,7 +96,8 @@ class ImportanceModel:
         expected = in_raw * np.median(in_target / in_raw)
         if not expected.any():
             expected = in_raw * (in_target.sum() + 1) / in_raw.sum()
-        differs = np.abs(in_target - expected) > _SIGNIFICANT_DEVIATIONS * np.sqrt(expected + 1)
+        deviation = np.sqrt(1 + expected + np.square(_BURSTINESS * expected))
+        differs = np.abs(in_target - expected) > _SIGNIFICANT_DEVIATIONS * deviation
         smoothed = np.where(differs, in_target + 1, expected)
         return cls(np.log(smoothed / smoothed.sum()) - np.log(in_raw / in_raw.sum()))
 
