@@ -77,11 +77,10 @@ def read_revisits(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, path: str, record_type: str, *columns: str) -> DataFrame:
-    stored = read_warc(spark, path, ["record_type", "target_uri", "headers", *columns])
+    read = ["record_type", "target_uri", "headers", *columns]
+    stored = read_warc(spark, path, read, where=F.col("record_type") == record_type)
     page_id = F.col("headers")[_PAGE_ID_FIELD.lower()].try_cast("bigint")
-    return stored.where(F.col("record_type") == record_type).select(
-        page_id.alias("page_id"), F.col("target_uri").alias("url"), *columns
-    )
+    return stored.select(page_id.alias("page_id"), F.col("target_uri").alias("url"), *columns)
 
 
 def resolve_revisits(responses: DataFrame, revisits: DataFrame) -> DataFrame:

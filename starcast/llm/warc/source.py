@@ -16,8 +16,9 @@ from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -63,9 +64,16 @@ _COMPARISONS = {
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMNS), **options
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = tuple(COLUMNS),
+    where: Column | str = "true",
+    **options,
 ) -> DataFrame:
-    """The records under `path`; none for an empty folder. A missing header field is null.
+    """The records under `path` that match `where`. A missing header field is null.
+
+    Only `where` is pushed down, and no filter that is applied to the result. Spark 4.1 remembers
+    the filters last pushed into a loaded source, and would apply them to every other use of it.
 
     Options are `partition_bytes`, up to which small files share a task, and `skip_damaged`, to
     read a damaged file as far as it is sound instead of failing.
@@ -74,7 +82,8 @@ def read_warc(
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     defaults = {"partition_bytes": split_bytes, "cores": spark.sparkContext.defaultParallelism}
     schema = ", ".join(f"{name} {COLUMNS[name]}" for name in columns)
-    return spark.read.load(Location(spark, path).uri, "warc", schema, **defaults | options)
+    stored = spark.read.load(Location(spark, path).uri, "warc", schema, **defaults | options)
+    return stored.where(where).select(F.inline_outer(F.array(F.struct(*columns))))
 
 
 def write_warc(rows: DataFrame, path: str, **options) -> None:
