@@ -77,7 +77,7 @@ def drop_near_duplicates(
     """Only the document with the smallest id of each of the `simhash_classes`."""
     classes = simhash_classes(documents, shingle_words, max_distance)
     duplicates = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return documents.join(duplicates, "doc_id", "left_anti")
+    return documents.join(duplicates.hint("shuffle_hash"), "doc_id", "left_anti")
 
 
 def _links(residents: DataFrame, max_distance: int) -> DataFrame:

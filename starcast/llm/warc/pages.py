@@ -36,7 +36,8 @@ def archive_pages(
         shared = holders.where(F.col("original_id") < F.col("last_id")).drop("last_id")
         copies = lookup(digests, tables.write(shared, "shared-payloads"), "digest", "inner")
         revisits = copies.where(F.col("page_id") != F.col("original_id")).distinct()
-        write_warc(_as_records(rows.join(revisits, ["page_id", "digest"], "left")), path, **options)
+        marked = rows.join(revisits.hint("shuffle_hash"), ["page_id", "digest"], "left")
+        write_warc(_as_records(marked), path, **options)
 
 
 def _as_records(pages: DataFrame) -> DataFrame:
