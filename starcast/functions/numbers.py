@@ -32,3 +32,10 @@ def dot_product(left: Column, right: Column) -> Column:
     """The scalar product of two arrays of doubles."""
     products = F.zip_with(left, right, lambda a, b: a * b)
     return F.aggregate(products, F.lit(0.0), lambda total, term: total + term)
+
+
+def random_vector(key: str, size: int, seed: int = 0) -> Column:
+    """An array of about unit length that depends only on the column `key`, as a solver's start."""
+    scale = (3 / size) ** 0.5 / 2**63
+    places = F.sequence(F.lit(1), F.lit(size))
+    return F.transform(places, lambda place: F.xxhash64(key, place, F.lit(seed)) * scale)

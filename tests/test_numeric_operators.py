@@ -32,31 +32,26 @@ def assert_is_leading_svd(matrix: np.ndarray, values, coordinates: np.ndarray):
     assert np.allclose(matrix @ matrix.T @ coordinates, coordinates * expected**2, atol=1e-2)
 
 
-def test_category_svd_equals_a_dense_one(awkward):
-    matrix = token_matrix(current_businesses(awkward.businesses, "categories"))
-    rows = businesses.category_svd(awkward.spark, awkward.folder).toPandas()
+def test_category_svd_equals_a_dense_one(dataset):
+    matrix = token_matrix(current_businesses(dataset.businesses, "categories"))
+    rows = businesses.category_svd(dataset.spark, dataset.folder).toPandas()
     coordinates = rows.pivot(index="business_id", columns="component", values="coordinate")
     values = rows.groupby("component").singular_value.first()
     assert_is_leading_svd(matrix.to_numpy(), values, coordinates.loc[matrix.index].to_numpy())
 
 
-def check_components(current, max_gram_tokens):
-    matrix = token_matrix(current)
-    components = category_components(current, max_gram_tokens=max_gram_tokens)
+def test_svd_stops_at_the_rank(spark):
+    lists = [("a", "A, B, C"), ("b", "C, B, A, A"), ("c", "D"), ("d", "E"), ("e", None)]
+    current = local_table(spark, lists, "business_id string, categories string")
+    matrix, components = token_matrix(current), category_components(current)
     by_id = dict(components.table.collect())
     coordinates = np.array([by_id[business_id] for business_id in matrix.index])
     assert_is_leading_svd(matrix.to_numpy(), components.singular_values, coordinates)
 
 
-def test_svd_of_a_vocabulary_too_large_to_collect(awkward):
-    check_components(current_businesses(awkward.businesses, "categories"), max_gram_tokens=5)
-
-
-@pytest.mark.parametrize("max_gram_tokens", [100, 1])
-def test_svd_stops_at_the_rank(spark, max_gram_tokens):
-    lists = [("a", "A, B, C"), ("b", "C, B, A, A"), ("c", "D"), ("d", "E"), ("e", None)]
-    current = local_table(spark, lists, "business_id string, categories string")
-    check_components(current, max_gram_tokens)
+def test_svd_never_returns_an_unconverged_result(sample):
+    with pytest.raises(ArithmeticError):
+        category_components(current_businesses(sample.businesses, "categories"), max_passes=1)
 
 
 def test_svd_without_any_category(bare):
