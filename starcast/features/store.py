@@ -1,6 +1,7 @@
 """The feature store: all that training and scoring have to agree on."""
 
-from collections.abc import Collection, Iterable
+import json
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,9 @@ from starcast.storage.versions import VersionedFolder
 # What a learner sees in place of a null feature; only `is_open` can be null.
 MISSING_VALUE = -1
 
+# The maps in which a table holds the features that have no column. Those come last in its order.
+USER_TRAITS, BUSINESS_TRAITS = "user_traits", "business_traits"
+
 
 @dataclass(frozen=True)
 class FeatureStore:
@@ -36,7 +40,7 @@ class FeatureStore:
         The tables are still plans. Save the store before using it more than once.
         """
         history = dataset.history if history is None else history
-        summary = BusinessSummary.of(dataset.businesses, dataset.activity_events).reusable()
+        summary = BusinessSummary.of(dataset.businesses, dataset.activity_events).materialized()
         facts, business_mean = facts_of(summary.listings), mean_stars(summary.listings)
         sides = in_parallel(
             dataset.spark,
@@ -87,10 +91,17 @@ class FeatureStore:
         return FeatureStore(*sides)
 
     def with_features(self, pairs: DataFrame) -> DataFrame:
-        """Add a column per feature, with the fallbacks for unknown users and businesses."""
+        """Add the features, with the fallbacks for unknown ids. Traits stay in their two maps."""
         joined = lookup_pair(use_more_cores(pairs), self.users.table, self.businesses.table)
-        filled = with_fallbacks(joined, self.users.fallbacks | self.businesses.fallbacks)
-        return filled.select(*pairs.columns, *self.feature_names)
+        present = set(joined.columns)
+        fallbacks = self.users.fallbacks | self.businesses.fallbacks
+        fallbacks = {name: value for name, value in fallbacks.items() if name in present}
+        maps = (
+            F.coalesce(name, F.create_map()).alias(name)
+            for name in (USER_TRAITS, BUSINESS_TRAITS)
+            if name in present
+        )
+        return with_fallbacks(joined, fallbacks).select(*pairs.columns, *fallbacks, *maps)
 
     def with_vectors(self, pairs: DataFrame) -> DataFrame:
         """Add the same values as one array of doubles, `features`, in the order of their names.
@@ -98,14 +109,28 @@ class FeatureStore:
         Each half of the array is packed once per user or business, not once per pair.
         """
         tables, halves = [], []
-        for key, side in (("user_id", self.users), ("business_id", self.businesses)):
-            packed = _double_array(f"coalesce({name}, {MISSING_VALUE})" for name in side.fallbacks)
-            fallback = _double_array(f"'{value}'" for value in side.fallbacks.values())
+        for key, traits, side in (
+            ("user_id", USER_TRAITS, self.users),
+            ("business_id", BUSINESS_TRAITS, self.businesses),
+        ):
+            packed = _packed(side.table, list(side.fallbacks), traits)
             tables.append(side.table.select(key, packed.alias(f"{key}_features")))
+            fallback = _constants(side.fallbacks.values(), "double")
             halves.append(F.coalesce(f"{key}_features", fallback))
         joined = lookup_pair(use_more_cores(pairs), *tables)
         return joined.select(*pairs.columns, F.concat(*halves).alias("features"))
 
 
-def _double_array(expressions: Iterable[str]) -> Column:
-    return F.expr(f"array({', '.join(f'double({value})' for value in expressions)})")
+def _packed(table: DataFrame, names: list[str], traits: str) -> Column:
+    present = set(table.columns)
+    values = [f"double(coalesce({name}, {MISSING_VALUE}))" for name in names if name in present]
+    columns = F.expr(f"array({', '.join(values)})")
+    if not (mapped := names[len(values) :]):
+        return columns
+    keys = _constants(mapped, "string")
+    return F.concat(columns, F.transform(keys, lambda key: F.zeroifnull(F.col(traits)[key])))
+
+
+def _constants(values: Collection, kind: str) -> Column:
+    """A constant array. As JSON it takes a single call into the JVM, not one for each entry."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from starcast.operators import activity, categories, density, places
 from starcast.operators.businesses import current_businesses
-from starcast.operators.sizing import is_small
 from starcast.session import in_parallel
 from starcast.storage.scratch import scratch_folder
 from starcast.storage.versions import VersionedFolder
@@ -59,13 +58,8 @@ class BusinessSummary:
             cells=_added(self.cells, newer.cells, *density.CELL),
         )
 
-    def reusable(self) -> "BusinessSummary":
-        """The summary for repeated use: written to scratch space, unless its input is small.
-
-        That also gives each table a measured size, so the small ones can be broadcast.
-        """
-        if is_small(self.listings):
-            return self
+    def materialized(self) -> "BusinessSummary":
+        """The summary in scratch space, where each table is computed once and can be measured."""
         spark = self.listings.sparkSession
         folder = VersionedFolder(spark, scratch_folder(spark, "summary"))
         return self.read(folder, self.write(folder))

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from starcast.operators import profiles, users
-from starcast.session import in_parallel
 from starcast.storage.versions import VersionedFolder
 
 # The user features in model order.
@@ -49,13 +48,9 @@ def fit_user_features(
     accounts: DataFrame, history: DataFrame, facts: DataFrame, business_mean: float
 ) -> UserFeatures:
     """The features of every user with an account, whose profile averages the `business_facts`."""
-    user_mean, reference_date = in_parallel(
-        accounts.sparkSession,
-        lambda: users.mean_user_stars(accounts),
-        lambda: users.newest_sign_up(accounts).first()[0],
-    )
+    current, user_mean, reference_date = users.current_users(accounts)
     no_profile = profiles.empty_profile(business_mean)
     fallbacks = dict.fromkeys(USER_FEATURES, 0) | {"user_stars": user_mean, **no_profile}
     visited = profiles.user_profiles(history, facts, business_mean)
-    table = users.current_users(accounts).join(visited, "user_id", "left").fillna(no_profile)
+    table = current.join(visited, "user_id", "left").fillna(no_profile)
     return UserFeatures(table.select("user_id", *USER_FEATURES), fallbacks, reference_date)

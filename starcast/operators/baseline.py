@@ -1,12 +1,12 @@
 """Predictions from published averages alone: the yardstick that a model has to beat."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import clip
-from starcast.operators.businesses import current_businesses, mean_business_stars
+from starcast.operators.businesses import current_businesses, mean_stars
 from starcast.operators.joins import lookup_pair
 from starcast.operators.users import current_user_stars, mean_user_stars
 from starcast.session import in_parallel
@@ -25,19 +25,17 @@ class Baseline:
     @classmethod
     def fit(cls, accounts: DataFrame, records: DataFrame, *listing_fields: str) -> "Baseline":
         """Fit to account and business records; predictions also carry the `listing_fields`."""
-        means = in_parallel(
-            records.sparkSession,
-            lambda: mean_user_stars(accounts),
-            lambda: mean_business_stars(records),
-        )
-        businesses = current_businesses(records, "stars", *listing_fields)
-        businesses = businesses.withColumnRenamed("stars", "business_stars")
-        return cls(current_user_stars(accounts), businesses, *means)
-
-    def materialized(self) -> "Baseline":
-        """The same predictor with its two tables computed once, for repeated use."""
-        users, businesses = materialize(self.users, "users"), materialize(self.businesses, "stars")
-        return replace(self, users=users, businesses=businesses)
+
+        def reduce_users() -> tuple[DataFrame, float]:
+            table = materialize(current_user_stars(accounts), "users")
+            return table, mean_user_stars(table)
+
+        def reduce_businesses() -> tuple[DataFrame, float]:
+            table = materialize(current_businesses(records, "stars", *listing_fields), "businesses")
+            return table.withColumnRenamed("stars", "business_stars"), mean_stars(table)
+
+        tables, means = zip(*in_parallel(records.sparkSession, reduce_users, reduce_businesses))
+        return cls(*tables, *means)
 
     def explain(self, pairs: DataFrame) -> DataFrame:
         """Add the clipped `prediction` with all that it is made from."""

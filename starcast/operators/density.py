@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from starcast.functions.geo import grid_index, is_located
 from starcast.operators.businesses import current_records
 from starcast.operators.joins import lookup
+from starcast.session import in_parallel
+from starcast.storage.scratch import materialize
 
 # The density features and the side of their cells in kilometres.
 CELL_SIZES = {"density_500m": 0.5, "density_1km": 1.0, "density_5km": 5.0}
@@ -78,7 +80,11 @@ def median_densities(positions: DataFrame, cell_counts: DataFrame) -> dict[str,
 
 def business_densities(records: DataFrame) -> DataFrame:
     """The densities of every business, with the medians where it was never `located`."""
-    positions, cell_counts = last_positions(records), grid_cell_counts(records)
+    positions, cell_counts = in_parallel(
+        records.sparkSession,
+        lambda: materialize(last_positions(records), "positions"),
+        lambda: materialize(grid_cell_counts(records), "cells"),
+    )
     medians = median_densities(positions, cell_counts)
     densities = located_densities(positions, cell_counts).withColumn("located", F.lit(True))
     everyone = records.select("business_id").distinct().join(densities, "business_id", "left")

@@ -14,9 +14,7 @@ def rating_pages(ratings: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     This form suits any user, however active: their ratings are sorted across many tasks and no
     row holds more than one page.
     """
-    # Exact copies would all fall into one sort range, unless their origin tells them apart.
-    traced = ratings.withColumn("origin", F.spark_partition_id())
-    ranked = rank_within(traced, "user_id", ["business_id", "stars", "origin"], "place")
+    ranked = rank_within(ratings, "user_id", ["business_id", "stars"], "place")
     page = F.ceil(F.col("place") / page_size).alias("page_no")
     entries = F.sort_array(F.collect_list(F.struct("business_id", "stars")))
     return ranked.groupBy("user_id", page).agg(entries.alias("history"))

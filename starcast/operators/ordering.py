@@ -28,9 +28,12 @@ def running_totals(
     ranges of about equal size. Each range is summed by itself and then raised by the totals of the
     group's earlier ranges.
     """
+    # Exact copies would all fall into one range, unless their origin tells them apart.
+    ranges = shuffle_partitions(rows.sparkSession)
+    traced = rows.withColumn("_range", F.spark_partition_id())
+    ranged = traced.repartitionByRange(ranges, group, *order, "_range")
     # Range bounds come from a sample, so the ranges are fixed in a table before being read twice.
-    ranged = rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged, "ranges")
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
 
     totals = ranged.groupBy(group, "_range").agg(
         *(F.sum(weight).alias(name) for name, weight in weights.items())
@@ -48,7 +51,7 @@ def running_totals(
         (F.sum(weight).over(so_far) + F.coalesce(F.col("_carried")[name], F.lit(0))).alias(name)
         for name, weight in weights.items()
     )
-    placed = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
+    placed = ranged.repartitionById(ranges, "_range")
     return placed.join(offsets, [group, "_range"], "left").select(*rows.columns, *sums)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.businesses import UNKNOWN_CITY, current_records
 from starcast.operators.joins import lookup
+from starcast.storage.scratch import materialize
 
 
 def place_totals(records: DataFrame, *place: str) -> DataFrame:
@@ -32,8 +33,10 @@ def with_place_rating(businesses: DataFrame, totals: DataFrame, prefix: str) ->
 def state_city_ratings(records: DataFrame) -> DataFrame:
     """For each business, the figures of its state and of its city within that state."""
     current = current_records(records, "state_code", "city")
-    by_state = with_place_rating(current, place_totals(records, "state_code"), "state")
-    return with_place_rating(by_state, place_totals(records, "state_code", "city"), "local")
+    cities = materialize(place_totals(records, "state_code", "city"), "cities")
+    sums = (F.sum(name).alias(name) for name in ("n_records", "star_total"))
+    states = materialize(cities.groupBy("state_code").agg(*sums), "states")
+    return with_place_rating(with_place_rating(current, states, "state"), cities, "local")
 
 
 def unknown_city_stars(city_totals: DataFrame) -> float | None:

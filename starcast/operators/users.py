@@ -1,12 +1,13 @@
 """From account records, in which an id may come again, to one typed row per user."""
 
 import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.text import readable_date
-from starcast.operators.ordering import latest_records
+from starcast.storage.scratch import materialize
 
 # What an account without a readable sign-up date counts as when the newest sign-up is sought.
 DEFAULT_SIGN_UP = datetime.date(2000, 1, 1)
@@ -25,31 +26,40 @@ def sign_up_or_default(member_since: Column) -> Column:
     return F.coalesce(member_since, F.lit(DEFAULT_SIGN_UP))
 
 
-def newest_sign_up(records: DataFrame) -> DataFrame:
-    """One row with the latest sign-up in any record, superseded ones too."""
-    newest = F.max(sign_up_or_default(F.col("member_since")))
-    return accounts(records).agg(newest.alias("reference_date"))
-
-
 def tenure_days(member_since: Column, reference_date: Column) -> Column:
     """Days from the sign-up to `reference_date`; 0 without a sign-up date."""
     return F.coalesce(F.datediff(reference_date, member_since), F.lit(0)).cast("bigint")
 
 
-def current_users(records: DataFrame) -> DataFrame:
-    """Each user's last record under its feature names.
+class CurrentUsers(NamedTuple):
+    """Each user's last record under its feature names, and the two figures taken from them all."""
+
+    table: DataFrame
+    mean_stars: float
+    reference_date: datetime.date
+
 
-    Tenure runs to the newest sign-up rather than to today, so a rerun gives the same features.
+def current_users(records: DataFrame) -> CurrentUsers:
+    """Reduce the records in one pass.
+
+    Tenure runs to the newest sign-up in any record, superseded ones too, rather than to today, so
+    a rerun gives the same features.
     """
-    current = latest_records(accounts(records), "user_id")
-    return current.withColumn("reference_date", newest_sign_up(records).scalar()).select(
+    latest = accounts(records).groupBy("user_id").agg(
+        F.max_by(F.struct(*ACCOUNT_FIELDS), "line_no").alias("record"),
+        F.max(sign_up_or_default(F.col("member_since"))).alias("newest"),
+    )
+    current = materialize(latest.select("user_id", "record.*", "newest"), "users")
+    mean, reference_date = current.agg(F.avg("average_stars"), F.max("newest")).first()
+    table = current.select(
         "user_id",
         F.col("average_stars").alias("user_stars"),
         F.col("review_count").alias("user_reviews"),
-        tenure_days(F.col("member_since"), F.col("reference_date")).alias("user_tenure_days"),
+        tenure_days(F.col("member_since"), F.lit(reference_date)).alias("user_tenure_days"),
         F.col("fans").alias("user_fans"),
-        "reference_date",
+        F.lit(reference_date).alias("reference_date"),
     )
+    return CurrentUsers(table, _required(mean), reference_date)
 
 
 def current_user_stars(records: DataFrame) -> DataFrame:
@@ -57,9 +67,12 @@ def current_user_stars(records: DataFrame) -> DataFrame:
     return records.groupBy("user_id").agg(F.max_by("average_stars", "line_no").alias("user_stars"))
 
 
-def mean_user_stars(records: DataFrame) -> float:
-    """The plain mean of the current users' averages, which stands in for an unknown user."""
-    mean = current_user_stars(records).agg(F.avg("user_stars")).first()[0]
+def mean_user_stars(users: DataFrame) -> float:
+    """The plain mean of the current users' `user_stars`, which stands in for an unknown user."""
+    return _required(users.agg(F.avg("user_stars")).first()[0])
+
+
+def _required(mean: float | None) -> float:
     if mean is None:
         raise ValueError("there are no user records")
     return mean

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from starcast.operators import activity, attributes, categories, density, places, radius, svd
 from starcast.operators import businesses as listings
+from starcast.session import in_parallel
 from starcast.sources.dataset import Dataset
+from starcast.storage.scratch import materialize
 
 
 def current_businesses(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,11 +56,12 @@ def category_weighted_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def business_category_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """For each business, the mean rating of the categories that it belongs to."""
     records = Dataset(spark, folder).businesses
-    return categories.business_category_ratings(
-        listings.current_businesses(records, "categories"),
-        categories.category_totals(records),
-        listings.mean_business_stars(records),
+    current, totals = in_parallel(
+        spark,
+        lambda: materialize(listings.current_records(records, "stars", "categories"), "businesses"),
+        lambda: materialize(categories.category_totals(records), "categories"),
     )
+    return categories.business_category_ratings(current, totals, listings.mean_stars(current))
 
 
 def category_svd(spark: SparkSession, folder: str) -> DataFrame:

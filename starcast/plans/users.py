@@ -14,7 +14,7 @@ def _facts_and_mean(dataset: Dataset) -> tuple[DataFrame, float]:
 
 def current_users(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per user from their last record, with tenure up to the newest sign-up."""
-    return users.current_users(Dataset(spark, folder).users)
+    return users.current_users(Dataset(spark, folder).users).table
 
 
 def history_with_businesses(spark: SparkSession, folder: str) -> DataFrame:

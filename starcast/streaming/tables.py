@@ -5,6 +5,7 @@ state store. Instead, each micro-batch is reduced by the same operators as the b
 merged into a `MergedTable` under its batch id, which makes a replayed batch harmless.
 """
 
+import uuid
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from starcast.jobs.scoring import Workspace
 from starcast.operators import activity, profiles
 from starcast.operators.baseline import Baseline
 from starcast.operators.businesses import LISTING_FIELDS, mean_business_stars, placed_listings
+from starcast.sources.dataset import SCHEMAS
+from starcast.storage.files import Location
 from starcast.storage.merged import MergedTable
 from starcast.storage.scratch import materialize
 from starcast.streaming.job import StreamingJob
@@ -46,20 +49,33 @@ class StreamedTable(StreamingJob):
         return self._table.read()
 
 
-class StreamedPredictions(StreamedTable):
-    """Pairs, scored as they arrive with a workspace's saved store and model."""
+class StreamedPredictions(StreamingJob):
+    """Pairs, scored as they arrive with a workspace's saved store and model.
+
+    Predictions are only ever added, so nothing is merged or rewritten: each batch becomes a folder
+    of its own by one rename, and a replayed batch finds its folder there.
+    """
 
     inputs = ("ratings_test",)
 
     def __init__(self, workspace: Workspace, root: str):
         super().__init__(workspace.spark, root)
         self._store, self._model = workspace.load()
+        self._batches = Location(self.spark, f"{root}/batches")
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        return self._model.score(self._store, batch)
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        if not (finished := self._batches / str(batch_id)).exists():
+            draft = Location(self.spark, f"{self.root}/unfinished/{uuid.uuid4().hex}")
+            self._model.score(self._store, batch).write.parquet(str(draft))
+            draft.move_to(finished)
 
-    def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.drop("batch_no")
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        self._batches.make_folder()
+        return stream.writeStream.foreachBatch(self.append)
+
+    def read(self) -> DataFrame:
+        reader = self.spark.read.schema(f"{SCHEMAS['ratings_test']}, prediction double")
+        return reader.parquet(str(self._batches), recursiveFileLookup=True)
 
 
 class StreamedBusinesses(StreamedTable):
@@ -144,7 +160,7 @@ class StreamedErrors(StreamedTable):
 
     def __init__(self, baseline: Baseline, root: str):
         super().__init__(baseline.users.sparkSession, root)
-        self._baseline = baseline.materialized()
+        self._baseline = baseline
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         error = prediction_error()

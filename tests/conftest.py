@@ -11,6 +11,8 @@ _TEST_SESSION = {
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
     "spark.log.level": "ERROR",
+    # Old plans must not be dropped in the background while a test lists the new ones.
+    "spark.appStateStore.asyncTracking.enable": "false",
     # Far from UTC, so that a result that depends on the time zone shows.
     "spark.sql.session.timeZone": "Pacific/Auckland",
 }

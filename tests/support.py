@@ -4,12 +4,14 @@ import io
 import math
 import os
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.sources.dataset import SCHEMAS
@@ -70,6 +72,24 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Yield a list that gets the final plan of everything that the block runs, writes included."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def count_so_far() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsCount()
+
+    def newest_first() -> Iterator:
+        return (store.executionsList(place, 1).head() for place in reversed(range(count_so_far())))
+
+    plans, last_before = [], next((run.executionId() for run in newest_first()), -1)
+    yield plans
+    runs = takewhile(lambda run: run.executionId() > last_before, newest_first())
+    plans.extend(run.physicalPlanDescription() for run in runs)
+
+
 def largest_partition_share(frame: DataFrame) -> float:
     """The part of the frame's rows that its fullest partition holds."""
     sizes = Counter(row[0] for row in frame.select(F.spark_partition_id(), "*").collect())

@@ -4,16 +4,17 @@ import datetime
 import json
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from starcast.features.export import NAMES_FILE, write_matrix
 from starcast.features.store import FeatureStore
-from starcast.features.wide import attribute_columns
-from starcast.operators.attributes import attribute_lists
+from starcast.features.wide import fit_wide_store
 from starcast.plans import businesses_sql, features, features_sql, users_sql
+from starcast.sources.dataset import Dataset
 from starcast.sources.delivery import Delivery, load_delivery
 from starcast.storage.versions import VersionedFolder
-from tests.datasets import write_files
+from tests.datasets import rating, write_bare_dataset, write_files, write_tables
 from tests.support import assert_same_rows, run_sql
 
 
@@ -123,18 +124,33 @@ def test_the_wide_table_extends_the_training_table(awkward):
 
     rows = wide.to_pandas()
     by_user = rows.groupby("user_id")
-    assert np.allclose(by_user.component_10.mean(), by_user.profile_component_10.first())
-    profiles = run_sql(awkward.folder, users_sql.ATTRIBUTE_PROFILES).to_pandas()
-    expected = profiles.groupby("user_id").mean_all.sum()
-    totals = by_user.first().filter(like="profile_attribute_").sum(axis=1)
-    assert np.allclose(totals, expected.reindex(totals.index, fill_value=0))
+    assert np.allclose(by_user.tips.mean(), by_user.profile_tips.first())
+    traits, means = (
+        pd.DataFrame(map(dict, rows[side])).fillna(0).groupby(rows.user_id).mean()
+        for side in ("business_traits", "user_traits")
+    )
+    assert np.allclose(traits, means[[f"user:{name}" for name in traits]])
+    assert "svd:10" in traits
+    for row in run_sql(awkward.folder, users_sql.ATTRIBUTE_PROFILES).to_pandas().itertuples():
+        assert means.at[row.user_id, f"user:attr:{row.feature}"] == pytest.approx(row.mean_all)
     states = run_sql(awkward.folder, businesses_sql.STATE_CITY_RATINGS).to_pandas()
     known = rows.merge(states, on="business_id")
     assert np.allclose(known.state_stars_x, known.state_stars_y)
 
 
-def test_rare_attributes_share_columns_and_none_is_lost(awkward):
-    table = attribute_columns(attribute_lists(awkward.businesses), own_columns=3).toPandas()
-    listed = run_sql(awkward.folder, businesses_sql.ATTRIBUTE_FEATURES).to_pandas()
-    assert len(table.filter(regex="^attribute_").columns) == 3
-    assert table.drop(columns="business_id").sum().sum() == listed.feature_value.sum()
+def test_each_of_500_attributes_keeps_its_name(spark, tmp_path):
+    def record(name: str, numbers: range) -> dict:
+        attributes = {f"Odd `key`.{number}": str(number) for number in numbers}
+        return business(name, 3.0, 1, None, None, attributes=attributes)
+
+    write_bare_dataset(tmp_path)
+    records = [record("b", range(300)), record("c", range(300, 500))]
+    write_tables(tmp_path, businesses=records, ratings_val=[rating("u", "c", 2.0)])
+    dataset = Dataset(spark, str(tmp_path))
+    store = fit_wide_store(dataset).materialized()
+    vector = store.with_vectors(dataset.train).first().features
+    values = dict(zip(store.feature_names, vector, strict=True))
+    assert len(values) == 55 + 2 * 500
+    for number in range(500):
+        assert values[f"attr:Odd `key`.{number}"] == (number if number < 300 else 0)
+        assert values[f"user:attr:Odd `key`.{number}"] == number / 2

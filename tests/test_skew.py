@@ -8,7 +8,7 @@ from starcast.operators.blocks import Blocks
 from starcast.operators.history import rating_pages
 from starcast.operators.joins import RepeatedLookup, lookup
 from starcast.operators.ordering import rank_within
-from starcast.operators.sizing import is_small
+from starcast.operators.sizing import input_bytes, is_small
 from starcast.session import local_table, session_settings
 from starcast.storage.scratch import materialize
 from tests.support import SCALE_OUT, largest_partition_share, physical_plan, rows_of
@@ -62,6 +62,24 @@ def test_only_a_side_of_checked_size_is_broadcast(spark, skewed, table):
         assert rows_of(probed) == [(1, 2), (1, 2), (5000, None)]
 
 
+def test_a_table_is_sized_by_its_rows_and_not_by_its_files(spark):
+    copies = materialize(spark.range(0, 50_000, 1, 1).selectExpr("repeat('x', 500) AS text"), "text")
+    numbers = materialize(spark.range(0, 50_000, 1, 1), "numbers")
+    assert input_bytes(copies) < 10_000
+    assert not is_small(copies)
+    assert is_small(numbers)
+    assert not is_small(numbers.selectExpr("map(id, array_repeat(id, 50)) AS widened"))
+
+
+def test_ranks_spread_a_user_whose_ratings_compress_to_nearly_nothing(spark):
+    rating = "'u' AS user_id", "'b' AS business_id", "4D AS stars"
+    copies = materialize(spark.range(0, 3_000_000, 1, 8).selectExpr(*rating), "copies")
+    assert input_bytes(copies) < 100_000
+    ranked = rank_within(copies, "user_id", ["business_id", "stars"], "place")
+    sizes = ranked.groupBy(F.spark_partition_id()).agg(F.count("place"), F.max("place")).collect()
+    assert max(size for _, size, _ in sizes) <= 3_000_000 / 4
+
+
 def test_repeated_lookups_follow_a_changing_table(skewed, table, scale_out):
     with RepeatedLookup(skewed, "key") as by_key:
         for current in (table, table.withColumn("value", -F.col("value"))):
