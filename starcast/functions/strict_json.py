@@ -54,7 +54,20 @@ def json_members(value: Column) -> Column:
 
 
 def json_as_text(value: Column) -> Column:
-    """Any value in the spelling of attribute maps: true is 'True', 3 is '3' and 3.0 is '3.0'."""
+    """Any value in the spelling of attribute maps.
+
+    So true is 'True', 3 is '3', 3.0 is '3.0' and the object {"kerb": true} is "{'kerb': True}".
+    """
+
+    def spell(member: Column) -> Column:
+        text = F.coalesce(_scalar_as_text(member["value"]), F.lit("None"))
+        return F.concat(F.lit("'"), member["key"], F.lit("': "), text)
+
+    members = F.array_join(F.transform(F.map_entries(json_members(value)), spell), ", ")
+    return F.coalesce(F.concat(F.lit("{"), members, F.lit("}")), _scalar_as_text(value))
+
+
+def _scalar_as_text(value: Column) -> Column:
     kind, text = F.schema_of_variant(value), value.try_cast("string")
     return (
         F.when(kind == "BOOLEAN", F.initcap(text))

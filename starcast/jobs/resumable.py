@@ -33,17 +33,27 @@ class RatingJob:
         self._dataset = dataset
         self._workspace = workspace
         self._settings = settings
+        self._job = VersionedFolder(dataset.spark, f"{workspace.folder}/job")
         self._store = VersionedFolder(dataset.spark, workspace.store_path)
         self._model = VersionedFolder(dataset.spark, workspace.model_path)
         self._predictions = VersionedFolder(dataset.spark, f"{workspace.folder}/predictions")
 
     def run(self, until: Milestone = Milestone.PREDICTIONS_PUBLISHED) -> list[Milestone]:
         """Do the work that is still open up to `until`, and return the milestones passed."""
+        self._claim_workspace()
+        return list(self._work(until))
+
+    def _claim_workspace(self) -> None:
+        """Record the inputs before the first stage, and refuse stages made from anything else."""
+        folder, inputs = self._workspace.folder, {"inputs": self._dataset.fingerprint()}
+        if not self._job.is_published() and not self._store.is_published():
+            self._job.publish(inputs, self._job.latest())
+        if self._job.latest().manifest != inputs:
+            raise ValueError(f"{folder} belongs to a job with other input files")
         if self._model.is_published():
             saved = BoostingSettings(**self._model.manifest()["settings"])
             if saved != self._settings:
-                raise ValueError(f"{self._workspace.folder} belongs to a job with {saved}")
-        return list(self._work(until))
+                raise ValueError(f"{folder} belongs to a job with {saved}")
 
     def predictions(self) -> DataFrame:
         """The published predictions; it is an error to ask before the job has finished."""

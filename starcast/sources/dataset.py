@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starcast.operators import activity
 from starcast.session import local_table
 from starcast.storage.files import Location
+from starcast.storage.outputs import current_output
 
 FOLDS = ("train", "val", "test")
 
@@ -35,6 +36,9 @@ SCHEMAS = {
     "json_lines": _LINE,
 }
 
+# The tables from which features, models and predictions are made.
+RECORD_TABLES = tuple(name for name, schema in SCHEMAS.items() if schema != _LINE)
+
 
 class Dataset:
     """The tables `<folder>/<name>.parquet`. Each is opened when it is first used."""
@@ -44,9 +48,24 @@ class Dataset:
         self.folder = folder
 
     def path_of(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        return f"{self._root}/{table}.parquet"
+
+    @cached_property
+    def _root(self) -> str:
+        return current_output(self.spark, self.folder)
+
+    def fingerprint(self) -> str:
+        """A text that changes when any file of the `RECORD_TABLES` does. No content is read."""
+        paths = [self.path_of(table) for table in RECORD_TABLES]
+        present = [path for path in paths if Location(self.spark, path).exists()]
+        files = self.spark.read.load(present, "binaryFile", recursiveFileLookup=True)
+        stamp = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return files.agg(F.concat_ws(":", F.count("*"), F.sum("length"), F.hex(stamp))).first()[0]
 
     def table(self, name: str) -> DataFrame:
+        """One table. Only the validation ratings may be missing, and then count as empty."""
+        if name == "ratings_val" and not Location(self.spark, self.path_of(name)).exists():
+            return local_table(self.spark, [], SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path_of(name))
 
     @cached_property
@@ -55,10 +74,7 @@ class Dataset:
 
     @cached_property
     def val(self) -> DataFrame:
-        """The validation ratings, the only table that may be missing."""
-        if Location(self.spark, self.path_of("ratings_val")).exists():
-            return self.table("ratings_val")
-        return local_table(self.spark, [], SCHEMAS["ratings_val"])
+        return self.table("ratings_val")
 
     @cached_property
     def test(self) -> DataFrame:
@@ -102,3 +118,24 @@ class Dataset:
     def activity_events(self) -> DataFrame:
         """The check-ins, photos and tips in one table."""
         return activity.activity_events(self.checkins, self.photos, self.tips)
+
+
+class ExtendedDataset(Dataset):
+    """Datasets as one, oldest first, as if the lines of each followed those of the one before."""
+
+    def __init__(self, *parts: Dataset):
+        super().__init__(parts[0].spark, parts[0].folder)
+        self._parts = parts
+
+    def fingerprint(self) -> str:
+        return ", ".join(part.fingerprint() for part in self._parts)
+
+    def table(self, name: str) -> DataFrame:
+        tables = [part.table(name) for part in self._parts]
+        if "line_no" in tables[0].columns:
+            # Line numbers may use all 64 bits, so the part's number goes above them.
+            tables = [
+                table.withColumn("line_no", F.expr(f"line_no + {number << 64}BD"))
+                for number, table in enumerate(tables)
+            ]
+        return reduce(DataFrame.unionByName, tables)

@@ -29,6 +29,11 @@ TABLE_OF_FILE = {
 }
 OPTIONAL_FILE = "val.csv"
 
+# Warnings about input that would spoil a model without stopping the job.
+UNREAD_FILE = "%s is in the folder but is not read"
+MISSING_FILE = "%s is missing or has no lines"
+MISSING_KEY = "no record of %s has the key %s"
+
 _QUARANTINE_SCHEMA = "raw_line string, reason string, file_name string"
 _REPORT_SCHEMA = (
     "file_name string, n_lines bigint, n_skipped bigint, n_rejected bigint, n_loaded bigint"
@@ -54,7 +59,7 @@ class Delivery:
         self.spark = spark
         self._folder = folder
         self._paths = dict(paths or {})
-        self._json_fields = {
+        self.json_fields = {
             "business.json": records_json.BUSINESS_FIELDS,
             "user.json": records_json.user_fields(sign_up_key),
             "checkin.json": records_json.CHECKIN_FIELDS,
@@ -62,17 +67,32 @@ class Delivery:
             "tip.json": records_json.TIP_FIELDS,
         }
 
+    def path_of(self, name: str) -> str:
+        return self._paths.get(name, f"{self._folder}/{name}")
+
+    def expected_keys(self, name: str) -> list[str]:
+        """The keys in a JSON file that the features are made from."""
+        return [field.key for field in self.json_fields.get(name, ()) if field.expected]
+
+    def unread_files(self) -> list[Location]:
+        """What lies in the folder, hidden names apart, and is read as none of the files."""
+        read = {Location(self.spark, self.path_of(name)).uri for name in TABLE_OF_FILE}
+        folder = Location(self.spark, self._folder)
+        names = folder.child_names() if folder.exists() else []
+        files = (folder / name for name in names if not name.startswith((".", "_")))
+        return [file for file in files if file.uri not in read]
+
     def lines(self, name: str) -> DataFrame:
         """All lines of one file with their outcome and typed columns.
 
         A missing validation file counts as empty, unless its path was given explicitly. Any other
         missing file is an error.
         """
-        path = self._paths.get(name, f"{self._folder}/{name}")
+        path = self.path_of(name)
         if Location(self.spark, path).exists():
             file = TextFile(self.spark, path)
             if name not in FOLD_OF_FILE:
-                return records_json.parse_record_lines(file.lines(), self._json_fields[name])
+                return records_json.parse_record_lines(file.lines(), self.json_fields[name])
             lines, header = file.lines(), file.first_line()
         elif name == OPTIONAL_FILE and name not in self._paths:
             lines, header = local_table(self.spark, [], "line_no bigint, raw_line string"), None
@@ -117,13 +137,19 @@ def load_delivery(delivery: Delivery, folder: str, *names: str) -> LoadedDeliver
     """Load the named files, by default all, into `folder`, replacing an earlier load.
 
     Every file is read and parsed once; that pass writes its table, sets its rejected lines aside
-    and counts the outcomes.
+    and counts the outcomes. It warns of a file without lines, of an expected key that no record has
+    and, when all files are loaded, of any other that lies in the folder.
     """
+    for file in () if names else delivery.unread_files():
+        _log.warning(UNREAD_FILE, file.name)
     spark, files = delivery.spark, delivery.lines_by_file(*names)
     with replacing_output(spark, folder) as draft:
         target = Dataset(spark, draft)
         Location(spark, target.path_of("quarantine")).make_folder()
-        loads = (partial(_load_file, name, lines, target) for name, lines in files.items())
+        loads = (
+            partial(_load_file, name, lines, delivery.expected_keys(name), target)
+            for name, lines in files.items()
+        )
         report = in_parallel(spark, *loads)
         Location(spark, f"{draft}/report.json").write_json(report)
 
@@ -133,7 +159,7 @@ def load_delivery(delivery: Delivery, folder: str, *names: str) -> LoadedDeliver
     return loaded
 
 
-def _load_file(name: str, lines: DataFrame, target: Dataset) -> dict:
+def _load_file(name: str, lines: DataFrame, keys: list[str], target: Dataset) -> dict:
     """Write the lines partitioned by outcome, and move both partitions to where they belong."""
     outcome, tally = F.col("outcome"), Observation()
     counted = lines.observe(
@@ -142,6 +168,7 @@ def _load_file(name: str, lines: DataFrame, target: Dataset) -> dict:
         F.count_if(outcome == SKIPPED).alias("n_skipped"),
         F.count_if(outcome == REJECTED).alias("n_rejected"),
         F.count_if(outcome == ACCEPTED).alias("n_loaded"),
+        *(F.count_if((outcome == ACCEPTED) & F.col("given")[key]).alias(key) for key in keys),
     )
     evidence = F.when(outcome == REJECTED, F.col("raw_line")).alias("raw_line")
     by_outcome = Location(target.spark, f"{target.folder}/_parsing/{name}")
@@ -157,7 +184,14 @@ def _load_file(name: str, lines: DataFrame, target: Dataset) -> dict:
         written = by_outcome / f"outcome={kind}"
         written.make_folder()
         written.move_to(Location(target.spark, path))
-    return {"file_name": name, **tally.get}
+
+    counts = dict(tally.get)
+    if not counts["n_lines"]:
+        _log.warning(MISSING_FILE, name)
+    for key in keys:
+        if not counts.pop(key):
+            _log.warning(MISSING_KEY, name, key)
+    return {"file_name": name, **counts}
 
 
 def _table_columns(name: str) -> list[str]:

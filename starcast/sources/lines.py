@@ -1,5 +1,8 @@
 """Text files as ordered lines, and the outcome that every line gets from its parser."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +17,19 @@ _ROW_PLACES = 2**33
 # This leaves each part over a thousand splits, and bounds the broadcast list of part names.
 MAX_PARTS = 1_000_000
 
+_SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
+
 
 class TextFile:
-    """A text file, or a folder of part files that continue each other in name order."""
+    """A text file, or a tree of part files that continue each other in the order of their paths.
+
+    Numbers in a path count by their value, so `day=2/part-0` comes before `day=10/part-0`.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._scan = spark.read.schema("raw_line string").text(path)
-        self._parts = sorted({uri.rsplit("/", 1)[1] for uri in self._scan.inputFiles()})
+        self._scan = spark.read.schema("raw_line string").text(path, recursiveFileLookup=True)
+        paths = (re.sub(_SCHEME_AND_HOST, "", uri) for uri in self._scan.inputFiles())
+        self._parts = sorted(paths, key=_natural_order)
         if len(self._parts) > MAX_PARTS:
             raise ValueError(f"{path} has more than {MAX_PARTS} part files")
 
@@ -28,7 +37,7 @@ class TextFile:
         """The file's first line; None if it is empty."""
         starts = self._scan.where(F.col("_metadata.file_block_start") == 0)
         for part in self._parts:
-            if line := starts.where(F.col("_metadata.file_name") == part).first():
+            if line := starts.where(_part_of_line() == part).first():
                 return line.raw_line
         return None
 
@@ -47,7 +56,7 @@ class TextFile:
         progress = F.col("_metadata.file_block_start") / F.col("_metadata.file_size")
         placed = self._scan.select(
             "raw_line",
-            F.col("_metadata.file_name").alias("part"),
+            _part_of_line().alias("part"),
             F.floor(progress * per_part).alias("split"),
             place_in_task().alias("row"),
         )
@@ -56,6 +65,15 @@ class TextFile:
         return numbered.select(line_no.alias("line_no"), "raw_line")
 
 
+def _part_of_line() -> Column:
+    return F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
+
+
+def _natural_order(path: str) -> tuple:
+    names = unquote(path).split("/")
+    return [re.sub("[0-9]+", lambda digits: digits[0].zfill(20), name) for name in names], path
+
+
 def place_in_task() -> Column:
     """A row's place among those of its task, from 0."""
     return F.monotonically_increasing_id() % _ROW_PLACES

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcast.session import local_table, shuffle_partitions
-from starcast.storage.outputs import replacing_output
+from starcast.storage.outputs import current_output, replacing_output
 
 _SCHEMA = "user_id string, business_id string, prediction double"
 
@@ -41,7 +41,7 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
 
     A row's place is its place in its file, which one task wrote, plus the rows of earlier files.
     """
-    rows = spark.read.csv(path, _SCHEMA, multiLine=True, **_FORMAT).select(
+    rows = spark.read.csv(current_output(spark, path), _SCHEMA, multiLine=True, **_FORMAT).select(
         "*", F.col("_metadata.file_name").alias("part"), F.monotonically_increasing_id().alias("at")
     )
     # One row per file, so at most `_MAX_PARTS`.

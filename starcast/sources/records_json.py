@@ -27,13 +27,14 @@ from starcast.sources.lines import with_outcome, with_parsed
 
 @dataclass(frozen=True)
 class Field:
-    """One column of a record and how it is read."""
+    """One column of a record and how it is read. The model's features need the `expected` ones."""
 
     column: str
     read: Callable[[Column], Column]
     if_absent: object = None
     reject_as: str | None = None
     json_key: str | None = None
+    expected: bool = True
 
     @property
     def key(self) -> str:
@@ -56,7 +57,7 @@ BUSINESS_FIELDS = (
     Field("stars", json_number, reject_as="bad_number"),
     Field("review_count", json_integer, reject_as="bad_number"),
     Field("city", json_string, if_absent=UNKNOWN_CITY),
-    Field("state_code", json_string),
+    Field("state_code", json_string, expected=False),
     Field("latitude", json_number),
     Field("longitude", json_number),
     Field("is_open", partial(json_integer, sql_type="int"), if_absent=1),
@@ -67,7 +68,7 @@ CHECKIN_FIELDS = (_BUSINESS_ID, Field("slots", _members_as(json_integer), json_k
 PHOTO_FIELDS = (_BUSINESS_ID,)
 TIP_FIELDS = (
     _BUSINESS_ID,
-    Field("tipped_at", lambda value: json_string(value).try_cast("timestamp_ntz")),
+    Field("tipped_at", lambda value: json_string(value).try_cast("timestamp_ntz"), expected=False),
 )
 
 
@@ -83,7 +84,7 @@ def user_fields(sign_up_key: str = "member_since") -> tuple[Field, ...]:
 
 
 def parse_record_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add the fields' columns and an outcome to each line."""
+    """Add the fields' columns, an outcome and whether each field's key is `given` to each line."""
     line, record = F.col("raw_line"), F.col("record")
     parsed = with_parsed(lines, "record", parse_object(line, (field.key for field in fields)))
     typed = parsed.withColumns({field.column: field.value(record) for field in fields})
@@ -91,4 +92,5 @@ def parse_record_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     for field in fields:
         if field.reject_as:
             reason = reason.when(F.col(field.column).isNull(), field.reject_as)
-    return with_outcome(typed, is_blank(line), reason).drop("record")
+    given = F.struct(*(record[field.key].isNotNull().alias(field.key) for field in fields))
+    return with_outcome(typed.withColumn("given", given), is_blank(line), reason).drop("record")

@@ -11,9 +11,29 @@ from starcast.storage.files import Location
 _MARKER = "_STARCAST_OUTPUT"
 
 
-def check_output(spark: SparkSession, path: str) -> None:
-    """Refuse a path that holds anything but an earlier output; long jobs ask before they start."""
+def current_output(spark: SparkSession, path: str) -> str:
+    """Where the last complete output of `path` lies, even if a run stopped while replacing it."""
     target = Location(spark, path)
+    return path if target.exists() or not _set_aside(target).exists() else str(_set_aside(target))
+
+
+def _set_aside(target: Location) -> Location:
+    return target.parent / f"{target.name}.being-replaced"
+
+
+def _settle(target: Location) -> None:
+    """Put an output that was set aside back, or file it away if it has been replaced."""
+    if (earlier := _set_aside(target)).exists():
+        filed = target.parent / f"_{target.name}.before-{uuid.uuid4().hex}"
+        earlier.move_to(filed if target.exists() else target)
+
+
+def check_output(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but an earlier output; long jobs ask before they start.
+
+    An output that a stopped run had set aside is put back first.
+    """
+    _settle(target := Location(spark, path))
     if target.exists() and not (target.is_empty_folder() or (target / _MARKER).exists()):
         raise FileExistsError(f"{path} exists and is not an earlier output")
 
@@ -30,8 +50,9 @@ def replacing_output(spark: SparkSession, path: str) -> Iterator[str]:
     yield str(draft)
     (draft / _MARKER).write_json({"run": run})
     if target.exists():
-        target.move_to(target.parent / f"_{target.name}.before-{run}")
+        target.move_to(_set_aside(target))
     draft.move_to(target)
+    _settle(target)
 
 
 def write_output(frame: DataFrame, path: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 import csv
 import gzip
+import json
 
 import pytest
 
+from starcast.operators.attributes import attribute_lists
 from starcast.operators.businesses import current_businesses
 from starcast.session import local_table, session_settings
 from starcast.sources.archive import archived_delivery, restore_delivery
+from starcast.sources.audit import audit_folder
 from starcast.sources.dataset import Dataset
 from starcast.sources.delivery import TABLE_OF_FILE, Delivery, load_delivery
 from starcast.sources.lines import TextFile
@@ -33,6 +36,49 @@ def test_line_order_survives_splits_and_part_files(spark, tmp_path):
         assert file.first_line() == lines[0]
 
 
+def test_parts_with_one_name_follow_the_order_of_their_folders(spark, tmp_path):
+    days = ["day=1", "day=2", "day=10", "é 100%"]
+    for day in days:
+        write_files(tmp_path / day, {"part-0": [f"{day} first", f"{day} second"]})
+    file = TextFile(spark, str(tmp_path))
+    assert in_order(file) == [f"{day} {line}" for day in days for line in ("first", "second")]
+    assert file.first_line() == "day=1 first"
+
+
+def test_a_nested_attribute_group_gives_features(spark, tmp_path):
+    attributes = {"Parking": {"kerb": True, "yard": False, "roof": None}, "HasTV": True}
+    record = {"business_id": "b", "stars": 4, "review_count": 1, "attributes": attributes}
+    delivery = Delivery(spark, write_files(tmp_path, {"business.json": [json.dumps(record)]}))
+    features = attribute_lists(delivery.accepted("business.json")).first().features
+    assert dict(features) == {"HasTV": 1, "Parking.kerb": 1, "Parking.yard": 0}
+
+
+def test_unread_files_and_missing_keys_are_warned_of(spark, tmp_path, caplog):
+    user = {"user_id": "u", "average_stars": 3, "review_count": 1, "fans": None, "joined": "2010-1-1"}
+    files = {name: [] for name in TABLE_OF_FILE if name != "val.csv"}
+    files |= {"user.json": [json.dumps(user)] * 2, "held_out.csv": ["header", "u,b,4"], "_log": []}
+    folder = write_files(tmp_path / "in", files)
+    warnings = {
+        "held_out.csv is in the folder but is not read",
+        "val.csv is missing or has no lines",
+        "no record of user.json has the key member_since",
+    }
+
+    load_delivery(Delivery(spark, folder), str(tmp_path / "tables"))
+    when_loading = set(caplog.messages)
+    assert warnings < when_loading
+    assert not [message for message in when_loading if "fans" in message or "_log" in message]
+
+    caplog.clear()
+    report = rows_of(audit_folder(Delivery(spark, folder)).where("status = 'unread'"))
+    assert set(caplog.messages) == when_loading
+    assert [row[:4] for row in report] == [("csv", "held_out.csv", "", 2), ("key", "user.json", "joined", 2)]
+
+    caplog.clear()
+    audit_folder(Delivery(spark, folder, {"val.csv": f"{folder}/held_out.csv"}, "joined"))
+    assert not warnings & set(caplog.messages)
+
+
 def test_compressed_files_and_windows_line_ends(spark, tmp_path):
     (tmp_path / "lines.gz").write_bytes(gzip.compress(b"b\r\n\r\na"))
     assert in_order(TextFile(spark, str(tmp_path / "lines.gz"))) == ["b", "", "a"]

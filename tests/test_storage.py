@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.storage import merged
+from starcast.storage.files import Location
 from starcast.storage.merged import MergedTable
-from starcast.storage.outputs import replacing_output, write_output
-from starcast.storage.scratch import checkpoint_root, materialize
+from starcast.storage.outputs import check_output, current_output, replacing_output, write_output
+from starcast.storage.scratch import WorkingTables, checkpoint_root, materialize
 from starcast.storage.versions import VersionedFolder
 from tests.support import rows_of
 
@@ -19,6 +20,18 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert all(root in file for file in materialize(spark.range(3), "numbers").inputFiles())
 
 
+def test_working_tables_go_unless_kept_and_no_other_folder_can_be_removed(spark, tmp_path):
+    foreign = materialize(spark.range(1), "foreign")
+    with WorkingTables(spark) as tables:
+        passing, kept = (tables.write(spark.range(0, 1, 1, 1), "pass") for _ in range(2))
+        tables.keep(kept)
+        tables.release(foreign)
+    assert not Location(spark, passing.inputFiles()[0]).exists()
+    assert kept.count() == foreign.count() == 1
+    with pytest.raises(ValueError, match="not a temporary folder"):
+        Location(spark, str(tmp_path)).remove_temporary_folder()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -42,6 +55,22 @@ def test_a_failed_write_leaves_the_earlier_output(spark, tmp_path):
     assert spark.read.parquet(path).count() == 5
 
 
+def test_an_output_survives_a_stop_between_the_two_renames(spark, tmp_path, monkeypatch):
+    path, move_to = str(tmp_path / "out"), Location.move_to
+
+    def move_once(source: Location, target: Location) -> None:
+        move_to(source, target)
+        raise InterruptedError
+
+    write_output(spark.range(5), path)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", move_once)
+        write_output(spark.range(2), path)
+    assert spark.read.parquet(current_output(spark, path)).count() == 5
+    check_output(spark, path)
+    assert spark.read.parquet(path).count() == 5
+
+
 @pytest.mark.parametrize("target", [".", "notes.txt"])
 def test_a_path_with_other_content_is_refused(spark, tmp_path, target):
     (tmp_path / "notes.txt").write_text("mine")
