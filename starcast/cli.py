@@ -1,19 +1,23 @@
 """The command line: `python -m starcast <command> ...`."""
 
 import argparse
+import inspect
+import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from pyspark.sql import SparkSession
 
 from starcast.jobs.folder import predict_folder
 from starcast.jobs.resumable import RatingJob
-from starcast.jobs.scoring import Workspace, score_pairs
+from starcast.jobs.retraining import ServedModel
+from starcast.jobs.scoring import Workspace, explain, score_pairs
 from starcast.jobs.updates import StoredTables
 from starcast.models.boosting import BoostingSettings
 from starcast.operators.baseline import Baseline
 from starcast.plans.catalog import named_queries
 from starcast.session import build_session
+from starcast.sources.audit import audit_folder
 from starcast.sources.dataset import Dataset
 from starcast.sources.delivery import Delivery, load_delivery
 from starcast.sources.predictions_csv import write_predictions
@@ -38,6 +42,7 @@ _STREAMS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s: %(message)s")
     options.run(SparkSession.getActiveSession() or build_session(), options)
 
 
@@ -52,11 +57,34 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Predict another test file with the store and model that an earlier run saved."""
     delivery = Delivery(spark, options.work, {TEST_FILE: options.test_file})
     pairs = load_delivery(delivery, f"{options.work}/pairs", TEST_FILE).test
-    scored = score_pairs(Workspace(spark, options.work), pairs, f"{options.work}/scored")
+    workspace = _saved_workspace(spark, options.work)
+    scored = score_pairs(workspace, pairs, f"{options.work}/scored")
     write_predictions(scored.rows, options.output)
+    if options.explain:
+        write_output(explain(workspace, pairs), options.explain)
     print(scored.report)
 
 
+def _saved_workspace(spark: SparkSession, folder: str) -> Workspace:
+    served = ServedModel(spark, folder)
+    return served.serving() if served.exists() else Workspace(spark, folder)
+
+
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the files and keys in a folder of raw files, and which are unread or missing."""
+    report = audit_folder(_delivery(spark, options)).orderBy("file_name", "key_name")
+    for row in report.toLocalIterator():
+        print(*row, sep="\t")
+
+
+def _retrain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take in a folder of raw files, retrain, and serve the new model if it predicts better."""
+    served, base = ServedModel(spark, options.served), Dataset(spark, options.dataset)
+    delivery, settings = _delivery(spark, options), _settings(options)
+    for version, standing in served.take_in(base, delivery, options.delivery_id, settings).items():
+        print(version, standing)
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a folder of raw files into typed tables, and account for every line."""
     load_delivery(_delivery(spark, options), options.dataset).report().show(truncate=False)
@@ -96,7 +124,7 @@ def _streaming_job(spark: SparkSession, options: argparse.Namespace) -> Streamin
     root, fixed = options.stored, Dataset(spark, options.dataset)
     match options.name:
         case "predictions":
-            return tables.StreamedPredictions(Workspace(spark, options.work), root)
+            return tables.StreamedPredictions(_saved_workspace(spark, options.work), root)
         case "ratings":
             return RatingIngest(spark, root, dict(options.header))
         case "businesses":
@@ -113,7 +141,19 @@ def _streaming_job(spark: SparkSession, options: argparse.Namespace) -> Streamin
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on typed tables, and show its first rows or write it as Parquet."""
-    result = named_queries()[options.name](spark, options.dataset)
+    query, given = named_queries()[options.name], {}
+    parameters = inspect.signature(query).parameters
+    if "settings" in parameters:
+        given["settings"] = _settings(options, parameters["settings"].default)
+    elif _given_settings(options):
+        raise SystemExit(f"{options.name} grows no trees")
+    if "save_to" in parameters:
+        given["save_to"] = options.save_to
+    elif options.save_to:
+        raise SystemExit(f"{options.name} has nothing to save")
+
+    logging.getLogger("starcast").setLevel(logging.INFO)
+    result = query(spark, options.dataset, **given)
     if options.output:
         write_output(result, options.output)
     else:
@@ -136,8 +176,15 @@ def _delivery(spark: SparkSession, options: argparse.Namespace) -> Delivery:
     return Delivery(spark, options.folder, given, options.sign_up_key)
 
 
-def _settings(options: argparse.Namespace) -> BoostingSettings:
-    return BoostingSettings(**{f.name: getattr(options, f.name) for f in fields(BoostingSettings)})
+def _given_settings(options: argparse.Namespace) -> dict:
+    values = {field.name: getattr(options, field.name) for field in fields(BoostingSettings)}
+    return {name: value for name, value in values.items() if value is not None}
+
+
+def _settings(
+    options: argparse.Namespace, defaults: BoostingSettings = BoostingSettings()
+) -> BoostingSettings:
+    return replace(defaults, **_given_settings(options))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -150,7 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     boosting = argparse.ArgumentParser(add_help=False)
     for field in fields(BoostingSettings):
         flag = f"--{field.name.replace('_', '-')}"
-        boosting.add_argument(flag, type=field.type, default=field.default, help="(%(default)s)")
+        boosting.add_argument(flag, type=field.type, help=f"{field.default} in the production model")
 
     parser = argparse.ArgumentParser(prog="starcast", description="Predict business ratings.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -169,6 +216,16 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("work", help="work folder of the earlier run")
     score.add_argument("test_file", help="CSV of the user and business pairs to predict")
     score.add_argument("output", help="folder for the CSV of predictions")
+    score.add_argument("--explain", help="folder for each feature's part in each prediction")
+
+    audit = command("audit", _audit, files)
+    audit.add_argument("--test-file", help="path of the test pairs, if not test.csv there")
+
+    retrain = command("retrain", _retrain, files, boosting)
+    retrain.add_argument("dataset", help="folder of the typed tables that deliveries add to")
+    retrain.add_argument("served", help="folder of all deliveries and model versions")
+    retrain.add_argument("delivery_id", help="name by which a repeated delivery is recognised")
+    retrain.add_argument("--test-file", help="path of the test pairs, if not test.csv there")
 
     load = command("load", _load, files)
     load.add_argument("dataset", help="folder for the typed tables")
@@ -195,10 +252,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--header", nargs=2, action="append", metavar=("FILE", "LINE"))
     stream.add_argument("--export", help="folder for a plain Parquet copy, once caught up")
 
-    query = command("query", _query)
+    query = command("query", _query, boosting)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     query.add_argument("dataset", help="folder of typed tables")
     query.add_argument("--output", help="folder for the result")
+    query.add_argument("--save-to", help="folder for the model and features that the query fits")
 
     unused = command("unused", _unused)
     unused.add_argument("folder", help="folder with the subfolders data and versions")

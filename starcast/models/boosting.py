@@ -24,6 +24,8 @@ class BoostingSettings:
     """How the trees are grown. The defaults are those of the production model.
 
     Spark's trees have no L1 or L2 penalty on leaf values; `min_leaf_rows` restrains them instead.
+    With a `stopping_share`, that part of the pairs is held out and growing ends as soon as a tree
+    no longer lowers their error.
     """
 
     trees: int = 500
@@ -33,22 +35,26 @@ class BoostingSettings:
     feature_share: float = 0.8
     min_leaf_rows: int = 50
     max_bins: int = 64
+    stopping_share: float = 0.0
     seed: int = 17
 
     def regressor(self) -> GBTRegressor:
+        stopping = {"validationIndicatorCol": "_held_out", "validationTol": 0.0}
         return GBTRegressor(
             featuresCol="_features",
             labelCol="stars",
             predictionCol="_value",
             lossType="squared",
             maxIter=self.trees,
-            stepSize=self.learning_rate,
+            # Spark fits each tree to the gradient of the squared error, twice the residual.
+            stepSize=self.learning_rate / 2,
             maxDepth=self.max_depth,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
             minInstancesPerNode=self.min_leaf_rows,
             maxBins=self.max_bins,
             seed=self.seed,
+            **(stopping if self.stopping_share else {}),
         )
 
 
@@ -90,11 +96,8 @@ class RatingModel:
         The table has to be a written one. Boosting lines up checkpointed residuals with the rows
         by position, so a partition that is lost must come back in the same order.
         """
-        checkpoint_root(table.sparkSession)
-        trees = settings.regressor().fit(_with_ml_vector(table))
-        fitted = _apply(trees, table, "fitted")
-        training_rmse = fitted.agg(rmse(prediction_error("fitted"))).first()[0]
-        _log.info("training RMSE %.4f with %s", training_rmse, settings)
+        trees = _grow(table, settings)
+        training_rmse = _training_rmse(_apply(trees, table, "fitted"))
         return cls(trees, tuple(feature_names), tuple(vocabulary), settings, training_rmse)
 
     @classmethod
@@ -165,6 +168,29 @@ def train_model(store: FeatureStore, ratings: DataFrame, settings: BoostingSetti
     return RatingModel.fit(table, store.feature_names, store.vocabulary, settings)
 
 
+def train_and_score(
+    store: FeatureStore, ratings: DataFrame, settings: BoostingSettings
+) -> tuple[RatingModel, DataFrame]:
+    """The same model, and the ratings with their unclipped `fitted` value, scored only once."""
+    table = materialize(store.with_vectors(ratings), "examples")
+    trees = _grow(table, settings)
+    fitted = materialize(_apply(trees, table, "fitted").drop("features"), "fitted")
+    error = _training_rmse(fitted)
+    return RatingModel(trees, store.feature_names, store.vocabulary, settings, error), fitted
+
+
+def _grow(table: DataFrame, settings: BoostingSettings) -> GBTRegressionModel:
+    checkpoint_root(table.sparkSession)
+    held_out = F.pmod(F.xxhash64("features"), 2**32) < settings.stopping_share * 2**32
+    return settings.regressor().fit(_with_ml_vector(table).withColumn("_held_out", held_out))
+
+
+def _training_rmse(fitted: DataFrame) -> float:
+    error = fitted.agg(rmse(prediction_error("fitted"))).first()[0]
+    _log.info("training RMSE %.4f", error)
+    return error
+
+
 def _with_ml_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_features", array_to_vector(F.col("features")))
 

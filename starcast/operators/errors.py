@@ -59,8 +59,13 @@ def compare_predictors(
     )
 
 
-def cold_start_errors(baseline: Baseline, history: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The baseline's errors by whether user and business are 'unknown', 'new' or 'seen'."""
+def cold_start_errors(
+    baseline: Baseline, history: DataFrame, pairs: DataFrame, rival: str | None = None
+) -> DataFrame:
+    """The baseline's errors by whether user and business are 'unknown', 'new' or 'seen'.
+
+    If `rival` names a column of other predictions, the errors are theirs, beside `baseline_rmse`.
+    """
 
     def with_status(table: DataFrame, side: str) -> DataFrame:
         seen = history.select(f"{side}_id").distinct().withColumn(f"{side}_status", F.lit("seen"))
@@ -70,14 +75,16 @@ def cold_start_errors(baseline: Baseline, history: DataFrame, pairs: DataFrame)
     businesses = with_status(baseline.businesses, "business")
     statuses = ["user_status", "business_status"]
     scored = replace(baseline, users=users, businesses=businesses).explain(pairs)
+    error = prediction_error(rival or "prediction")
     return (
         scored.fillna("unknown", statuses)
         .groupBy(*statuses)
         .agg(
             F.count("*").alias("n_rows"),
             F.count("stars").alias("n_rated"),
-            rmse(prediction_error()).alias("rmse"),
-            F.avg(prediction_error()).alias("mean_error"),
+            rmse(error).alias("rmse"),
+            F.avg(error).alias("mean_error"),
+            *([rmse(prediction_error()).alias("baseline_rmse")] if rival else []),
         )
     )
 

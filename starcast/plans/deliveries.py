@@ -15,6 +15,7 @@ from starcast.operators.businesses import listings
 from starcast.operators.users import accounts
 from starcast.session import in_parallel
 from starcast.sources.archive import archived_delivery, load_archived_delivery
+from starcast.sources.audit import audit_archive
 from starcast.sources.dataset import Dataset
 from starcast.sources.predictions_csv import read_predictions, write_predictions
 from starcast.sources.ratings_csv import FOLD_OF_FILE
@@ -23,10 +24,13 @@ from starcast.storage.scratch import materialize, scratch_folder
 
 
 def predict_ratings_from_folder(
-    spark: SparkSession, folder: str, settings: BoostingSettings = BoostingSettings()
+    spark: SparkSession,
+    folder: str,
+    settings: BoostingSettings = BoostingSettings(),
+    save_to: str | None = None,
 ) -> DataFrame:
     """The whole job on raw files: every accepted test line with the prediction written for it."""
-    workspace = Workspace(spark, scratch_folder(spark, "workspace"))
+    workspace = Workspace(spark, save_to or scratch_folder(spark, "workspace"))
     delivery = archived_delivery(Dataset(spark, folder))
     scored, _ = predict_folder(delivery, workspace, f"{workspace.folder}/predictions", settings)
     return scored.select("user_id", "business_id", "stars", "prediction")
@@ -44,6 +48,11 @@ def load_dataset_folder(spark: SparkSession, folder: str) -> DataFrame:
     return load_archived_delivery(Dataset(spark, folder)).report()
 
 
+def audit_dataset_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Which delivered files and keys would go unread and which are missing, with a warning each."""
+    return audit_archive(Dataset(spark, folder))
+
+
 def read_ratings_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The accepted ratings of the three CSV files, with their fold."""
     delivery = archived_delivery(Dataset(spark, folder), *FOLD_OF_FILE)

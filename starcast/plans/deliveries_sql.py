@@ -157,3 +157,29 @@ NUMBERED_PREDICTIONS = f"""
 SELECT row_number() OVER (ORDER BY line_no) AS row_no, user_id, business_id, prediction
 FROM ({BASELINE_PREDICTIONS})
 """
+
+FOLDER_AUDIT = f"""
+WITH mentions AS (
+    SELECT 'csv' AS kind, file_name, '' AS key_name FROM csv_lines
+    UNION ALL SELECT 'json', file_name, '' FROM json_lines
+    UNION ALL SELECT 'key', file_name, unnest(json_keys(j))
+    FROM ({CHECKED_JSON_LINES}) WHERE outcome = 'accepted'
+),
+found AS (SELECT kind, file_name, key_name, count(*) AS n FROM mentions GROUP BY ALL),
+expected AS (
+    SELECT 'csv' AS kind, unnest([{_CSV_FILES}]) AS file_name, '' AS key_name
+    UNION ALL SELECT 'json', unnest([{_JSON_FILES}]), ''
+    UNION ALL SELECT 'key', 'business.json', unnest([
+        'business_id', 'stars', 'review_count', 'is_open', 'attributes', 'categories', 'city',
+        'latitude', 'longitude'
+    ])
+    UNION ALL SELECT 'key', 'user.json',
+                     unnest(['user_id', 'average_stars', 'review_count', 'member_since', 'fans'])
+    UNION ALL SELECT 'key', 'checkin.json', unnest(['business_id', 'time'])
+    UNION ALL SELECT 'key', unnest(['photo.json', 'tip.json']), 'business_id'
+)
+SELECT kind, file_name, key_name, coalesce(n, 0) AS n_lines,
+       CASE WHEN wanted IS NULL THEN 'unread' WHEN n IS NULL THEN 'missing' ELSE 'read' END
+           AS status
+FROM found FULL JOIN (SELECT *, true AS wanted FROM expected) USING (kind, file_name, key_name)
+"""

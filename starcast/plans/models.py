@@ -1,18 +1,29 @@
-"""Queries that train, apply and study the boosted rating model."""
+"""Queries that train, apply and study the boosted rating model.
+
+Those that save a model do so in the folder `save_to`, together with the features that it needs, so
+that `Workspace(spark, save_to)` can score with it. Without one they use scratch space.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.features.store import FeatureStore
 from starcast.features.wide import fit_wide_store
 from starcast.jobs.resumable import Milestone, RatingJob
-from starcast.jobs.scoring import Workspace, recommend, score_pairs
+from starcast.jobs.scoring import Workspace, explain, recommend, score_pairs
 from starcast.models import experiments
-from starcast.models.boosting import COMPARISON_SETTINGS, QUICK_SETTINGS, BoostingSettings
+from starcast.models.boosting import (
+    COMPARISON_SETTINGS,
+    QUICK_SETTINGS,
+    BoostingSettings,
+    train_and_score,
+)
 from starcast.models.collaborative import try_signals
+from starcast.operators import errors, ranking
+from starcast.operators.baseline import Baseline
 from starcast.operators.shortlist import local_shortlists
 from starcast.session import in_parallel, local_table
 from starcast.sources.dataset import Dataset
-from starcast.storage.scratch import scratch_folder
+from starcast.storage.scratch import materialize, scratch_folder
 
 SHORTLIST_LENGTH = 30
 RECOMMENDATIONS = 10
@@ -20,74 +31,160 @@ TUNED_DEPTHS = (4, 6, 8)
 TUNED_RATES = (0.1, 0.3)
 
 
+def _workspace(spark: SparkSession, save_to: str | None) -> Workspace:
+    return Workspace(spark, save_to or scratch_folder(spark, "workspace"))
+
+
 def trained_workspace(
-    dataset: Dataset, settings: BoostingSettings = QUICK_SETTINGS, fit_store=FeatureStore.fit
+    dataset: Dataset,
+    settings: BoostingSettings = QUICK_SETTINGS,
+    save_to: str | None = None,
+    fit_store=FeatureStore.fit,
 ) -> Workspace:
-    """A workspace in scratch space with a saved store and a model of the dataset's history."""
-    workspace = Workspace(dataset.spark, scratch_folder(dataset.spark, "workspace"))
+    """A workspace with a saved store and a model of the dataset's history."""
+    workspace = _workspace(dataset.spark, save_to)
     workspace.train(fit_store(dataset), dataset.history, settings)
     return workspace
 
 
 def train_rating_model(
-    spark: SparkSession, folder: str, settings: BoostingSettings = BoostingSettings()
+    spark: SparkSession,
+    folder: str,
+    settings: BoostingSettings = BoostingSettings(),
+    save_to: str | None = None,
 ) -> DataFrame:
-    """Train and save the production model; every rating with the reloaded model's raw value."""
-    dataset = Dataset(spark, folder)
-    store, model = trained_workspace(dataset, settings).load()
-    fitted = model.with_value(store.with_vectors(dataset.history), "fitted")
-    return fitted.select("user_id", "business_id", "stars", "fitted")
+    """Train and save the production model; every rating with the model's raw value."""
+    dataset, workspace = Dataset(spark, folder), _workspace(spark, save_to)
+    store = FeatureStore.fit(dataset).save(workspace.store_path)
+    model, fitted = train_and_score(store, dataset.history, settings)
+    model.save(spark, workspace.model_path)
+    return fitted
 
 
-def score_test_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def score_test_pairs(
+    spark: SparkSession,
+    folder: str,
+    settings: BoostingSettings = QUICK_SETTINGS,
+    save_to: str | None = None,
+) -> DataFrame:
     """The written prediction and error of every test pair, from a saved model and store."""
     dataset = Dataset(spark, folder)
-    workspace = trained_workspace(dataset)
+    workspace = trained_workspace(dataset, settings, save_to)
     return score_pairs(workspace, dataset.test, f"{workspace.folder}/scored").rows
 
 
-def evaluate_rating_model(spark: SparkSession, folder: str) -> DataFrame:
+def explain_predictions(
+    spark: SparkSession,
+    folder: str,
+    settings: BoostingSettings = QUICK_SETTINGS,
+    save_to: str | None = None,
+) -> DataFrame:
+    """Why each test pair gets its prediction: how far each feature moves it from a base value."""
+    dataset = Dataset(spark, folder)
+    return explain(trained_workspace(dataset, settings, save_to), dataset.test.drop("stars"))
+
+
+def evaluate_rating_model(
+    spark: SparkSession, folder: str, settings: BoostingSettings = QUICK_SETTINGS
+) -> DataFrame:
     """RMSE and error bins on the training ratings and on the two folds that the model never saw."""
-    return experiments.evaluate(Dataset(spark, folder), QUICK_SETTINGS)
+    return experiments.evaluate(Dataset(spark, folder), settings)
 
 
-def resume_rating_job(spark: SparkSession, folder: str) -> DataFrame:
+def model_cold_start_errors(
+    spark: SparkSession,
+    folder: str,
+    settings: BoostingSettings = QUICK_SETTINGS,
+    save_to: str | None = None,
+) -> DataFrame:
+    """The model's test errors for new and unknown users and businesses, beside the baseline's."""
+    dataset = Dataset(spark, folder)
+    store, model = trained_workspace(dataset, settings, save_to).load()
+    scored = model.score(store, dataset.test).withColumnRenamed("prediction", "model")
+    baseline = Baseline.fit(dataset.users, dataset.businesses)
+    scored = materialize(scored, "scored")
+    return errors.cold_start_errors(baseline, dataset.history, scored, rival="model")
+
+
+def resume_rating_job(
+    spark: SparkSession,
+    folder: str,
+    settings: BoostingSettings = QUICK_SETTINGS,
+    save_to: str | None = None,
+) -> DataFrame:
     """The predictions of a job that is stopped after the store and again before it publishes."""
-    work = scratch_folder(spark, "job")
+    work = save_to or scratch_folder(spark, "job")
     for stop in (
         Milestone.STORE_SAVED,
         Milestone.PREDICTIONS_DRAFTED,
         Milestone.PREDICTIONS_PUBLISHED,
     ):
-        job = RatingJob(Dataset(spark, folder), Workspace(spark, work), QUICK_SETTINGS)
+        job = RatingJob(Dataset(spark, folder), Workspace(spark, work), settings)
         job.run(until=stop)
     return job.predictions()
 
 
-def wide_model_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Test predictions from a model of the widest feature set, whose test RMSE is reported."""
+def wide_model_predictions(
+    spark: SparkSession,
+    folder: str,
+    settings: BoostingSettings = QUICK_SETTINGS,
+    save_to: str | None = None,
+) -> DataFrame:
+    """Test predictions from a model of the wide feature set. Its RMSE is logged and saved."""
     dataset = Dataset(spark, folder)
-    workspace = trained_workspace(dataset, fit_store=fit_wide_store)
+    workspace = trained_workspace(dataset, settings, save_to, fit_wide_store)
     scored = score_pairs(workspace, dataset.test, f"{workspace.folder}/scored")
     return scored.rows.drop("abs_error")
 
 
-def recommend_by_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's ten best-predicted businesses out of 30 unrated ones in their home city."""
-    dataset = Dataset(spark, folder)
+def _shortlists_and_recommendations(
+    dataset: Dataset, settings: BoostingSettings, save_to: str | None
+) -> tuple[DataFrame, DataFrame]:
+    def shortlist() -> DataFrame:
+        listed = local_shortlists(dataset.history, dataset.businesses, SHORTLIST_LENGTH)
+        return materialize(listed, "shortlists")
+
     workspace, shortlists = in_parallel(
-        spark,
-        lambda: trained_workspace(dataset),
-        lambda: local_shortlists(dataset.history, dataset.businesses, SHORTLIST_LENGTH),
+        dataset.spark, lambda: trained_workspace(dataset, settings, save_to), shortlist
     )
-    return recommend(workspace, shortlists, f"{workspace.folder}/recommended", RECOMMENDATIONS)
+    output = f"{workspace.folder}/recommended"
+    return shortlists, recommend(workspace, shortlists, output, RECOMMENDATIONS)
+
+
+def recommend_by_model(
+    spark: SparkSession,
+    folder: str,
+    settings: BoostingSettings = QUICK_SETTINGS,
+    save_to: str | None = None,
+) -> DataFrame:
+    """Each user's ten best-predicted businesses out of 30 unrated ones in their home city."""
+    return _shortlists_and_recommendations(Dataset(spark, folder), settings, save_to)[1]
+
+
+def evaluate_recommendations(
+    spark: SparkSession,
+    folder: str,
+    settings: BoostingSettings = QUICK_SETTINGS,
+    save_to: str | None = None,
+) -> DataFrame:
+    """How many businesses that users liked in the test the plain and the model's lists find."""
+    dataset = Dataset(spark, folder)
+    shortlists, recommended = _shortlists_and_recommendations(dataset, settings, save_to)
+    likes = ranking.new_likes(dataset.test, dataset.history)
+    lists = {"local": shortlists, "model": recommended}
+    return ranking.ranking_quality(likes, shortlists, lists, RECOMMENDATIONS)
 
 
-def tune_rating_model(spark: SparkSession, folder: str) -> DataFrame:
+def tune_rating_model(
+    spark: SparkSession,
+    folder: str,
+    settings: BoostingSettings = QUICK_SETTINGS,
+    save_to: str | None = None,
+) -> DataFrame:
     """The errors of each tree depth and learning rate; the best model is saved."""
     holdout = experiments.Holdout.of(Dataset(spark, folder))
-    trials = experiments.tune(holdout, QUICK_SETTINGS, TUNED_DEPTHS, TUNED_RATES)
-    trials[0].model.save(spark, scratch_folder(spark, "best-model"))
+    trials = experiments.tune(holdout, settings, TUNED_DEPTHS, TUNED_RATES)
+    _workspace(spark, save_to).save(holdout.store, trials[0].model)
     sizes = holdout.train.count(), holdout.val.count()
     rows = [
         (m.settings.max_depth, m.settings.learning_rate, *sizes, m.training_rmse, error, place == 0)
@@ -102,21 +199,26 @@ def tune_rating_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_learning_curve(
-    spark: SparkSession, folder: str, settings: BoostingSettings = BoostingSettings(trees=40)
+    spark: SparkSession, folder: str, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
     """Unclipped training and validation RMSE after each tree, to choose how many to grow."""
     holdout = experiments.Holdout.of(Dataset(spark, folder))
     model = holdout.trial(settings).model
     curves = zip(model.rmse_by_size(holdout.train), model.rmse_by_size(holdout.val), strict=True)
-    rows = [(size, *errors) for size, errors in enumerate(curves, start=1)]
+    rows = [(size, *pair) for size, pair in enumerate(curves, start=1)]
     return local_table(spark, rows, "n_trees int, train_rmse double, val_rmse double")
 
 
-def backward_feature_elimination(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation error as the least useful features are dropped; the chosen list is saved."""
+def backward_feature_elimination(
+    spark: SparkSession,
+    folder: str,
+    settings: BoostingSettings = COMPARISON_SETTINGS,
+    save_to: str | None = None,
+) -> DataFrame:
+    """Validation error as the least useful features are dropped; the chosen model is saved."""
     holdout = experiments.Holdout.of(Dataset(spark, folder))
-    steps, chosen = experiments.eliminate_features(holdout, COMPARISON_SETTINGS)
-    chosen.model.save(spark, scratch_folder(spark, "chosen-features"))
+    steps, chosen = experiments.eliminate_features(holdout, settings)
+    _workspace(spark, save_to).save(holdout.store, chosen.model)
     rows = []
     for number, step in enumerate(steps):
         kept = sorted(step.model.feature_names)
@@ -126,20 +228,44 @@ def backward_feature_elimination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
+def wide_feature_selection(
+    spark: SparkSession,
+    folder: str,
+    settings: BoostingSettings = COMPARISON_SETTINGS,
+    save_to: str | None = None,
+) -> DataFrame:
+    """The same elimination from the wide feature set: how long each candidate lasted."""
+    holdout = experiments.Holdout.of(Dataset(spark, folder), fit_store=fit_wide_store)
+    steps, chosen = experiments.eliminate_features(holdout, settings)
+    _workspace(spark, save_to).save(holdout.store, chosen.model)
+    kept = set(chosen.model.feature_names)
+    last_seen = {
+        name: (name, number, len(model.feature_names), error, name in kept)
+        for number, (model, error) in enumerate(steps)
+        for name in model.feature_names
+    }
+    schema = "feature string, last_step int, n_features int, val_rmse double, chosen boolean"
+    return local_table(spark, last_seen.values(), schema)
+
+
+def feature_importances(
+    spark: SparkSession, folder: str, settings: BoostingSettings = QUICK_SETTINGS
+) -> DataFrame:
     """The features, ranked by how much the validation error rises when each is scrambled."""
     holdout = experiments.Holdout.of(Dataset(spark, folder))
-    model, base_rmse = holdout.trial(QUICK_SETTINGS)
+    model, base_rmse = holdout.trial(settings)
     rises = experiments.permutation_importances(model, holdout.val)
     ranked = sorted(rises, key=lambda name: (-rises[name], name))
     rows = [(name, base_rmse, rises[name], place) for place, name in enumerate(ranked, start=1)]
     return local_table(spark, rows, "feature string, base_rmse double, rmse_rise double, place int")
 
 
-def collaborative_feature_trial(spark: SparkSession, folder: str) -> DataFrame:
+def collaborative_feature_trial(
+    spark: SparkSession, folder: str, settings: BoostingSettings = COMPARISON_SETTINGS
+) -> DataFrame:
     """How validation error changes when item filtering, factors or user bias is a 55th feature."""
     dataset = Dataset(spark, folder)
-    trials = try_signals(dataset, COMPARISON_SETTINGS)
+    trials = try_signals(dataset, settings)
     sizes, content = (dataset.train.count(), dataset.val.count()), trials["content"].val_rmse
     rows = [
         (variant, len(model.feature_names), *sizes, model.training_rmse, error, error - content)
@@ -151,3 +277,24 @@ def collaborative_feature_trial(spark: SparkSession, folder: str) -> DataFrame:
         "variant string, n_features int, n_train bigint, n_val bigint, "
         "train_rmse double, val_rmse double, val_change double",
     )
+
+
+def leave_one_out_trial(
+    spark: SparkSession, folder: str, settings: BoostingSettings = QUICK_SETTINGS
+) -> DataFrame:
+    """How validation error changes when training profiles leave out the business being rated."""
+    dataset = Dataset(spark, folder)
+    included = experiments.Holdout.of(dataset)
+    left_out = experiments.without_own_business(included, dataset)
+    variants = {"included": included, "left_out": left_out}
+    trials = experiments.run_trials([(holdout, settings) for holdout in variants.values()])
+    sizes, rows = (dataset.train.count(), dataset.val.count()), []
+    for (variant, holdout), (model, error) in zip(variants.items(), trials, strict=True):
+        figures = model.training_rmse, error, error - trials[0].val_rmse
+        rows.append((variant, *sizes, *experiments.profile_gaps(holdout), *figures))
+    return local_table(
+        spark,
+        rows,
+        "variant string, n_train bigint, n_val bigint, train_gap double, val_gap double, "
+        "train_rmse double, val_rmse double, val_change double",
+    )

@@ -5,6 +5,7 @@ Each job takes its input in several batches, and is stopped and resumed between
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.models.boosting import QUICK_SETTINGS, BoostingSettings
 from starcast.operators.baseline import Baseline
 from starcast.plans.models import trained_workspace
 from starcast.sources.archive import archived_headers
@@ -15,11 +16,13 @@ from starcast.streaming.ingest import RatingIngest
 from starcast.streaming.job import replay
 
 
-def stream_score_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def stream_score_pairs(
+    spark: SparkSession, folder: str, settings: BoostingSettings = QUICK_SETTINGS
+) -> DataFrame:
     """Test pairs, scored as they arrive with a saved model and feature store."""
     dataset = Dataset(spark, folder)
-    job = tables.StreamedPredictions(trained_workspace(dataset), scratch_folder(spark, "scored"))
-    return replay(dataset, job)
+    workspace = trained_workspace(dataset, settings)
+    return replay(dataset, tables.StreamedPredictions(workspace, scratch_folder(spark, "scored")))
 
 
 def stream_ingest_ratings(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,14 +3,18 @@
 Each offers the newer data twice, as a sender who retries would. It counts once.
 """
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.jobs.refresh import StoredBusinessFeatures
+from starcast.jobs.retraining import ServedModel
 from starcast.jobs.stored import StoredActivity, StoredBusinesses, StoredProfiles, StoredUsers
+from starcast.models.boosting import QUICK_SETTINGS, BoostingSettings
 from starcast.operators import activity, profiles
 from starcast.operators.businesses import mean_business_stars
-from starcast.session import in_parallel
-from starcast.sources.archive import load_archived_delivery
+from starcast.session import in_parallel, local_table
+from starcast.sources.archive import archived_delivery, load_archived_delivery
 from starcast.sources.dataset import Dataset
 from starcast.storage.scratch import materialize, scratch_folder
 
@@ -85,3 +89,23 @@ def refresh_business_features(spark: SparkSession, folder: str) -> DataFrame:
     for _ in range(_OFFERS):
         stored.refresh(delivered.businesses, delivered.activity_events, "delivery")
     return stored.read().table
+
+
+def retrain_after_delivery(
+    spark: SparkSession,
+    folder: str,
+    settings: BoostingSettings = QUICK_SETTINGS,
+    save_to: str | None = None,
+) -> DataFrame:
+    """The models before and after a whole delivery, of which the one that predicts better serves."""
+    dataset = Dataset(spark, folder)
+    served = ServedModel(spark, save_to or scratch_folder(spark, "served"))
+    delivery = archived_delivery(dataset)
+    for _ in range(_OFFERS):
+        standings = served.take_in(dataset, delivery, "delivery", settings)
+    return local_table(
+        spark,
+        [(version, *astuple(standing)) for version, standing in standings.items()],
+        "model_version string, n_history bigint, business_mean double, user_mean double, "
+        "n_rated bigint, n_unknown bigint, rmse double, serving boolean",
+    )

@@ -53,3 +53,39 @@ REFRESHED_PROFILES = f"""
 SELECT user_id, count(*) AS n_ratings, count(*) FILTER (fold = 'val') AS n_new, {PROFILE_MEANS}
 FROM ({HISTORY_WITH_BUSINESSES}) GROUP BY user_id
 """
+
+
+def _inputs_of_version(version: str, with_delivery: bool) -> str:
+    def current(key: str, stars: str, table: str) -> str:
+        return f"""
+        SELECT {key}, arg_max({stars}, (part, line_no)) AS stars FROM (
+            SELECT 0 AS part, line_no, {key}, {stars} FROM {table}
+            UNION ALL SELECT 1, line_no, {key}, {stars} FROM ({_DELIVERED[table]})
+            WHERE {with_delivery}
+        ) GROUP BY {key}
+        """
+
+    return f"""
+    WITH ratings AS ({deliveries_sql.NUMBERED_RATINGS}),
+    listed AS ({current("business_id", "stars", "businesses")}),
+    members AS ({current("user_id", "average_stars", "user_accounts")}),
+    held_out AS (
+        SELECT user_id, business_id, stars FROM ratings_test
+        UNION ALL SELECT user_id, business_id, stars FROM ratings WHERE fold = 'test'
+    )
+    SELECT '{version}' AS model_version,
+           (SELECT count(*) FROM ratings_train) + (SELECT count(*) FROM ratings_val)
+               + (SELECT count(*) FROM ratings WHERE fold <> 'test' AND {with_delivery})
+               AS n_history,
+           (SELECT avg(stars) FROM listed) AS business_mean,
+           (SELECT avg(stars) FROM members) AS user_mean,
+           count(*) AS n_rated,
+           count(*) FILTER (user_id NOT IN (SELECT user_id FROM members)
+                            OR business_id NOT IN (SELECT business_id FROM listed)) AS n_unknown
+    FROM held_out WHERE stars IS NOT NULL
+    """
+
+
+MODEL_VERSION_INPUTS = f"""
+({_inputs_of_version("old", False)}) UNION ALL ({_inputs_of_version("new", True)})
+"""

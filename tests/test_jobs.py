@@ -6,13 +6,15 @@ import pytest
 
 from starcast.jobs.refresh import StoredBusinessFeatures
 from starcast.jobs.resumable import Milestone, RatingJob
-from starcast.jobs.scoring import Workspace
+from starcast.jobs.retraining import ServedModel
+from starcast.jobs.scoring import Workspace, score_pairs
 from starcast.jobs.stored import StoredActivity, StoredBusinesses, StoredProfiles, StoredUsers
 from starcast.models.boosting import BoostingSettings
 from starcast.operators import activity, profiles
 from starcast.operators.businesses import mean_business_stars
-from starcast.plans import businesses_sql, features_sql, updates_sql, users_sql
+from starcast.plans import businesses_sql, features_sql, updates, updates_sql, users_sql
 from starcast.sources.dataset import Dataset
+from starcast.sources.delivery import Delivery
 from starcast.storage import merged
 from starcast.storage.versions import VersionedFolder
 from tests.datasets import write_tables
@@ -39,7 +41,7 @@ def frequent_folds(monkeypatch):
     monkeypatch.setattr(merged, "LAYERS_PER_FOLD", 2)
 
 
-def test_the_rating_job_redoes_only_what_was_not_finished(sample, tmp_path):
+def test_the_rating_job_redoes_only_what_was_not_finished(sample, large_sample, tmp_path):
     workspace = Workspace(sample.spark, str(tmp_path))
 
     def restarted() -> RatingJob:
@@ -56,6 +58,8 @@ def test_the_rating_job_redoes_only_what_was_not_finished(sample, tmp_path):
 
     with pytest.raises(ValueError, match="trees=2"):
         RatingJob(sample, workspace, BoostingSettings(trees=3)).run()
+    with pytest.raises(ValueError, match="other input files"):
+        RatingJob(large_sample, workspace, BoostingSettings(trees=2)).run()
 
     files = set(tmp_path.rglob("*"))
     assert restarted().run() == []
@@ -64,6 +68,26 @@ def test_the_rating_job_redoes_only_what_was_not_finished(sample, tmp_path):
     assert rows_of(restarted().predictions()) == rows_of(model.score(store, sample.test))
 
 
+def test_retraining_counts_a_delivery_once_and_serves_one_whole_version(awkward, tmp_path):
+    spark, settings, root = awkward.spark, BoostingSettings(trees=2), str(tmp_path / "served")
+    with pytest.raises(FileNotFoundError):
+        ServedModel(spark, root).take_in(awkward, Delivery(spark, "nowhere"), "delivery", settings)
+    first = ServedModel(spark, root).serving().folder
+
+    report = updates.retrain_after_delivery(spark, awkward.folder, settings, root)
+    expected = run_sql(awkward.folder, updates_sql.MODEL_VERSION_INPUTS)
+    assert_same_rows(report.drop("rmse", "serving").toArrow(), expected)
+    new, old = sorted(report.collect())
+    assert (new.serving, old.serving) == (new.rmse < old.rmse, old.rmse <= new.rmse)
+
+    served = ServedModel(spark, root)
+    [delivered] = served.deliveries().values()
+    assert delivered.quarantine().count() > 0
+    assert (served.serving().folder == first) == old.serving
+    scored = score_pairs(served.serving(), awkward.test.union(delivered.test), f"{tmp_path}/scored")
+    assert scored.report.test_rmse == pytest.approx(min(new.rmse, old.rmse))
+
+
 def test_origins_hold_over_many_deliveries_and_a_stop(spark, tmp_path, frequent_folds):
     def records(name: str, ids: str, stars: float):
         rows = [{"business_id": id_, "stars": stars, "review_count": 1} for id_ in ids]

@@ -1,21 +1,46 @@
 """Training, saving and applying the boosted model, and the experiments around it."""
 
+import shutil
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
+from starcast import cli
 from starcast.features.store import FeatureStore
-from starcast.jobs.scoring import score_pairs
+from starcast.jobs.scoring import Workspace, explain, score_pairs
 from starcast.models import experiments
-from starcast.models.boosting import BoostingSettings, RatingModel, StoreMismatchError
-from starcast.plans import collaborative_sql, deliveries, models, streams
-from starcast.session import local_table
+from starcast.models.boosting import (
+    COMPARISON_SETTINGS,
+    BoostingSettings,
+    RatingModel,
+    StoreMismatchError,
+)
+from starcast.operators.baseline import Baseline
+from starcast.operators.joins import PAIR
+from starcast.plans import (
+    businesses_sql,
+    collaborative_sql,
+    deliveries,
+    features_sql,
+    models,
+    reports_sql,
+    streams,
+    users_sql,
+)
+from starcast.session import in_parallel, local_table
+from starcast.sources.dataset import Dataset
+from starcast.storage.versions import VersionedFolder
 from starcast.streaming.job import replay
 from starcast.streaming.tables import StreamedPredictions
-from tests.support import rows_of, run_sql
+from tests.datasets import write_tables
+from tests.support import assert_same_rows, rows_of, run_sql
 
 FEW_TREES = BoostingSettings(trees=4)
+SMALL_TREES = replace(COMPARISON_SETTINGS, trees=3)
 
 
 def rmse_of(predictions, stars) -> float:
@@ -49,18 +74,40 @@ def holdout(dataset):
 
 def test_the_default_settings_reach_the_learner(spark):
     learner = BoostingSettings().regressor()
-    assert (learner.getMaxIter(), learner.getStepSize(), learner.getMaxDepth()) == (500, 0.1, 6)
+    assert (learner.getMaxIter(), learner.getStepSize(), learner.getMaxDepth()) == (500, 0.05, 6)
     assert (learner.getSubsamplingRate(), learner.getFeatureSubsetStrategy()) == (0.8, "0.8")
 
 
+def test_a_tree_corrects_a_tenth_of_the_residual_at_rate_one_tenth(spark):
+    rows = [(1.0 + 2 * a + b, [float(a), float(b)]) for a in (0, 1) for b in (0, 1)] * 30
+    table = local_table(spark, rows, "stars double, features array<double>")
+    stumps = BoostingSettings(trees=2, max_depth=1, row_share=1.0, feature_share=1.0)
+    fitted = RatingModel.fit(table, "ab", (), stumps).with_value(table, "fitted")
+    values = [value for _, value in rows_of(fitted.select("stars", "fitted").distinct())]
+    assert values == pytest.approx([1.45, 1.55, 3.45, 3.55])
+
+
+def test_the_production_model_keeps_its_error_limits(large_sample):
+    spark, folder = large_sample.spark, large_sample.folder
+    fitted, scored = in_parallel(
+        spark,
+        lambda: models.train_rating_model(spark, folder),
+        lambda: deliveries.predict_ratings_from_folder(spark, folder),
+    )
+    assert rows_of(fitted.drop("fitted")) == rows_of(large_sample.history)
+    rows = Baseline.fit(large_sample.users, large_sample.businesses).predict(fitted).toPandas()
+    assert rmse_of(rows.fitted, rows.stars) < 0.85 * rows.stars.std()
+    assert rmse_of(rows.fitted, rows.stars) < rmse_of(rows.prediction, rows.stars)
+
+    lines = deliveries.read_ratings_csv(spark, folder).where("fold = 'test'").drop("fold")
+    assert rows_of(scored.drop("prediction")) == rows_of(lines)
+    rows = scored.toPandas()
+    assert rmse_of(rows.prediction, rows.stars) < 0.95 * rows.stars.std()
+
+
 @pytest.mark.parametrize(
     "query",
-    [
-        models.score_test_pairs,
-        models.resume_rating_job,
-        models.wide_model_predictions,
-        streams.stream_score_pairs,
-    ],
+    [models.score_test_pairs, models.resume_rating_job, streams.stream_score_pairs],
     ids=lambda query: query.__name__,
 )
 def test_predictions_of_unseen_ratings(query, dataset):
@@ -71,20 +118,72 @@ def test_predictions_of_the_sample_ratings(sample):
     assert_sound_predictions(models.score_test_pairs(sample.spark, sample.folder), sample)
 
 
-def test_training_returns_a_fitted_value_for_every_rating(dataset):
-    fitted = models.train_rating_model(dataset.spark, dataset.folder, FEW_TREES)
-    assert rows_of(fitted.drop("fitted")) == rows_of(dataset.history)
-    rows = fitted.toPandas()
-    assert rmse_of(rows.fitted, rows.stars) < 0.85 * rows.stars.std()
+def test_the_wide_model_predicts_the_same_from_where_it_was_saved(spark, dataset, tmp_path):
+    saved, output = str(tmp_path / "saved"), str(tmp_path / "output")
+    options = ["--save-to", saved, "--output", output, "--trees", "3"]
+    cli.main(["query", "wide_model_predictions", dataset.folder, *options])
+    assert_sound_predictions(spark.read.parquet(output), dataset)
+    store, model = Workspace(spark, saved).load()
+    assert model.settings == BoostingSettings(trees=3)
+    assert rows_of(model.score(store, dataset.test)) == rows_of(spark.read.parquet(output))
+    assert VersionedFolder(spark, f"{saved}/reports").manifest()["test_rmse"] < 1
 
 
-def test_predictions_from_raw_files(large_sample):
-    spark, folder = large_sample.spark, large_sample.folder
-    scored = deliveries.predict_ratings_from_folder(spark, folder, FEW_TREES)
-    lines = deliveries.read_ratings_csv(spark, folder).where("fold = 'test'").drop("fold")
-    assert rows_of(scored.drop("prediction")) == rows_of(lines)
-    rows = scored.toPandas()
-    assert rmse_of(rows.prediction, rows.stars) < 0.95 * rows.stars.std()
+def test_held_out_stars_influence_no_fit(spark, dataset, holdout, tmp_path):
+    shutil.copytree(dataset.folder, tmp_path, dirs_exist_ok=True)
+    for table in ("ratings_val", "ratings_test"):
+        rows = pq.read_table(dataset.path_of(table)).to_pylist()
+        write_tables(tmp_path, **{table: [row | {"stars": 1.0} for row in rows[::2]]})
+    changed, original = experiments.Holdout.of(Dataset(spark, str(tmp_path))), holdout.trial(FEW_TREES)
+    assert_same_rows(changed.store.users.table.toArrow(), holdout.store.users.table.toArrow())
+    model, val_rmse = changed.trial(FEW_TREES)
+    assert model.rmse_on(holdout.val) == pytest.approx(original.val_rmse, abs=1e-9)
+    assert val_rmse > 2 * original.val_rmse
+
+
+def test_contributions_add_up_to_the_models_value(dataset, workspace):
+    rows = explain(workspace, dataset.test).toPandas()
+    store, model = workspace.load()
+    contributions = pd.DataFrame(np.stack(rows.contributions), columns=model.feature_names)
+    assert np.allclose(rows.base_value + contributions.sum(axis=1), rows.raw_prediction, 0, 1e-9)
+    assert rows.base_value.unique() == pytest.approx([dataset.history.toPandas().stars.mean()], abs=0.1)
+    unused = [name for name, gain in model.split_gains().items() if gain == 0]
+    assert not contributions[unused].any(axis=None)
+
+    features = rows.merge(store.with_features(dataset.test).toPandas(), on="line_no")
+    strongest = contributions.abs().mean().nlargest(2).index
+    assert set(strongest) == {"user_stars", "business_stars"}
+    assert all(contributions[name].corr(features[name]) > 0.8 for name in strongest)
+
+
+def test_cold_start_errors_of_the_model_beside_the_baselines(spark, dataset, tmp_path):
+    report = models.model_cold_start_errors(spark, dataset.folder, FEW_TREES, str(tmp_path))
+    of_baseline = report.drop("rmse", "mean_error").withColumnRenamed("baseline_rmse", "rmse")
+    expected = run_sql(dataset.folder, reports_sql.COLD_START_ERRORS).drop_columns("mean_error")
+    assert_same_rows(of_baseline.toArrow(), expected)
+
+    store, model = Workspace(spark, str(tmp_path)).load()
+    scored, groups = model.score(store, dataset.test).toPandas(), report.toPandas().dropna()
+    pooled = np.sqrt(np.average(groups.rmse**2, weights=groups.n_rated))
+    assert pooled == pytest.approx(rmse_of(scored.prediction, scored.stars))
+
+
+def test_the_trial_of_leaving_out_changes_only_training_profiles(awkward):
+    rows = models.leave_one_out_trial(awkward.spark, awkward.folder, FEW_TREES).toPandas()
+    included, left_out = rows.sort_values("variant").itertuples()
+
+    def of_training(statement: str) -> pd.DataFrame:
+        alone = f"WITH ratings_val AS (FROM ratings_train LIMIT 0) FROM ({statement})"
+        return run_sql(awkward.folder, alone).to_pandas()
+
+    table = of_training(features_sql.TRAINING_FEATURES)
+    others = table[["user_id", "business_id"]].merge(of_training(users_sql.LEAVE_ONE_OUT_PROFILES), "left")
+    has_account = table.user_id.isin(awkward.users.toPandas().user_id)
+    profile = others.profile_stars.where(has_account, table.profile_stars)
+    assert included.train_gap == pytest.approx((table.profile_stars - table.business_stars).abs().mean())
+    assert left_out.train_gap == pytest.approx((profile - table.business_stars).abs().mean())
+    assert left_out.val_gap == included.val_gap
+    assert (included.val_change, left_out.val_change) == (0, left_out.val_rmse - included.val_rmse)
 
 
 def test_a_reloaded_model_predicts_the_same(spark, holdout, tmp_path):
@@ -140,19 +239,44 @@ def test_the_report_describes_the_written_predictions(dataset, workspace, tmp_pa
 
 def test_a_stream_is_scored_like_a_batch(dataset, workspace, tmp_path):
     store, model = workspace.load()
-    streamed = replay(dataset, StreamedPredictions(workspace, str(tmp_path)), portions=2)
-    assert rows_of(streamed) == rows_of(model.score(store, dataset.test))
-
-
-def test_recommendations_are_the_best_of_each_shortlist(dataset):
-    rows = models.recommend_by_model(dataset.spark, dataset.folder).toPandas()
-    candidates = run_sql(dataset.folder, collaborative_sql.LOCAL_CANDIDATES).to_pandas()
-    places = candidates.set_index(["user_id", "business_id"]).place
-    assert list(places[list(zip(rows.user_id, rows.business_id))]) == list(rows.shortlist_place)
-    assert rows.shortlist_place.max() <= 30
-    assert len(rows) == (candidates.place <= 10).sum()
-    ordered = rows.sort_values(["prediction", "shortlist_place"], ascending=[False, True])
-    assert (ordered.groupby("user_id").cumcount() + 1 == ordered.place).all()
+    job = StreamedPredictions(workspace, str(tmp_path))
+    replay(dataset, job, portions=2)
+    job.append(dataset.test, batch_id=1)
+    assert rows_of(job.read()) == rows_of(model.score(store, dataset.test))
+
+
+def test_recommendations_are_the_best_of_all_30_scores(spark, large_sample, tmp_path):
+    rows = models.recommend_by_model(spark, large_sample.folder, FEW_TREES, str(tmp_path))
+    candidates = run_sql(large_sample.folder, collaborative_sql.LOCAL_CANDIDATES)
+    shortlists = spark.createDataFrame(candidates).where("place <= 30")
+    store, model = Workspace(spark, str(tmp_path)).load()
+    scored = model.score(store, shortlists.selectExpr(*PAIR, "place AS shortlist_place")).toPandas()
+    scored = scored.sort_values(["prediction", "shortlist_place"], ascending=[False, True])
+    best = scored.assign(place=scored.groupby("user_id").cumcount() + 1).query("place <= 10")
+    assert best.shortlist_place.max() > 10
+    assert rows_of(rows) == sorted(best[rows.columns].itertuples(index=False, name=None))
+
+
+def test_recommendations_are_judged_by_what_users_liked(spark, large_sample, tmp_path):
+    folder = large_sample.folder
+    report = models.evaluate_recommendations(spark, folder, FEW_TREES, str(tmp_path)).collect()
+    means = large_sample.test.toPandas().groupby(PAIR).stars.mean()
+    likes = set(means.index[means >= 4]) - {tuple(row[:2]) for row in large_sample.history.collect()}
+    n_likes = Counter(user for user, _ in likes)
+    local = run_sql(folder, collaborative_sql.LOCAL_CANDIDATES).to_pandas().query("place <= 30")
+
+    for name, listed in (("local", local), ("model", pd.read_parquet(tmp_path / "recommended"))):
+        found = [row for row in listed.itertuples() if (row.user_id, row.business_id) in likes]
+        for k, row in enumerate(report, start=1):
+            gains = 1 / np.log2(np.arange(2, k + 2))
+            hits = [(n_likes[hit.user_id], gains[hit.place - 1]) for hit in found if hit.place <= k]
+            recall = sum(1 / n for n, _ in hits) / len(n_likes)
+            ndcg = sum(gain / gains[:n].sum() for n, gain in hits) / len(n_likes)
+            figures = [row[f"{name}_{figure}"] for figure in ("hits", "recall", "ndcg")]
+            assert figures == pytest.approx([len(hits), recall, ndcg])
+            assert name == "model" or row[:3] == (k, len(n_likes), len(found))
+    assert len(report) == 10
+    assert report[-1].local_hits > 0
 
 
 def test_evaluation_covers_every_fold(dataset):
@@ -172,8 +296,15 @@ def test_a_fold_without_rated_rows_is_reported_as_empty(bare):
     assert rows_of(report.where("fold = 'test'")) == [("test", 0, None, None, 0, 0, 0, 0, 0)]
 
 
-def test_tuning_marks_the_lowest_validation_error(dataset):
-    rows = models.tune_rating_model(dataset.spark, dataset.folder).toPandas()
+def validation_rmse_of_saved(dataset, folder) -> float:
+    store, model = Workspace(dataset.spark, str(folder)).load()
+    rows = model.score(store, dataset.val).toPandas()
+    return rmse_of(rows.prediction, rows.stars)
+
+
+def test_tuning_marks_and_saves_the_lowest_validation_error(spark, dataset, tmp_path):
+    rows = models.tune_rating_model(spark, dataset.folder, save_to=str(tmp_path)).toPandas()
+    assert validation_rmse_of_saved(dataset, tmp_path) == pytest.approx(rows.val_rmse.min())
     assert len(rows) == 6
     assert list(rows.val_rmse[rows.best]) == [rows.val_rmse.min()]
     for _, same_rate in rows.sort_values("max_depth").groupby("learning_rate"):
@@ -187,8 +318,9 @@ def test_the_learning_curve_ends_at_the_error_of_the_whole_model(dataset, holdou
     assert curve[-1].train_rmse == pytest.approx(holdout.trial(FEW_TREES).model.training_rmse)
 
 
-def test_elimination_stops_once_the_error_worsens(dataset):
-    steps = sorted(models.backward_feature_elimination(dataset.spark, dataset.folder).collect())
+def test_elimination_drops_noise_and_stops_once_the_error_worsens(spark, dataset, tmp_path):
+    steps = models.backward_feature_elimination(spark, dataset.folder, SMALL_TREES, str(tmp_path))
+    steps = sorted(steps.collect())
     kept = [set(step.kept.split(",")) for step in steps]
     errors = [step.val_rmse for step in steps]
     worse = [error > min(errors[: number + 1]) + 0.001 for number, error in enumerate(errors)]
@@ -199,6 +331,22 @@ def test_elimination_stops_once_the_error_worsens(dataset):
     chosen = max(number for number, error in enumerate(errors) if error <= min(errors) + 0.001)
     assert [step.step_no for step in steps if step.chosen] == [chosen]
     assert {"user_stars", "business_stars"} <= kept[chosen]
+    assert len(kept[chosen]) <= 10
+    assert validation_rmse_of_saved(dataset, tmp_path) == pytest.approx(errors[chosen])
+
+
+def test_selection_from_the_wide_set_names_every_candidate(spark, dataset, holdout, tmp_path):
+    rows = models.wide_feature_selection(spark, dataset.folder, SMALL_TREES, str(tmp_path)).toPandas()
+    listed = run_sql(dataset.folder, businesses_sql.ATTRIBUTE_FEATURES)["feature"].unique()
+    traits = [*(f"attr:{name}" for name in listed), *(f"svd:{number}" for number in range(1, 11))]
+    means = [f"user:{name}" for name in traits]
+    assert sorted(rows.feature) == sorted([*holdout.feature_names, "state_stars", *traits, *means])
+    assert set(rows.last_step) == set(range(rows.last_step.max() + 1))
+    assert all(row.n_features == (rows.last_step >= row.last_step).sum() for row in rows.itertuples())
+
+    chosen = rows[rows.chosen].sort_values("last_step")
+    assert {"user_stars", "business_stars"} <= set(chosen.feature)
+    assert validation_rmse_of_saved(dataset, tmp_path) == pytest.approx(chosen.val_rmse.iloc[0])
 
 
 def test_published_averages_are_the_most_important_features(dataset):
