@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     of Kiveris et al. (2014), so the number of passes grows only with the logarithm of a path.
     """
     ends = [F.col(name).cast("bigint") for name in links.columns]
-    edges = _merged_in_tasks(links.select(*ends))
+    # Sorted, so that a task which is run again merges the same runs of links as before.
+    edges = _merged_in_tasks(links.select(*ends).sortWithinPartitions(*links.columns))
     with working_tables(links.sparkSession) as tables:
         forest = None
         while True:

@@ -1,10 +1,14 @@
 """Near-duplicate embeddings: candidates by lattice hashing, links by exact cosine.
 
-Equal vectors are reduced to one first. Within a cell, cosines come from one matrix product, and only
-a count and a representative per vector leave the task, never the pairs. A crowded cell is cut into
-blocks whose combinations go to different tasks, so nothing is capped.
+Equal vectors are reduced to one first. Within a cell, cosines come from one matrix product, and
+only a count and a representative per vector leave the task, never the pairs.
+
+A crowded cell usually holds near copies of one vector. All that lie within half the threshold's
+angle of a leader must link with each other, so such a *clique* is counted without comparing its
+members. The rest of the cell is cut into blocks whose combinations go to different tasks.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -13,16 +17,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.numbers import dot_product
 from starcast.llm.components import connected_components, smallest_reachable
 from starcast.llm.lattice import LatticeHash
 from starcast.llm.tables import working_tables
 from starcast.llm.tasks import map_batches, map_groups
 from starcast.operators.joins import lookup
+from starcast.storage.scratch import WorkingTables
 
 MIN_COSINE = 0.93
 RECALL = 0.999
 BLOCK_SIZE = 512
 
+_ROUNDING_MARGIN = 1e-9
+
 # Two hashes of a label and vector, which together tell all distinct vectors apart.
 _POINT = ["point", "point_check"]
 
@@ -58,18 +66,7 @@ def embedding_classes(
         largest_scope = points.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
         lattice = LatticeHash.plan(min_cosine, recall, largest_scope, block_size // 2, seed)
         hashed = tables.write(_with_cells(points, lattice), "cells")
-
-        sizes = hashed.select(F.explode("cells").alias("cell")).groupBy("cell").count()
-        crowded = sizes.where(F.col("count") > block_size)
-        blocks = crowded.select("cell", F.ceil(F.col("count") / block_size).alias("blocks"))
-        found = map_groups(
-            _in_tiles(hashed, tables.write(blocks, "crowded-cells")),
-            ["cell", "low_block", "high_block"],
-            ["node"],
-            partial(_compare_tile, min_cosine=min_cosine),
-            "point bigint, node bigint, n_links bigint, reached bigint",
-        )
-        found = tables.write(found, "links")
+        found = tables.write(_links(hashed, min_cosine, block_size, tables), "links")
 
         links = found.groupBy("node", "point").agg(F.sum("n_links").alias("n_links"))
         components = connected_components(found.select("node", "reached"))
@@ -122,17 +119,71 @@ def _with_cells(points: DataFrame, lattice: LatticeHash) -> DataFrame:
     return map_batches(scoped, locate, f"{fields}, cells array<bigint>")
 
 
-def _in_tiles(hashed: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Each vector once per cell, and in a crowded cell once for each block that its own meets."""
-    members = lookup(hashed.withColumn("cell", F.explode("cells")), crowded, "cell")
-    blocks = F.coalesce("blocks", F.lit(1))
-    own, other = F.pmod("point", blocks), F.col("other")
-    return members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+def _links(
+    hashed: DataFrame, min_cosine: float, block_size: int, tables: WorkingTables
+) -> DataFrame:
+    """Rows that each give a vector `n_links` further links and a node that it has `reached`."""
+    members = _by_cell(hashed)
+    cells = members.groupBy("cell").agg(F.count("*").alias("size"), F.min("point").alias("point"))
+    leaders = cells.where(F.col("size") > block_size).join(hashed, "point")
+    leaders = leaders.selectExpr("cell", "point AS clique", "embedding AS centre")
+    leaders = tables.write(leaders, "leaders")
+    cliques = _cliques(lookup(members, leaders, "cell", "inner"), min_cosine)
+    cliques = tables.write(cliques, "cliques")
+
+    marked = hashed.join(cliques.drop("copies"), ["node", "point"], "left")
+    marked = _by_cell(marked.withColumn("clique", F.coalesce("clique", "point")))
+    crowds = lookup(marked, leaders.select("cell"), "cell", "left_semi", keys_from=members)
+    blocks = tables.write(_blocks(crowds, block_size), "blocks")
+    compared = map_groups(
+        _in_tiles(lookup(marked, blocks, "cell", keys_from=members)),
+        ["cell", "low_block", "high_block"],
+        ["node"],
+        partial(_compare_tile, min_cosine=min_cosine),
+        "point bigint, node bigint, n_links bigint, reached bigint",
+    )
+    totals = cliques.groupBy("clique").agg(F.sum("copies"), F.min("node"))
+    counted = lookup(cliques, totals.toDF("clique", "total", "reached"), "clique")
+    return compared.union(counted.selectExpr("point", "node", "total - copies", "reached"))
+
+
+def _by_cell(hashed: DataFrame) -> DataFrame:
+    return hashed.withColumn("cell", F.explode("cells"))
+
+
+def _cliques(in_crowds: DataFrame, min_cosine: float) -> DataFrame:
+    """Each vector's first leader within half the angle, so that near copies choose the same."""
+    own, centre = (F.col(name).cast("array<double>") for name in ("embedding", "centre"))
+    lengths = F.sqrt(dot_product(own, own)) * F.sqrt(dot_product(centre, centre))
+    cosine = F.nanvl(F.try_divide(dot_product(own, centre), lengths), F.lit(0.0))
+    close = in_crowds.where(cosine >= math.cos(math.acos(min_cosine) / 2) + _ROUNDING_MARGIN)
+    return close.groupBy("node", "point", "copies").agg(F.min("clique").alias("clique"))
+
+
+def _blocks(crowds: DataFrame, size: int) -> DataFrame:
+    """Per crowded cell, its `main_clique` and into how many blocks that and the rest are cut."""
+    by_clique = crowds.groupBy("cell", "clique").count()
+    return by_clique.groupBy("cell").agg(
+        F.max_by("clique", "count").alias("main_clique"),
+        F.ceil(F.max("count") / size).alias("main_blocks"),
+        F.ceil((F.sum("count") - F.max("count")) / size).alias("other_blocks"),
+    )
+
+
+def _in_tiles(members: DataFrame) -> DataFrame:
+    """Each vector once for every block that its own meets. The main clique's blocks never meet."""
+    members = members.fillna({"main_blocks": 0, "other_blocks": 1})
+    in_main = F.col("clique") == F.col("main_clique")
+    mains, others = F.col("main_blocks"), F.col("other_blocks")
+    own = F.when(in_main, others + F.pmod("point", mains)).otherwise(F.pmod("point", others))
+    met = F.when(in_main, others).otherwise(others + mains)
+    tiled = members.where(met > 0).withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+    return tiled.select(
         "cell",
-        F.least(own, other).alias("low_block"),
-        F.greatest(own, other).alias("high_block"),
+        F.least(own, "other").alias("low_block"),
+        F.greatest(own, "other").alias("high_block"),
         own.alias("block"),
-        *hashed.columns,
+        *("clique", "node", "point", "copies", "embedding", "cells"),
     )
 
 
@@ -141,9 +192,9 @@ def _compare_tile(tile: tuple, members: list[tuple], min_cosine: float) -> Itera
     if len(members) < 2:
         return
     cell, low_block, high_block = tile
-    blocks, nodes, points, copies, vectors, cells = (np.array(column) for column in zip(*members))
+    blocks, cliques, nodes, points, copies, vectors, cells = map(np.array, zip(*members))
     units = _unit_rows(vectors)
-    linked = np.triu(units @ units.T >= min_cosine, 1)
+    linked = np.triu(units @ units.T >= min_cosine, 1) & (cliques[:, None] != cliques)
     if low_block != high_block:
         linked &= blocks[:, None] != blocks
     if not linked.any():

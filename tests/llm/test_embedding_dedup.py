@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.llm import embedding_dedup
 from starcast.llm.embedding_dedup import embedding_classes
 from starcast.llm.lattice import NEIGHBOUR_STEPS, LatticeHash, nearest_lattice_points
 from starcast.session import local_table
@@ -66,6 +67,24 @@ def test_links_and_classes_equal_those_of_all_pairs(spark, either_plan):
     assert rows_of(embedding_classes(table, recall=1 - 1e-6, block_size=32)) == expected
 
 
+def test_a_large_group_of_near_copies_causes_linear_work(spark, monkeypatch):
+    shuffled, in_tiles = [], embedding_dedup._in_tiles
+
+    def counted(members):
+        shuffled.append((tiles := in_tiles(members)).count())
+        return tiles
+
+    monkeypatch.setattr(embedding_dedup, "_in_tiles", counted)
+    rng = np.random.default_rng(4)
+    lone = unit(rng.normal(size=(300, 64)))
+    vectors = np.vstack([lone, at_cosine(np.tile(lone[0], (6000, 1)), 0.995, rng)]).tolist()
+    table = local_table(spark, [(n, vector, 0) for n, vector in enumerate(vectors)], SCHEMA)
+    classes = embedding_classes(table).where("n_links > 0").groupBy("component_id", "n_links")
+    assert rows_of(classes.count()) == [(0, 6000, 6001)]
+    lattice = LatticeHash.plan(0.93, embedding_dedup.RECALL, len(vectors), cell_size=256)
+    assert shuffled[0] <= 1.1 * len(vectors) * lattice.tables * lattice.probes
+
+
 def test_the_default_recall_holds_just_above_the_threshold(spark):
     rng = np.random.default_rng(3)
     first = unit(rng.normal(size=(1000, 64)))
