@@ -79,7 +79,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _as_documents(
     docs: DataFrame, operator: Callable[[DataFrame], DataFrame], recount: bool = False
 ) -> DataFrame:
-    """Apply an operator while all other columns travel in a struct, safe from its result's names."""
+    """Apply an operator while the other columns travel in a struct, where no name can clash."""
     others = [F.col(f"`{name}`") for name in docs.drop("text").columns]
     result = operator(docs.select("doc_id", "text", F.struct(*others).alias("others")))
     changed = {"text": F.col("text")}

@@ -54,7 +54,8 @@ class ChunkCache:
         cuts = np.flatnonzero(is_cut)
         chunks = binary_array(data, cuts).dictionary_encode()
         ids = self._ids_of(chunks.dictionary).take(chunks.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values)
+        first_ids = ids.offsets.take(np.searchsorted(cuts, offsets))
+        return pa.ListArray.from_arrays(first_ids, ids.values)
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         asked_as = pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()

@@ -17,5 +17,5 @@ def digest(value: Column | str) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with the value computed once even where `body` uses it for every array item."""
+    """`body(value)`, with the value computed once even if `body` uses it for each array item."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

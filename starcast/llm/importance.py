@@ -144,6 +144,7 @@ def resample(
         keys = tables.write(weighted.select("log_weight", key.alias("key")), "keys").dropna()
         if k is None:
             k = keys.where(F.col("log_weight") >= math.log(PLAUSIBLE_WEIGHT)).count()
-        ranked = rank_within(keys.selectExpr("0 AS corpus", "key"), "corpus", [F.desc("key")], "place")
+        as_one_group = keys.selectExpr("0 AS corpus", "key")
+        ranked = rank_within(as_one_group, "corpus", [F.desc("key")], "place")
         least_key = ranked.where(F.col("place") <= k).agg(F.min("key")).first()[0]
     return weighted.withColumn("kept", F.coalesce(key >= least_key, F.lit(False)))

@@ -121,11 +121,13 @@ class PassageRule:
             anchor = shared[first[doubtful]]
             opposite = place_in_source[anchor] - (anchor - doubtful)
             opposite = opposite.clip(0, len(theirs) - self.shingles)
-            is_alike[doubtful] = self._similarities(ours, doubtful, theirs, opposite) >= self.similarity
+            similarities = self._similarities(ours, doubtful, theirs, opposite)
+            is_alike[doubtful] = similarities >= self.similarity
 
         starts, stops = shared[first[is_alike]], shared[stop[is_alike] - 1] + self.shingle_words
         is_gap = starts[1:] > stops[:-1]
-        starts, stops = np.append(starts[:1], starts[1:][is_gap]), np.append(stops[:-1][is_gap], stops[-1:])
+        starts = np.append(starts[:1], starts[1:][is_gap])
+        stops = np.append(stops[:-1][is_gap], stops[-1:])
         return [(a, b) for a, b in zip(starts.tolist(), stops.tolist()) if b - a >= self.words]
 
     def _similarities(

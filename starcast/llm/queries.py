@@ -127,7 +127,7 @@ def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's main counts, whether it is too short or repetitive, and the rules' verdict."""
+    """Each document's main counts, whether it is too short or repetitive, and the verdict."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     base_rules = F.lit(["n_words", "repeat_word_share"])
     return apply_rules(read_table(spark, folder, "documents")).select(

@@ -1,4 +1,4 @@
-"""The results of the corpus queries that SQL can state, for DuckDB. The tests compare with these."""
+"""The results of the corpus queries that SQL can state, in DuckDB's dialect."""
 
 DEDUPLICATED_LINES = r"""
 WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),
@@ -11,7 +11,8 @@ keyed AS (
     FROM lines
 ),
 judged AS (
-    SELECT *, length(line_key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY line_key) AS dropped
+    SELECT *,
+           length(line_key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY line_key) AS dropped
     FROM keyed
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,

@@ -117,7 +117,8 @@ class _CapacitySearch:
         """Learn the groups at the centres and at evenly spaced positions around them."""
         each_side = max(1, (self._probes // len(centres) - 1) // 2)
         step = F.lit(-(-radius // each_side)).cast("bigint")
-        around = F.sequence(F.col("centre") - step * each_side, F.col("centre") + step * each_side, step)
+        centre, reach = F.col("centre"), step * each_side
+        around = F.sequence(centre - reach, centre + reach, step)
         probes = _literal_rows(self._groups.sparkSession, centre=centres).select(
             F.explode(around).alias("position")
         )
@@ -179,4 +180,5 @@ def _literal_rows(spark: SparkSession, **columns: Sequence[int]) -> DataFrame:
     """A few rows of integers, as one constant in the plan."""
     rows = json.dumps([dict(zip(columns, values)) for values in zip(*columns.values())])
     fields = ", ".join(f"`{name}`: bigint" for name in columns)
-    return spark.sql("SELECT 1").select(F.inline(F.from_json(F.lit(rows), f"array<struct<{fields}>>")))
+    constant = F.from_json(F.lit(rows), f"array<struct<{fields}>>")
+    return spark.sql("SELECT 1").select(F.inline(constant))

@@ -30,8 +30,8 @@ class DamagedArchive(ValueError):
 
 def encode_record(fields: Iterable[tuple[str, str]], block: bytes) -> bytes:
     """A record. Control characters in fields are percent-encoded, so none can end a line."""
-    lines = ["WARC/1.1", *(f"{name}: {value}".translate(_CONTROL_ESCAPES) for name, value in fields)]
-    header = "\r\n".join([*lines, f"Content-Length: {len(block)}", "", ""])
+    lines = (f"{name}: {value}".translate(_CONTROL_ESCAPES) for name, value in fields)
+    header = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""])
     return header.encode() + block + 2 * _LINE_END
 
 
@@ -88,7 +88,7 @@ class _GzipContent:
         return b""
 
     def skip(self, count: int) -> None:
-        """Jump to the next member if only blank lines would be left of this one, or else inflate."""
+        """Jump to the next member if only blank lines would be left of this one; else inflate."""
         if self._member_end and 0 <= self._member_left - count <= 2 * len(_LINE_END):
             self._file.seek(self._member_end - 1)
             self._inflater = self._member_end = None

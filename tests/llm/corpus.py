@@ -20,11 +20,11 @@ ODD_TEXTS = [
     "Two words",
     "  leading and  trailing   spaces  ",
     "tabs\tand\x0bvertical\x0cfeeds\r\nand returns\r",
-    "no-break space   next\u0085line  em 　wide \x1c separator x",
-    "ÄÖÜ İstanbul ǅ ΣΊΣΥΦΟΣ Straße KELVIN K",
-    "漢字とかな 😀👍🏽 é \U0010ffff",
+    "no-break\u00a0space \u00a0 next\u0085line \u2003em \u3000wide \x1c separator\u2028x",
+    "ÄÖÜ İstanbul ǅ ΣΊΣΥΦΟΣ Straße KELVIN \u212a",
+    "漢字とかな 😀👍🏽 e\u0301 \U0010ffff",
     "it's they've I'LL 's 'll 12345 3.14 a1b2",
-    "nul\x00byte and ﻿ mark ▁ marked▁▁ space �",
+    "nul\x00byte and \ufeff mark ▁ marked▁▁ space \ufffd",
     "special <|endoftext|> tokens<|endoftext|> <s> </s> <unk> <0x41>",
     " " * 70 + "x" + " " * 37,
     "x" * 5000,

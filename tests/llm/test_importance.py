@@ -20,7 +20,7 @@ def test_counts_are_those_of_all_unigrams_and_bigrams(spark):
     expected = Counter()
     for text in texts:
         tokens = TOKEN.findall(text or "")
-        marked = [token if token != before else "" for before, token in zip([None, *tokens], tokens)]
+        marked = ["" if token == last else token for last, token in zip([None, *tokens], tokens)]
         expected.update([*marked, *zip([None, *marked], marked)])
     counts = count_ngrams(documents(spark, texts), buckets=2**22)
     assert sorted(counts[counts > 0]) == sorted(expected.values())

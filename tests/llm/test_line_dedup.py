@@ -18,7 +18,8 @@ FOOTER = "All rights reserved"
 
 def test_the_query_equals_its_statement(spark, tmp_path, either_plan):
     many_lines = "\n".join(f"line number {n % 9000}" for n in range(20_000))
-    variants = ["ÄPFEL und Birnen", "äpfel und birnen", "\x0b Äpfel UND Birnen\r", "123456789", "ééééééééé"]
+    variants = ["ÄPFEL und Birnen", "äpfel und birnen", "\x0b Äpfel UND Birnen\r"]
+    variants += ["123456789", "ééééééééé"]
     texts = [*ODD_TEXTS * 2, *variants * 2, many_lines, many_lines[100_000:], *sample_texts()]
     texts += [f"page {n}\n{FOOTER}" for n in range(150)]
     folder = write_documents(tmp_path, texts)

@@ -16,13 +16,20 @@ from starcast.llm.byte_bpe import ByteBpe, byte_bpe
 from starcast.llm.chunks import ChunkCache
 from starcast.llm.packing import ID_TYPE, CapacityTree, Packer
 from starcast.llm.queries import packed_pieces
-from tests.llm.corpus import ODD_TEXTS, document_rows, documents, prose, sample_texts, write_documents
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    document_rows,
+    documents,
+    prose,
+    sample_texts,
+    write_documents,
+)
 
 TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
 DEFINITION = (TOKENIZERS / "byte_bpe_50k.json").read_bytes()
 LIBRARY = Tokenizer.from_buffer(DEFINITION)
 
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", " ", " ", "a", "The", "'s", "é", "7", "!", "漢"]
+FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "a", "The", "'s", "é", "7", "!", "漢"]
 
 
 def library_ids(text: str | None) -> list[int]:

@@ -17,7 +17,8 @@ def base_counts(text: str) -> tuple:
     lines = [line for line in text.split("\n") if WORD.search(line)]
     windows = [tuple(found[start : start + 8]) for start in range(len(found) - 7)]
     times = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if times[window] > 1 for step in range(8)}
+    starts = [start for start, window in enumerate(windows) if times[window] > 1]
+    repeated = {start + step for start in starts for step in range(8)}
     symbols = sum(map(text.count, "#*$%&|<>"))
     failed = len(found) < 20 or 100 * len(repeated) > 30 * len(found)
     duplicates = len(lines) - len(set(lines))

@@ -20,7 +20,7 @@ def smallest_capacity(sizes: list[int], shards: int) -> int:
     ends = np.array([0, *accumulate(sizes)])
     best = ends
     for _ in range(shards - 1):
-        best = np.array([np.maximum(best[: i + 1], end - ends[: i + 1]).min() for i, end in enumerate(ends)])
+        best = [np.maximum(best, end - ends)[: i + 1].min() for i, end in enumerate(ends)]
     return best[-1]
 
 

@@ -30,7 +30,8 @@ def runs(found: list[str], length: int) -> list[tuple]:
 def signatures(rule: PassageRule, texts: list[str]) -> dict[tuple, int]:
     """The min-hash of each text, passage and function, spelled out from the compact windows."""
     found = {}
-    for text, function, value, first, last in zip(*rule.compact_windows(hash_words(pa.array(texts)))):
+    windows = rule.compact_windows(hash_words(pa.array(texts)))
+    for text, function, value, first, last in zip(*windows):
         for start in range(first, last + 1):
             assert found.setdefault((text, start, function), value) is value
     return found

@@ -118,5 +118,6 @@ def test_pages_come_back_whole(spark, tmp_path):
     archive_pages(local_table(spark, [], schema), str(tmp_path))
     assert read_warc(spark, str(tmp_path)).collect() == []
     archive_pages(local_table(spark, rows, schema).withColumn("digest", F.lit(0)), str(tmp_path))
-    pages = read_pages(spark, str(tmp_path)).selectExpr("page_id", "url", "string(payload)", "refers_to")
+    columns = "page_id", "url", "string(payload)", "refers_to"
+    pages = read_pages(spark, str(tmp_path)).selectExpr(*columns)
     assert rows_of(pages) == [(*row, 1 if row[0] == 2 else None) for row in rows]
