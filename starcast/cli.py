@@ -197,7 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     boosting = argparse.ArgumentParser(add_help=False)
     for field in fields(BoostingSettings):
         flag = f"--{field.name.replace('_', '-')}"
-        boosting.add_argument(flag, type=field.type, help=f"{field.default} in the production model")
+        boosting.add_argument(flag, type=field.type, help=f"{field.default} in production")
 
     parser = argparse.ArgumentParser(prog="starcast", description="Predict business ratings.")
     commands = parser.add_subparsers(required=True, metavar="command")

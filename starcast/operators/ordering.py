@@ -42,7 +42,7 @@ def running_totals(
     carried = F.struct(*(F.sum(name).over(earlier).alias(name) for name in weights))
     continues = F.count("*").over(earlier) > 0
     offsets = totals.select(group, "_range", F.when(continues, carried).alias("_carried"))
-    # Only the first group of a range can continue from another, so this has a row per range at most.
+    # Only a range's first group can continue from another, so this has a row per range at most.
     offsets = F.broadcast(offsets.where(F.col("_carried").isNotNull()))
 
     in_range = Window.partitionBy("_range", group).orderBy(*order)

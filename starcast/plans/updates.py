@@ -97,7 +97,7 @@ def retrain_after_delivery(
     settings: BoostingSettings = QUICK_SETTINGS,
     save_to: str | None = None,
 ) -> DataFrame:
-    """The models before and after a whole delivery, of which the one that predicts better serves."""
+    """The models before and after a whole delivery, of which the better predictor serves."""
     dataset = Dataset(spark, folder)
     served = ServedModel(spark, save_to or scratch_folder(spark, "served"))
     delivery = archived_delivery(dataset)

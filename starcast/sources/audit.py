@@ -1,8 +1,8 @@
 """What a delivery holds against what the jobs expect of it, before anything is trained on it.
 
-An audit has a row for each file, with an empty `key_name`, and for each top-level key of the accepted
-lines of the expected JSON files. Its `status` is 'unread' if the features make no use of it, 'missing'
-if they would but it has no lines, and else 'read'. A missing file does not stop an audit.
+An audit has a row for each file, with an empty `key_name`, and for each top-level key in the
+accepted lines of the expected JSON files. Its `status` is 'unread' if the features make no use of
+it, 'missing' if they would but it has no lines, and else 'read'. A missing file stops no audit.
 """
 
 import logging

@@ -134,7 +134,8 @@ def test_held_out_stars_influence_no_fit(spark, dataset, holdout, tmp_path):
     for table in ("ratings_val", "ratings_test"):
         rows = pq.read_table(dataset.path_of(table)).to_pylist()
         write_tables(tmp_path, **{table: [row | {"stars": 1.0} for row in rows[::2]]})
-    changed, original = experiments.Holdout.of(Dataset(spark, str(tmp_path))), holdout.trial(FEW_TREES)
+    original = holdout.trial(FEW_TREES)
+    changed = experiments.Holdout.of(Dataset(spark, str(tmp_path)))
     assert_same_rows(changed.store.users.table.toArrow(), holdout.store.users.table.toArrow())
     model, val_rmse = changed.trial(FEW_TREES)
     assert model.rmse_on(holdout.val) == pytest.approx(original.val_rmse, abs=1e-9)
@@ -146,7 +147,8 @@ def test_contributions_add_up_to_the_models_value(dataset, workspace):
     store, model = workspace.load()
     contributions = pd.DataFrame(np.stack(rows.contributions), columns=model.feature_names)
     assert np.allclose(rows.base_value + contributions.sum(axis=1), rows.raw_prediction, 0, 1e-9)
-    assert rows.base_value.unique() == pytest.approx([dataset.history.toPandas().stars.mean()], abs=0.1)
+    [base_value] = rows.base_value.unique()
+    assert base_value == pytest.approx(dataset.history.toPandas().stars.mean(), abs=0.1)
     unused = [name for name, gain in model.split_gains().items() if gain == 0]
     assert not contributions[unused].any(axis=None)
 
@@ -177,11 +179,11 @@ def test_the_trial_of_leaving_out_changes_only_training_profiles(awkward):
         return run_sql(awkward.folder, alone).to_pandas()
 
     table = of_training(features_sql.TRAINING_FEATURES)
-    others = table[["user_id", "business_id"]].merge(of_training(users_sql.LEAVE_ONE_OUT_PROFILES), "left")
+    others = table[PAIR].merge(of_training(users_sql.LEAVE_ONE_OUT_PROFILES), "left")
     has_account = table.user_id.isin(awkward.users.toPandas().user_id)
     profile = others.profile_stars.where(has_account, table.profile_stars)
-    assert included.train_gap == pytest.approx((table.profile_stars - table.business_stars).abs().mean())
-    assert left_out.train_gap == pytest.approx((profile - table.business_stars).abs().mean())
+    for variant, stars in ((included, table.profile_stars), (left_out, profile)):
+        assert variant.train_gap == pytest.approx((stars - table.business_stars).abs().mean())
     assert left_out.val_gap == included.val_gap
     assert (included.val_change, left_out.val_change) == (0, left_out.val_rmse - included.val_rmse)
 
@@ -261,7 +263,7 @@ def test_recommendations_are_judged_by_what_users_liked(spark, large_sample, tmp
     folder = large_sample.folder
     report = models.evaluate_recommendations(spark, folder, FEW_TREES, str(tmp_path)).collect()
     means = large_sample.test.toPandas().groupby(PAIR).stars.mean()
-    likes = set(means.index[means >= 4]) - {tuple(row[:2]) for row in large_sample.history.collect()}
+    likes = set(means.index[means >= 4]) - set(rows_of(large_sample.history.select(*PAIR)))
     n_likes = Counter(user for user, _ in likes)
     local = run_sql(folder, collaborative_sql.LOCAL_CANDIDATES).to_pandas().query("place <= 30")
 
@@ -336,13 +338,14 @@ def test_elimination_drops_noise_and_stops_once_the_error_worsens(spark, dataset
 
 
 def test_selection_from_the_wide_set_names_every_candidate(spark, dataset, holdout, tmp_path):
-    rows = models.wide_feature_selection(spark, dataset.folder, SMALL_TREES, str(tmp_path)).toPandas()
+    selection = models.wide_feature_selection(spark, dataset.folder, SMALL_TREES, str(tmp_path))
+    rows = selection.toPandas()
     listed = run_sql(dataset.folder, businesses_sql.ATTRIBUTE_FEATURES)["feature"].unique()
     traits = [*(f"attr:{name}" for name in listed), *(f"svd:{number}" for number in range(1, 11))]
     means = [f"user:{name}" for name in traits]
     assert sorted(rows.feature) == sorted([*holdout.feature_names, "state_stars", *traits, *means])
     assert set(rows.last_step) == set(range(rows.last_step.max() + 1))
-    assert all(row.n_features == (rows.last_step >= row.last_step).sum() for row in rows.itertuples())
+    assert list(rows.n_features) == [(rows.last_step >= step).sum() for step in rows.last_step]
 
     chosen = rows[rows.chosen].sort_values("last_step")
     assert {"user_stars", "business_stars"} <= set(chosen.feature)

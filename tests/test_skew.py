@@ -63,7 +63,7 @@ def test_only_a_side_of_checked_size_is_broadcast(spark, skewed, table):
 
 
 def test_a_table_is_sized_by_its_rows_and_not_by_its_files(spark):
-    copies = materialize(spark.range(0, 50_000, 1, 1).selectExpr("repeat('x', 500) AS text"), "text")
+    copies = materialize(spark.range(0, 50_000, 1, 1).select(F.lit("x" * 500).alias("text")), "x")
     numbers = materialize(spark.range(0, 50_000, 1, 1), "numbers")
     assert input_bytes(copies) < 10_000
     assert not is_small(copies)

@@ -54,7 +54,7 @@ def test_a_nested_attribute_group_gives_features(spark, tmp_path):
 
 
 def test_unread_files_and_missing_keys_are_warned_of(spark, tmp_path, caplog):
-    user = {"user_id": "u", "average_stars": 3, "review_count": 1, "fans": None, "joined": "2010-1-1"}
+    user = {"user_id": "u", "average_stars": 3, "review_count": 1, "fans": None, "joined": "2010"}
     files = {name: [] for name in TABLE_OF_FILE if name != "val.csv"}
     files |= {"user.json": [json.dumps(user)] * 2, "held_out.csv": ["header", "u,b,4"], "_log": []}
     folder = write_files(tmp_path / "in", files)
@@ -72,7 +72,8 @@ def test_unread_files_and_missing_keys_are_warned_of(spark, tmp_path, caplog):
     caplog.clear()
     report = rows_of(audit_folder(Delivery(spark, folder)).where("status = 'unread'"))
     assert set(caplog.messages) == when_loading
-    assert [row[:4] for row in report] == [("csv", "held_out.csv", "", 2), ("key", "user.json", "joined", 2)]
+    unread = [("csv", "held_out.csv", "", 2), ("key", "user.json", "joined", 2)]
+    assert [row[:4] for row in report] == unread
 
     caplog.clear()
     audit_folder(Delivery(spark, folder, {"val.csv": f"{folder}/held_out.csv"}, "joined"))
