@@ -76,7 +76,8 @@ def _candidates(texts: DataFrame, rule: PassageRule, tables: WorkingTables) -> D
     """The spans of words, in a text itself and in its sources, that its verification needs."""
     windows = tables.write(_compact_windows(texts, rule), "windows")
     earliest = windows.groupBy("min_hash").agg(
-        F.min(F.struct(*TEXT_KEY, "first", "last")).alias("source"), F.max("doc_id").alias("last_id")
+        F.min(F.struct(*TEXT_KEY, "first", "last")).alias("source"),
+        F.max("doc_id").alias("last_id"),
     )
     shared = earliest.where(F.col("source.doc_id") < F.col("last_id"))
     sources = shared.select("min_hash", "source.*").toDF("min_hash", *_Match._fields[3:])
@@ -116,6 +117,9 @@ class _Match(NamedTuple):
             and other.source_first <= self.source_last + gap
         )
 
+    def continues(self, earlier: "_Match", gap: int) -> bool:
+        return self.first <= earlier.last + gap and self.meets(earlier, gap)
+
     def widened(self, others: list["_Match"]) -> "_Match":
         _, first, last, _, _, source_first, source_last = zip(self, *others)
         source = self.source_id, self.source_hash, min(source_first), max(source_last)
@@ -138,9 +142,8 @@ def _join_intervals(key: tuple, rows: list[tuple], rule: PassageRule) -> Iterato
         if len(agreeing) < rule.agreeing_hashes or match.source_id == key[0]:
             continue
         latest = latest_by_source.get(match.source_id)
-        previous = None if latest is None else candidates[latest]
-        if previous and match.first <= previous.last + rule.words and match.meets(previous, rule.words):
-            candidates[latest] = previous.widened(agreeing)
+        if latest is not None and match.continues(candidates[latest], gap=rule.words):
+            candidates[latest] = candidates[latest].widened(agreeing)
         else:
             latest_by_source[match.source_id] = len(candidates)
             candidates.append(match.widened(agreeing))
@@ -170,7 +173,8 @@ def _with_words(requests: DataFrame, texts: DataFrame, tables: WorkingTables) ->
     parts = requests.withColumn("block", F.explode(touched))
     wanted = parts.groupBy(*_HOLDER).agg(F.collect_set("block")).toDF(*TEXT_KEY, "blocks")
     schema = "holder_id bigint, holder_hash bigint, block bigint, words binary"
-    blocks = map_batches(texts.join(wanted, TEXT_KEY), read_blocks, schema).distinct()
+    holders = texts.join(wanted.hint("shuffle_hash"), TEXT_KEY)
+    blocks = map_batches(holders, read_blocks, schema).distinct()
 
     block_start = F.col("block") * _BLOCK_WORDS
     first_word = F.greatest("first_word", block_start)
@@ -193,7 +197,7 @@ class _Excerpt(NamedTuple):
 
 
 def _verify(key: tuple, rows: list[tuple], rule: PassageRule) -> Iterator[tuple]:
-    """One text's verified spans with their source, then its doubtful passages with a fingerprint."""
+    """One text's verified spans with their source, then its doubtful passages' fingerprints."""
     own: dict[int, _Excerpt] = {}
     sources: dict[int, _Excerpt] = {}
     for (candidate, is_source), parts in groupby(rows, lambda row: row[:2]):

@@ -34,8 +34,12 @@ def identified_texts(documents: DataFrame) -> DataFrame:
 
 
 def with_findings(documents: DataFrame, findings: DataFrame, name: str) -> DataFrame:
-    """Add the column `name` from a table with one row per `TEXT_KEY`; null where it has none."""
-    rows, found = documents.drop(name).alias("document"), findings.alias("finding")
+    """Add the column `name` from a table with one row per `TEXT_KEY`; null where it has none.
+
+    The findings are hashed, so the texts stream past them and are never sorted.
+    """
+    rows = documents.drop(name).alias("document")
+    found = findings.alias("finding").hint("shuffle_hash")
     same_id = F.col("document.doc_id") == F.col("finding.doc_id")
     same_text = F.xxhash64("document.text") == F.col("finding.text_hash")
     return rows.join(found, same_id & same_text, "left").select("document.*", f"finding.{name}")
