@@ -32,8 +32,25 @@ def test_the_command_line_predicts_and_scores_again(sample, tmp_path, capsys, ca
     rows = read_csv(tmp_path / "out")
     assert [row[0] for row in rows] == ["user_id", user, "nobody"]
 
-    cli.main(["score", str(tmp_path / "out.work"), test_file, str(tmp_path / "again")])
+    explain = ["--explain", str(tmp_path / "why")]
+    cli.main(["score", str(tmp_path / "out.work"), test_file, str(tmp_path / "again"), *explain])
     assert read_csv(tmp_path / "again") == rows
+    assert len(sample.spark.read.parquet(str(tmp_path / "why")).first().contributions) == 54
+
+
+def test_the_command_line_audits_retrains_and_scores_what_serves(bare, tmp_path, capsys):
+    folder, served = str(tmp_path / "in"), str(tmp_path / "served")
+    restore_delivery(bare, folder)
+    cli.main(["audit", folder])
+    assert "key\tuser.json\tmember_since\t0\tmissing" in capsys.readouterr().out
+
+    cli.main(["retrain", folder, bare.folder, served, "june", "--trees", "1"])
+    old, _ = capsys.readouterr().out.splitlines()
+    assert old.startswith("old") and old.endswith("rmse=None, serving=True)")
+    test_file = f"{write_files(tmp_path, {'pairs.csv': ['header', 'u,b']})}/pairs.csv"
+    cli.main(["score", served, test_file, str(tmp_path / "out")])
+    old_mean = bare.history.toPandas().stars.mean()
+    assert read_csv(tmp_path / "out")[1] == ["u", "b", str(old_mean)]
 
 
 def test_the_command_line_loads_tables_that_every_job_can_use(sample, tmp_path):

@@ -87,6 +87,13 @@ def test_a_tree_corrects_a_tenth_of_the_residual_at_rate_one_tenth(spark):
     assert values == pytest.approx([1.45, 1.55, 3.45, 3.55])
 
 
+def test_growing_stops_early_once_held_out_pairs_gain_nothing(spark):
+    noise = np.random.default_rng(0).random((400, 2)).tolist()
+    table = local_table(spark, [(y, [x]) for x, y in noise], "stars double, features array<double>")
+    settings = BoostingSettings(trees=30, max_depth=3, min_leaf_rows=1, stopping_share=0.3)
+    assert RatingModel.fit(table, "x", (), settings).trees.getNumTrees < 30
+
+
 def test_the_production_model_keeps_its_error_limits(large_sample):
     spark, folder = large_sample.spark, large_sample.folder
     fitted, scored = in_parallel(
