@@ -81,6 +81,15 @@ def test_exact_and_near_passages_go_and_the_rest_stays(spark):
             assert row.text == texts[n]
 
 
+def test_the_shortest_passages_just_at_the_threshold_are_nearly_all_found(spark):
+    originals = [words(50, n) for n in range(400)]
+    edited = [[*passage[:25], "changed", *passage[26:]] for passage in originals]
+    cleaned = remove_repeated_passages(documents(spark, map(" ".join, originals + edited)))
+    found = [row.doc_id for row in cleaned.where("n_removed_words = 50").collect()]
+    assert min(found) >= 400
+    assert len(found) >= 0.95 * 400
+
+
 def test_a_repeat_is_found_although_earlier_texts_hold_all_its_min_hashes(spark):
     passage = words(60, "hidden")
     decoys = [" ".join(passage[start : start + 5] * 12) for start in range(56)]
