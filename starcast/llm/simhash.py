@@ -3,6 +3,9 @@
 Equal fingerprints are reduced to one first. Each is then sent to the anchors of a covering code
 that lie near it, and compared there with the fingerprints that have that anchor as their home
 (Afrati et al., "Anchor-Points Algorithms for Hamming and Edit Distances Using MapReduce", 2014).
+
+Near copies of one text crowd into a few anchors. Those are split by the points half-way between
+close fingerprints, which gives the same classes with a fixed amount of work per fingerprint.
 """
 
 from collections.abc import Iterator
@@ -20,11 +23,15 @@ from starcast.llm.covering import anchors_within
 from starcast.llm.tables import working_tables
 from starcast.llm.tasks import batch_function, map_batches
 from starcast.operators.joins import lookup
+from starcast.storage.scratch import WorkingTables
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
 
+# An anchor is crowded if it is the home of more fingerprints than this.
+CROWD_SIZE = 256
+
 _FINGERPRINTS_AT_ONCE = 1024
 
 
@@ -60,15 +67,27 @@ def simhash_classes(
     stamped = documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     with working_tables(documents.sparkSession) as tables:
         stamped = tables.keep(tables.write(stamped, "fingerprints"))
-        distinct = stamped.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    classes = fingerprint_classes(stamped, max_distance)
+    component = F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
+    return lookup(stamped, classes, "fingerprint").select("doc_id", "fingerprint", component)
+
+
+def fingerprint_classes(
+    stamped: DataFrame, max_distance: int = MAX_DISTANCE, crowd_size: int = CROWD_SIZE
+) -> DataFrame:
+    """Each distinct `fingerprint` with `component_id`, the smallest `doc_id` that links reach.
+
+    Rows that lack either are ignored. `crowd_size` changes the cost and never the result.
+    """
+    present = stamped.select("doc_id", "fingerprint").dropna()
+    distinct = present.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    with working_tables(stamped.sparkSession) as tables:
         residents = tables.write(_at_anchors(distinct, 0), "residents")
-        components = connected_components(_links(residents, max_distance))
+        components = connected_components(_links(residents, max_distance, crowd_size, tables))
         classes = residents.join(components, "node", "left").select(
             "fingerprint", F.coalesce("component_id", "node").alias("component_id")
         )
-        classes = tables.keep(tables.write(classes, "classes"))
-    component = F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
-    return lookup(stamped, classes, "fingerprint").select("doc_id", "fingerprint", component)
+        return tables.keep(tables.write(classes, "classes"))
 
 
 def drop_near_duplicates(
@@ -80,12 +99,45 @@ def drop_near_duplicates(
     return documents.join(duplicates.hint("shuffle_hash"), "doc_id", "left_anti")
 
 
-def _links(residents: DataFrame, max_distance: int) -> DataFrame:
-    """The pairs of nodes with close fingerprints. A crowded anchor's visitors are salted."""
+def _links(
+    residents: DataFrame, max_distance: int, crowd_size: int, tables: WorkingTables
+) -> DataFrame:
+    """Enough pairs of nodes with close fingerprints to connect all that are close."""
+    sizes = residents.groupBy("anchor").count()
+    crowded = tables.write(sizes.where(F.col("count") > crowd_size).select("anchor"), "crowded")
     visitors = _at_anchors(residents, max_distance).toDF("anchor", "visitor", "visitor_node")
-    met = lookup(visitors, residents, "anchor", "inner", keys_from=residents)
+
+    few = lookup(residents, crowded, "anchor", "left_anti")
+    met = lookup(visitors, few, "anchor", "inner", keys_from=residents)
     distance = F.bit_count(F.col("visitor").bitwiseXOR(F.col("fingerprint")))
-    return met.where(distance.between(1, max_distance)).select("visitor_node", "node")
+    compared = met.where(distance.between(1, max_distance)).select("visitor_node", "node")
+
+    guests = lookup(visitors, crowded, "anchor", "left_semi", keys_from=residents)
+    hosts = lookup(residents, crowded, "anchor", "left_semi")
+    return compared.union(_met_half_way(guests.drop("anchor").distinct(), hosts, max_distance))
+
+
+def _met_half_way(visitors: DataFrame, residents: DataFrame, max_distance: int) -> DataFrame:
+    """Links through the points that lie within half the distance of both ends.
+
+    The residents around one point are all close to each other, so the smallest stands for them.
+    No point is hot: at the default distance, at most 65 distinct fingerprints lie around it.
+    """
+    near, far = max_distance // 2, max_distance - max_distance // 2
+    hosts = _points_within(residents, "fingerprint", near).groupBy("point")
+    smallest = hosts.agg(F.min("node").alias("node"))
+    met = _points_within(visitors, "visitor", far).join(smallest.hint("merge"), "point")
+    return met.where(F.col("visitor_node") != F.col("node")).select("visitor_node", "node")
+
+
+def _points_within(rows: DataFrame, column: str, distance: int) -> DataFrame:
+    """Each row with every `point` that differs from its `column` in at most `distance` bits."""
+    steps = F.expr("array_append(transform(sequence(0, 63), bit -> shiftleft(1L, bit)), 0L)")
+    points = rows.withColumnRenamed(column, "point")
+    for _ in range(distance):
+        stepped = points.withColumn("step", F.explode(steps))
+        points = stepped.withColumn("point", F.col("point").bitwiseXOR(F.col("step"))).drop("step")
+    return points
 
 
 def _at_anchors(fingerprints: DataFrame, distance: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starcast.llm.components import connected_components
 from starcast.llm.covering import anchors_within
 from starcast.llm.queries import simhash_duplicates
-from starcast.llm.simhash import drop_near_duplicates, simhash_classes
+from starcast.llm.simhash import drop_near_duplicates, fingerprint_classes, simhash_classes
 from starcast.session import local_table, session_settings
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -60,6 +60,22 @@ def test_classes_equal_those_of_all_pairs(spark, tmp_path, either_plan):
     assert rows_of(simhash_duplicates(spark, write_documents(tmp_path, texts))) == expected
 
 
+@pytest.mark.parametrize("distance", [1, 2, 3])
+def test_splitting_crowded_anchors_changes_no_class(spark, scale_out, distance):
+    rng = np.random.default_rng(distance)
+    values = np.repeat(rng.integers(-(2**63), 2**63, 4), 100)
+    for _ in range(distance + 2):
+        values ^= np.left_shift(rng.random(400) < 0.8, rng.choice(np.arange(0, 64, 3), 400))
+    crowds = np.unique(anchors_within(np.unique(values), 0)[1], return_counts=True)[1]
+    assert crowds.min() <= 3 < crowds.max()
+
+    unsigned = values.view(np.uint64)
+    classes = components_by_search(np.bitwise_count(unsigned[:, None] ^ unsigned) <= distance)
+    stamped = local_table(spark, enumerate(values.tolist()), "doc_id bigint, fingerprint bigint")
+    found = fingerprint_classes(stamped.coalesce(2), distance, crowd_size=3)
+    assert dict(found.collect()) == dict(zip(values.tolist(), classes))
+
+
 def test_components_follow_long_paths_across_tasks(spark):
     path = random.Random(4).sample(range(-50, 70), 120)
     star = [(9000, leaf) for leaf in range(1000, 1300)]
