@@ -4,14 +4,16 @@
 2. Each window is paired with the first window that has its min-hash. So a passage that a million
    documents share makes a million pairs and not their square.
 3. An interval join finds the passages on which enough hash functions name the same source.
-4. The words of both sides are fetched in blocks, and the passages are verified.
-5. The first window of a min-hash may belong to unrelated text and hide that later ones are alike.
-   Passages left in that doubt are therefore matched among themselves by exact fingerprints.
+4. A common phrase's first window lies in unrelated text. So where overlapping windows name
+   different sources, their min-hashes form a *band*, which is paired with its own first holder.
+5. The words of both sides are fetched in blocks, and the passages are verified.
+6. Even a band's first holder may be unrelated and hide that later ones are alike. Passages left in
+   that doubt are therefore matched among themselves by exact fingerprints.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import combinations, count, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -75,6 +77,18 @@ def _compact_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
 def _candidates(texts: DataFrame, rule: PassageRule, tables: WorkingTables) -> DataFrame:
     """The spans of words, in a text itself and in its sources, that its verification needs."""
     windows = tables.write(_compact_windows(texts, rule), "windows")
+    joined = _sweep_matches(windows, partial(_join_intervals, rule=rule), tables)
+    tables.release(windows)
+    is_band = F.col("band").isNotNull()
+    bands = joined.where(is_band).select(
+        *TEXT_KEY, F.lit(0), "band", "first_word", F.col("stop_word") - rule.words
+    )
+    by_band = _sweep_matches(bands.toDF(*windows.columns), partial(_join_bands, rule=rule), tables)
+    return joined.where(~is_band).union(by_band).drop("band")
+
+
+def _sweep_matches(windows: DataFrame, sweep: Callable, tables: WorkingTables) -> DataFrame:
+    """Pair the windows that documents share with their first holder, and `sweep` over each text."""
     earliest = windows.groupBy("min_hash").agg(
         F.min(F.struct(*TEXT_KEY, "first", "last")).alias("source"),
         F.max("doc_id").alias("last_id"),
@@ -82,18 +96,16 @@ def _candidates(texts: DataFrame, rule: PassageRule, tables: WorkingTables) -> D
     shared = earliest.where(F.col("source.doc_id") < F.col("last_id"))
     sources = shared.select("min_hash", "source.*").toDF("min_hash", *_Match._fields[3:])
     sources = tables.write(sources, "sources")
-    is_source = F.struct(*TEXT_KEY, "first") == F.struct("source_id", "source_hash", "source_first")
-    matches = lookup(windows, sources, "min_hash", "inner").where(~is_source)
     requests = map_groups(
-        matches.select(*TEXT_KEY, *_Match._fields),
+        lookup(windows, sources, "min_hash", "inner").select(*TEXT_KEY, *_Match._fields),
         TEXT_KEY,
         ["first", "function"],
-        partial(_join_intervals, rule=rule),
+        sweep,
         f"{_KEY_FIELDS}, candidate int, is_source boolean, holder_id bigint, holder_hash bigint, "
-        "first_word int, stop_word int",
+        "first_word int, stop_word int, band bigint",
     )
     requests = tables.write(requests, "requests")
-    tables.release(windows, sources)
+    tables.release(sources)
     return requests
 
 
@@ -108,6 +120,11 @@ class _Match(NamedTuple):
     source_first: int
     source_last: int
 
+    @property
+    def source(self) -> tuple[int, int, int]:
+        """The text and place at which the min-hash is first held."""
+        return self.source_id, self.source_hash, self.source_first
+
     def meets(self, other: "_Match", gap: int = 0) -> bool:
         """Whether both name the same text, at places no more than `gap` apart."""
         return (
@@ -120,7 +137,7 @@ class _Match(NamedTuple):
     def continues(self, earlier: "_Match", gap: int) -> bool:
         return self.first <= earlier.last + gap and self.meets(earlier, gap)
 
-    def widened(self, others: list["_Match"]) -> "_Match":
+    def widened(self, others: Iterable["_Match"]) -> "_Match":
         _, first, last, _, _, source_first, source_last = zip(self, *others)
         source = self.source_id, self.source_hash, min(source_first), max(source_last)
         return _Match(self.function, min(first), max(last), *source)
@@ -128,31 +145,57 @@ class _Match(NamedTuple):
 
 def _join_intervals(key: tuple, rows: list[tuple], rule: PassageRule) -> Iterator[tuple]:
     """Sweep over one text's matches, of which each hash function has at most one at any place."""
-    candidates: list[_Match] = []
-    latest_by_source: dict[int, int] = {}
-    doubtful, current = [], []
+    agreed, doubtful, current = [], [], []
     # A passage is safe from doubt only if it leads in enough min-hashes to be named as a source.
     harmless = rule.hashes - rule.agreeing_hashes
     for match in map(_Match._make, rows):
         current = [other for other in current if other.last >= match.first] + [match]
-        if len(current) > harmless:
-            ends = sorted([other.last for other in current], reverse=True)
-            doubtful.append((match.first, ends[harmless] + 1))
+        ends = sorted([other.last for other in current if other.source != (*key, other.first)])
+        if len(ends) > harmless:
+            doubtful.append((match.first, ends[-harmless - 1] + 1))
         agreeing = [other for other in current if match.meets(other)]
-        if len(agreeing) < rule.agreeing_hashes or match.source_id == key[0]:
-            continue
+        if len(agreeing) >= rule.agreeing_hashes:
+            agreed.append(match.widened(agreeing))
+        if len(agreeing) < len(current):
+            yield from _bands(key, match, current[:-1], rule)
+
+    numbers = count()
+    yield from _requests(key, agreed, numbers, rule)
+    for (first, stop), number in zip(merge_spans(doubtful), numbers):
+        yield *key, number, False, *key, first, stop - 1 + rule.words, None
+
+
+def _bands(key: tuple, match: _Match, earlier: list[_Match], rule: PassageRule) -> Iterator[tuple]:
+    """The bands that a match completes, but for those whose common source is their first holder."""
+    for others in combinations(earlier, rule.agreeing_hashes - 1):
+        if not all(map(match.meets, others)):
+            # A source stands for its min-hash. Tuples of integers hash alike in every process.
+            band = hash(tuple(sorted((part.function, *part.source) for part in (match, *others))))
+            span = match.widened(others)
+            yield *key, None, None, None, None, span.first, span.last + rule.words, band
+
+
+def _join_bands(key: tuple, rows: list[tuple], rule: PassageRule) -> Iterator[tuple]:
+    """One shared band makes a candidate. These count down, so that no number is taken twice."""
+    return _requests(key, sorted(map(_Match._make, rows)), count(-1, -1), rule)
+
+
+def _requests(
+    key: tuple, matches: list[_Match], numbers: Iterator[int], rule: PassageRule
+) -> Iterator[tuple]:
+    """Join matches that continue each other into candidates, and ask for both sides of each."""
+    candidates: list[_Match] = []
+    latest_by_source: dict[int, int] = {}
+    for match in matches:
         latest = latest_by_source.get(match.source_id)
         if latest is not None and match.continues(candidates[latest], gap=rule.words):
-            candidates[latest] = candidates[latest].widened(agreeing)
-        else:
+            candidates[latest] = candidates[latest].widened([match])
+        elif match.source_id != key[0]:
             latest_by_source[match.source_id] = len(candidates)
-            candidates.append(match.widened(agreeing))
-
-    for number, (_, first, last, *source, source_first, source_last) in enumerate(candidates):
-        yield *key, number, False, *key, first, last + rule.words
-        yield *key, number, True, *source, source_first, source_last + rule.words
-    for number, (first, stop) in enumerate(merge_spans(doubtful), len(candidates)):
-        yield *key, number, False, *key, first, stop - 1 + rule.words
+            candidates.append(match)
+    for (_, first, last, *source, source_first, source_last), number in zip(candidates, numbers):
+        yield *key, number, False, *key, first, last + rule.words, None
+        yield *key, number, True, *source, source_first, source_last + rule.words, None
 
 
 def _with_words(requests: DataFrame, texts: DataFrame, tables: WorkingTables) -> DataFrame:

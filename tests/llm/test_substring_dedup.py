@@ -100,6 +100,18 @@ def test_a_repeat_is_found_although_earlier_texts_hold_all_its_min_hashes(spark)
     assert [tuple(span) for span in later.removed] == [(31, 60, earlier.doc_id)]
 
 
+@pytest.mark.parametrize("step", [1, 2], ids=["every phrase", "every other phrase"])
+def test_near_repeats_are_found_although_earlier_texts_hold_their_phrases(spark, step):
+    originals = [words(50, n) for n in range(400)]
+    phrases = [phrase for passage in originals for phrase in runs(passage, 5)[::step]]
+    decoys = [[*phrase, f"filler{n}"] * 9 for n, phrase in enumerate(phrases)]
+    edited = [[*passage[:25], "changed", *passage[26:]] for passage in originals]
+    corpus = documents(spark, map(" ".join, decoys + originals + edited))
+    cut = remove_repeated_passages(corpus).where("n_removed_words > 0").collect()
+    assert len(cut) >= 0.95 * 400
+    assert all([tuple(span) for span in row.removed] == [(0, 50, row.doc_id - 400)] for row in cut)
+
+
 def test_against_all_runs_of_words(spark, tmp_path, either_plan):
     common = [f"{prose(20, n)} {prose(70, 'common')} {prose(20, -n)}" for n in range(1, 300)]
     texts = [*ODD_TEXTS * 2, *sample_texts("sf0.01"), *common, "la " * 400, "la " * 90]
