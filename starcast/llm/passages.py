@@ -3,7 +3,6 @@
 A *passage* here is a run of a fixed number of words, known by its first word.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,17 +28,6 @@ def hash_words(texts: pa.Array) -> Tokens:
     return Tokens(tokens.hashes.astype(WORD_TYPE), tokens.offsets)
 
 
-def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Join half-open spans, given in the order of their starts, that overlap or touch."""
-    merged = []
-    for start, stop in spans:
-        if merged and start <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(merged[-1][1], stop)
-        else:
-            merged.append((start, stop))
-    return merged
-
-
 @dataclass(frozen=True)
 class PassageRule:
     """Passages of `words` words are alike if their sets of shingles have this Jaccard `similarity`.

@@ -11,9 +11,9 @@
    that doubt are therefore matched among themselves by exact fingerprints.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import combinations, count, groupby
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from starcast.llm.arrays import binary_array, enumerate_runs, offsets_of
 from starcast.llm.columns import let, utf8
-from starcast.llm.passages import WORD_TYPE, PassageRule, hash_words, merge_spans
+from starcast.llm.intervals import REQUEST_FIELDS, Matches, join_bands, join_windows, whole_texts
+from starcast.llm.passages import WORD_TYPE, PassageRule, hash_words
 from starcast.llm.tables import TEXT_KEY, identified_texts, with_findings, working_tables
 from starcast.llm.tasks import map_batches, map_groups, sliced_by_text
 from starcast.operators.joins import lookup
@@ -77,127 +78,38 @@ def _compact_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
 def _candidates(texts: DataFrame, rule: PassageRule, tables: WorkingTables) -> DataFrame:
     """The spans of words, in a text itself and in its sources, that its verification needs."""
     windows = tables.write(_compact_windows(texts, rule), "windows")
-    joined = _sweep_matches(windows, partial(_join_intervals, rule=rule), tables)
+    joined = _sweep_matches(windows, partial(join_windows, rule=rule), tables)
     tables.release(windows)
     is_band = F.col("band").isNotNull()
     bands = joined.where(is_band).select(
         *TEXT_KEY, F.lit(0), "band", "first_word", F.col("stop_word") - rule.words
     )
-    by_band = _sweep_matches(bands.toDF(*windows.columns), partial(_join_bands, rule=rule), tables)
+    by_band = _sweep_matches(bands.toDF(*windows.columns), partial(join_bands, rule=rule), tables)
     return joined.where(~is_band).union(by_band).drop("band")
 
 
 def _sweep_matches(windows: DataFrame, sweep: Callable, tables: WorkingTables) -> DataFrame:
     """Pair the windows that documents share with their first holder, and `sweep` over each text."""
+
+    def sweep_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for matches in whole_texts(batches):
+            yield from sweep(matches)
+
     earliest = windows.groupBy("min_hash").agg(
         F.min(F.struct(*TEXT_KEY, "first", "last")).alias("source"),
         F.max("doc_id").alias("last_id"),
     )
     shared = earliest.where(F.col("source.doc_id") < F.col("last_id"))
-    sources = shared.select("min_hash", "source.*").toDF("min_hash", *_Match._fields[3:])
+    source = ["source_id", "source_hash", "source_first", "source_last"]
+    sources = shared.select("min_hash", "source.*").toDF("min_hash", *source)
     sources = tables.write(sources, "sources")
-    requests = map_groups(
-        lookup(windows, sources, "min_hash", "inner").select(*TEXT_KEY, *_Match._fields),
-        TEXT_KEY,
-        ["first", "function"],
-        sweep,
-        f"{_KEY_FIELDS}, candidate int, is_source boolean, holder_id bigint, holder_hash bigint, "
-        "first_word int, stop_word int, band bigint",
-    )
-    requests = tables.write(requests, "requests")
+    paired = lookup(windows, sources, "min_hash", "inner").select(*Matches._fields)
+    by_text = paired.repartition(*TEXT_KEY).sortWithinPartitions(*Matches._fields)
+    requests = tables.write(map_batches(by_text, sweep_texts, REQUEST_FIELDS), "requests")
     tables.release(sources)
     return requests
 
 
-class _Match(NamedTuple):
-    """Passages that start from `first` to `last` share a min-hash with these of a source."""
-
-    function: int
-    first: int
-    last: int
-    source_id: int
-    source_hash: int
-    source_first: int
-    source_last: int
-
-    @property
-    def source(self) -> tuple[int, int, int]:
-        """The text and place at which the min-hash is first held."""
-        return self.source_id, self.source_hash, self.source_first
-
-    def meets(self, other: "_Match", gap: int = 0) -> bool:
-        """Whether both name the same text, at places no more than `gap` apart."""
-        return (
-            self.source_id == other.source_id
-            and self.source_hash == other.source_hash
-            and self.source_first <= other.source_last + gap
-            and other.source_first <= self.source_last + gap
-        )
-
-    def continues(self, earlier: "_Match", gap: int) -> bool:
-        return self.first <= earlier.last + gap and self.meets(earlier, gap)
-
-    def widened(self, others: Iterable["_Match"]) -> "_Match":
-        _, first, last, _, _, source_first, source_last = zip(self, *others)
-        source = self.source_id, self.source_hash, min(source_first), max(source_last)
-        return _Match(self.function, min(first), max(last), *source)
-
-
-def _join_intervals(key: tuple, rows: list[tuple], rule: PassageRule) -> Iterator[tuple]:
-    """Sweep over one text's matches, of which each hash function has at most one at any place."""
-    agreed, doubtful, current = [], [], []
-    # A passage is safe from doubt only if it leads in enough min-hashes to be named as a source.
-    harmless = rule.hashes - rule.agreeing_hashes
-    for match in map(_Match._make, rows):
-        current = [other for other in current if other.last >= match.first] + [match]
-        ends = sorted([other.last for other in current if other.source != (*key, other.first)])
-        if len(ends) > harmless:
-            doubtful.append((match.first, ends[-harmless - 1] + 1))
-        agreeing = [other for other in current if match.meets(other)]
-        if len(agreeing) >= rule.agreeing_hashes:
-            agreed.append(match.widened(agreeing))
-        if len(agreeing) < len(current):
-            yield from _bands(key, match, current[:-1], rule)
-
-    numbers = count()
-    yield from _requests(key, agreed, numbers, rule)
-    for (first, stop), number in zip(merge_spans(doubtful), numbers):
-        yield *key, number, False, *key, first, stop - 1 + rule.words, None
-
-
-def _bands(key: tuple, match: _Match, earlier: list[_Match], rule: PassageRule) -> Iterator[tuple]:
-    """The bands that a match completes, but for those whose common source is their first holder."""
-    for others in combinations(earlier, rule.agreeing_hashes - 1):
-        if not all(map(match.meets, others)):
-            # A source stands for its min-hash. Tuples of integers hash alike in every process.
-            band = hash(tuple(sorted((part.function, *part.source) for part in (match, *others))))
-            span = match.widened(others)
-            yield *key, None, None, None, None, span.first, span.last + rule.words, band
-
-
-def _join_bands(key: tuple, rows: list[tuple], rule: PassageRule) -> Iterator[tuple]:
-    """One shared band makes a candidate. These count down, so that no number is taken twice."""
-    return _requests(key, sorted(map(_Match._make, rows)), count(-1, -1), rule)
-
-
-def _requests(
-    key: tuple, matches: list[_Match], numbers: Iterator[int], rule: PassageRule
-) -> Iterator[tuple]:
-    """Join matches that continue each other into candidates, and ask for both sides of each."""
-    candidates: list[_Match] = []
-    latest_by_source: dict[int, int] = {}
-    for match in matches:
-        latest = latest_by_source.get(match.source_id)
-        if latest is not None and match.continues(candidates[latest], gap=rule.words):
-            candidates[latest] = candidates[latest].widened([match])
-        elif match.source_id != key[0]:
-            latest_by_source[match.source_id] = len(candidates)
-            candidates.append(match)
-    for (_, first, last, *source, source_first, source_last), number in zip(candidates, numbers):
-        yield *key, number, False, *key, first, last + rule.words, None
-        yield *key, number, True, *source, source_first, source_last + rule.words, None
-
-
 def _with_words(requests: DataFrame, texts: DataFrame, tables: WorkingTables) -> DataFrame:
     """The requested spans in parts of at most a block, each with its hashed `words`."""
 
@@ -249,8 +161,11 @@ def _verify(key: tuple, rows: list[tuple], rule: PassageRule) -> Iterator[tuple]
         (sources if is_source else own)[candidate] = _Excerpt(holders[0], first_words[0], words)
 
     stays = np.ones(max(part.first_word + len(part.words) for part in own.values()), bool)
-    for candidate, source in sources.items():
-        _, offset, words = own.pop(candidate)
+    # Longest first, since what one candidate cuts the others need not verify again.
+    for candidate in sorted(sources, key=lambda number: -len(own[number].words)):
+        source, (_, offset, words) = sources[candidate], own.pop(candidate)
+        if not stays[offset : offset + len(words)].any():
+            continue
         for start, stop in rule.copied_spans(words, source.words):
             stays[offset + start : offset + stop] = False
             yield *key, offset + start, offset + stop, source.holder_id, None

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.llm.intervals import Matches, whole_texts
 from starcast.llm.passages import PassageRule, hash_words
 from starcast.llm.queries import deduplicated_passages
 from starcast.llm.substring_dedup import remove_repeated_passages
@@ -62,6 +63,13 @@ def test_windows_are_few(text):
     assert len(windows) < 4 * 2.2 * 20_000 / 47
 
 
+def test_no_text_is_divided_between_batches():
+    ids = [1, 1, 2, 2, 2, 2, 2, 2, 2, 3, 4]
+    table = pa.table(dict.fromkeys(Matches._fields, ids))
+    parts = [matches.doc_id.tolist() for matches in whole_texts(table.to_batches(3))]
+    assert [part for part in parts if part] == [[1, 1], [*[2] * 7, 3], [4]]
+
+
 def test_exact_and_near_passages_go_and_the_rest_stays(spark):
     passage = words(130, "shared")
     edited = [*passage[:30], "changed", *passage[31:90], "inserted", *passage[90:]]
