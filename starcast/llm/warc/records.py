@@ -51,24 +51,24 @@ def split_http(block: bytes) -> tuple[str, bytes]:
 
 
 class _PlainContent:
-    def __init__(self, file: BinaryIO):
+    def __init__(self, file: BinaryIO, stop: int):
         self._file = file
-        self._size = file.seek(0, io.SEEK_END)
-        file.seek(0)
+        self._stop = stop
 
     def read(self, most: int) -> bytes:
-        return self._file.read(most)
+        return self._file.read(min(most, self._stop - self._file.tell()))
 
     def skip(self, count: int) -> None:
-        if self._file.seek(count, io.SEEK_CUR) > self._size:
+        if self._file.seek(count, io.SEEK_CUR) > self._stop:
             raise DamagedArchive("the file ends within a record")
 
 
 class _GzipContent:
     """The content of any number of gzip members, inflated no further than it is read."""
 
-    def __init__(self, file: BinaryIO):
+    def __init__(self, file: BinaryIO, stop: int):
         self._file = file
+        self._stop = stop
         self._inflater = None
         self._member_end: int | None = None
         self._member_left = 0
@@ -99,26 +99,31 @@ class _GzipContent:
             raise DamagedArchive("the file ends within a record")
 
     def _open_member(self) -> bool:
+        if (start := self._file.tell()) >= self._stop:
+            return False
         header = self._file.read(_MEMBER_HEADER_BYTES)
-        start = self._file.seek(-len(header), io.SEEK_CUR)
+        self._file.seek(-len(header), io.SEEK_CUR)
         has_extra = len(header) == _MEMBER_HEADER_BYTES and header[3] & 4
         if has_extra and header.startswith(_SKIP_FIELD, len(_MEMBER_START)):
             size, self._member_left = _TWO_SIZES.unpack(header[-_TWO_SIZES.size :])
             self._member_end = start + size
-        self._inflater = zlib.decompressobj(zlib.MAX_WBITS + 16) if header else None
-        return bool(header)
+        self._inflater = zlib.decompressobj(zlib.MAX_WBITS + 16)
+        return True
 
 
 class RecordReader:
     """Iterates over the headers of a file's records, as fields under their lower-case names.
 
-    Call `block` to get the current record's content; otherwise it is passed over.
+    Call `block` to get the current record's content; otherwise it is passed over. To read a part
+    of the file, give the offsets at which one record `start`s and a later one `stop`s.
     """
 
-    def __init__(self, file: BinaryIO):
+    def __init__(self, file: BinaryIO, start: int = 0, stop: int | None = None):
+        stop = file.seek(0, io.SEEK_END) if stop is None else stop
+        file.seek(start)
         is_gzip = file.read(2) == _MEMBER_START[:2]
-        file.seek(0)
-        self._content = _GzipContent(file) if is_gzip else _PlainContent(file)
+        file.seek(start)
+        self._content = _GzipContent(file, stop) if is_gzip else _PlainContent(file, stop)
         self._ahead = b""
         self._unread = 0
 

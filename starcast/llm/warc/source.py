@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starcast.llm.tasks import ship_library
-from starcast.llm.warc import records
+from starcast.llm.warc import records, sections
 from starcast.storage.files import Location
 
 # The header fields that have a column of their own.
@@ -75,8 +75,9 @@ def read_warc(
     Only `where` is pushed down, and no filter that is applied to the result. Spark 4.1 remembers
     the filters last pushed into a loaded source, and would apply them to every other use of it.
 
-    Options are `partition_bytes`, up to which small files share a task, and `skip_damaged`, to
-    read a damaged file as far as it is sound instead of failing.
+    Options are `partition_bytes`, which is about how much a task reads, and `skip_damaged`, to
+    read each section of a damaged file as far as it is sound instead of failing. Only the files of
+    `write_warc` have an index by which several tasks can share them.
     """
     _register(spark)
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
@@ -125,8 +126,8 @@ class WarcDataSource(api.DataSource):
 
 
 @dataclass
-class _Files(api.InputPartition):
-    paths: list[str]
+class _Task(api.InputPartition):
+    parts: list[sections.Section]
 
 
 class WarcReader(api.DataSourceReader):
@@ -142,27 +143,19 @@ class WarcReader(api.DataSourceReader):
         self._filters = [condition for condition in filters if _is_on_header(condition)]
         return [condition for condition in filters if not _is_on_header(condition)]
 
-    def partitions(self) -> list[_Files]:
-        """Whole files, since a record's start cannot be told safely from the middle of one."""
+    def partitions(self) -> list[_Task]:
         system, root = _file_system(self._uri)
         files = [system.get_file_info(root)]
         if not files[0].is_file:
             listed = system.get_file_info(fs.FileSelector(root, recursive=True))
             files = [f for f in listed if f.is_file and _ARCHIVE_NAME.fullmatch(f.base_name)]
         limit = min(self._partition_bytes, sum(file.size for file in files) // self._cores)
-        partitions, size = [_Files([])], 0
-        for file in sorted(files, key=lambda file: (-file.size, file.path)):
-            if size and size + file.size > limit:
-                partitions.append(_Files([]))
-                size = 0
-            partitions[-1].paths.append(file.path)
-            size += file.size
-        return partitions
-
-    def read(self, partition: _Files) -> Iterator[pa.RecordBatch]:
+        return [_Task(parts) for parts in sections.plan_sections(files, limit)]
+
+    def read(self, partition: _Task) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for path in partition.paths:
-            for row in self._rows_of(path):
+        for section in partition.parts:
+            for row in self._rows_of(section):
                 rows.append(row)
                 if (size := size + _RECORD_BYTES + len(row.get("payload", b""))) >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, self._schema)
@@ -170,11 +163,14 @@ class WarcReader(api.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self._schema)
 
-    def _rows_of(self, path: str) -> Iterator[dict]:
+    def _rows_of(self, section: sections.Section) -> Iterator[dict]:
         system, _ = _file_system(self._uri)
+        path, start, stop, _ = section.at_records(system)
+        if start == stop:
+            return
         with io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES) as file:
             try:
-                yield from self._wanted_rows(records.RecordReader(file))
+                yield from self._wanted_rows(records.RecordReader(file, start, stop))
             except (records.DamagedArchive, zlib.error) as error:
                 if not self._skip_damaged:
                     raise records.DamagedArchive(f"{path}: {error}") from error
@@ -235,9 +231,13 @@ class WarcWriter(api.DataSourceArrowWriter):
         while record := next(encoded, None):
             names.append(f"part-{uuid.uuid4().hex}.warc{'.gz' if self._level else ''}")
             with system.open_output_stream(f"{folder}/_{names[-1]}", None, _BUFFER_BYTES) as file:
-                size = file.write(record)
+                starts, size = [0], file.write(record)
                 while size < self._file_bytes and (record := next(encoded, None)):
+                    if size - starts[-1] >= sections.INDEX_STEP:
+                        starts.append(size)
                     size += file.write(record)
+            if len(starts) > 1:
+                sections.write_index(system, f"{folder}/{names[-1]}", [*starts, size])
         return _Written(names)
 
     def _encode(self, row: dict) -> bytes:
@@ -262,7 +262,9 @@ class WarcWriter(api.DataSourceArrowWriter):
     def abort(self, messages: list[_Written | None]) -> None:
         system, folder = _file_system(self._uri)
         for name in _names_in(messages):
-            system.delete_file(f"{folder}/_{name}")
+            for path in (f"{folder}/_{name}", sections.index_path(f"{folder}/{name}")):
+                if system.get_file_info(path).is_file:
+                    system.delete_file(path)
 
 
 def _names_in(messages: list[_Written | None]) -> list[str]:

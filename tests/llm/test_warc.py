@@ -77,6 +77,48 @@ def test_only_committed_files_are_planned_and_small_ones_share_a_task(tmp_path):
         list(WarcReader(schema, options).read(reader.partitions()[-1]))
 
 
+def nested_archives() -> list[bytes]:
+    """Payloads that look like records themselves; one is longer than a task's share."""
+    rng = random.Random(1)
+    sizes = [40_000] * 60 + [5 << 19] + [40_000] * 60
+    return [rng.randbytes(size) + b"\r\n\r\n" + RECORDS[1] for size in sizes]
+
+
+def payloads_by_task(path) -> list[list[bytes]]:
+    options = {"path": str(path), "partition_bytes": str(1 << 20)}
+    reader = WarcReader(StructType().add("payload", "binary"), options)
+    return [
+        [payload for batch in reader.read(task) for payload in batch["payload"].to_pylist()]
+        for task in reader.partitions()
+    ]
+
+
+@pytest.mark.parametrize("level", ["0", "1"])
+def test_tasks_share_a_large_file_and_read_each_record_once(tmp_path, level):
+    payloads, writer = nested_archives(), WarcWriter({"path": str(tmp_path), "level": level})
+    writer.commit([writer.write(iter([pa.record_batch({"payload": payloads})]))])
+    (archive,) = tmp_path.glob("part-*")
+    for path in (tmp_path, archive):
+        tasks = payloads_by_task(path)
+        assert sum(tasks, []) == payloads
+        assert max(map(len, tasks)) <= 27
+
+    without_index = tmp_path / f"copy-{archive.name}"
+    without_index.write_bytes(archive.read_bytes())
+    assert sum(payloads_by_task(without_index), []) == payloads
+
+    # The index no longer fits a file that has grown.
+    archive.write_bytes(archive.read_bytes() * 2)
+    assert sum(payloads_by_task(archive), []) == payloads * 2
+
+
+def test_an_aborted_write_leaves_nothing(tmp_path):
+    writer = WarcWriter({"path": str(tmp_path), "level": "0"})
+    batches = (pa.record_batch({"payload": payloads}) for payloads in (nested_archives(), [b"x"]))
+    writer.abort([None, *(writer.write(iter([batch])) for batch in batches)])
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_header_filters_are_pushed_down_and_keep_their_meaning(spark, tmp_path):
     rows = [
         (kind, uri, bytes(size))
