@@ -1,7 +1,8 @@
 """Near-duplicate embeddings: candidates by lattice hashing, links by exact cosine.
 
 Equal vectors are reduced to one first. Within a cell, cosines come from one matrix product, and
-only a count and a representative per vector leave the task, never the pairs.
+only a count and a representative per vector leave the task, never the pairs. The hash tables are
+worked through one after another, so more of them cost more time but no more disk.
 
 A crowded cell usually holds near copies of one vector. All that lie within half the threshold's
 angle of a leader must link with each other, so such a *clique* is counted without comparing its
@@ -9,8 +10,8 @@ members. The rest of the cell is cut into blocks whose combinations go to differ
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -66,11 +67,22 @@ def embedding_classes(
         largest_scope = points.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
         lattice = LatticeHash.plan(min_cosine, recall, largest_scope, block_size // 2, seed)
         hashed = tables.write(_with_cells(points, lattice), "cells")
-        found = tables.write(_links(hashed, min_cosine, block_size, tables), "links")
+        tables.release(points)
+
+        leaders = tables.write(_leaders(hashed, block_size), "leaders")
+        near_leaders = partial(_near_leaders, leaders=leaders, min_cosine=min_cosine)
+        followers = _table_by_table(hashed, lattice, near_leaders, tables)
+        marked = tables.write(_with_cliques(hashed, followers), "cliques")
+        tables.release(hashed)
+
+        blocks = tables.write(_blocks(marked, leaders, block_size), "blocks")
+        compare = partial(_compared_links, blocks=blocks, min_cosine=min_cosine)
+        compared = _table_by_table(marked, lattice, compare, tables)
+        found = compared.union(tables.write(_counted_links(marked, tables), "counted"))
 
         links = found.groupBy("node", "point").agg(F.sum("n_links").alias("n_links"))
         components = connected_components(found.select("node", "reached"))
-        linked = points.join(links, ["node", "point"], "left").join(components, "node", "left")
+        linked = marked.join(links, ["node", "point"], "left").join(components, "node", "left")
         classes = linked.select(
             *_POINT,
             F.lit(True).alias("comparable"),
@@ -102,7 +114,7 @@ def _unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 
 def _with_cells(points: DataFrame, lattice: LatticeHash) -> DataFrame:
-    carried = points.select("node", "point", "copies", "embedding")
+    carried = points.select("node", *_POINT, "copies", "embedding")
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
@@ -119,49 +131,73 @@ def _with_cells(points: DataFrame, lattice: LatticeHash) -> DataFrame:
     return map_batches(scoped, locate, f"{fields}, cells array<bigint>")
 
 
-def _links(
-    hashed: DataFrame, min_cosine: float, block_size: int, tables: WorkingTables
+def _table_by_table(
+    hashed: DataFrame,
+    lattice: LatticeHash,
+    step: Callable[[DataFrame], DataFrame],
+    tables: WorkingTables,
 ) -> DataFrame:
-    """Rows that each give a vector `n_links` further links and a node that it has `reached`."""
-    members = _by_cell(hashed)
-    cells = members.groupBy("cell").agg(F.count("*").alias("size"), F.min("point").alias("point"))
-    leaders = cells.where(F.col("size") > block_size).join(hashed, "point")
-    leaders = leaders.selectExpr("cell", "point AS clique", "embedding AS centre")
-    leaders = tables.write(leaders, "leaders")
-    cliques = _cliques(lookup(members, leaders, "cell", "inner"), min_cosine)
-    cliques = tables.write(cliques, "cliques")
-
-    marked = hashed.join(cliques.drop("copies"), ["node", "point"], "left")
-    marked = _by_cell(marked.withColumn("clique", F.coalesce("clique", "point")))
-    crowds = lookup(marked, leaders.select("cell"), "cell", "left_semi", keys_from=members)
-    blocks = tables.write(_blocks(crowds, block_size), "blocks")
-    compared = map_groups(
-        _in_tiles(lookup(marked, blocks, "cell", keys_from=members)),
-        ["cell", "low_block", "high_block"],
-        ["node"],
-        partial(_compare_tile, min_cosine=min_cosine),
-        "point bigint, node bigint, n_links bigint, reached bigint",
-    )
-    totals = cliques.groupBy("clique").agg(F.sum("copies"), F.min("node"))
-    counted = lookup(cliques, totals.toDF("clique", "total", "reached"), "clique")
-    return compared.union(counted.selectExpr("point", "node", "total - copies", "reached"))
+    """Apply `step` to the members of each hash table's cells in turn, and unite what it gives."""
+    results = []
+    for table in range(lattice.tables):
+        cells = F.slice("cells", table * lattice.probes + 1, lattice.probes)
+        results.append(tables.write(step(_by_cell(hashed, cells)), f"hash-table-{table}"))
+    return reduce(DataFrame.union, results)
+
 
+def _by_cell(hashed: DataFrame, cells: Column | str = "cells") -> DataFrame:
+    return hashed.withColumn("cell", F.explode(cells))
 
-def _by_cell(hashed: DataFrame) -> DataFrame:
-    return hashed.withColumn("cell", F.explode("cells"))
+
+def _leaders(hashed: DataFrame, block_size: int) -> DataFrame:
+    """Per crowded cell, one of its vectors as the `centre` of a `clique`."""
+    members = _by_cell(hashed).groupBy("cell")
+    cells = members.agg(F.count("*").alias("size"), F.min("point").alias("point"))
+    leaders = cells.where(F.col("size") > block_size).join(hashed, "point")
+    return leaders.selectExpr("cell", "point AS clique", "embedding AS centre")
 
 
-def _cliques(in_crowds: DataFrame, min_cosine: float) -> DataFrame:
-    """Each vector's first leader within half the angle, so that near copies choose the same."""
+def _near_leaders(members: DataFrame, leaders: DataFrame, min_cosine: float) -> DataFrame:
+    """The members that lie within half the angle of their cell's leader, with its `clique`."""
     own, centre = (F.col(name).cast("array<double>") for name in ("embedding", "centre"))
     lengths = F.sqrt(dot_product(own, own)) * F.sqrt(dot_product(centre, centre))
     cosine = F.nanvl(F.try_divide(dot_product(own, centre), lengths), F.lit(0.0))
-    close = in_crowds.where(cosine >= math.cos(math.acos(min_cosine) / 2) + _ROUNDING_MARGIN)
-    return close.groupBy("node", "point", "copies").agg(F.min("clique").alias("clique"))
+    is_close = cosine >= math.cos(math.acos(min_cosine) / 2) + _ROUNDING_MARGIN
+    in_crowds = lookup(members, leaders, "cell", "inner")
+    return in_crowds.where(is_close).select("node", "point", "clique")
+
+
+def _with_cliques(hashed: DataFrame, followers: DataFrame) -> DataFrame:
+    """Each vector joins its first leader, so that near copies choose the same, or stays alone."""
+    chosen = followers.groupBy("node", "point").agg(F.min("clique").alias("clique"))
+    marked = hashed.join(chosen, ["node", "point"], "left")
+    return marked.withColumn("clique", F.coalesce("clique", "point"))
+
+
+def _counted_links(marked: DataFrame, tables: WorkingTables) -> DataFrame:
+    """Each vector's `n_links` within its clique, and the smallest node that it has `reached`."""
+    totals = marked.groupBy("clique").agg(
+        F.count("*").alias("size"), F.sum("copies").alias("total"), F.min("node").alias("reached")
+    )
+    totals = tables.write(totals.where(F.col("size") > 1), "clique-totals")
+    counted = lookup(marked, totals, "clique", "inner")
+    return counted.selectExpr("point", "node", "total - copies AS n_links", "reached")
+
+
+def _compared_links(members: DataFrame, blocks: DataFrame, min_cosine: float) -> DataFrame:
+    """Rows that each give a vector `n_links` to other cliques and a node that it has `reached`."""
+    return map_groups(
+        _in_tiles(lookup(members, blocks, "cell")),
+        ["cell", "low_block", "high_block"],
+        ["node"],
+        partial(_compare_tile, min_cosine=min_cosine),
+        "point bigint, node bigint, n_links bigint, reached bigint",
+    )
 
 
-def _blocks(crowds: DataFrame, size: int) -> DataFrame:
+def _blocks(marked: DataFrame, leaders: DataFrame, size: int) -> DataFrame:
     """Per crowded cell, its `main_clique` and into how many blocks that and the rest are cut."""
+    crowds = lookup(_by_cell(marked), leaders.select("cell"), "cell", "left_semi")
     by_clique = crowds.groupBy("cell", "clique").count()
     return by_clique.groupBy("cell").agg(
         F.max_by("clique", "count").alias("main_clique"),
