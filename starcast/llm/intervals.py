@@ -101,9 +101,11 @@ def join_windows(matches: Matches, rule: PassageRule) -> Iterator[list]:
     agreed = matches.widened(matches.take(np.where(agrees, latest, rows)))
     yield from _candidates(agreed.take(agrees.sum(axis=0) >= rule.agreeing_hashes), rows, rule)
 
-    # A passage is safe from doubt only if it leads in enough min-hashes to be named as a source.
+    # A passage is safe from doubt only if it leads in enough min-hashes to be named as a source,
+    # and trails in too few to fill a band.
+    leading = max(rule.agreeing_hashes, rule.hashes - rule.agreeing_hashes + 1)
     trails_until = np.where(overlaps & ~others.leads(), others.last, -1)
-    in_doubt_until = np.sort(trails_until, axis=0)[rule.agreeing_hashes - 1]
+    in_doubt_until = np.sort(trails_until, axis=0)[leading - 1]
     doubtful = matches._replace(last=in_doubt_until).take(in_doubt_until >= 0)
     before = doubtful.previous()
     doubtful = doubtful.joined(doubtful.in_text_of(before) & (doubtful.first <= before.last + 1))

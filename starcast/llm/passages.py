@@ -57,7 +57,7 @@ class PassageRule:
         subtree (Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale for Large Language
         Model Memorization Evaluation", 2023). A text has about two per passage length and function.
         """
-        shingles = self._shingles(np.pad(words.hashes, (0, self.shingle_words)))
+        shingles = self.hash_shingles(np.pad(words.hashes, (0, self.shingle_words)))
         _, positions = enumerate_runs(np.append(np.diff(words.offsets), 1))
         # Equal shingles are ranked by scrambled position, so repetitive text makes no deep trees.
         tie_breaks = (positions.astype(np.uint64) * _SCRAMBLE) & _LOW_HALF
@@ -89,19 +89,21 @@ class PassageRule:
 
     def fingerprints(self, words: np.ndarray) -> np.ndarray:
         """For each passage, a hash that is equal where passages have the same shingles."""
-        return self._sums(self._shingles(words)).view(np.int64)
+        return self._sums(self.hash_shingles(words)).view(np.int64)
 
     def copied_spans(self, words: np.ndarray, source: np.ndarray) -> list[tuple[int, int]]:
         """The spans of `words` that consist of passages which are like a passage of `source`.
 
         A span begins and ends with shingles that the source has, and is at least a passage long.
         """
-        ours, theirs = self._shingles(words), self._shingles(source)
+        ours, theirs = self.hash_shingles(words), self.hash_shingles(source)
         if np.array_equal(ours, theirs):
             return [(0, len(words))]
         place_in_source, is_shared = _find(ours, theirs)
         shared, shared_before = np.flatnonzero(is_shared), offsets_of(is_shared)
         first, stop = shared_before[: -self.shingles], shared_before[self.shingles :]
+        if (stop - first).max() < self.similarity * self.shingles:
+            return []
 
         _, is_alike = _find(self._sums(ours), self._sums(theirs))
         doubtful = np.flatnonzero(~is_alike & (stop - first >= self.similarity * self.shingles))
@@ -127,7 +129,7 @@ class PassageRule:
         union = _distinct_per_row(np.hstack([left, right]))
         return (_distinct_per_row(left) + _distinct_per_row(right) - union) / union
 
-    def _shingles(self, words: np.ndarray) -> np.ndarray:
+    def hash_shingles(self, words: np.ndarray) -> np.ndarray:
         count = len(words) - self.shingle_words + 1
         combined = np.zeros(count, np.uint64)
         for skip in range(self.shingle_words):

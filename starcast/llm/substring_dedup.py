@@ -8,7 +8,9 @@
    different sources, their min-hashes form a *band*, which is paired with its own first holder.
 5. The words of both sides are fetched in blocks, and the passages are verified.
 6. Even a band's first holder may be unrelated and hide that later ones are alike. Passages left in
-   that doubt are therefore matched among themselves by exact fingerprints.
+   that doubt are therefore matched among themselves, first by exact fingerprints.
+7. Those that could still be near repeats are paired with a few holders of their rarest shingles.
+   While these fail they are paired with more, and at last with all earlier holders.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,6 +25,13 @@ from pyspark.sql import functions as F
 
 from starcast.llm.arrays import binary_array, enumerate_runs, offsets_of
 from starcast.llm.columns import let, utf8
+from starcast.llm.excerpts import (
+    count_shingles,
+    joined_nearby,
+    probes,
+    shingle_places,
+    staying_passages,
+)
 from starcast.llm.intervals import REQUEST_FIELDS, Matches, join_bands, join_windows, whole_texts
 from starcast.llm.passages import WORD_TYPE, PassageRule, hash_words
 from starcast.llm.tables import TEXT_KEY, identified_texts, with_findings, working_tables
@@ -33,8 +42,13 @@ from starcast.storage.scratch import WorkingTables
 # Words are fetched in blocks of this many, so a much-quoted text is read once, not once per quote.
 _BLOCK_WORDS = 256
 
+# How many holders of a shingle each pass tries. A few settle most passages, and None is all.
+_HOLDERS_TRIED = (4, 64, None)
+
 _KEY_FIELDS = "doc_id bigint, text_hash bigint"
 _HOLDER = ["holder_id", "holder_hash"]
+_SOURCE = ["source_id", "source_hash", "source_first", "source_last"]
+_SPAN = [*TEXT_KEY, "first_word", "stop_word", "source_id"]
 
 
 def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -49,18 +63,10 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     """
     texts = identified_texts(documents).withColumn("text", utf8("text"))
     with working_tables(documents.sparkSession) as tables:
-        requests = _candidates(texts, rule, tables)
-        findings = map_groups(
-            _with_words(requests, texts, tables),
-            TEXT_KEY,
-            ["candidate", "is_source", "first_word"],
-            partial(_verify, rule=rule),
-            f"{_KEY_FIELDS}, first_word int, stop_word int, source_id bigint, fingerprint bigint",
-        )
-        findings = tables.write(findings, "findings")
-        verified = findings.where(F.col("source_id").isNotNull())
+        findings = _findings(_candidates(texts, rule, tables), texts, rule, tables)
+        verified = findings.where(F.col("source_id").isNotNull()).select(*_SPAN)
         doubtful = findings.where(F.col("source_id").isNull()).drop("source_id")
-        spans = verified.unionByName(_exact_repeats(doubtful, tables))
+        spans = _with_hidden_repeats(verified, doubtful, texts, rule, tables)
         removed = tables.keep(tables.write(_listed_by_text(spans), "removed"))
     return _cut(with_findings(documents, removed, "removed"))
 
@@ -90,26 +96,90 @@ def _candidates(texts: DataFrame, rule: PassageRule, tables: WorkingTables) -> D
 
 def _sweep_matches(windows: DataFrame, sweep: Callable, tables: WorkingTables) -> DataFrame:
     """Pair the windows that documents share with their first holder, and `sweep` over each text."""
-
-    def sweep_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for matches in whole_texts(batches):
-            yield from sweep(matches)
-
     earliest = windows.groupBy("min_hash").agg(
         F.min(F.struct(*TEXT_KEY, "first", "last")).alias("source"),
         F.max("doc_id").alias("last_id"),
     )
     shared = earliest.where(F.col("source.doc_id") < F.col("last_id"))
-    source = ["source_id", "source_hash", "source_first", "source_last"]
-    sources = shared.select("min_hash", "source.*").toDF("min_hash", *source)
+    sources = shared.select("min_hash", "source.*").toDF("min_hash", *_SOURCE)
     sources = tables.write(sources, "sources")
-    paired = lookup(windows, sources, "min_hash", "inner").select(*Matches._fields)
-    by_text = paired.repartition(*TEXT_KEY).sortWithinPartitions(*Matches._fields)
-    requests = tables.write(map_batches(by_text, sweep_texts, REQUEST_FIELDS), "requests")
+    requests = _sweep_texts(lookup(windows, sources, "min_hash", "inner"), sweep, tables)
     tables.release(sources)
     return requests
 
 
+def _sweep_texts(paired: DataFrame, sweep: Callable, tables: WorkingTables) -> DataFrame:
+    def sweep_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for matches in whole_texts(batches):
+            yield from sweep(matches)
+
+    by_text = paired.select(*Matches._fields).repartition(*TEXT_KEY)
+    by_text = by_text.sortWithinPartitions(*Matches._fields)
+    return tables.write(map_batches(by_text, sweep_texts, REQUEST_FIELDS), "requests")
+
+
+def _with_hidden_repeats(
+    spans: DataFrame,
+    excerpts: DataFrame,
+    texts: DataFrame,
+    rule: PassageRule,
+    tables: WorkingTables,
+) -> DataFrame:
+    """Add to the verified `spans` what the doubtful `excerpts` repeat of each other."""
+    counted = count_shingles(excerpts, rule, tables)
+    passages = tables.write(staying_passages(counted, spans, rule), "passages")
+    spans = spans.union(tables.write(_exact_repeats(passages, tables).select(*_SPAN), "exact"))
+    tables.release(passages)
+
+    for tried in _HOLDERS_TRIED:
+        wanted = tables.write(probes(counted, spans, rule), "probes")
+        if not (most_holders := wanted.agg(F.max("holders")).first()[0]):
+            break
+        salts = tried if tried and most_holders > tried else None
+        paired = lookup(wanted, _holders(wanted, excerpts, salts, rule, tables), "shingle", "inner")
+        paired = paired.where(F.col("source_id") < F.col("doc_id")).withColumn("function", F.lit(0))
+        requests = _sweep_texts(paired, partial(join_bands, rule=rule), tables)
+        spans = spans.union(_findings(requests.drop("band"), texts, rule, tables).select(*_SPAN))
+        tables.release(wanted, requests)
+        if not salts:
+            break
+    return spans
+
+
+def _holders(
+    wanted: DataFrame,
+    excerpts: DataFrame,
+    salts: int | None,
+    rule: PassageRule,
+    tables: WorkingTables,
+) -> DataFrame:
+    """The first holder of each wanted shingle in each context, or in `salts` sets of contexts."""
+    shingles = tables.write(wanted.select("shingle").distinct(), "probed-shingles")
+    keys = F.expr("explode(if(is_repetitive, array(shingle, ~shingle), array(shingle)))")
+    places = shingle_places(excerpts, rule).withColumn("shingle", keys)
+    places = lookup(places, shingles, "shingle", "left_semi")
+    groups = places.groupBy("shingle", F.pmod("context", F.lit(salts)) if salts else "context")
+    earliest = groups.agg(F.min(F.struct(*TEXT_KEY, "first", "last")).alias("source"))
+    holders = joined_nearby(earliest.select("shingle", "source.*"), rule)
+    return tables.write(holders.toDF("shingle", *_SOURCE), "holders")
+
+
+def _findings(
+    requests: DataFrame, texts: DataFrame, rule: PassageRule, tables: WorkingTables
+) -> DataFrame:
+    """Verified spans with their `source_id`, and doubtful ones with `words` and what `stays`."""
+    fields = "first_word int, stop_word int, source_id bigint, words binary, stays binary"
+    with WorkingTables(texts.sparkSession) as fetched:
+        findings = map_groups(
+            _with_words(requests, texts, fetched),
+            TEXT_KEY,
+            ["candidate", "is_source", "first_word"],
+            partial(_verify, rule=rule),
+            f"{_KEY_FIELDS}, {fields}",
+        )
+        return tables.write(findings, "findings")
+
+
 def _with_words(requests: DataFrame, texts: DataFrame, tables: WorkingTables) -> DataFrame:
     """The requested spans in parts of at most a block, each with its hashed `words`."""
 
@@ -152,7 +222,7 @@ class _Excerpt(NamedTuple):
 
 
 def _verify(key: tuple, rows: list[tuple], rule: PassageRule) -> Iterator[tuple]:
-    """One text's verified spans with their source, then its doubtful passages' fingerprints."""
+    """One text's verified spans with their source, then its doubtful excerpts."""
     own: dict[int, _Excerpt] = {}
     sources: dict[int, _Excerpt] = {}
     for (candidate, is_source), parts in groupby(rows, lambda row: row[:2]):
@@ -168,14 +238,11 @@ def _verify(key: tuple, rows: list[tuple], rule: PassageRule) -> Iterator[tuple]
             continue
         for start, stop in rule.copied_spans(words, source.words):
             stays[offset + start : offset + stop] = False
-            yield *key, offset + start, offset + stop, source.holder_id, None
+            yield *key, offset + start, offset + stop, source.holder_id, None, None
 
     for _, offset, words in own.values():
-        staying = offsets_of(stays[offset : offset + len(words)])
-        if len(starts := np.flatnonzero(staying[rule.words :] > staying[: -rule.words])):
-            fingerprints = rule.fingerprints(words)[starts].tolist()
-            for start, fingerprint in zip((offset + starts).tolist(), fingerprints):
-                yield *key, start, start + rule.words, None, fingerprint
+        stop = offset + len(words)
+        yield *key, offset, stop, None, words.tobytes(), stays[offset:stop].tobytes()
 
 
 def _exact_repeats(passages: DataFrame, tables: WorkingTables) -> DataFrame:

@@ -120,6 +120,31 @@ def test_near_repeats_are_found_although_earlier_texts_hold_their_phrases(spark,
     assert all([tuple(span) for span in row.removed] == [(0, 50, row.doc_id - 400)] for row in cut)
 
 
+def test_near_repeats_are_found_although_earlier_texts_hold_most_of_them(spark):
+    originals = [words(50, n) for n in range(400)]
+    decoys = [
+        [*passage[: 40 + n % 6], *(f"other{copy}-{place}" for place in range(10 - n % 6))]
+        for copy in range(3)
+        for n, passage in enumerate(originals)
+    ]
+    decoys += [[*words(10, -n - 1), "other", *passage[8:]] for n, passage in enumerate(originals)]
+    edited = [[*passage[:25], "changed", *passage[26:]] for passage in originals]
+    cleaned = remove_repeated_passages(documents(spark, map(" ".join, decoys + originals + edited)))
+    cut = cleaned.where(f"n_removed_words > 0 AND doc_id >= {len(decoys)}").collect()
+    assert len(cut) >= 0.95 * 400
+    assert all([tuple(span) for span in row.removed] == [(0, 50, row.doc_id - 400)] for row in cut)
+
+
+def test_a_passage_that_is_cut_is_still_a_source(spark):
+    originals = [words(50, n) for n in range(400)]
+    once = [[*passage[:15], "changed", *passage[16:]] for passage in originals]
+    twice = [[*passage[:35], "changed", *passage[36:]] for passage in once]
+    cleaned = remove_repeated_passages(documents(spark, map(" ".join, originals + once + twice)))
+    cut = cleaned.where("n_removed_words > 0 AND doc_id >= 800").collect()
+    assert len(cut) >= 0.95 * 400
+    assert all([tuple(span) for span in row.removed] == [(0, 50, row.doc_id - 400)] for row in cut)
+
+
 def test_against_all_runs_of_words(spark, tmp_path, either_plan):
     common = [f"{prose(20, n)} {prose(70, 'common')} {prose(20, -n)}" for n in range(1, 300)]
     texts = [*ODD_TEXTS * 2, *sample_texts("sf0.01"), *common, "la " * 400, "la " * 90]
