@@ -95,6 +95,7 @@ class PassageRule:
         """The spans of `words` that consist of passages which are like a passage of `source`.
 
         A span begins and ends with shingles that the source has, and is at least a passage long.
+        One that would be shorter also takes in the equal words beyond an edit at its edge.
         """
         ours, theirs = self.hash_shingles(words), self.hash_shingles(source)
         if np.array_equal(ours, theirs):
@@ -118,6 +119,14 @@ class PassageRule:
         is_gap = starts[1:] > stops[:-1]
         starts = np.append(starts[:1], starts[1:][is_gap])
         stops = np.append(stops[:-1][is_gap], stops[-1:])
+        alike = np.flatnonzero(is_alike)
+        for span in np.flatnonzero(stops - starts < self.words):
+            start, stop = starts[span], stops[span]
+            passages = alike[offsets_of(is_gap) == span]
+            before, after = words[passages[0] : start], words[stop : passages[-1] + self.words]
+            their_stop = place_in_source[stop - self.shingle_words] + self.shingle_words
+            starts[span] -= _past_edit(before[::-1], source[: place_in_source[start]][::-1])
+            stops[span] += _past_edit(after, source[their_stop:])
         return [(a, b) for a, b in zip(starts.tolist(), stops.tolist()) if b - a >= self.words]
 
     def _similarities(
@@ -142,6 +151,22 @@ class PassageRule:
         return totals[self.shingles :] - totals[: -self.shingles]
 
 
+def _past_edit(ours: np.ndarray, theirs: np.ndarray) -> int:
+    """How many of our words make up an opening edit and the equal words after it, if any follow.
+
+    The edit replaces words and may add or drop one. Some word is often equal by chance, so an edit
+    that shifts the words must be no longer than the equal run.
+    """
+    reach = 0
+    for skip in range(len(ours)):
+        for their_skip in range(max(skip - 1, 0), skip + 2):
+            is_equal = [a == b for a, b in zip(ours[skip:], theirs[their_skip:])]
+            run = [*is_equal, False].index(False)
+            if run >= (1 if skip == their_skip else max(skip, their_skip)):
+                reach = max(reach, skip + run)
+    return reach
+
+
 def _interleaved(even: np.ndarray, odd: np.ndarray) -> np.ndarray:
     return np.column_stack([even, odd]).ravel()
 

@@ -98,6 +98,27 @@ def test_the_shortest_passages_just_at_the_threshold_are_nearly_all_found(spark)
     assert len(found) >= 0.95 * 400
 
 
+@pytest.mark.parametrize("length", [50, 52, 54])
+def test_an_edit_near_an_end_leaves_a_repeat_long_enough(length):
+    passage, rule = np.arange(1, length + 1, dtype=np.uint32), PassageRule()
+    for place in [*range(1, 5), *range(length - 5, length - 1)]:
+        changed = np.where(passage == passage[place], 0, passage)
+        for ours, theirs in [(changed, passage), (passage, np.insert(passage, place, 0))]:
+            [(start, stop)] = rule.copied_spans(ours, theirs)
+            assert stop - start >= 50
+        assert rule.copied_spans(np.insert(passage, place, 0), passage)
+    assert rule.copied_spans(np.where(passage > 49, 0, passage), passage) == []
+
+
+def test_the_shortest_passages_are_found_whichever_inner_word_is_changed(spark):
+    originals = [words(50, n) for n in range(480)]
+    edited = [[*p[: 1 + n % 48], "changed", *p[2 + n % 48 :]] for n, p in enumerate(originals)]
+    cleaned = remove_repeated_passages(documents(spark, map(" ".join, originals + edited)))
+    found = [row.doc_id for row in cleaned.where("n_removed_words = 50").collect()]
+    assert min(found) >= 480
+    assert len(found) >= 0.95 * 480
+
+
 def test_a_repeat_is_found_although_earlier_texts_hold_all_its_min_hashes(spark):
     passage = words(60, "hidden")
     decoys = [" ".join(passage[start : start + 5] * 12) for start in range(56)]
