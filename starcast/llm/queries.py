@@ -70,7 +70,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentence_piece_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    coded = SentencePieces(spark, PIECE_MODEL).round_trip("text")
+    coded = SentencePieces(spark, PIECE_MODEL, checked_texts=None).round_trip("text")
     ids = F.col("coded.ids")
     return (
         read_table(spark, folder, "documents")

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from sentencepiece import SentencePieceProcessor
 
 from starcast.llm.queries import PIECE_MODEL, sentence_piece_digests
@@ -63,6 +64,21 @@ def test_the_query_digests_whole_texts(spark, tmp_path):
     assert rows_of(sentence_piece_digests(spark, write_documents(tmp_path, texts))) == expected
 
 
+def test_the_query_has_the_library_check_every_text(spark, tmp_path, monkeypatch):
+    class Misspelling(SentencePieces):
+        def _decode(self, ids):
+            # A fault made up for the test: one word, which only the last text has, decodes wrongly.
+            vocabulary = PieceVocabulary(self._model.value)
+            spellings = vocabulary._spellings.to_pylist()
+            vocabulary._spellings = pa.array([s.replace(b"last", b"lost") for s in spellings])
+            return vocabulary.decode(ids, self._checked_texts)
+
+    monkeypatch.setattr("starcast.llm.queries.SentencePieces", Misspelling)
+    folder = write_documents(tmp_path, ["the first", "the second", "the last"])
+    with pytest.raises(PythonException, match="LibraryMismatch"):
+        sentence_piece_digests(spark, folder).collect()
+
+
 def test_encoding_and_decoding_work_as_separate_columns(spark):
     pieces = SentencePieces(spark, PIECE_MODEL, checked_texts=None)
     encoded = documents(spark, ["Hello  wörld\n", None]).select(pieces.encode("text").alias("ids"))
