@@ -62,6 +62,16 @@ def test_only_a_side_of_checked_size_is_broadcast(spark, skewed, table):
         assert rows_of(probed) == [(1, 2), (1, 2), (5000, None)]
 
 
+@pytest.mark.parametrize("limit", ["100k", "200k"], ids=["many keys", "few keys"])
+def test_rows_that_multiply_after_a_small_scan_are_not_broadcast(spark, limit):
+    homes = materialize(spark.range(0, ROWS, 1, 1).selectExpr("id AS key", "1L AS value"), "homes")
+    visitors = homes.selectExpr("key", "explode(sequence(1, 60)) AS visit")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        met = lookup(visitors, homes, "key", "inner", keys_from=homes)
+        assert "BroadcastHashJoin Inner" not in physical_plan(met)
+        assert met.count() == 60 * ROWS
+
+
 def test_a_table_is_sized_by_its_rows_and_not_by_its_files(spark):
     copies = materialize(spark.range(0, 50_000, 1, 1).select(F.lit("x" * 500).alias("text")), "x")
     numbers = materialize(spark.range(0, 50_000, 1, 1), "numbers")
