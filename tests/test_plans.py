@@ -4,9 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from starcast.operators.baseline import Baseline
+from starcast.operators.ranking import ranking_quality
 from starcast.plans import businesses, features
 from starcast.session import session_settings
 from starcast.sources.dataset import RECORD_TABLES, Dataset
+from starcast.storage.scratch import materialize
 from tests.support import executed_plans, physical_plan
 
 
@@ -49,3 +51,15 @@ def test_the_baseline_and_the_densities_compute_each_table_once(spark, unseen):
     with executed_plans(spark) as plans:
         businesses.business_densities(spark, unseen.folder).collect()
     assert sum("partial_count" in plan for plan in reading(plans, "businesses")) == 1
+
+
+def test_lists_that_compress_well_are_judged_without_being_broadcast(spark):
+    columns = "string(id div 30) AS user_id", "string(id % 30) AS business_id", "id % 30 + 1 place"
+    listed = materialize(spark.range(600_000).selectExpr(*columns), "lists")
+    likes = listed.where("place = 2").drop("place")
+    with executed_plans(spark) as plans:
+        report = ranking_quality(likes, listed, {"local": listed}, 2).collect()
+    assert [(row.n_reachable, row.local_hits) for row in report] == [(20_000, 0), (20_000, 20_000)]
+    joins = [plan for plan in plans if "starcast-lists" in plan and "Join" in plan]
+    assert len(joins) == 2
+    assert all("SortMergeJoin" in plan for plan in joins)
