@@ -1,9 +1,14 @@
 """How many training rows the learner holds in one task, and at one time."""
 
+import threading
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
 from starcast.models.boosting import BoostingSettings, RatingModel
-from starcast.models.examples import write_examples
+from starcast.models.examples import ROWS_PER_TASK, write_examples
+from starcast.models.experiments import Holdout, run_trials
 from starcast.session import session_settings
 
 
@@ -25,3 +30,15 @@ def test_no_task_of_the_learner_gets_more_than_its_share_of_rows(spark, monkeypa
         RatingModel.fit(table, "x", (), settings)
     assert sizes == [100] * 10
     assert spark.conf.get("spark.sql.files.openCostInBytes") == before
+
+
+@pytest.mark.parametrize(("rows_per_core", "threads"), [(10, 4), (ROWS_PER_TASK, 1)])
+def test_fits_that_fill_all_cores_run_one_by_one(spark, monkeypatch, rows_per_core, threads):
+    def thread_of_trial(*_) -> int:
+        time.sleep(0.5)
+        return threading.get_ident()
+
+    monkeypatch.setattr(Holdout, "trial", thread_of_trial)
+    rows = spark.range(rows_per_core * spark.sparkContext.defaultParallelism)
+    candidates = [(Holdout(rows, rows, (), None), BoostingSettings())] * 4
+    assert len(set(run_trials(candidates))) == threads
