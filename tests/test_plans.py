@@ -5,7 +5,7 @@ import pytest
 
 from starcast.operators.baseline import Baseline
 from starcast.operators.ranking import ranking_quality
-from starcast.plans import businesses, features
+from starcast.plans import businesses, collaborative, features
 from starcast.session import session_settings
 from starcast.sources.dataset import RECORD_TABLES, Dataset
 from starcast.storage.scratch import materialize
@@ -63,3 +63,9 @@ def test_lists_that_compress_well_are_judged_without_being_broadcast(spark):
     joins = [plan for plan in plans if "starcast-lists" in plan and "Join" in plan]
     assert len(joins) == 2
     assert all("SortMergeJoin" in plan for plan in joins)
+
+
+def test_shortlists_join_the_ratings_to_the_businesses_once(spark, unseen, scale_out):
+    with executed_plans(spark) as plans:
+        collaborative.recommend_local_businesses(spark, unseen.folder).collect()
+    assert sum("SortMergeJoin" in plan for plan in reading(plans, "ratings_train")) == 1
