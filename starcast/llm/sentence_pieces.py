@@ -91,14 +91,15 @@ class PieceVocabulary:
         plain = texts.cast(pa.string()).to_pylist()
         normal = [self._library.normalize(text).replace(_SPACE_MARK, " ") for text in plain]
         ids = self._cache.encode(pa.array(normal, pa.string()))
-        self._check_ids(plain[:checked_texts], ids[:checked_texts].to_pylist())
+        self._check_ids(plain[:checked_texts], ids[:checked_texts])
         return ids
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         words = chunks.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        ids = [self._ids_of(merge_symbols(word, self._costs)) for word in words]
+        merged = [self._ids_of(merge_symbols(word, self._costs)) for word in words]
+        ids = pa.array(merged, pa.list_(pa.int32()))
         self._check_ids([word[self._added_spaces :] for word in words], ids)
-        return pa.array(ids, pa.list_(pa.int32()))
+        return ids
 
     def _ids_of(self, symbols: list[str]) -> list[int]:
         """A symbol that is no piece falls back to its bytes, or else to one id per unknown run."""
@@ -112,12 +113,13 @@ class PieceVocabulary:
                 ids.append(self._library.unk_id())
         return ids
 
-    def _check_ids(self, texts: list[str], ids: list[list[int]]) -> None:
-        if texts and self._library.encode(texts, num_threads=1) != ids:
+    def _check_ids(self, texts: list[str], ids: pa.ListArray) -> None:
+        if texts and not ids.equals(pa.array(self._library.encode(texts, num_threads=1), ids.type)):
             raise LibraryMismatch("merging by score does not give the ids that the library gives")
 
     def decode(self, encoded: pa.ListArray, checked_texts: int | None) -> pa.Array:
-        ids = encoded.flatten().to_numpy().astype(np.int64)
+        given = encoded.flatten().to_numpy()
+        ids = given.astype(np.int64)
         size = len(self._is_silent)
         if ((ids < 0) | (ids >= size)).any():
             raise ValueError("an id lies outside the vocabulary")
@@ -130,7 +132,8 @@ class PieceVocabulary:
 
         data, piece_offsets = bytes_of(self._spellings.take(ids))
         texts = _as_text(binary_array(data, piece_offsets[offsets]))
-        expected = [self._library.decode(row) for row in encoded[:checked_texts].to_pylist()]
+        rows = zip(offsets[:-1][:checked_texts], offsets[1:])
+        expected = [self._library.decode(given[start:stop].tolist()) for start, stop in rows]
         if texts[:checked_texts].to_pylist() != expected:
             raise LibraryMismatch("joining pieces does not give the text that the library gives")
         return texts

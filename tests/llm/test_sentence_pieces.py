@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 from hashlib import sha256
 from pathlib import Path
 
@@ -54,6 +55,17 @@ def test_a_disagreement_with_the_library_stops_the_job(monkeypatch):
         PieceVocabulary(MODEL).encode(pa.array(["unmerged words"]), checked_texts=0)
 
 
+def test_checking_every_text_holds_no_python_object_per_id():
+    encoded = VOCABULARY.encode(pa.array([prose(1000, "checked")] * 200), checked_texts=0)
+    peaks = []
+    for checked_texts in (0, None):
+        tracemalloc.start()
+        VOCABULARY.decode(encoded, checked_texts)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.25 * peaks[0]
+
+
 def test_the_query_digests_whole_texts(spark, tmp_path):
     texts = [*ODD_TEXTS, *sample_texts(), prose(60_000, "long"), "twice", "twice"]
     expected = []
