@@ -1,24 +1,17 @@
 """How the operators run NumPy and Arrow code inside Spark tasks, in bounded memory."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
 from itertools import groupby, islice
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import starcast
-from starcast.storage.files import Location
-from starcast.storage.scratch import scratch_folder
+from starcast.storage.shipping import ship_library
 
 # Texts are worked on in slices of about this size, which keeps NumPy's temporaries in cache.
 SLICE_BYTES = 2**19
@@ -26,22 +19,6 @@ SLICE_BYTES = 2**19
 _ROWS_PER_BATCH = 8192
 
 
-@cache
-def ship_library(context: SparkContext) -> None:
-    """Make this package importable in tasks, unless it came as an archive, which Spark ships."""
-    package = Path(starcast.__file__).parent
-    if not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    spark = SparkSession.active()
-    target = Location(spark, scratch_folder(spark, "library")) / "starcast-library.zip"
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.uri)
-
-
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut texts or lists into runs of about `size` bytes or items. No value is ever split."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starcast.llm.tasks import ship_library
 from starcast.llm.warc import records, sections
 from starcast.storage.files import Location
+from starcast.storage.shipping import ship_library
 
 # The header fields that have a column of their own.
 FIELDS = {

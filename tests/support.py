@@ -90,6 +90,24 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans.extend(run.physicalPlanDescription() for run in runs)
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """Yield a list that gets the number of rows shuffled by each stage that the block runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def newest_first() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, quantiles, None).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    counts, last_before = [], next((stage.stageId() for stage in newest_first()), -1)
+    yield counts
+    stages = takewhile(lambda stage: stage.stageId() > last_before, newest_first())
+    counts.extend(stage.shuffleWriteRecords() for stage in stages)
+
+
 def largest_partition_share(frame: DataFrame) -> float:
     """The part of the frame's rows that its fullest partition holds."""
     sizes = Counter(row[0] for row in frame.select(F.spark_partition_id(), "*").collect())
