@@ -33,6 +33,20 @@ def enumerate_runs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(run)) - offsets_of(counts)[run]
 
 
+def range_sums(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The sum of the values from each start up to its stop, modulo 2**64."""
+    totals = np.append(np.uint64(0), np.cumsum(values, dtype=np.uint64))
+    return totals[stops] - totals[starts]
+
+
+def repeat_gaps(values: np.ndarray, limit: int) -> np.ndarray:
+    """How many places before each value an equal one last came, or `limit` if none is nearer."""
+    order, gaps = np.argsort(values, kind="stable"), np.full(len(values), limit)
+    is_equal = values[order[1:]] == values[order[:-1]]
+    gaps[order[1:][is_equal]] = np.diff(order)[is_equal].clip(max=limit)
+    return gaps
+
+
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values end to end, and the offsets that divide them."""
     _, offsets, data = (wide := values.cast(pa.large_binary())).buffers()

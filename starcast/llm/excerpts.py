@@ -5,7 +5,7 @@ repeat both lie in excerpts, so the shingles of all excerpts are counted. Most p
 few that recur to be like any other. The rest *probe* for the holders of their rarest shingles.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import bytes_of, enumerate_runs, offsets_of
+from starcast.llm.arrays import bytes_of, enumerate_runs, offsets_of, range_sums, repeat_gaps
 from starcast.llm.passages import WORD_TYPE, PassageRule
 from starcast.llm.tables import TEXT_KEY
 from starcast.llm.tasks import map_batches, slices
@@ -22,6 +22,18 @@ from starcast.storage.scratch import WorkingTables
 
 _EXCERPT_KEY = [*TEXT_KEY, "first_word"]
 _KEY_FIELDS = "doc_id bigint, text_hash bigint"
+_PLACE_TYPES = {
+    "doc_id": "bigint",
+    "text_hash": "bigint",
+    "first_word": "int",
+    "place": "int",
+    "shingle": "bigint",
+    "is_open": "boolean",
+    "is_repetitive": "boolean",
+    "first": "int",
+    "last": "int",
+    "context": "bigint",
+}
 
 
 class _Counted(NamedTuple):
@@ -35,17 +47,21 @@ class _Counted(NamedTuple):
     is_repetitive: np.ndarray
 
 
-def shingle_places(excerpts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Every shingle, with the passages from `first` to `last` around it and their `context` hash.
+def shingle_places(excerpts: DataFrame, rule: PassageRule, names: Sequence[str]) -> DataFrame:
+    """The named columns for every shingle.
 
-    It `is_open` if a passage joins it to a word that stays, and `is_repetitive` if a passage that
-    holds it may hold some shingle twice.
+    The passages around it go from `first` to `last` and have a `context` hash. It `is_open` if a
+    passage joins it to a word that stays, and `is_repetitive` if a passage that holds it may hold
+    some shingle twice.
     """
 
-    def columns_of(batch: pa.RecordBatch) -> list:
+    def shingles_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         content, ends = bytes_of(batch["words"])
-        offsets = ends // WORD_TYPE.itemsize
-        shingles = rule.hash_shingles(np.pad(content.view(WORD_TYPE), (0, rule.shingle_words - 1)))
+        words = np.pad(content.view(WORD_TYPE), (0, rule.shingle_words - 1))
+        return rule.hash_shingles(words), ends // WORD_TYPE.itemsize
+
+    def columns_of(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+        shingles, offsets = shingles_of(batch)
         excerpt, place = enumerate_runs(np.diff(offsets) - rule.shingle_words + 1)
         low, high = offsets[excerpt], offsets[excerpt + 1] - rule.words
 
@@ -54,33 +70,31 @@ def shingle_places(excerpts: DataFrame, rule: PassageRule) -> DataFrame:
             return [(low + place + step).clip(low, high) for step in steps]
 
         first, last = passages_within(0)
-        is_open = _sums(bytes_of(batch["stays"])[0], first, last + rule.words) > 0
+        is_open = range_sums(bytes_of(batch["stays"])[0], first, last + rule.words) > 0
         owners, _ = enumerate_runs(np.diff(offsets))
-        recurs = _gaps(shingles + owners.astype(np.uint64), rule.shingles) < rule.shingles
-        is_repetitive = _sums(recurs, first, last + rule.shingles) > 0
+        recurs = repeat_gaps(shingles + owners.astype(np.uint64), rule.shingles) < rule.shingles
+        is_repetitive = range_sums(recurs, first, last + rule.shingles) > 0
         # A passage that is too short once trimmed still counts if its neighbour continues it.
         first, last = passages_within(rule.words)
-        context = _sums(shingles, first, last + rule.shingles).view(np.int64)
+        context = range_sums(shingles, first, last + rule.shingles).view(np.int64)
         key = [batch[name].to_numpy()[excerpt] for name in _EXCERPT_KEY]
         around = first - low + key[-1], last - low + key[-1], context
         shingle = shingles[low + place].view(np.int64)
-        return [*key, place, shingle, is_open, is_repetitive, *around]
+        return dict(zip(_PLACE_TYPES, [*key, place, shingle, is_open, is_repetitive, *around]))
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in batches:
-            yield from (columns_of(batch[part]) for part in slices(batch["words"]))
+        for batch in (whole[part] for whole in batches for part in slices(whole["words"])):
+            columns = columns_of(batch)
+            yield [columns[name] for name in names]
 
-    schema = (
-        f"{_KEY_FIELDS}, first_word int, place int, shingle bigint, is_open boolean, "
-        "is_repetitive boolean, first int, last int, context bigint"
-    )
+    schema = ", ".join(f"{name} {_PLACE_TYPES[name]}" for name in names)
     return map_batches(excerpts, list_shingles, schema)
 
 
 def count_shingles(excerpts: DataFrame, rule: PassageRule, tables: WorkingTables) -> DataFrame:
     """The excerpts that may yet lose words, each with a list of its `shared` shingles."""
-    counts = shingle_places(excerpts, rule).groupBy("shingle")
-    counts = counts.agg(
+    counts = shingle_places(excerpts, rule, ["shingle", "doc_id", "is_open", "is_repetitive"])
+    counts = counts.groupBy("shingle").agg(
         F.count("*").alias("holders"),
         F.min("doc_id").alias("first_id"),
         F.max(F.when(F.col("is_open"), F.col("doc_id"))).alias("last_id"),
@@ -88,8 +102,8 @@ def count_shingles(excerpts: DataFrame, rule: PassageRule, tables: WorkingTables
     )
     shared = tables.write(counts.where("first_id < last_id").drop("last_id"), "shared-shingles")
     unsettled = excerpts.where(F.contains("stays", F.lit(b"\x01")))
-    places = shingle_places(unsettled, rule).where("is_open")
-    places = tables.write(places.select(*_EXCERPT_KEY, "place", "shingle"), "open-shingles")
+    places = shingle_places(unsettled, rule, [*_EXCERPT_KEY, "place", "shingle", "is_open"])
+    places = tables.write(places.where("is_open").drop("is_open"), "open-shingles")
     facts = F.struct("place", "holders", F.expr("first_id < doc_id AS is_old"), "is_repetitive")
     listed = lookup(places, shared, "shingle", "inner").groupBy(*_EXCERPT_KEY)
     listed = listed.agg(F.collect_list(facts).alias("shared"))
@@ -104,8 +118,8 @@ def staying_passages(counted: DataFrame, spans: DataFrame, rule: PassageRule) ->
 
     def list_passages(excerpt: _Counted) -> list[np.ndarray]:
         starts = np.arange(len(excerpt.words) - rule.words + 1)
-        starts = starts[_sums(excerpt.holders == 0, starts, starts + rule.shingles) == 0]
-        starts = starts[_sums(excerpt.stays, starts, starts + rule.words) > 0]
+        starts = starts[range_sums(excerpt.holders == 0, starts, starts + rule.shingles) == 0]
+        starts = starts[range_sums(excerpt.stays, starts, starts + rule.words) > 0]
         first_words = excerpt.first_word + starts
         return [first_words, first_words + rule.words, rule.fingerprints(excerpt.words)[starts]]
 
@@ -114,34 +128,69 @@ def staying_passages(counted: DataFrame, spans: DataFrame, rule: PassageRule) ->
 
 
 def probes(counted: DataFrame, spans: DataFrame, rule: PassageRule) -> DataFrame:
-    """Shingles of which a source needs one to add to `spans`, with the passages around each.
+    """Shingles of which a source needs one to add to `spans`, with the `words` around each.
 
     A repetitive source need share fewer shingles. Probes for those alone have their bits flipped.
     """
 
     def list_probes(excerpt: _Counted) -> list[np.ndarray]:
         shingles = rule.hash_shingles(excerpt.words).view(np.int64)
-        gaps = _gaps(shingles, rule.shingles)
+        gaps = repeat_gaps(shingles, rule.shingles)
         sizes = _distinct(np.arange(len(gaps)), gaps, rule)
         least = rule.similarity * sizes
         # A source with all shingles distinct makes a larger union, so it must share more.
         usual = rule.similarity * (sizes + rule.shingles) / (1 + rule.similarity)
         plain = _rarest_needed(excerpt, excerpt.is_old, usual, gaps, rule)
         flipped = _rarest_needed(excerpt, excerpt.is_old & excerpt.is_repetitive, least, gaps, rule)
-        places = np.append(plain, flipped)
-        around = np.array([places + 1 - rule.shingles - rule.words, places + rule.words])
-        around = excerpt.first_word + around.clip(0, len(sizes) - 1)
-        return [np.append(shingles[plain], ~shingles[flipped]), excerpt.holders[places], *around]
-
-    fields = "shingle bigint, holders bigint, first int, last int"
-    return joined_nearby(_map_excerpts(counted, spans, list_probes, fields), rule)
-
+        keys, found = np.append(shingles[plain], ~shingles[flipped]), {}
+        for key, place in zip(keys.tolist(), np.append(plain, flipped).tolist()):
+            first = max(place + 1 - rule.shingles - rule.words, 0)
+            # Places of one shingle that lie close together, as in repetitive text, share a probe.
+            found.setdefault((key, first // (2 * rule.words)), [first, place])[1] = place
+        rows = np.empty((len(found), 5), object)
+        for row, ((key, _), (first, place)) in zip(rows, found.items()):
+            around = slice(first, place + 2 * rule.words)
+            row[:3] = key, int(excerpt.holders[place]), excerpt.first_word + first
+            row[3], row[4] = excerpt.words[around].tobytes(), excerpt.stays[around].tobytes()
+        return list(rows.T)
+
+    fields = "shingle bigint, holders bigint, first_word int, words binary, stays binary"
+    return _map_excerpts(counted, spans, list_probes, fields)
+
+
+def holders_of(
+    wanted: DataFrame,
+    excerpts: DataFrame,
+    salts: int | None,
+    rule: PassageRule,
+    tables: WorkingTables,
+) -> DataFrame:
+    """The first holder of each wanted shingle in each context, or in `salts` sets of contexts.
 
-def joined_nearby(places: DataFrame, rule: PassageRule) -> DataFrame:
-    """One row for those that differ only a little in `first` and `last`, as in repetitive text."""
-    others = places.drop("first", "last").columns
-    groups = places.groupBy(*others, F.expr(f"first div {2 * rule.words}").alias("stretch"))
-    return groups.agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("stretch")
+    Each comes with the `words` around the shingle, from `first_word` on.
+    """
+    shingles = tables.write(wanted.select("shingle").distinct(), "probed-shingles")
+    source = [*TEXT_KEY, "first", "last", "first_word"]
+    places = shingle_places(excerpts, rule, [*source, "shingle", "is_repetitive", "context"])
+    keys = F.expr("explode(if(is_repetitive, array(shingle, ~shingle), array(shingle)))")
+    sifted = tables.write(places.withColumn("shingle", keys), "sifted-shingles")
+    places = lookup(sifted, shingles, "shingle", "left_semi")
+    groups = places.groupBy("shingle", F.pmod("context", F.lit(salts)) if salts else "context")
+    earliest = groups.agg(F.min(F.struct(*source)).alias("source")).select("shingle", "source.*")
+
+    stretch = F.expr(f"first div {2 * rule.words}")
+    nearby = earliest.repartition(*_EXCERPT_KEY).groupBy(*_EXCERPT_KEY, "shingle", stretch)
+    joined = nearby.agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    listed = joined.groupBy(*_EXCERPT_KEY).agg(
+        F.collect_list(F.struct("shingle", "first", "last")).alias("held")
+    )
+    held = excerpts.join(listed.hint("shuffle_hash"), _EXCERPT_KEY).select("*", F.inline("held"))
+    skipped, taken = F.expr("first - first_word"), F.expr("last - first") + rule.words
+    words = F.substring("words", skipped * WORD_TYPE.itemsize + 1, taken * WORD_TYPE.itemsize)
+    holders = held.withColumns({"first_word": F.col("first"), "words": words})
+    holders = tables.write(holders.select(*_EXCERPT_KEY, "shingle", "words"), "holders")
+    tables.release(shingles, sifted)
+    return holders
 
 
 def _rarest_needed(
@@ -157,7 +206,7 @@ def _rarest_needed(
         left, left_before = np.flatnonzero(is_left), offsets_of(is_left)
         starts = starts[_distinct(left, gaps, rule)[starts] >= needed[starts]]
         first, last = left[left_before[starts]], left[left_before[starts + rule.shingles] - 1]
-        starts = starts[_sums(excerpt.stays, first, last + rule.shingle_words) > 0]
+        starts = starts[range_sums(excerpt.stays, first, last + rule.shingle_words) > 0]
         if not len(starts):
             return np.flatnonzero(is_held & ~is_left)
         ended, begun = np.searchsorted(starts, [left - rule.shingles, left], "right")
@@ -194,19 +243,6 @@ def _map_excerpts(
     return map_batches(marked.withColumn("cuts", inside), apply, f"{_KEY_FIELDS}, {fields}")
 
 
-def _sums(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    totals = np.append(np.uint64(0), np.cumsum(values, dtype=np.uint64))
-    return totals[stops] - totals[starts]
-
-
-def _gaps(values: np.ndarray, limit: int) -> np.ndarray:
-    """How many places before each value an equal one last came, or `limit` if none is nearer."""
-    order, gaps = np.argsort(values, kind="stable"), np.full(len(values), limit)
-    is_equal = values[order[1:]] == values[order[:-1]]
-    gaps[order[1:][is_equal]] = np.diff(order)[is_equal].clip(max=limit)
-    return gaps
-
-
 def _distinct(places: np.ndarray, gaps: np.ndarray, rule: PassageRule) -> np.ndarray:
     """For each passage, how many of its distinct shingles first occur in it at these places."""
     begun, ended = np.maximum(places + 1 - gaps[places], 0), places + 1

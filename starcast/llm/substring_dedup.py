@@ -9,8 +9,8 @@
 5. The words of both sides are fetched in blocks, and the passages are verified.
 6. Even a band's first holder may be unrelated and hide that later ones are alike. Passages left in
    that doubt are therefore matched among themselves, first by exact fingerprints.
-7. Those that could still be near repeats are paired with a few holders of their rarest shingles.
-   While these fail they are paired with more, and at last with all earlier holders.
+7. Those that could still be near repeats are compared with a few holders of their rarest shingles.
+   While these fail they are compared with more, and at last with all earlier holders.
 """
 
 from collections.abc import Callable, Iterator
@@ -25,13 +25,8 @@ from pyspark.sql import functions as F
 
 from starcast.llm.arrays import binary_array, enumerate_runs, offsets_of
 from starcast.llm.columns import let, utf8
-from starcast.llm.excerpts import (
-    count_shingles,
-    joined_nearby,
-    probes,
-    shingle_places,
-    staying_passages,
-)
+from starcast.llm.excerpts import count_shingles, holders_of, probes, staying_passages
+from starcast.llm.holders import repeated_spans
 from starcast.llm.intervals import REQUEST_FIELDS, Matches, join_bands, join_windows, whole_texts
 from starcast.llm.passages import WORD_TYPE, PassageRule, hash_words
 from starcast.llm.tables import TEXT_KEY, identified_texts, with_findings, working_tables
@@ -66,7 +61,7 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
         findings = _findings(_candidates(texts, rule, tables), texts, rule, tables)
         verified = findings.where(F.col("source_id").isNotNull()).select(*_SPAN)
         doubtful = findings.where(F.col("source_id").isNull()).drop("source_id")
-        spans = _with_hidden_repeats(verified, doubtful, texts, rule, tables)
+        spans = _with_hidden_repeats(verified, doubtful, rule, tables)
         removed = tables.keep(tables.write(_listed_by_text(spans), "removed"))
     return _cut(with_findings(documents, removed, "removed"))
 
@@ -119,11 +114,7 @@ def _sweep_texts(paired: DataFrame, sweep: Callable, tables: WorkingTables) -> D
 
 
 def _with_hidden_repeats(
-    spans: DataFrame,
-    excerpts: DataFrame,
-    texts: DataFrame,
-    rule: PassageRule,
-    tables: WorkingTables,
+    spans: DataFrame, excerpts: DataFrame, rule: PassageRule, tables: WorkingTables
 ) -> DataFrame:
     """Add to the verified `spans` what the doubtful `excerpts` repeat of each other."""
     counted = count_shingles(excerpts, rule, tables)
@@ -131,39 +122,22 @@ def _with_hidden_repeats(
     spans = spans.union(tables.write(_exact_repeats(passages, tables).select(*_SPAN), "exact"))
     tables.release(passages)
 
+    unresolved = counted
     for tried in _HOLDERS_TRIED:
-        wanted = tables.write(probes(counted, spans, rule), "probes")
+        wanted = tables.write(probes(unresolved, spans, rule), "probes")
         if not (most_holders := wanted.agg(F.max("holders")).first()[0]):
             break
         salts = tried if tried and most_holders > tried else None
-        paired = lookup(wanted, _holders(wanted, excerpts, salts, rule, tables), "shingle", "inner")
-        paired = paired.where(F.col("source_id") < F.col("doc_id")).withColumn("function", F.lit(0))
-        requests = _sweep_texts(paired, partial(join_bands, rule=rule), tables)
-        spans = spans.union(_findings(requests.drop("band"), texts, rule, tables).select(*_SPAN))
-        tables.release(wanted, requests)
+        holders = holders_of(wanted, excerpts, salts, rule, tables)
+        spans = spans.union(repeated_spans(wanted, holders, rule, tables))
+        tables.release(holders)
         if not salts:
             break
+        # Words only ever go, so a text without probes gets none later.
+        unresolved = counted.join(wanted.select(*TEXT_KEY).hint("shuffle_hash"), TEXT_KEY, "semi")
     return spans
 
 
-def _holders(
-    wanted: DataFrame,
-    excerpts: DataFrame,
-    salts: int | None,
-    rule: PassageRule,
-    tables: WorkingTables,
-) -> DataFrame:
-    """The first holder of each wanted shingle in each context, or in `salts` sets of contexts."""
-    shingles = tables.write(wanted.select("shingle").distinct(), "probed-shingles")
-    keys = F.expr("explode(if(is_repetitive, array(shingle, ~shingle), array(shingle)))")
-    places = shingle_places(excerpts, rule).withColumn("shingle", keys)
-    places = lookup(places, shingles, "shingle", "left_semi")
-    groups = places.groupBy("shingle", F.pmod("context", F.lit(salts)) if salts else "context")
-    earliest = groups.agg(F.min(F.struct(*TEXT_KEY, "first", "last")).alias("source"))
-    holders = joined_nearby(earliest.select("shingle", "source.*"), rule)
-    return tables.write(holders.toDF("shingle", *_SOURCE), "holders")
-
-
 def _findings(
     requests: DataFrame, texts: DataFrame, rule: PassageRule, tables: WorkingTables
 ) -> DataFrame:
