@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.arrays import bytes_of, enumerate_runs, offsets_of, range_sums, repeat_gaps
 from starcast.llm.passages import WORD_TYPE, PassageRule
+from starcast.llm.sieve import Sieve
 from starcast.llm.tables import TEXT_KEY
 from starcast.llm.tasks import map_batches, slices
 from starcast.operators.joins import lookup
@@ -47,8 +48,10 @@ class _Counted(NamedTuple):
     is_repetitive: np.ndarray
 
 
-def shingle_places(excerpts: DataFrame, rule: PassageRule, names: Sequence[str]) -> DataFrame:
-    """The named columns for every shingle.
+def shingle_places(
+    excerpts: DataFrame, rule: PassageRule, names: Sequence[str], sieve: Sieve | None = None
+) -> DataFrame:
+    """The named columns for every shingle, or for those that pass the `sieve`.
 
     The passages around it go from `first` to `last` and have a `context` hash. It `is_open` if a
     passage joins it to a word that stays, and `is_repetitive` if a passage that holds it may hold
@@ -84,8 +87,14 @@ def shingle_places(excerpts: DataFrame, rule: PassageRule, names: Sequence[str])
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in (whole[part] for whole in batches for part in slices(whole["words"])):
-            columns = columns_of(batch)
-            yield [columns[name] for name in names]
+            if sieve:
+                shingles, offsets = shingles_of(batch)
+                passed_before = np.searchsorted(sieve.passes(shingles.view(np.int64)), offsets)
+                batch = batch.take(np.flatnonzero(np.diff(passed_before)))
+            if batch.num_rows:
+                columns = columns_of(batch)
+                chosen = sieve.passes(columns["shingle"]) if sieve else slice(None)
+                yield [columns[name][chosen] for name in names]
 
     schema = ", ".join(f"{name} {_PLACE_TYPES[name]}" for name in names)
     return map_batches(excerpts, list_shingles, schema)
@@ -170,8 +179,9 @@ def holders_of(
     Each comes with the `words` around the shingle, from `first_word` on.
     """
     shingles = tables.write(wanted.select("shingle").distinct(), "probed-shingles")
+    sieve = Sieve.of(shingles.selectExpr("explode(array(shingle, ~shingle))"))
     source = [*TEXT_KEY, "first", "last", "first_word"]
-    places = shingle_places(excerpts, rule, [*source, "shingle", "is_repetitive", "context"])
+    places = shingle_places(excerpts, rule, [*source, "shingle", "is_repetitive", "context"], sieve)
     keys = F.expr("explode(if(is_repetitive, array(shingle, ~shingle), array(shingle)))")
     sifted = tables.write(places.withColumn("shingle", keys), "sifted-shingles")
     places = lookup(sifted, shingles, "shingle", "left_semi")
