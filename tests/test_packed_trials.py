@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from starcast.models.bins import Binning
 from starcast.models.boosting import BoostingSettings
@@ -28,3 +29,13 @@ def test_elimination_bins_the_rows_once_and_takes_the_same_steps(spark, monkeypa
     for ours, theirs in zip(steps, expected, strict=True):
         assert ours.model.feature_names == theirs.model.feature_names
         assert ours.val_rmse == pytest.approx(theirs.val_rmse, abs=1e-9)
+
+
+@pytest.mark.parametrize("size", [4_000, 16_000])
+def test_no_task_gets_more_packed_rows_as_the_table_grows(spark, monkeypatch, size):
+    always_pack(monkeypatch)
+    monkeypatch.setattr("starcast.models.bins.BYTES_PER_TASK", 6000)
+    blocks = ONE_TREE.binning().pack_table(examples(spark, size)).in_even_tasks()
+    sizes = [n for _, n in blocks.groupBy(F.spark_partition_id()).sum("size").collect()]
+    assert sum(sizes) == size
+    assert max(sizes) <= 600
