@@ -145,7 +145,7 @@ def probes(counted: DataFrame, spans: DataFrame, rule: PassageRule) -> DataFrame
     def list_probes(excerpt: _Counted) -> list[np.ndarray]:
         shingles = rule.hash_shingles(excerpt.words).view(np.int64)
         gaps = repeat_gaps(shingles, rule.shingles)
-        sizes = _distinct(np.arange(len(gaps)), gaps, rule)
+        sizes = rule.distinct_shingles(np.arange(len(gaps)), gaps)
         least = rule.similarity * sizes
         # A source with all shingles distinct makes a larger union, so it must share more.
         usual = rule.similarity * (sizes + rule.shingles) / (1 + rule.similarity)
@@ -214,7 +214,7 @@ def _rarest_needed(
     needed = needed.round(9).clip(min=1)
     while True:
         left, left_before = np.flatnonzero(is_left), offsets_of(is_left)
-        starts = starts[_distinct(left, gaps, rule)[starts] >= needed[starts]]
+        starts = starts[rule.distinct_shingles(left, gaps)[starts] >= needed[starts]]
         first, last = left[left_before[starts]], left[left_before[starts + rule.shingles] - 1]
         starts = starts[range_sums(excerpt.stays, first, last + rule.shingle_words) > 0]
         if not len(starts):
@@ -251,11 +251,3 @@ def _map_excerpts(
     marked = counted.join(spans.groupBy(*TEXT_KEY).agg(cuts), TEXT_KEY, "left")
     inside = F.expr("filter(cuts, cut -> cut[0] < stop_word AND cut[1] > first_word)")
     return map_batches(marked.withColumn("cuts", inside), apply, f"{_KEY_FIELDS}, {fields}")
-
-
-def _distinct(places: np.ndarray, gaps: np.ndarray, rule: PassageRule) -> np.ndarray:
-    """For each passage, how many of its distinct shingles first occur in it at these places."""
-    begun, ended = np.maximum(places + 1 - gaps[places], 0), places + 1
-    size = len(gaps) + 1
-    steps = np.bincount(begun, minlength=size) - np.bincount(ended, minlength=size)
-    return np.cumsum(steps)[: size - rule.shingles]

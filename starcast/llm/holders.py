@@ -13,8 +13,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import enumerate_runs, offsets_of, range_sums, repeat_gaps
-from starcast.llm.passages import WORD_TYPE, PassageRule
+from starcast.llm.arrays import enumerate_runs, offsets_of, range_sums
+from starcast.llm.passages import WORD_TYPE, PassageRule, Shingled
 from starcast.llm.tables import TEXT_KEY
 from starcast.llm.tasks import map_groups
 from starcast.operators.joins import lookup
@@ -61,6 +61,7 @@ def _compare_block(_: tuple, rows: list[tuple], rule: PassageRule) -> Iterator[t
     ids = [doc_id for doc_id, *_, stays in rows if stays is None]
     sources = [np.frombuffer(words, WORD_TYPE) for *_, words, stays in rows if stays is None]
     index = HolderIndex(sources, rule) if len(sources) > _FEW_HOLDERS else None
+    few = [] if index else [Shingled(source, rule) for source in sources]
     for doc_id, text_hash, offset, content, stays in rows:
         if stays is None or not (earlier := bisect_left(ids, doc_id)):
             continue
@@ -68,8 +69,8 @@ def _compare_block(_: tuple, rows: list[tuple], rule: PassageRule) -> Iterator[t
         if index:
             found = index.copied_spans(words, np.frombuffer(stays, bool), earlier)
         else:
-            each = enumerate(sources[:earlier])
-            found = ((*span, n) for n, source in each for span in rule.copied_spans(words, source))
+            ours, each = Shingled(words, rule), enumerate(few[:earlier])
+            found = ((*span, n) for n, source in each for span in rule.spans_between(ours, source))
         for start, stop, holder in found:
             yield doc_id, text_hash, offset + start, offset + stop, ids[holder]
 
@@ -78,7 +79,8 @@ class HolderIndex:
     """For each shingle of some `sources`, which of them hold it and where each first does."""
 
     def __init__(self, sources: Sequence[np.ndarray], rule: PassageRule):
-        self._sources, self._rule, self._words = sources, rule, np.concatenate(sources)
+        self._rule, self._words = rule, np.concatenate(sources)
+        self._sources = [Shingled(words, rule) for words in sources]
         lengths = np.array([len(words) for words in sources])
         counts = lengths - rule.shingle_words + 1
         holder, place = enumerate_runs(counts)
@@ -88,37 +90,42 @@ class HolderIndex:
         is_new = (np.diff(shingles[order]) != 0) | (np.diff(holder[order]) != 0)
         firsts = order[np.append(True, is_new)]
         self._shingles, self._holder, self._place = shingles[firsts], holder[firsts], place[firsts]
+
+        gaps = np.full(len(shingles), rule.shingles)
+        gaps[order[1:][~is_new]] = np.minimum(np.diff(order)[~is_new], rule.shingles)
+        sizes = rule.distinct_shingles(np.arange(len(gaps)), gaps)
+        sizes[holder[: len(sizes)] != holder[rule.shingles - 1 :]] = rule.shingles
         # No passage of a holder has fewer distinct shingles than this.
-        self._least_sizes = rule.shingles - (counts - np.bincount(self._holder))
+        self._least_sizes = np.minimum.reduceat(sizes, offsets_of(counts)[:-1])
 
     def copied_spans(
         self, words: np.ndarray, stays: np.ndarray, count: int
     ) -> Iterator[tuple[int, int, int]]:
         """Start, stop and source of the spans in which the first `count` sources cut what stays."""
-        holder, first, stop = self._possible_spans(words, count)
-        stays = stays.copy()
+        ours, stays = Shingled(words, self._rule), stays.copy()
+        holder, first, stop = self._possible_spans(ours, count)
         while (is_open := range_sums(stays, first, stop) > 0).any():
             holder, first, stop = holder[is_open], first[is_open], stop[is_open]
             for tried in np.unique(holder).tolist():
-                if spans := self._rule.copied_spans(words, self._sources[tried]):
+                if spans := self._rule.spans_between(ours, self._sources[tried]):
                     break
             for span in spans:
                 stays[slice(*span)] = False
                 yield *span, tried
             holder, first, stop = (column[holder > tried] for column in (holder, first, stop))
 
-    def _possible_spans(self, words: np.ndarray, count: int) -> list[np.ndarray]:
+    def _possible_spans(self, probe: Shingled, count: int) -> list[np.ndarray]:
         """The holder, first word and stop word of each stretch in which words may be cut."""
-        rule, ours = self._rule, self._rule.hash_shingles(words)
+        rule, words, ours = self._rule, probe.words, probe.shingles
         holders, places = self._places_of(ours, count)
         if not len(holders):
             return [holders] * 3
 
-        position = np.arange(len(ours))[:, None]
-        lead = position - np.arange(len(words) - rule.words + 1)
-        is_new = (lead >= 0) & (lead < repeat_gaps(ours, rule.shingles)[position])
+        position = np.arange(len(ours), dtype=np.int32)
+        lead = position[:, None] - position[: len(probe.sizes)]
+        is_new = (lead >= 0) & (lead < probe.gaps.astype(np.int32)[:, None])
         shared = (places >= 0).astype(np.float32) @ is_new.astype(np.float32)
-        union = is_new.sum(axis=0) + (self._least_sizes[holders, None] - shared).clip(min=0)
+        union = probe.sizes + np.maximum(self._least_sizes[holders, None] - shared, 0)
         row, start = np.nonzero(shared / union >= rule.similarity)
         if not len(row):
             return [row] * 3

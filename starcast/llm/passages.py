@@ -4,12 +4,20 @@ A *passage* here is a run of a fixed number of words, known by its first word.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
-from starcast.llm.arrays import GOLDEN, WHITE_SPACE, Tokens, enumerate_runs, mix, offsets_of
+from starcast.llm.arrays import (
+    GOLDEN,
+    WHITE_SPACE,
+    Tokens,
+    enumerate_runs,
+    mix,
+    offsets_of,
+    repeat_gaps,
+)
 
 # Words are compared by a hash of this type.
 WORD_TYPE = np.dtype("<u4")
@@ -89,7 +97,7 @@ class PassageRule:
 
     def fingerprints(self, words: np.ndarray) -> np.ndarray:
         """For each passage, a hash that is equal where passages have the same shingles."""
-        return self._sums(self.hash_shingles(words)).view(np.int64)
+        return self.passage_sums(self.hash_shingles(words)).view(np.int64)
 
     def copied_spans(self, words: np.ndarray, source: np.ndarray) -> list[tuple[int, int]]:
         """The spans of `words` that consist of passages which are like a passage of `source`.
@@ -97,23 +105,35 @@ class PassageRule:
         A span begins and ends with shingles that the source has, and is at least a passage long.
         One that would be shorter also takes in the equal words beyond an edit at its edge.
         """
-        ours, theirs = self.hash_shingles(words), self.hash_shingles(source)
-        if np.array_equal(ours, theirs):
+        return self.spans_between(Shingled(words, self), Shingled(source, self))
+
+    def spans_between(self, ours: "Shingled", theirs: "Shingled") -> list[tuple[int, int]]:
+        """The `copied_spans` of two texts, either of which may be compared again."""
+        words, source = ours.words, theirs.words
+        if np.array_equal(words, source):
             return [(0, len(words))]
-        place_in_source, is_shared = _find(ours, theirs)
-        shared, shared_before = np.flatnonzero(is_shared), offsets_of(is_shared)
+        place_in_source, is_shared = theirs.find(ours.shingles)
+        shared, shared_before = is_shared.nonzero()[0], offsets_of(is_shared)
         first, stop = shared_before[: -self.shingles], shared_before[self.shingles :]
-        if (stop - first).max() < self.similarity * self.shingles:
+        is_possible = stop - first >= self.similarity * self.shingles
+        if is_possible.any() and ours.has_repeats:
+            common = self.distinct_shingles(shared, ours.gaps)
+            union = ours.sizes + np.maximum(theirs.sizes.min() - common, 0)
+            is_possible &= common / union >= self.similarity
+        if not is_possible.any():
             return []
 
-        _, is_alike = _find(self._sums(ours), self._sums(theirs))
-        doubtful = np.flatnonzero(~is_alike & (stop - first >= self.similarity * self.shingles))
+        sums = np.sort(theirs.sums)
+        is_alike = sums.take(sums.searchsorted(ours.sums), mode="clip") == ours.sums
+        doubtful = (is_possible & ~is_alike).nonzero()[0]
         if len(doubtful):
             anchor = shared[first[doubtful]]
             opposite = place_in_source[anchor] - (anchor - doubtful)
-            opposite = opposite.clip(0, len(theirs) - self.shingles)
+            opposite = np.minimum(np.maximum(opposite, 0), len(source) - self.words)
             similarities = self._similarities(ours, doubtful, theirs, opposite)
             is_alike[doubtful] = similarities >= self.similarity
+        if not is_alike.any():
+            return []
 
         starts, stops = shared[first[is_alike]], shared[stop[is_alike] - 1] + self.shingle_words
         is_gap = starts[1:] > stops[:-1]
@@ -130,13 +150,18 @@ class PassageRule:
         return [(a, b) for a, b in zip(starts.tolist(), stops.tolist()) if b - a >= self.words]
 
     def _similarities(
-        self, ours: np.ndarray, our_starts: np.ndarray, theirs: np.ndarray, their_starts: np.ndarray
+        self, ours: "Shingled", our_starts: np.ndarray, theirs: "Shingled", their_starts: np.ndarray
     ) -> np.ndarray:
         """The exact Jaccard similarity of each pair of passages."""
-        left = sliding_window_view(ours, self.shingles)[our_starts]
-        right = sliding_window_view(theirs, self.shingles)[their_starts]
-        union = _distinct_per_row(np.hstack([left, right]))
-        return (_distinct_per_row(left) + _distinct_per_row(right) - union) / union
+        union = _distinct_per_row(np.hstack([ours.rows(our_starts), theirs.rows(their_starts)]))
+        return (ours.sizes[our_starts] + theirs.sizes[their_starts] - union) / union
+
+    def distinct_shingles(self, places: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+        """For each passage, how many of its distinct shingles first occur in it at these places."""
+        begun, ended = np.maximum(places + 1 - gaps[places], 0), places + 1
+        size = len(gaps) + 1
+        steps = np.bincount(begun, minlength=size) - np.bincount(ended, minlength=size)
+        return steps.cumsum()[: size - self.shingles]
 
     def hash_shingles(self, words: np.ndarray) -> np.ndarray:
         count = len(words) - self.shingle_words + 1
@@ -146,11 +171,59 @@ class PassageRule:
             combined *= GOLDEN
         return mix(combined)
 
-    def _sums(self, shingles: np.ndarray) -> np.ndarray:
-        totals = np.append(np.uint64(0), np.cumsum(shingles))
+    def passage_sums(self, shingles: np.ndarray) -> np.ndarray:
+        totals = np.zeros(len(shingles) + 1, np.uint64)
+        shingles.cumsum(out=totals[1:])
         return totals[self.shingles :] - totals[: -self.shingles]
 
 
+class Shingled:
+    """Words with what comparisons need to know of them, each worked out once and on demand."""
+
+    def __init__(self, words: np.ndarray, rule: PassageRule):
+        self.words, self._rule = words, rule
+
+    @cached_property
+    def shingles(self) -> np.ndarray:
+        return self._rule.hash_shingles(self.words)
+
+    @cached_property
+    def sums(self) -> np.ndarray:
+        return self._rule.passage_sums(self.shingles)
+
+    @cached_property
+    def _sorted(self) -> tuple[np.ndarray, np.ndarray]:
+        order = self.shingles.argsort(kind="stable")
+        return order, self.shingles[order]
+
+    @cached_property
+    def has_repeats(self) -> bool:
+        _, ordered = self._sorted
+        return (ordered[1:] == ordered[:-1]).any()
+
+    @cached_property
+    def gaps(self) -> np.ndarray:
+        return repeat_gaps(self.shingles, self._rule.shingles)
+
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        """The number of distinct shingles in each passage."""
+        if not self.has_repeats:
+            return np.full(len(self.words) - self._rule.words + 1, self._rule.shingles)
+        return self._rule.distinct_shingles(np.arange(len(self.gaps)), self.gaps)
+
+    def find(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each of the shingles first occurs here, and whether it does."""
+        order, ordered = self._sorted
+        places = order.take(ordered.searchsorted(shingles), mode="clip")
+        return places, self.shingles[places] == shingles
+
+    def rows(self, starts: np.ndarray) -> np.ndarray:
+        """A row of shingles for each of these passages."""
+        shape = len(self.words) - self._rule.words + 1, self._rule.shingles
+        return np.ndarray(shape, np.uint64, self.shingles, strides=(8, 8))[starts]
+
+
 def _past_edit(ours: np.ndarray, theirs: np.ndarray) -> int:
     """How many of our words make up an opening edit and the equal words after it, if any follow.
 
@@ -171,13 +244,6 @@ def _interleaved(even: np.ndarray, odd: np.ndarray) -> np.ndarray:
     return np.column_stack([even, odd]).ravel()
 
 
-def _find(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each value first occurs `among` the others, and whether it does."""
-    order = np.argsort(among, kind="stable")
-    places = order[np.searchsorted(among, values, sorter=order).clip(max=len(among) - 1)]
-    return places, among[places] == values
-
-
 def _distinct_per_row(rows: np.ndarray) -> np.ndarray:
     ordered = np.sort(rows, axis=1)
     return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starcast.storage.shipping import ship_library
+from starcast.storage.shipping import settle_worker, ship_library
 
 # Texts are worked on in slices of about this size, which keeps NumPy's temporaries in cache.
 SLICE_BYTES = 2**19
@@ -49,6 +49,7 @@ def map_batches(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         for columns in function(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=arrow_schema)
 

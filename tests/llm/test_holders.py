@@ -60,3 +60,16 @@ def test_boilerplate_just_short_of_a_passage_is_not_paired_up(spark):
     [cut] = cleaned.where("n_removed_words > 0").collect()
     assert (cut.doc_id, [tuple(span) for span in cut.removed]) == (500, [(6, 50, 321)])
     assert sum(shuffled) < 500 * 499 / 2
+
+
+def test_refrains_that_only_look_alike_are_ruled_out_unverified(monkeypatch):
+    rule, refrain = PassageRule(), np.arange(30, dtype=WORD_TYPE)
+    ours = np.tile(refrain, 5)
+    variants = [np.tile(np.where(refrain == n, 99, refrain), 5) for n in range(6)]
+    index = HolderIndex([*variants, ours], rule)
+    assert list(index.copied_spans(ours, np.ones(150, bool), 7)) == [(0, 150, 6)]
+
+    monkeypatch.setattr(PassageRule, "_similarities", lambda *_: pytest.fail("passages compared"))
+    assert rule.copied_spans(ours, variants[0]) == []
+    monkeypatch.setattr(PassageRule, "spans_between", lambda *_: pytest.fail("holder tried"))
+    assert list(index.copied_spans(ours, np.ones(150, bool), 6)) == []
