@@ -17,7 +17,8 @@ def write_matrix(store: FeatureStore, ratings: DataFrame, path: str) -> DataFram
     spark = ratings.sparkSession
     matrix = store.with_vectors(ratings).withColumnRenamed("stars", "label")
     with replacing_output(spark, path) as draft:
-        matrix.write.parquet(draft)
+        # All features share one column, which the default codec compresses poorly.
+        matrix.write.parquet(draft, compression="zstd")
         names = {"feature_names": store.feature_names, "vocabulary": store.vocabulary}
         Location(spark, f"{draft}/{NAMES_FILE}").write_json(names)
     return spark.read.schema(matrix.schema).parquet(path)
