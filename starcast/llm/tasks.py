@@ -52,6 +52,8 @@ def map_batches(
         settle_worker()
         for columns in function(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker lives on, and would carry this task's peak into all later steps.
+        pa.default_memory_pool().release_unused()
 
     ship_library(rows.sparkSession.sparkContext)
     return rows.mapInArrow(apply, schema)
